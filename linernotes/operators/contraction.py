@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linernotes.operators.relational import lookup
 from linernotes.session import materialize, materialize_and_measure
 
-# Merging stops when a pass adds less than this share to the modularity gained so far.
+# Merging stops when all merges on offer would add less than this share to the modularity.
 MIN_RELATIVE_GAIN = 0.02
 # The share of nodes that may move in a pass. The rest break up chains of nodes waiting on one another.
 MOBILE_SHARE = 0.9
@@ -48,28 +48,29 @@ def communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges, total = materialize_and_measure(_sum_weights(edges), "edges", F.sum("weight"))
     passes: list[DataFrame] = []
-    gained = 0.0
     while total:
-        wishes, wished_gain = materialize_and_measure(_wishes(edges, total, len(passes)), "wishes", F.sum("gain"))
-        if not wished_gain or wished_gain < MIN_RELATIVE_GAIN * gained:
+        loop = F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0)
+        sums = edges.groupBy("src").agg(F.sum("weight").cast("double").alias("volume"), F.sum(loop).alias("inside"))
+        # Modularity and gains are all scaled by the square of the total weight.
+        modularity = F.sum(F.col("inside") * float(total) - F.col("volume") ** 2)
+        volumes, reached = materialize_and_measure(sums, "volumes", modularity)
+        wishes = _grant(_wishes(edges, volumes.drop("inside"), total, len(passes)), len(passes))
+        wishes, on_offer = materialize_and_measure(wishes, "wishes", 2 * F.sum("gain"))
+        if not on_offer or on_offer < MIN_RELATIVE_GAIN * reached:
             break
-        moves, gain = materialize_and_measure(_grant(wishes, len(passes)), "moves", F.sum("gain"))
-        passes.append(moves.select("node", "target"))
-        gained += gain or 0.0
+        passes.append(wishes.where("granted").select("node", "target"))
         edges = materialize(_sum_weights(_rename_ends(edges, passes[-1])), "edges")
     return _parts(nodes, passes)
 
 
-def _wishes(edges: DataFrame, total: float, pass_no: int) -> DataFrame:
+def _wishes(edges: DataFrame, volumes: DataFrame, total: int, pass_no: int) -> DataFrame:
     """Each node whose best partner is heavier than itself, with that `target` and the `gain` of joining it."""
-    volumes = edges.groupBy("src").agg(F.sum("weight").cast("double").alias("volume"))
     sized = lookup(lookup(edges, volumes, "src"), volumes.toDF("dst", "other_volume"), "dst")
     volume, other_volume = F.col("volume"), F.col("other_volume")
     gain = F.col("weight") * float(total) - volume * other_volume
     # Both ends rank an edge alike, so the best edge of all is always chosen from both sides.
-    merit = F.struct(
-        gain / F.sqrt(volume * other_volume), F.xxhash64(F.lit(pass_no), F.least("src", "dst"), F.greatest("src", "dst"))
-    )
+    tie_break = F.xxhash64(F.lit(pass_no), F.least("src", "dst"), F.greatest("src", "dst"))
+    merit = F.struct(gain / F.sqrt(volume * other_volume), tie_break)
     heavier = (other_volume > volume) | ((other_volume == volume) & (F.xxhash64("dst") > F.xxhash64("src")))
     wish = F.struct(F.col("dst").alias("target"), volume, gain.alias("gain"), heavier.alias("heavier"))
     gainful = sized.where((F.col("src") != F.col("dst")) & (gain > 0))
@@ -78,7 +79,7 @@ def _wishes(edges: DataFrame, total: float, pass_no: int) -> DataFrame:
 
 
 def _grant(wishes: DataFrame, pass_no: int) -> DataFrame:
-    """The wishes that can come true together.
+    """Mark as `granted` the wishes that can come true together.
 
     A target must stay where it is. And each gain was reckoned as if nobody else joined, so a popular
     target admits only about as much volume as still pays; otherwise a hub would swallow the graph.
@@ -87,12 +88,14 @@ def _grant(wishes: DataFrame, pass_no: int) -> DataFrame:
     def draw(purpose: str) -> Column:
         return F.pmod(F.xxhash64(F.lit(purpose), F.lit(pass_no), "node"), F.lit(2**30)) / 2**30
 
-    mobile = wishes.where(draw("mobility") < MOBILE_SHARE)
-    roles = mobile.select("target", "volume", F.lit(False).alias("leaves")).union(mobile.select("node", F.lit(0.0), F.lit(True)))
-    targets = roles.groupBy("target").agg(F.sum("volume").alias("demand"), F.bool_or("leaves").alias("leaves"))
+    mobile = draw("mobility") < MOBILE_SHARE
+    # A node that may move counts twice: as demand on its target, and as a target that leaves.
+    roles = wishes.where(mobile).select("volume", F.posexplode(F.array("target", "node")).alias("leaves", "target"))
+    demands = roles.groupBy("target").agg(F.sum("volume").alias("demand"), F.max("leaves").alias("leaves"))
     room = F.col("gain") / F.col("volume")
     admitted = draw("admission") * (F.col("demand") - F.col("volume")) < room
-    return lookup(mobile, targets.where(~F.col("leaves")), "target").where(admitted).select("node", "target", "gain")
+    granted = mobile & (F.col("leaves") == 0) & admitted
+    return lookup(wishes, demands, "target", "left").select("node", "target", "gain", granted.alias("granted"))
 
 
 def _sum_weights(edges: DataFrame) -> DataFrame:

@@ -66,17 +66,26 @@ class Graph:
         return counts.groupBy("node").agg(F.sum("degree").alias("degree"))
 
     def sparse_edges(self) -> DataFrame:
-        """`pairs`, plus each crowd as a star that has the total weight of the crowd's own pairs."""
+        """`pairs`, plus each crowd as a star around the member with the fewest other ties.
+
+        A spoke carries the member's whole tie to the crowd, and negative loops take the excess off the
+        centre. So every node keeps its strength, and a crowd that is merged whole has its true weight.
+        """
         if self.crowds is None:
             return self.pairs
-        spokes = stars(self.crowds).select("src", "dst", (F.col("size") / 2).alias("weight"))
-        return union_all([self.pairs, spokes, spokes.toDF("dst", "src", "weight")])
+        spokes, tie = stars(lookup(self.crowds, self.strengths(), "node"), "strength"), F.col("size") - 1
+        edges = [spokes.select("src", "dst", tie), spokes.select("dst", "src", tie), spokes.select("src", "src", 1 - tie)]
+        return union_all([self.pairs, *(part.toDF("src", "dst", "weight") for part in edges)])
 
 
-def stars(members: DataFrame) -> DataFrame:
-    """An edge from each group's lowest node, `src`, to each other one, `dst`. That connects what pairs would."""
-    centres = members.groupBy("group_id").agg(F.min("node").alias("src"))
-    return lookup(members, centres, "group_id").withColumnRenamed("node", "dst").where(F.col("src") != F.col("dst"))
+def stars(members: DataFrame, *rank: str) -> DataFrame:
+    """An edge from one node of each group, `src`, to each other one, `dst`. That connects what pairs would.
+
+    The centre is the first node by the `rank` columns, and then the lowest.
+    """
+    centres = members.groupBy("group_id").agg(F.min_by("node", F.struct(*rank, "node") if rank else "node").alias("src"))
+    spokes = lookup(members, centres, "group_id").withColumnRenamed("node", "dst")
+    return spokes.where(F.col("src") != F.col("dst"))
 
 
 def page_rank(graph: Graph, iterations: int, damping: float) -> DataFrame:

@@ -103,7 +103,7 @@ def aggregate_before(
     local = sliced.withColumn("_local", aggregate(value).over(earlier_rows))
     inner, outer = F.col("_local"), F.col("_carried")
     combined = F.greatest(inner, outer) if aggregate is F.max else F.coalesce(inner + outer, inner, outer)
-    return local.join(carried, [*by, SLICE], "left").withColumn(name, combined).drop("_local", "_carried")
+    return lookup(local, carried, [*by, SLICE], "left").withColumn(name, combined).drop("_local", "_carried")
 
 
 def slice_count(spark: SparkSession) -> int:

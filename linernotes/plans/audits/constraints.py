@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.operators.relational import union_all
-from linernotes.plans.feed.records import read_records
+from linernotes.plans.feed.records import keyed_records, read_feed
 from linernotes.schemas import (
     ALBUM,
     API_REQUEST,
@@ -91,7 +91,7 @@ def audit_column_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_credit(credit: Column) -> Column:
         return F.array(sized("artist_name", credit["artist_name"]), sized("name_key", credit["name_key"]))
 
-    feed = lengths(read_records(spark, data_dir), "feed", F.flatten(F.transform("credits", of_credit)))
+    feed = lengths(keyed_records(read_feed(spark, data_dir)), "feed", F.flatten(F.transform("credits", of_credit)))
     stored = [lengths(tables.read(table), "stored") for table in (ARTIST, ALBUM, TRACK, AUDIO_FEATURE)]
     # Rows that weigh nothing keep a column in the report when it has no values at all.
     blank = spark.range(0, 1, 1, 1).withColumns({name: F.lit(None).cast("string") for name in MAX_CHARS})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linernotes.functions import identity
 from linernotes.operators.relational import compute_once, lookup, union_all
-from linernotes.plans.feed.records import read_records
+from linernotes.plans.feed.records import keyed_records, read_feed
 from linernotes.schemas import ALBUM, ALBUMS, ARTIST, ARTISTS, TRACK, TRACK_ARTIST, TRACKS, Entity
 from linernotes.sources.store import open_tables
 
@@ -51,7 +51,7 @@ def audit_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     artists = F.transform("credits", lambda credit, place: mention(ARTISTS, credit.name_key, credit.artist_name, place))
     album = mention(ALBUMS, F.col("album_key"), F.col("album_name"), F.lit(0))
-    mentions = read_records(spark, data_dir).select("line_no", F.inline(F.array_append(artists, album)))
+    mentions = keyed_records(read_feed(spark, data_dir)).select("line_no", F.inline(F.array_append(artists, album)))
     spellings = (
         mentions.dropna(subset="natural_key")
         .groupBy("entity", "natural_key", "spelling")

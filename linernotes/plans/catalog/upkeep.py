@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import partial, reduce
 from operator import or_
 
@@ -58,6 +59,14 @@ def publish_catalog_snapshot(spark: SparkSession, data_dir: str, output_dir: str
     return rows.groupBy("table_name", "slice_label").agg(F.count("*").alias("row_count"))
 
 
+def compact_tables(store: Store, tables: Iterable[Table]) -> Snapshot:
+    """Rewrite those of the tables that loads and streams have spread over several folders."""
+    draft = store.begin()
+    scattered = [table for table in tables if len(draft.folders.get(table.name, [])) > 1]
+    concurrently(store.spark, *(partial(draft.compact, table) for table in scattered))
+    return draft.commit() if scattered else draft.base
+
+
 def apply_deletes(store: Store, requests: DataFrame) -> DataFrame:
     """Delete the named artists, albums and tracks that exist, and return the rows that this affects.
 

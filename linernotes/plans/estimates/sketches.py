@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.text import label
-from linernotes.plans.feed.records import read_records
+from linernotes.plans.feed.records import keyed_records, read_feed
 from linernotes.plans.likes.events import with_likes
 from linernotes.schemas import AUDIO_FEATURE, LIKE_DATE, LIKE_EVENT, TRACK, Table
 from linernotes.sources.store import Snapshot, open_tables, output_store
@@ -62,7 +62,7 @@ def distinct_liked_tracks_between(tables: Snapshot, first_day: date, last_day: d
 
 def approx_feed_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different artists, albums and tracks a feed holds, to size a load without a shuffle."""
-    records = read_records(spark, data_dir)
+    records = keyed_records(read_feed(spark, data_dir))
     credits = records.select("album_key", "track_hash", F.posexplode_outer("credits.name_key").alias("place", "name_key"))
     once_per_record = F.coalesce("place", F.lit(0)) == 0
     keys = {

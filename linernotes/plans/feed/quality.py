@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.text import clean
 from linernotes.operators.ordering import aggregate_before, slice_by_quantiles
-from linernotes.plans.feed.records import normalize, read_decoded, read_records
+from linernotes.plans.feed.records import decoded_records, keyed_records, normalize, read_feed
 from linernotes.session import materialize
 
 VERSIONED_VALUES = ("title", "duration_ms", "genre", "emotion", "explicit", "popularity")
@@ -28,7 +28,7 @@ def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         field("lyrics", F.sha2("lyrics", 256), sent=F.col("lyrics")),
         *(field(name, F.col(name)) for name in ("album_name", "genre", "emotion", "popularity")),
     )
-    values = normalize(read_decoded(spark, data_dir)).select("file_no", F.inline(fields))
+    values = normalize(decoded_records(read_feed(spark, data_dir))).select("file_no", F.inline(fields))
     counted = values.groupBy("file_no", "field_name", "missing", "value").agg(F.count("*").alias("records"))
     unparsed = ~F.col("missing") & F.col("value").isNull()
     return counted.groupBy("file_no", "field_name").agg(
@@ -46,7 +46,7 @@ def track_overwrite_history(spark: SparkSession, data_dir: str) -> DataFrame:
     track may be sent very often, so both the comparison and the numbering work slice by slice.
     """
     values = F.struct(*VERSIONED_VALUES).alias("values")
-    records = materialize(read_records(spark, data_dir).select("track_hash", "line_no", values), "records")
+    records = materialize(keyed_records(read_feed(spark, data_dir)).select("track_hash", "line_no", values), "records")
     per_track = {"by": ["track_hash"], "order": ["line_no"]}
 
     sliced = slice_by_quantiles(records, "line_no")

@@ -110,24 +110,29 @@ def credits_of(records: DataFrame, *carried: str) -> DataFrame:
     return credits.select(*carried, (F.col("_place") + 1).alias("credit_no"), "_credit.*")
 
 
-def read_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decoded records of the feed table in `data_dir`."""
-    return decode(open_tables(spark, data_dir).read(TRACK_FEED)).where(is_record())
+def read_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived feed: one row per delivered line."""
+    return open_tables(spark, folder).read(TRACK_FEED)
 
 
-def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean, keyed records of the feed table in `data_dir`."""
-    return identify(normalize(read_decoded(spark, data_dir)))
+def decoded_records(lines: DataFrame) -> DataFrame:
+    """The lines that are records, decoded."""
+    return decode(lines).where(is_record())
+
+
+def keyed_records(lines: DataFrame) -> DataFrame:
+    """The lines that are records, decoded, clean and with their keys."""
+    return identify(normalize(decoded_records(lines)))
 
 
 def decode_track_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sound line as a typed record. Text stays as sent; numbers may arrive as strings."""
-    return read_decoded(spark, data_dir).select("line_no", *FIELDS)
+    return decoded_records(read_feed(spark, data_dir)).select("line_no", *FIELDS)
 
 
 def normalize_track_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record with the clean values that a load stores."""
-    return normalize(read_decoded(spark, data_dir)).select(
+    return normalize(decoded_records(read_feed(spark, data_dir))).select(
         "line_no",
         "title",
         "album_name",
@@ -147,12 +152,12 @@ def normalize_track_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_artist_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name of each record's artist list, with its place in the list and its key."""
-    return credits_of(read_records(spark, data_dir), "line_no")
+    return credits_of(keyed_records(read_feed(spark, data_dir)), "line_no")
 
 
 def derive_identity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that decide which records describe the same album or the same track."""
-    return read_records(spark, data_dir).select("line_no", "album_key", "track_key", "track_hash")
+    return keyed_records(read_feed(spark, data_dir)).select("line_no", "album_key", "track_key", "track_hash")
 
 
 def _use_all_cores(lines: DataFrame) -> DataFrame:

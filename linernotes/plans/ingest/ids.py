@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linernotes.operators.ordering import Numbered, number_rows
 from linernotes.operators.relational import first_per_key, lookup, union_all
-from linernotes.plans.feed.records import credits_of
+from linernotes.plans.feed.records import credits_of, keyed_records, read_feed
 from linernotes.plans.feed.staging import stage_table
 from linernotes.schemas import ALBUMS, ARTISTS, ENTITIES, TRACK_FEED, TRACKS, Entity, Table
 from linernotes.session import concurrently
@@ -75,7 +75,7 @@ def assign_ids(records: DataFrame, stored: Snapshot, entity: Entity, after: int)
 def assign_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the feed's new artists, albums and tracks without gaps, after each table's greatest id."""
     stored = open_tables(spark, data_dir)
-    records = _keyed_records(stored)
+    records = _staged_keys(stored)
 
     def new_keys(entity: Entity) -> DataFrame:
         ids = assign_ids(records, stored, entity, after=_greatest_id(stored, entity, [entity.table])).rows
@@ -92,12 +92,11 @@ def assign_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_feed_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Look up each record's stored track, album and artists, and write down the albums that are unknown."""
     stored = open_tables(spark, data_dir)
-    records = _keyed_records(stored)
+    records = _staged_keys(stored)
     artists, albums, tracks = (_ids_by_key(stored.read(e.table), e) for e in (ARTISTS, ALBUMS, TRACKS))
 
     draft = output_store(spark, output_dir).begin()
-    unresolved = first_mentions(records, ALBUMS).join(albums, "album_key", "left_anti")
-    draft.replace(UNRESOLVED_ALBUM, unresolved.withColumnRenamed("position", "first_line_no"))
+    draft.replace(UNRESOLVED_ALBUM, _unknown_albums(records, stored))
     draft.commit()
 
     name_keys = F.array_distinct("credits.name_key")
@@ -121,7 +120,18 @@ def resolve_feed_ids(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
-def _keyed_records(stored: Snapshot) -> DataFrame:
+def unresolved_albums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's albums that the catalogue does not know, each with its first record and its mentions."""
+    records = keyed_records(read_feed(spark, data_dir)).withColumn("position", F.col("line_no"))
+    return _unknown_albums(records, open_tables(spark, data_dir))
+
+
+def _unknown_albums(records: DataFrame, stored: Snapshot) -> DataFrame:
+    unknown = first_mentions(records, ALBUMS).join(stored.read(ALBUMS.table), "album_key", "left_anti")
+    return unknown.withColumnRenamed("position", "first_line_no").select(*UNRESOLVED_ALBUM.columns)
+
+
+def _staged_keys(stored: Snapshot) -> DataFrame:
     return stage_table(stored.read(TRACK_FEED), values=()).records.withColumn("position", F.col("line_no"))
 
 

@@ -60,6 +60,12 @@ def load_files(store: Store, feed_path: str) -> Snapshot:
     return draft.commit()
 
 
+def load_files_strictly(store: Store, feed_path: str) -> Snapshot:
+    """Like `load_files`, but one malformed line keeps its whole file out; see `load_sound_files`."""
+    draft = store.begin()
+    return load_sound_files(draft, stage_files(ndjson.read_lines(store.spark, feed_path), draft))
+
+
 def load_table(store: Store, feed: DataFrame) -> Snapshot:
     """Load a feed table (line_no, file_no, raw_line) on top of whatever the store holds."""
     draft = store.begin()
@@ -153,8 +159,9 @@ def ingest_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
 def ingest_catalog_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the feed on top of the stored catalogue, keeping its ids, and list the new version's tracks."""
     stored = open_tables(spark, data_dir)
-    published = load_table(output_store(spark, output_dir, seed=stored), stored.read(TRACK_FEED))
-    before = stored.read(TRACK).select("track_id", F.lit(False).alias("is_new"))
+    store = output_store(spark, output_dir, seed=stored)
+    before = store.snapshot().read(TRACK).select("track_id", F.lit(False).alias("is_new"))
+    published = load_table(store, stored.read(TRACK_FEED))
     return (
         wide_tracks(published)
         .join(before, "track_id", "left")

@@ -26,6 +26,12 @@ def like_counts(tables: Snapshot, tracks: DataFrame) -> DataFrame:
     return tracks.select("track_id").join(tables.read(LIKE_COUNTER), "track_id", "left").fillna({"like_count": 0})
 
 
+def current_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every track's like count as the counters have it now."""
+    tables = open_tables(spark, data_dir)
+    return like_counts(tables, tables.read(TRACK))
+
+
 def rebuild_like_counters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the counters with a recount of the log, and return the count of every track."""
     draft = output_store(spark, output_dir, seed=open_tables(spark, data_dir)).begin()

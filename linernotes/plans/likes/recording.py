@@ -17,7 +17,7 @@ from linernotes.operators.relational import lookup, union_all
 from linernotes.plans.likes.counters import add_to_counters
 from linernotes.plans.requests.parameters import LIKE
 from linernotes.plans.requests.validation import OK, REFUSED_REQUEST, is_ok, with_status
-from linernotes.schemas import API_REQUEST, LIKE_COUNTER, LIKE_DATE, LIKE_EVENT, Table
+from linernotes.schemas import API_REQUEST, LIKE_COUNTER, LIKE_EVENT, Table
 from linernotes.session import concurrently, materialize
 from linernotes.sources.store import Draft, Store, on_days_of, open_tables, output_store
 

@@ -27,7 +27,8 @@ def cluster_tracks_by_sound(spark: SparkSession, data_dir: str, clusters: int =
     points = points.withColumn("features", array_to_vector(F.array(*SCORES)))
     if count:
         # The scores are whole numbers, so centres that move by a quarter point have settled.
-        assigned = KMeans(k=clusters, seed=1, maxIter=30, tol=0.25).fit(points).transform(points)
+        # Only the row solver copes with fewer different points than clusters.
+        assigned = KMeans(k=clusters, seed=1, maxIter=30, tol=0.25, solver="row").fit(points).transform(points)
     else:
         assigned = points.withColumn("prediction", F.lit(0))
     # One row per cluster. The model's centres are one step behind the final assignment, so they won't do.

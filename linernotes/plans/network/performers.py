@@ -16,7 +16,7 @@ from linernotes.operators.graph import Graph, stars
 from linernotes.operators.relational import compute_once, lookup, union_all
 from linernotes.operators.similarity import one_edit_pairs
 from linernotes.plans.catalog.duplicates import MIN_ALIAS_CHARS
-from linernotes.plans.feed.records import credits_of, read_records
+from linernotes.plans.feed.records import credits_of, keyed_records, read_feed
 from linernotes.schemas import ALBUM_ARTIST, ARTIST, TRACK_ARTIST, Table
 from linernotes.session import concurrently, materialize
 from linernotes.sources.store import Snapshot, open_tables
@@ -33,7 +33,7 @@ def match_artist_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     the key stands for several performers, else 'joined' if the performer has several keys, else 'confirmed'.
     """
     tables = open_tables(spark, data_dir)
-    credits = materialize(credits_of(read_records(spark, data_dir), "album_key", "track_hash"), "credits")
+    credits = materialize(credits_of(keyed_records(read_feed(spark, data_dir)), "album_key", "track_hash"), "credits")
     spellings = materialize(_spellings(credits, tables), "spellings")
     likenesses, company = concurrently(spark, lambda: _likenesses(spellings), lambda: _company(credits, spellings, tables))
 

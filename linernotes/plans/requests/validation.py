@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.functions.clock import HOUR, period_start
 from linernotes.functions.cursors import ALBUM_LIST_CURSOR, RANKING_CURSOR, is_absent
 from linernotes.operators.relational import compute_once, lookup
 from linernotes.plans.requests.parameters import (
@@ -21,7 +22,7 @@ from linernotes.schemas import API_REQUEST, ARTISTS, TRACKS, Table
 from linernotes.session import materialize
 from linernotes.sources.store import Snapshot, open_tables, output_store
 
-OK = "ok"
+OK, UNKNOWN_ENDPOINT = "ok", "unknown_endpoint"
 
 REFUSED_REQUEST = Table("refused_request", {**API_REQUEST.columns, "status": "string"}, key=("request_id",))
 
@@ -73,7 +74,7 @@ def with_status(requests: DataFrame, tables: Snapshot, only: str | None = None)
         .when(endpoint == ARTIST_ALBUMS, pageable & _is_positive("artist_id"))
         .when(endpoint == TOP_LIKES, WINDOW_MINUTES.is_valid() & TOP_LIMIT.is_valid())
     )
-    status = F.when(valid.isNull(), "unknown_endpoint").when(~valid, "invalid")
+    status = F.when(valid.isNull(), UNKNOWN_ENDPOINT).when(~valid, "invalid")
     if only in (None, *_PAGED):
         requests = with_cursor(requests)
         status = status.when(endpoint.isin(*_PAGED) & (F.col("cursor_state") == "bad"), "bad_cursor")
@@ -97,6 +98,16 @@ def validate_api_requests(spark: SparkSession, data_dir: str, output_dir: str |
     return judged.select("request_id", "endpoint", "deliveries", "status")
 
 
+def request_outcomes_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic and refusals per UTC hour, endpoint and status, for watching the service and its clients."""
+    tables = open_tables(spark, data_dir)
+    judged = with_status(tables.read(API_REQUEST), tables)
+    endpoint = F.when(F.col("status") != UNKNOWN_ENDPOINT, F.col("endpoint")).otherwise("other")
+    return judged.groupBy(period_start("received_at", HOUR).alias("hour_start"), endpoint.alias("endpoint"), "status").agg(
+        F.count("*").alias("requests"), F.sum("deliveries").alias("deliveries")
+    )
+
+
 def decode_page_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cursor of every page request. A broken one is 'bad' and never passes for a first page."""
     paged = open_tables(spark, data_dir).read(API_REQUEST).where(F.col("endpoint").isin(*_PAGED))

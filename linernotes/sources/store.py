@@ -51,14 +51,15 @@ class Folder:
 class Snapshot:
     """One version of a set of tables. A table that it does not hold reads as empty.
 
-    `progress` holds the jobs' bookmarks, such as the last id given out, which commit with the data.
-    `rows_written` counts, per table, the rows written for this version.
+    `progress` holds the jobs' bookmarks, such as the last id given out, and `last_batches` those of the
+    streams; both commit with the data. `rows_written` counts, per table, the rows written for this version.
     """
 
     spark: SparkSession
     version: int = 0
     folders: dict[str, list[Folder]] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
+    last_batches: dict[str, int] = field(default_factory=dict)
     rows_written: dict[str, int] = field(default_factory=dict)
 
     def has(self, table: Table) -> bool:
@@ -94,6 +95,15 @@ class Snapshot:
         return union_all(parts)
 
 
+class PlainTables(Snapshot):
+    """Tables that lie in a plain folder, where a missing one is a mistake rather than an empty table."""
+
+    def read(self, table: Table) -> DataFrame:
+        if not self.has(table):
+            raise FileNotFoundError(f"{table.name}.parquet is missing")
+        return super().read(table)
+
+
 class Draft(Snapshot):
     """The next version while it is being written. It reads its own writes; nobody else does until `commit`.
 
@@ -101,7 +111,7 @@ class Draft(Snapshot):
     """
 
     def __init__(self, store: Store, base: Snapshot):
-        super().__init__(base.spark, base.version + 1, dict(base.folders), dict(base.progress))
+        super().__init__(base.spark, base.version + 1, dict(base.folders), dict(base.progress), dict(base.last_batches))
         self.store = store
         self.base = base
         self._last_written: dict[str, list[Folder]] = {}
@@ -162,6 +172,7 @@ class Draft(Snapshot):
         manifest = {
             "folders": {name: [asdict(part) for part in parts] for name, parts in self.folders.items()},
             "progress": self.progress,
+            "last_batches": self.last_batches,
             "rows_written": self.rows_written,
         }
         try:
@@ -169,7 +180,7 @@ class Draft(Snapshot):
         except FileExistsError as error:
             raise PublishConflict(f"version {self.version} of {self.store.root} already exists") from error
         log.info("published version %d of %s, rows written: %s", self.version, self.store.root, self.rows_written)
-        return Snapshot(self.spark, self.version, self.folders, self.progress, self.rows_written)
+        return Snapshot(self.spark, self.version, self.folders, self.progress, self.last_batches, self.rows_written)
 
     def _write(self, table: Table, rows: DataFrame, divided: bool, patch: bool = False) -> list[Folder]:
         path = f"{self.store.root}/{table.name}/{self.version:010d}-{uuid.uuid4().hex}"
@@ -225,8 +236,8 @@ class Store:
         if version == 0:
             return Snapshot(self.spark, 0, self._seed.folders, self._seed.progress)
         manifest = json.loads(self.files.read_text(self.manifest_path(version)))
-        folders = {name: [Folder(**part) for part in parts] for name, parts in manifest["folders"].items()}
-        return Snapshot(self.spark, version, folders, manifest["progress"], manifest["rows_written"])
+        folders = {name: [Folder(**part) for part in parts] for name, parts in manifest.pop("folders").items()}
+        return Snapshot(self.spark, version, folders, **manifest)
 
     def begin(self) -> Draft:
         return Draft(self, self.snapshot())
@@ -241,7 +252,7 @@ def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
     tables = [name.removesuffix(".parquet") for name in names if name.endswith(".parquet")]
     if not tables:
         raise FileNotFoundError(f"no tables in {data_dir}")
-    return Snapshot(spark, folders={name: [Folder(f"{files.root}/{name}.parquet")] for name in tables})
+    return PlainTables(spark, folders={name: [Folder(f"{files.root}/{name}.parquet")] for name in tables})
 
 
 def output_store(spark: SparkSession, output_dir: str | None, seed: Snapshot | None = None) -> Store:

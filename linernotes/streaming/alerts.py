@@ -12,7 +12,7 @@ from linernotes.operators.intervals import number_chains
 from linernotes.operators.ordering import SLICE, bigint_array, slice_by_quantiles
 from linernotes.schemas import LIKE_EVENT, Table
 from linernotes.session import concurrently, materialize
-from linernotes.sources.store import Draft, open_tables, output_store
+from linernotes.sources.store import Draft
 from linernotes.streaming.backfill import DEFAULT_BATCHES, backfill_table
 
 MILESTONES = [10**power for power in range(1, 19)]
@@ -90,13 +90,13 @@ def stream_like_milestones(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the like log and note the event with which each track reaches 10, 100, 1000 ... likes."""
-    store = output_store(spark, output_dir)
-    return backfill_table(store, "milestones", announce_milestones, open_tables(spark, data_dir), LIKE_EVENT, batches).read(MILESTONE)
+    published = backfill_table(spark, data_dir, output_dir, LIKE_EVENT, announce_milestones, batches)
+    return published.read(MILESTONE)
 
 
 def stream_like_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the like log and find bursts: five or more likes of a track, at most five minutes apart."""
-    store = output_store(spark, output_dir)
-    return backfill_table(store, "bursts", detect_bursts, open_tables(spark, data_dir), LIKE_EVENT, batches).read(BURST)
+    published = backfill_table(spark, data_dir, output_dir, LIKE_EVENT, detect_bursts, batches)
+    return published.read(BURST)

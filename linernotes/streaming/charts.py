@@ -12,7 +12,7 @@ from linernotes.plans.likes.charts import chart_order
 from linernotes.plans.requests.parameters import TOP_LIMIT
 from linernotes.schemas import ARTIST, LIKE_DATE, LIKE_EVENT, TRACK, TRACK_ARTIST, Table
 from linernotes.session import materialize
-from linernotes.sources.store import Draft, on_days_of, open_tables, output_store
+from linernotes.sources.store import Draft, on_days_of
 from linernotes.streaming.backfill import DEFAULT_BATCHES, backfill_table
 
 WINDOW = HOUR
@@ -96,18 +96,16 @@ def stream_top_likes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the like log into the top ten of every 60-minute window, one starting every five minutes."""
-    stored = open_tables(spark, data_dir)
-    store = output_store(spark, output_dir, seed=stored)
-    return backfill_table(store, "top_likes", update_rolling_chart, stored, LIKE_EVENT, batches).read(ROLLING_CHART).drop(LIKE_DATE)
+    published = backfill_table(spark, data_dir, output_dir, LIKE_EVENT, update_rolling_chart, batches)
+    return published.read(ROLLING_CHART).drop(LIKE_DATE)
 
 
 def stream_artist_likes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the like log into likes per artist and clock hour."""
-    stored = open_tables(spark, data_dir)
-    store = output_store(spark, output_dir, seed=stored)
-    return backfill_table(store, "artist_likes", update_artist_hours, stored, LIKE_EVENT, batches).read(ARTIST_HOUR).drop(LIKE_DATE)
+    published = backfill_table(spark, data_dir, output_dir, LIKE_EVENT, update_artist_hours, batches)
+    return published.read(ARTIST_HOUR).drop(LIKE_DATE)
 
 
 def _window_starts(slot_start: str) -> Column:

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from linernotes.plans.albums.counts import rebuild_year_counts, refresh_year_counts
 from linernotes.plans.catalog.tracks import wide_tracks
-from linernotes.plans.feed.records import credits_of, decode, identify, is_record, normalize
+from linernotes.plans.feed.records import credits_of, keyed_records
 from linernotes.plans.feed.staging import stage_files
 from linernotes.plans.ingest.loads import merge_feed
-from linernotes.schemas import ALBUM_ARTIST, TRACK_FEED, YEAR_COUNT, Table
-from linernotes.sources import ndjson
-from linernotes.sources.store import Draft, Snapshot, open_tables, output_store
-from linernotes.streaming.backfill import DEFAULT_BATCHES, backfill, consecutive_parts
-from linernotes.streaming.runner import Step
+from linernotes.schemas import ALBUM_ARTIST, YEAR_COUNT, Table
+from linernotes.sources.store import Draft
+from linernotes.streaming.backfill import DEFAULT_BATCHES, backfill_feed
 
 COUNTED_CREDIT = Table(
     "counted_album_credit",
@@ -40,7 +38,7 @@ def load_lines(draft: Draft, lines: DataFrame) -> None:
 
 def count_album_credits(draft: Draft, lines: DataFrame) -> None:
     """Add a batch of feed lines to the album counts per year and artist key, with no need for a catalogue."""
-    dated = identify(normalize(decode(lines).where(is_record()))).dropna(subset=["album_key", "release_year"])
+    dated = keyed_records(lines).dropna(subset=["album_key", "release_year"])
     credits = credits_of(dated, "album_key", "release_year").select(*COUNTED_CREDIT.columns).distinct()
     draft.append(COUNTED_CREDIT, credits.join(draft.read(COUNTED_CREDIT), list(COUNTED_CREDIT.columns), "left_anti"))
     added = draft.written(COUNTED_CREDIT).groupBy(*NAME_YEAR_COUNT.key).agg(F.count("*").alias("album_count"))
@@ -51,7 +49,7 @@ def stream_ingest_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the archived feed into a new catalogue, batch by batch, and list its tracks."""
-    return wide_tracks(_backfill_feed(spark, data_dir, output_dir, "catalog", load_lines, batches)).select(
+    return wide_tracks(backfill_feed(spark, data_dir, output_dir, load_lines, batches)).select(
         "track_hash",
         "track_id",
         "title",
@@ -68,13 +66,4 @@ def stream_artist_year_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the archived feed into album counts per year and artist key. A credit seen again counts once."""
-    published = _backfill_feed(spark, data_dir, output_dir, "year_counts", count_album_credits, batches)
-    return published.read(NAME_YEAR_COUNT)
-
-
-def _backfill_feed(
-    spark: SparkSession, data_dir: str, output_dir: str | None, name: str, step: Step, batches: int
-) -> Snapshot:
-    parts = consecutive_parts(open_tables(spark, data_dir).read(TRACK_FEED), "line_no", batches)
-    store = output_store(spark, output_dir)
-    return backfill(store, name, step, parts, ndjson.write_lines, lambda inbox: ndjson.stream_lines(spark, inbox))
+    return backfill_feed(spark, data_dir, output_dir, count_album_credits, batches).read(NAME_YEAR_COUNT)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.plans.likes.recording import ACCEPTED_LIKE, apply_likes, log_likes, unseen_likes
 from linernotes.schemas import API_REQUEST, LIKE_COUNTER
-from linernotes.sources.store import Draft, open_tables, output_store
+from linernotes.sources.store import Draft
 from linernotes.streaming.backfill import DEFAULT_BATCHES, backfill_table
 
 
@@ -24,15 +24,13 @@ def stream_like_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the pending requests into a log, divided by day, that holds every accepted like once."""
-    stored = open_tables(spark, data_dir)
-    store = output_store(spark, output_dir, seed=stored)
-    return backfill_table(store, "like_log", log_requests, stored, API_REQUEST, batches).read(ACCEPTED_LIKE)
+    published = backfill_table(spark, data_dir, output_dir, API_REQUEST, log_requests, batches)
+    return published.read(ACCEPTED_LIKE)
 
 
 def stream_like_counters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the pending requests into the stored counters, which stay in step with the event log."""
-    stored = open_tables(spark, data_dir)
-    store = output_store(spark, output_dir, seed=stored)
-    return backfill_table(store, "like_counters", count_requests, stored, API_REQUEST, batches).read(LIKE_COUNTER)
+    published = backfill_table(spark, data_dir, output_dir, API_REQUEST, count_requests, batches)
+    return published.read(LIKE_COUNTER)

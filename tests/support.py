@@ -10,7 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.definitions import definition
 from linernotes.schemas import API_REQUEST, DELETE_REQUEST, STORED_TABLES, TRACK_FEED, Table
@@ -37,13 +37,24 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
-def write_table(path: Path, table: Table, rows: list[tuple | dict]) -> None:
-    """Write rows given as dicts or as tuples of the leading columns. A timestamp left out is `START`."""
+def arrow_rows(table: Table, rows: list[tuple | dict]) -> pa.Table:
+    """Rows given as dicts or as tuples of the leading columns. A timestamp left out is `START`."""
     times = {name: START for name, kind in table.columns.items() if kind == "timestamp"}
     named = [times | (row if isinstance(row, dict) else dict(zip(table.columns, row))) for row in rows]
-    schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
+    return pa.Table.from_pylist(named, pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()}))
+
+
+def frame(spark: SparkSession, table: Table, rows: list[tuple | dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_rows(table, rows))
+
+
+def rows_of(spark: SparkSession, rows: list[tuple], *columns: str) -> DataFrame:
+    return spark.createDataFrame(pa.table(dict(zip(columns, zip(*rows)))))
+
+
+def write_table(path: Path, table: Table, rows: list[tuple | dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(named, schema), path)
+    pq.write_table(arrow_rows(table, rows), path)
 
 
 def write_tables(folder: Path, **rows: list[tuple | dict]) -> str:
@@ -83,8 +94,23 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> No
     assert_same(result, run_sql(data_dir, definition(name)))
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution ended with."""
+    result.toArrow()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def scanned_files(result: DataFrame) -> int:
+    """How many files a query without shuffles opens."""
+    fresh = result.select("*")
+    fresh.toArrow()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(place).metrics().apply("numFiles").value() for place in range(leaves.size()))
+
+
 def _typed_columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    """Names and types, without the time zone in which a timestamp happens to be shown."""
+    return [(field.name, str(field.type).partition(", tz=")[0]) for field in table.schema]
 
 
 def _sort_key(value) -> tuple:
