@@ -7,6 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from linernotes.functions.text import ascii_lower
+
 # Everything that a key ignores: all but a-z, 0-9 and Hangul.
 _NOT_IN_KEY = r"[^a-z0-9\p{IsHangul}]+"
 
@@ -30,7 +32,7 @@ def plain_spellings(names: Column) -> Column:
     Arrays of pure ASCII, the vast majority, are not sent to Python.
     """
     beyond_ascii = F.concat_ws("", names).rlike(r"[^\x00-\x7f]")
-    return F.coalesce(_strip_marks(F.when(beyond_ascii, names)), F.transform(names, lambda name: F.lower(name)))
+    return F.coalesce(_strip_marks(F.when(beyond_ascii, names)), F.transform(names, ascii_lower))
 
 
 def key_characters(plain: Column) -> Column:

@@ -27,9 +27,8 @@ def split_names(names: Column | str) -> Column:
     return F.array_remove(F.transform(pieces, trim), "")
 
 
-def _as_tags(genre: Column | str) -> Column:
-    lowered = F.translate(genre, string.ascii_uppercase, string.ascii_lowercase)
-    return F.transform(F.split(lowered, ","), lambda piece: F.trim(piece))
+def ascii_lower(text: Column | str) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def genre_tags(genre: Column | str) -> Column:
@@ -46,3 +45,7 @@ def label(value: Column | str, missing: str) -> Column:
     """A value as text for a report, with a word in the place of null."""
     value = F.col(value) if isinstance(value, str) else value
     return F.coalesce(value.cast("string"), F.lit(missing))
+
+
+def _as_tags(genre: Column | str) -> Column:
+    return F.transform(F.split(ascii_lower(genre), ","), lambda piece: F.trim(piece))

@@ -74,8 +74,8 @@ class Graph:
         if self.crowds is None:
             return self.pairs
         spokes, tie = stars(lookup(self.crowds, self.strengths(), "node"), "strength"), F.col("size") - 1
-        edges = [spokes.select("src", "dst", tie), spokes.select("dst", "src", tie), spokes.select("src", "src", 1 - tie)]
-        return union_all([self.pairs, *(part.toDF("src", "dst", "weight") for part in edges)])
+        edges = [("src", "dst", tie), ("dst", "src", tie), ("src", "src", 1 - tie)]
+        return union_all([self.pairs, *(spokes.select(*edge).toDF("src", "dst", "weight") for edge in edges)])
 
 
 def stars(members: DataFrame, *rank: str) -> DataFrame:
@@ -83,7 +83,8 @@ def stars(members: DataFrame, *rank: str) -> DataFrame:
 
     The centre is the first node by the `rank` columns, and then the lowest.
     """
-    centres = members.groupBy("group_id").agg(F.min_by("node", F.struct(*rank, "node") if rank else "node").alias("src"))
+    centre = F.min(F.struct(*rank, "node"))["node"] if rank else F.min("node")
+    centres = members.groupBy("group_id").agg(centre.alias("src"))
     spokes = lookup(members, centres, "group_id").withColumnRenamed("node", "dst")
     return spokes.where(F.col("src") != F.col("dst"))
 
@@ -104,7 +105,7 @@ def page_rank(graph: Graph, iterations: int, damping: float) -> DataFrame:
             scores = materialize(scores, "scores")
         inflow = lookup(links, scores, "src").select("dst", (F.col("score") * F.col("share")).alias("amount"))
         if graph.crowds is not None:
-            shares = scores.join(strengths, "src").select("src", F.col("score") / F.col("strength")).toDF("node", "amount")
+            shares = scores.join(strengths, "src").selectExpr("src AS node", "score / strength AS amount")
             pools = lookup(graph.crowds, shares, "node").groupBy("group_id").agg(F.sum("amount").alias("amount"))
             inflow = inflow.union(lookup(graph.crowds, pools, "group_id").select("node", "amount"))
         score = (1 - damping) / max(nodes, 1) + damping * F.sum("amount")
@@ -118,9 +119,10 @@ def shortest_hops(graph: Graph, sources: DataFrame) -> DataFrame:
     levels, found = [], True
     while found:
         levels.append(frontier)
-        reached = lookup(graph.pairs, frontier.select(F.col("node").alias("src")), "src", "left_semi").select("dst", "src")
+        reached = lookup(graph.pairs, frontier.toDF("src", "via"), "src", "left_semi").select("dst", "src")
         if graph.crowds is not None:
-            entered = lookup(graph.crowds, frontier, "node", "left_semi").groupBy("group_id").agg(F.min("node").alias("src"))
+            entrants = lookup(graph.crowds, frontier, "node", "left_semi")
+            entered = entrants.groupBy("group_id").agg(F.min("node").alias("src"))
             reached = reached.union(lookup(graph.crowds, entered, "group_id").select("node", "src"))
         # Edges go both ways, so only the last two levels can be met again.
         recent = union_all(levels[-2:])

@@ -17,4 +17,5 @@ def number_chains(spans: DataFrame, by: Sequence[str], max_gap: int) -> DataFram
     rising = Window.partitionBy(*by).orderBy("low", "high")
     reached = F.max("high").over(rising.rowsBetween(Window.unboundedPreceding, -1))
     breaks = F.coalesce(F.col("low") - reached > max_gap, F.lit(True))
-    return spans.withColumn("_breaks", breaks).withColumn("chain_no", F.count_if("_breaks").over(rising)).drop("_breaks")
+    marked = spans.withColumn("_breaks", breaks)
+    return marked.withColumn("chain_no", F.count_if("_breaks").over(rising)).drop("_breaks")

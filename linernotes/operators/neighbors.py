@@ -45,9 +45,8 @@ def nearest_neighbors(
 
     others = F.slice(F.filter("nearest", lambda candidate: candidate.neighbor_id != F.col("id")), 1, k)
     ranked = lookup(located, nearest, "point").select("id", F.posexplode(others).alias("place", "other"))
-    return ranked.select(
-        F.col("id").alias(id_column), (F.col("place") + 1).alias("rank_no"), "other.neighbor_id", "other.squared_distance"
-    )
+    rank_no = (F.col("place") + 1).alias("rank_no")
+    return ranked.select(F.col("id").alias(id_column), rank_no, "other.neighbor_id", "other.squared_distance")
 
 
 def _z_order(point: Column, dimensions: int, seed: int) -> Column:
@@ -71,9 +70,7 @@ def _block_search(wanted: int):
         keys += norms * size + np.arange(size)
         keys.partition(kept - 1, axis=1)
         distances, others = np.divmod((keys[:, :kept] + size * norms[:, None]).astype(np.int64).ravel(), size)
-        owners = np.repeat(np.arange(size), kept)
-        return pa.table(
-            {"point": block["point"].take(owners), "squared_distance": distances, "neighbor_id": block["id"].take(others)}
-        )
+        owners = block["point"].take(np.repeat(np.arange(size), kept))
+        return pa.table({"point": owners, "squared_distance": distances, "neighbor_id": block["id"].take(others)})
 
     return search

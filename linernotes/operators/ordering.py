@@ -17,6 +17,9 @@ from linernotes.session import materialize
 
 SLICE = "slice_no"
 
+_MAX_PARTS_WITHOUT_SAMPLE = 100
+_SAMPLE_PER_PART = 50
+
 Order = Sequence[Column | str]
 
 
@@ -115,8 +118,12 @@ def quantile_borders(rows: DataFrame, column: str, parts: int) -> list[int]:
     """Up to `parts - 1` rising values of an integer column that cut the rows into similar shares."""
     if parts < 2:
         return []
+    values = rows.select(column)
+    if parts > _MAX_PARTS_WITHOUT_SAMPLE:
+        # One task merges all tasks' sketches, and a sketch this fine is too large for that on all values.
+        values = values.sample(min(1.0, _SAMPLE_PER_PART * parts / max(values.count(), 1)), seed=0)
     shares = F.expr(f"array({', '.join(f'{part / parts}D' for part in range(1, parts))})")
-    borders = rows.agg(F.percentile_approx(column, shares, max(1000, 10 * parts))).first()[0]
+    borders = values.agg(F.percentile_approx(column, shares, max(1000, 10 * parts))).first()[0]
     return sorted(set(borders or []))
 
 

@@ -54,9 +54,8 @@ def cut_page(items: DataFrame, after: tuple[int, int] | None, page_size: int) ->
     if after is not None:
         items = items.where((value < after[0]) | ((value == after[0]) & (item_id > after[1])))
     order = [value.desc(), item_id.asc()]
-    fetched = items.orderBy(*order).limit(page_size + 1)
-    numbered = fetched.withColumns({"item_no": F.row_number().over(Window.orderBy(*order)), "page_size": F.lit(page_size)})
-    return _close_pages(numbered, [])
+    fetched = items.orderBy(*order).limit(page_size + 1).withColumn("page_size", F.lit(page_size))
+    return _close_pages(fetched.withColumn("item_no", F.row_number().over(Window.orderBy(*order))), [])
 
 
 def _close_pages(fetched: DataFrame, page_key: Sequence[str]) -> DataFrame:

@@ -27,6 +27,16 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str
     return rows.join(other.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
+def mentioned_in(stored: DataFrame, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows of `stored` whose key occurs in `rows`.
+
+    An outer join cannot broadcast the side it keeps, so a small batch would make it shuffle a whole stored
+    table. Cutting that table down first only scans it, and adds no shuffle of it if the batch is large.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    return stored.join(rows.select(*keys).distinct(), keys, "left_semi")
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str, *extras: Column) -> DataFrame:
     """Per key, the whole row that comes first by `order`, beside any further aggregates."""
     return _pick(F.min_by, rows, key, order, extras)

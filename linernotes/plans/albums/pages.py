@@ -183,7 +183,8 @@ def _checked_request(
     if cursor is None:
         return None
     sent = {"endpoint": F.lit(endpoint), "page_cursor": F.lit(cursor), "release_year": F.lit(year).cast("int")}
-    request = with_cursor(spark.range(0, 1, 1, 1).withColumns(sent)).withColumn("after_year", _album_cursor_year()).first()
+    decoded = with_cursor(spark.range(0, 1, 1, 1).withColumns(sent))
+    request = decoded.withColumn("after_year", _album_cursor_year()).first()
     if request.cursor_state == "bad":
         raise ValueError(f"not a cursor of {endpoint}: {cursor!r}")
     return request if request.cursor_state == "ok" else None

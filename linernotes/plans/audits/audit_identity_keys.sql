@@ -8,7 +8,8 @@ line_ups AS (
     UNION ALL
     SELECT 'album', album_id, album_key, folded || '|' || coalesce(release_date::VARCHAR, 'null') FROM albums
     UNION ALL
-    SELECT 'track', track_id, track_hash, sha256(concat(t.folded, '|', albums.folded, '|', release_date, '|', name_keys))
+    SELECT 'track', track_id, track_hash,
+           sha256(concat(t.folded, '|', albums.folded, '|', release_date, '|', name_keys))
     FROM track JOIN folded_stored_names t ON t.spelling = title
     LEFT JOIN albums USING (album_id) LEFT JOIN line_ups USING (track_id)
 )

@@ -24,7 +24,7 @@ def artist_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     artists = open_tables(spark, data_dir).read(ARTIST).where(F.length("name_key") >= MIN_ALIAS_CHARS)
     pairs = one_edit_pairs(artists.select(F.col("name_key").alias("word")))
     for side in "ab":
-        named = artists.select(F.col("name_key").alias(f"word_{side}"), F.struct("artist_id", "artist_name").alias(side))
+        named = artists.select("name_key", F.struct("artist_id", "artist_name")).toDF(f"word_{side}", side)
         pairs = pairs.join(named, f"word_{side}")
     lower, higher = F.least("a", "b"), F.greatest("a", "b")
     return pairs.select(
@@ -48,8 +48,8 @@ def duplicate_recordings(spark: SparkSession, data_dir: str, tolerance_ms: int =
     timed = tables.read(TRACK).select("track_id", "title", "duration_ms").dropna(subset="duration_ms")
     titled = compute_once(timed, title_key=fold("title")).where(F.col("title_key") != "").drop("title")
     duration = F.col("duration_ms").cast("bigint")
-    tracks = with_likes(titled.join(line_ups, "track_id"), tables).withColumn("cell", floor_div(duration, tolerance_ms + 1))
-    tracks = materialize(tracks, "recordings")
+    tracks = with_likes(titled.join(line_ups, "track_id"), tables)
+    tracks = materialize(tracks.withColumn("cell", floor_div(duration, tolerance_ms + 1)), "recordings")
 
     song = ["title_key", "line_up"]
     cells = tracks.groupBy(*song, "cell").agg(

@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.text import label
-from linernotes.operators.relational import lookup, union_all
+from linernotes.operators.relational import lookup, mentioned_in, union_all
 from linernotes.plans.albums.counts import rebuild_year_counts
 from linernotes.plans.ingest.ids import last_id_bookmark, last_used_id
 from linernotes.schemas import DELETE_REQUEST, ENTITIES, STORED_TABLES, YEAR_COUNT, Entity, Table
 from linernotes.session import concurrently, materialize
 from linernotes.sources.store import Snapshot, Store, open_tables, output_store
 
+DELETED, CLEARED = "deleted", "album_cleared"
+_EFFECT_COLUMNS = ("table_name", "row_key", "effect")
+
 
 class SchemaViolation(ValueError):
     """A table's files do not hold what its declaration promises."""
@@ -26,8 +29,12 @@ def check_table(tables: Snapshot, table: Table) -> None:
     """Raise `SchemaViolation` if a declared column is missing, has another type, or has a forbidden null."""
     for folder in tables.folders.get(table.name, []):
         found = dict(tables.spark.read.parquet(folder.path).dtypes)
-        declared = {name: kind for name, kind in table.columns.items() if not folder.divided or name != table.partition}
-        wrong = [f"{name} is {found.get(name, 'missing')}, not {kind}" for name, kind in declared.items() if found.get(name) != kind]
+        in_files = [name for name in table.columns if not (folder.divided and name == table.partition)]
+        wrong = [
+            f"{name} is {found.get(name, 'missing')}, not {table.columns[name]}"
+            for name in in_files
+            if found.get(name) != table.columns[name]
+        ]
         if wrong:
             raise SchemaViolation(f"{table.name}: {'; '.join(wrong)}")
     nulls = tables.read(table).agg(*(F.count_if(F.isnull(name)).alias(name) for name in (*table.key, *table.required)))
@@ -71,7 +78,8 @@ def apply_deletes(store: Store, requests: DataFrame) -> DataFrame:
     """Delete the named artists, albums and tracks that exist, and return the rows that this affects.
 
     A row goes with an entity whose id it requires. An optional id is cleared instead, which is how the
-    tracks of a deleted album survive it.
+    tracks of a deleted album survive it. Only the changes are written; `compact_tables` later rewrites the
+    tables without the deleted rows.
     """
     draft = store.begin()
     stored = draft.base
@@ -79,19 +87,20 @@ def apply_deletes(store: Store, requests: DataFrame) -> DataFrame:
     def existing(entity: Entity) -> DataFrame:
         # The bookmark keeps the ids of deleted rows from being given out again.
         draft.progress[last_id_bookmark(entity)] = last_used_id(stored, entity)
-        named = requests.select(entity.id).dropna().distinct()
-        ids = stored.read(entity.table).join(named, entity.id, "left_semi")
+        ids = mentioned_in(stored.read(entity.table), requests, entity.id)
         return materialize(ids.select(entity.id, F.lit(True).alias(f"{entity.name}_deleted")), "deleted")
 
     deleted = dict(zip(ENTITIES, concurrently(store.spark, *(partial(existing, e) for e in ENTITIES))))
 
-    def rewrite(table: Table) -> DataFrame:
-        rows = _with_effect(stored.read(table), table, deleted)
-        draft.replace(table, rows.where(~F.col("effect").eqNullSafe("deleted")))
-        row_key = F.concat_ws("|", *table.key).alias("row_key")
-        return rows.dropna(subset="effect").select(F.lit(table.name).alias("table_name"), row_key, "effect")
+    def cascade(table: Table) -> DataFrame:
+        rows, effect = _with_effect(stored.read(table), table, deleted), F.col("effect")
+        draft.upsert(table, rows.where(effect == CLEARED), removed=rows.where(effect == DELETED))
+        return union_all(
+            changed.select(F.lit(table.name), F.concat_ws("|", *table.key), F.lit(name)).toDF(*_EFFECT_COLUMNS)
+            for name, changed in [(DELETED, draft.removed(table)), (CLEARED, draft.written(table))]
+        )
 
-    affected = concurrently(store.spark, *(partial(rewrite, table) for table in STORED_TABLES))
+    affected = concurrently(store.spark, *(partial(cascade, table) for table in STORED_TABLES))
     if draft.has(YEAR_COUNT):
         rebuild_year_counts(draft)
     draft.commit()
@@ -111,9 +120,9 @@ def _with_effect(rows: DataFrame, table: Table, deleted: dict[Entity, DataFrame]
     for entity in parents:
         rows = lookup(rows, deleted[entity], entity.id, "left")
     owners = [entity for entity in parents if entity.id in (*table.key, *table.required)]
-    effect = F.when(reduce(or_, (gone[entity] for entity in owners)), "deleted")
+    effect = F.when(reduce(or_, (gone[entity] for entity in owners)), DELETED)
     for entity in parents:
         if entity not in owners:
-            effect = effect.when(gone[entity], f"{entity.name}_cleared")
+            effect = effect.when(gone[entity], CLEARED)
             rows = rows.withColumn(entity.id, F.when(~gone[entity], F.col(entity.id)))
     return rows.withColumn("effect", effect)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.text import label
@@ -17,6 +17,7 @@ from linernotes.sources.store import Snapshot, open_tables, output_store
 HLL_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1000
+MERGE_GROUPS = 512
 
 DAILY_TRACK_SKETCH = Table(
     "liked_tracks_sketch", {LIKE_DATE: "date", "likes": "bigint", "sketch": "binary"}, key=(LIKE_DATE,)
@@ -27,11 +28,18 @@ def approx_heavy_tracks(spark: SparkSession, data_dir: str, one_in: int = 500) -
     """The tracks that take more than one in `one_in` of all likes; none that takes under half of that.
 
     A frequent-items sketch with 20 * `one_in` counters is off by less than a quarter of that share in any
-    row order, so cutting at three quarters keeps both promises. The log is read once and not shuffled.
+    row order, so cutting at three quarters keeps both promises. Only sketches are shuffled.
     """
     events = open_tables(spark, data_dir).read(LIKE_EVENT)
-    top = F.call_function("approx_top_k", F.col("track_id"), F.lit(2 * one_in), F.lit(20 * one_in))
-    tracks = events.agg(top.alias("top"), F.count("*").alias("total_likes")).select(F.inline("top"), "total_likes")
+    counters = F.lit(20 * one_in)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("track_id"), counters)
+    parts = events.groupBy(_merge_group()).agg(sketch.alias("sketch"), F.count("*").alias("likes"))
+    whole = parts.agg(
+        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
+        F.sum("likes").alias("total_likes"),
+    )
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
+    tracks = whole.select(F.inline(top), "total_likes")
     heavy = tracks.where(F.col("count") >= F.col("total_likes") * (0.75 / one_in))
     return heavy.toDF("track_id", "est_likes", "total_likes")
 
@@ -61,9 +69,10 @@ def distinct_liked_tracks_between(tables: Snapshot, first_day: date, last_day: d
 
 
 def approx_feed_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different artists, albums and tracks a feed holds, to size a load without a shuffle."""
+    """About how many different artists, albums and tracks a feed holds, to size a load before running it."""
     records = keyed_records(read_feed(spark, data_dir))
-    credits = records.select("album_key", "track_hash", F.posexplode_outer("credits.name_key").alias("place", "name_key"))
+    name_keys = F.posexplode_outer("credits.name_key").alias("place", "name_key")
+    credits = records.select("album_key", "track_hash", name_keys)
     once_per_record = F.coalesce("place", F.lit(0)) == 0
     keys = {
         "artist": F.col("name_key"),
@@ -71,15 +80,19 @@ def approx_feed_entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "track": F.when(once_per_record, F.col("track_hash")),
     }
     # The sketch skips empty strings, and '' is a key.
+    parts = credits.groupBy(_merge_group()).agg(
+        *(F.hll_sketch_agg(F.concat(key, F.lit("|")), HLL_BITS).alias(entity) for entity, key in keys.items()),
+        *(F.count(key).alias(f"{entity}_mentions") for entity, key in keys.items()),
+    )
     counts = (
         F.struct(
             F.lit(entity).alias("entity"),
-            F.count(key).alias("mentions"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(key, F.lit("|")), HLL_BITS)).alias("est_distinct"),
+            F.coalesce(F.sum(f"{entity}_mentions"), F.lit(0)).alias("mentions"),
+            F.hll_sketch_estimate(F.hll_union_agg(entity)).alias("est_distinct"),
         )
-        for entity, key in keys.items()
+        for entity in keys
     )
-    return credits.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    return parts.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
 def approx_track_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +109,8 @@ def approx_track_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("genre_label", "measure_name")
         .agg(F.count("*").alias("value_count"), *(quantiles[place].alias(name) for place, name in enumerate(shares)))
     )
+
+
+def _merge_group() -> Column:
+    """Groups the sketches of a huge scan's tasks, so that no single task has to merge them all."""
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")

@@ -21,7 +21,8 @@ SELECT line_no, file_no, raw_line, object, numbers,
             WHEN object IS NULL THEN 'bad_json'
             WHEN list_has_any(text_types, ['ARRAY', 'OBJECT'])
               OR len([v FOR v IN numbers IF NOT regexp_full_match(v, '([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)?')]) > 0
-              OR len([v FOR v IN numbers[3:] IF trunc(try_cast(v AS DOUBLE)) NOT BETWEEN -2147483648 AND 2147483647]) > 0
+              OR len([v FOR v IN numbers[3:]
+                      IF trunc(try_cast(v AS DOUBLE)) NOT BETWEEN -2147483648 AND 2147483647]) > 0
             THEN 'bad_value'
             ELSE 'record' END AS verdict
 FROM fields

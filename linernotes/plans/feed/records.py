@@ -163,4 +163,4 @@ def derive_identity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def _use_all_cores(lines: DataFrame) -> DataFrame:
     """Parsing costs far more than reading, so deal out a feed that has too few splits to occupy the cores."""
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores) if lines.rdd.getNumPartitions() <= cores else lines
+    return lines.hint("rebalance") if lines.rdd.getNumPartitions() <= cores else lines

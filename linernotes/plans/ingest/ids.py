@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.operators.ordering import Numbered, number_rows
-from linernotes.operators.relational import first_per_key, lookup, union_all
+from linernotes.operators.relational import first_per_key, lookup, mentioned_in, union_all
 from linernotes.plans.feed.records import credits_of, keyed_records, read_feed
 from linernotes.plans.feed.staging import stage_table
 from linernotes.schemas import ALBUMS, ARTISTS, ENTITIES, TRACK_FEED, TRACKS, Entity, Table
@@ -63,8 +63,7 @@ def assign_ids(records: DataFrame, stored: Snapshot, entity: Entity, after: int)
     """
     key = entity.natural_key
     seen = first_mentions(records, entity)
-    # The semi join spares a small feed the shuffle of a large catalogue.
-    known = _ids_by_key(stored.read(entity.table).join(seen, key, "left_semi"), entity)
+    known = _ids_by_key(mentioned_in(stored.read(entity.table), seen, key), entity)
     resolved = seen.join(known, key, "left").withColumn("is_new", F.col(entity.id).isNull())
     order = ["position", "credit_no"] if entity is ARTISTS else ["position"]
     numbered = number_rows(resolved, order, "_new_id", after, only=F.col("is_new"))

@@ -3,7 +3,8 @@ WITH credits AS (
 ), offers(table_name, offered_key, outcome) AS (
     SELECT 'artist', [name_key], if(is_new, 'inserted', 'unchanged') FROM credits JOIN merge_artists USING (name_key)
     UNION ALL
-    SELECT 'album', [album_key], if(is_new, 'inserted', 'unchanged') FROM feed_records JOIN merge_albums USING (album_key)
+    SELECT 'album', [album_key], if(is_new, 'inserted', 'unchanged')
+    FROM feed_records JOIN merge_albums USING (album_key)
     UNION ALL
     SELECT 'album_artist', [album_key, name_key], if(is_new, 'inserted', 'unchanged')
     FROM credits JOIN merge_album_artists USING (album_key, name_key)

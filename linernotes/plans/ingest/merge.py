@@ -89,8 +89,9 @@ class FeedMerge:
         if table is AUDIO_FEATURE:
             return self._compared(table, _latest(self._records, *AUDIO_VALUES), F.struct(*AUDIO_VALUES))
         if table is TRACK_LYRICS:
+            latest = _latest(self._records.dropna(subset="lyrics"), "lyrics")
             # Comparing digests keeps the stored texts out of the shuffle.
-            return self._compared(table, _latest(self._records.dropna(subset="lyrics"), "lyrics"), F.sha2("lyrics", 256))
+            return self._compared(table, latest, F.sha2("lyrics", 256))
         raise ValueError(f"a feed does not fill {table.name}")
 
     def changes(self, table: Table) -> DataFrame:

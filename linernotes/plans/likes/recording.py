@@ -44,8 +44,8 @@ def unseen_likes(draft: Draft, requests: DataFrame) -> DataFrame:
     likes = requests.where(F.col("endpoint") == LIKE)
     if draft.has(ACCEPTED_LIKE) or draft.has(REFUSED_LIKE):
         same_days = on_days_of(likes, "received_at")
-        seen = union_all(draft.read(table).where(same_days).select("request_id") for table in (ACCEPTED_LIKE, REFUSED_LIKE))
-        likes = lookup(likes, seen, "request_id", "left_anti")
+        seen = (draft.read(table).where(same_days).select("request_id") for table in (ACCEPTED_LIKE, REFUSED_LIKE))
+        likes = lookup(likes, union_all(seen), "request_id", "left_anti")
     judged = with_status(likes, draft.base, LIKE)
     return materialize(judged.withColumn("created_at", F.col("received_at")), "likes")
 

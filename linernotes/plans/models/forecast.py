@@ -44,9 +44,11 @@ def forecast_daily_likes(spark: SparkSession, data_dir: str) -> DataFrame:
         past = F.sort_array(F.slice("likes", day + 2, known))
         return (past[(known - 1) // 2] + past[known // 2]) / 2
 
-    trials = range(1, min(TRIAL_DAYS, logged_days - 1) + 1)
-    misses = (sum((F.abs(forecast(day, lookback) - F.col("likes")[day]) for day in trials), F.lit(0)) for lookback in LOOKBACKS)
-    errors = dict(zip(LOOKBACKS, series.agg(*map(F.sum, misses)).first()))
+    def error_on_trial(lookback: int) -> Column:
+        days = range(1, min(TRIAL_DAYS, logged_days - 1) + 1)
+        return F.sum(sum((F.abs(forecast(day, lookback) - F.col("likes")[day]) for day in days), F.lit(0)))
+
+    errors = dict(zip(LOOKBACKS, series.agg(*map(error_on_trial, LOOKBACKS)).first()))
     best = min(LOOKBACKS, key=lambda lookback: errors[lookback] or 0)
     log.info("forecasting from the last %d days; absolute errors on trial: %s", best, errors)
     return series.select(

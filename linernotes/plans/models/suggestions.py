@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
     FeatureHasher,
@@ -82,7 +82,7 @@ def _plausible(ranges: dict[str, tuple[int, int, int]]) -> list[Column]:
     return [clamp(name, *limits) for name, limits in ranges.items()]
 
 
-def _fit_classifier(training: DataFrame, tag: str, features, model_type: str) -> PipelineModel | None:
+def _fit_classifier(training: DataFrame, tag: str, features: Transformer, model_type: str) -> PipelineModel | None:
     target = f"true_{tag}"
     commonest = training.groupBy(target).count().orderBy(F.desc("count"), target).limit(MAX_CLASSES)
     classes = [row[target] for row in commonest.collect()]
@@ -100,14 +100,16 @@ def _genre_examples(tables: Snapshot) -> DataFrame:
 
 
 def _fit_genre(training: DataFrame) -> PipelineModel | None:
-    return _fit_classifier(training, "genre", VectorAssembler(inputCols=list(AUDIO_RANGES), outputCol="features"), "gaussian")
+    measures = VectorAssembler(inputCols=list(AUDIO_RANGES), outputCol="features")
+    return _fit_classifier(training, "genre", measures, "gaussian")
 
 
 def _emotion_examples(tables: Snapshot) -> DataFrame:
     # Choruses repeat their words, so a word counts once per song.
     words = F.array_distinct(F.regexp_extract_all(F.lower("lyrics"), F.lit(_WORD), 0))
     texts = tables.read(TRACK_LYRICS).dropna(subset="lyrics").select("track_id", words.alias("words"))
-    return tables.read(TRACK).select("track_id", _held_out(), F.col("emotion").alias("true_emotion")).join(texts, "track_id")
+    tracks = tables.read(TRACK).select("track_id", _held_out(), F.col("emotion").alias("true_emotion"))
+    return tracks.join(texts, "track_id")
 
 
 def _fit_emotion(training: DataFrame) -> PipelineModel | None:

@@ -24,7 +24,8 @@ def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = credits.groupBy("group_id").count().where(F.col("count") > 1)
     albums = tables.read(ALBUM).select("album_id", F.col("album_id").alias("album"), "release_year")
     tracks = lookup(sizes.join(tables.read(TRACK), F.col("group_id") == F.col("track_id")), albums, "album_id", "left")
-    tracks = tracks.select("group_id", "album", "release_year", F.ceil(F.col("count") / MAX_PAIRED_GROUP).alias("blocks"))
+    blocks = F.ceil(F.col("count") / MAX_PAIRED_GROUP).alias("blocks")
+    tracks = tracks.select("group_id", "album", "release_year", blocks)
     shared = materialize(lookup(credits, tracks, "group_id"), "credits")
 
     lower = shared.withColumnRenamed("node", "artist_a").withColumn("block", F.pmod(F.xxhash64("artist_a"), "blocks"))
@@ -76,4 +77,5 @@ def _artists(tables: Snapshot) -> DataFrame:
 def _credits(tables: Snapshot) -> DataFrame:
     """The links whose ends both exist, with the track as `group_id` and the artist as `node`."""
     links = lookup(tables.read(TRACK_ARTIST), tables.read(ARTIST), "artist_id", "left_semi")
-    return lookup(links, tables.read(TRACK), "track_id", "left_semi").select("track_id", "artist_id").toDF("group_id", "node")
+    links = lookup(links, tables.read(TRACK), "track_id", "left_semi")
+    return links.select("track_id", "artist_id").toDF("group_id", "node")

@@ -35,12 +35,15 @@ def match_artist_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     credits = materialize(credits_of(keyed_records(read_feed(spark, data_dir)), "album_key", "track_hash"), "credits")
     spellings = materialize(_spellings(credits, tables), "spellings")
-    likenesses, company = concurrently(spark, lambda: _likenesses(spellings), lambda: _company(credits, spellings, tables))
+    likenesses, company = concurrently(
+        spark, lambda: _likenesses(spellings), lambda: _company(credits, spellings, tables)
+    )
 
     # Names that share a likeness and a companion form a group, which a star connects without pairing it.
     evidence = lookup(company, likenesses, "node").select(F.struct("likeness", "company").alias("group_id"), "node")
     performers = connected_components(spellings.select("node").distinct(), stars(materialize(evidence, "evidence")))
-    matched = materialize(lookup(spellings, performers, "node").withColumnRenamed("part_id", "performer_key"), "matched")
+    performers = performers.withColumnRenamed("part_id", "performer_key")
+    matched = materialize(lookup(spellings, performers, "node"), "matched")
 
     per_performer = matched.groupBy("performer_key").agg(
         F.min(F.struct(-F.col("credits"), "artist_name"))["artist_name"].alias("performer_name"),
@@ -74,7 +77,7 @@ def _likenesses(spellings: DataFrame) -> DataFrame:
     bag = F.array_join(F.sort_array(F.array_remove("words", "the")), " ")
     marks = union_all(
         [
-            typos.select(F.explode(F.array("word_a", "word_b")).alias("node"), _tag("likeness", "typo", "word_a", "word_b")),
+            typos.select(F.explode(F.array(*typos.columns)).alias("node"), _tag("likeness", "typo", *typos.columns)),
             spellings.where(bag != "").select("node", _tag("likeness", "words", bag)),
             spellings.where(F.col("name_key") != "").select("node", _tag("likeness", "key", "name_key")),
         ]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.clock import HOUR, period_start
 from linernotes.functions.cursors import ALBUM_LIST_CURSOR, RANKING_CURSOR, is_absent
-from linernotes.operators.relational import compute_once, lookup
+from linernotes.operators.relational import compute_once, lookup, mentioned_in
 from linernotes.plans.requests.parameters import (
     ARTIST_ALBUMS,
     ARTIST_STATS,
@@ -66,7 +66,8 @@ def with_status(requests: DataFrame, tables: Snapshot, only: str | None = None)
     Paged requests also get their decoded cursor. Parameters of other endpoints are ignored.
     """
     endpoint = F.col("endpoint")
-    requests = distinct_requests(requests.where(endpoint == only) if only else requests)
+    delivered = requests.where(endpoint == only) if only else requests
+    requests = distinct_requests(delivered)
     pageable = RELEASE_YEAR.is_valid() & PAGE_SIZE.is_valid()
     valid = (
         F.when(endpoint == LIKE, _is_positive("track_id"))
@@ -80,7 +81,8 @@ def with_status(requests: DataFrame, tables: Snapshot, only: str | None = None)
         status = status.when(endpoint.isin(*_PAGED) & (F.col("cursor_state") == "bad"), "bad_cursor")
     for name, (entity, refusal) in _TARGETS.items():
         if only in (None, name):
-            found = tables.read(entity.table).select(entity.id, F.lit(True).alias(f"_{entity.name}_found"))
+            targets = mentioned_in(tables.read(entity.table), delivered, entity.id)
+            found = targets.select(entity.id, F.lit(True).alias(f"_{entity.name}_found"))
             requests = lookup(requests, found, entity.id, "left")
             status = status.when((endpoint == name) & F.col(f"_{entity.name}_found").isNull(), refusal)
     return requests.withColumn("status", status.otherwise(OK)).drop("_artist_found", "_track_found")
@@ -103,7 +105,8 @@ def request_outcomes_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     judged = with_status(tables.read(API_REQUEST), tables)
     endpoint = F.when(F.col("status") != UNKNOWN_ENDPOINT, F.col("endpoint")).otherwise("other")
-    return judged.groupBy(period_start("received_at", HOUR).alias("hour_start"), endpoint.alias("endpoint"), "status").agg(
+    hour_start = period_start("received_at", HOUR).alias("hour_start")
+    return judged.groupBy(hour_start, endpoint.alias("endpoint"), "status").agg(
         F.count("*").alias("requests"), F.sum("deliveries").alias("deliveries")
     )
 

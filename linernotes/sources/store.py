@@ -31,6 +31,7 @@ from linernotes.sources.files import Files
 log = logging.getLogger(__name__)
 
 MANIFESTS = "_versions"
+_PATCH_COLUMNS = "_version bigint, _removed boolean"
 
 
 class PublishConflict(RuntimeError):
@@ -73,7 +74,7 @@ class Snapshot:
         if patches:
             # With the date in the key, a filter on it still skips folders on both sides.
             key = [*table.key, LIKE_DATE] if table.dated_by else list(table.key)
-            changes = self._scan(table, patches, f"{table.ddl}, _version bigint, _removed boolean")
+            changes = self._scan(table, patches, f"{table.ddl}, {_PATCH_COLUMNS}")
             newest = changes if len(patches) == 1 else last_per_key(changes, key, "_version")
             current = newest.where(~F.col("_removed")).drop("_version", "_removed")
             rows = rows.join(changes, key, "left_anti").unionByName(current)
@@ -90,8 +91,9 @@ class Snapshot:
             # Lets one scan take partition folders from several parents.
             parts.append(reader.option("ignoreInvalidPartitionPaths", True).parquet(*divided))
         if not parts:
-            nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.columns.items()]
-            parts.append(_with_date(table, self.spark.range(0).selectExpr(*nulls).limit(0)))
+            # The optimizer knows that this is empty, and drops the joins with it.
+            nothing = self.spark.range(0).selectExpr(f"inline(CAST(array() AS array<struct<{ddl}>>))").limit(0)
+            parts.append(_with_date(table, nothing))
         return union_all(parts)
 
 
@@ -121,7 +123,7 @@ class Draft(Snapshot):
         self.folders[table.name] = self._write(table, rows, divided=table.partition is not None)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows whose keys the table does not hold yet.
+        """Add rows whose keys the table has never held.
 
         An increment covers few days but nearly all release years, so only dated tables divide it.
         """
@@ -141,7 +143,8 @@ class Draft(Snapshot):
             self.compact(table)
         changes = rows.select(*table.columns, F.lit(False).alias("_removed"))
         if removed is not None:
-            gone = removed.select(*table.key, F.lit(True).alias("_removed"))
+            known = [name for name in table.columns if name in (*table.key, table.dated_by)]
+            gone = removed.select(*known, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         changes = changes.withColumn("_version", F.lit(self.version).cast("bigint"))
         written = self._write(table, changes, divided=table.dated_by is not None, patch=True)
@@ -163,6 +166,11 @@ class Draft(Snapshot):
         folders = self._last_written.get(table.name, [])
         return Snapshot(self.spark, self.version, {table.name: folders}).read(table)
 
+    def removed(self, table: Table) -> DataFrame:
+        """The keys that this draft's latest write dropped from the table."""
+        changes = self._scan(table, self._last_written.get(table.name, []), f"{table.ddl}, {_PATCH_COLUMNS}")
+        return changes.where("_removed").select(*table.key)
+
     def compact(self, table: Table) -> None:
         """Rewrite the table as one folder with the same rows."""
         self.replace(table, self.read(table))

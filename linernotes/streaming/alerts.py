@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linernotes.functions.clock import MINUTE, period_no
+from linernotes.functions.clock import MINUTE, instant, period_no, utc_date
 from linernotes.operators.intervals import number_chains
 from linernotes.operators.ordering import SLICE, bigint_array, slice_by_quantiles
-from linernotes.schemas import LIKE_EVENT, Table
-from linernotes.session import concurrently, materialize
+from linernotes.operators.relational import mentioned_in
+from linernotes.schemas import LIKE_DATE, LIKE_EVENT, Table
+from linernotes.session import concurrently, materialize, materialize_and_measure
 from linernotes.sources.store import Draft
 from linernotes.streaming.backfill import DEFAULT_BATCHES, backfill_table
 
@@ -28,10 +29,10 @@ MILESTONE = Table(
 BURST = Table(
     "like_burst",
     {"track_id": "bigint", "burst_start": "timestamp", "burst_end": "timestamp", "likes": "bigint"},
-    key=("track_id", "burst_start"),
+    key=("track_id", "burst_end"),
 )
 # Every chain of closely spaced likes, since a late event can still turn a short one into a burst.
-LIKE_CHAIN = Table("like_chain", BURST.columns, key=BURST.key)
+LIKE_CHAIN = Table("like_chain", BURST.columns, key=BURST.key, dated_by="burst_end")
 
 
 def announce_milestones(draft: Draft, events: DataFrame) -> None:
@@ -42,7 +43,8 @@ def announce_milestones(draft: Draft, events: DataFrame) -> None:
     sliced = slice_by_quantiles(events, "event_id")
     through = F.sum("added").over(Window.partitionBy("track_id").orderBy(SLICE)) + F.coalesce("likes", F.lit(0))
     counts = sliced.groupBy("track_id", SLICE).agg(F.count("*").alias("added"))
-    counts = materialize(counts.join(draft.read(RUNNING_COUNT), "track_id", "left").withColumn("likes", through), "counts")
+    so_far = mentioned_in(draft.read(RUNNING_COUNT), events, "track_id")
+    counts = materialize(counts.join(so_far, "track_id", "left").withColumn("likes", through), "counts")
 
     before = F.col("likes") - F.col("added")
     crossing = counts.where(F.exists(bigint_array(MILESTONES), lambda mark: mark.between(before + 1, F.col("likes"))))
@@ -62,10 +64,13 @@ def detect_bursts(draft: Draft, events: DataFrame) -> None:
     cells = events.groupBy("track_id", period_no("created_at", BURST_GAP).alias("cell")).agg(
         F.min(micros).alias("low"), F.max(micros).alias("high"), F.count("*").alias("likes")
     )
-    cells = materialize(cells.drop("cell"), "cells")
+    cells, earliest = materialize_and_measure(cells.drop("cell"), "cells", F.min("low"))
+    if earliest is None:
+        return
     reach = cells.groupBy("track_id").agg(F.timestamp_micros(F.min("low") - BURST_GAP).alias("reach"))
     # Chains that ended before the batch's earliest event of their track are out of its reach.
-    reopened = draft.read(LIKE_CHAIN).join(reach, "track_id").where(F.col("burst_end") >= F.col("reach"))
+    recent = draft.read(LIKE_CHAIN).where(F.col(LIKE_DATE) >= utc_date(instant(earliest - BURST_GAP)))
+    reopened = recent.join(reach, "track_id").where(F.col("burst_end") >= F.col("reach"))
     spans = reopened.select(
         "track_id", F.unix_micros("burst_start").alias("low"), F.unix_micros("burst_end").alias("high"), "likes"
     )
@@ -75,10 +80,10 @@ def detect_bursts(draft: Draft, events: DataFrame) -> None:
         F.timestamp_micros(F.max("high")).alias("burst_end"),
         F.sum("likes").alias("likes"),
         F.bool_and("stored").alias("untouched"),
-        F.collect_list(F.when(F.col("stored"), F.timestamp_micros("low"))).alias("old_starts"),
+        F.collect_list(F.when(F.col("stored"), F.timestamp_micros("high"))).alias("old_ends"),
     )
     changed = materialize(chains.where(~F.col("untouched")), "chains")
-    absorbed = changed.select("track_id", F.explode(F.array_remove("old_starts", F.col("burst_start"))).alias("burst_start"))
+    absorbed = changed.withColumn("burst_end", F.explode(F.array_remove("old_ends", F.col("burst_end"))))
     concurrently(
         draft.spark,
         partial(draft.upsert, LIKE_CHAIN, changed, absorbed),

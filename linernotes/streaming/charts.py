@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.functions.clock import HOUR, MINUTE, period_start
+from linernotes.functions.clock import HOUR, MINUTE, period_no, period_start
 from linernotes.operators.ordering import top_per_group
-from linernotes.operators.relational import lookup
+from linernotes.operators.relational import lookup, mentioned_in
 from linernotes.plans.likes.charts import chart_order
 from linernotes.plans.requests.parameters import TOP_LIMIT
 from linernotes.schemas import ARTIST, LIKE_DATE, LIKE_EVENT, TRACK, TRACK_ARTIST, Table
@@ -57,11 +57,12 @@ def update_rolling_chart(draft: Draft, events: DataFrame) -> None:
     draft.append(SLOT_LIKES, counts.join(tracks, "track_id", "left_semi"))
     fresh = draft.written(SLOT_LIKES)
 
-    # A window reaches less than an hour either way, and so at most into the neighbouring day.
-    near = F.sequence(F.date_sub(LIKE_DATE, 1), F.date_add(LIKE_DATE, 1))
-    nearby = fresh.select("track_id", F.explode(near).alias(LIKE_DATE)).distinct()
+    # Slots that share a window lie in the same or in neighbouring clock hours.
+    hour = period_no("slot_start", WINDOW)
+    nearby = fresh.select("track_id", F.explode(F.sequence(hour - 1, hour + 1)).alias("hour"))
     on_days = on_days_of(fresh, "slot_start", margin_days=1)
-    earlier = draft.base.read(SLOT_LIKES).where(on_days).join(nearby, ["track_id", LIKE_DATE], "left_semi")
+    slots = draft.base.read(SLOT_LIKES).where(on_days).withColumn("hour", hour)
+    earlier = mentioned_in(slots, nearby, ["track_id", "hour"]).drop("hour")
     recounted = (
         fresh.unionByName(earlier)
         .withColumn("window_start", _window_starts("slot_start"))
