@@ -1,4 +1,4 @@
-"""The command line: load feeds, run streams and queries, and compact a store."""
+"""The command line: load feeds, run streams and queries, and look after a store."""
 
 from __future__ import annotations
 
@@ -72,6 +72,11 @@ def _build_parser() -> argparse.ArgumentParser:
     compact.add_argument("--table", action="append", choices=all_tables(), metavar="NAME", help="default: all")
     compact.set_defaults(handle=_compact)
 
+    unused = commands.add_parser("unused", help="list a store's folders that no recent version needs")
+    unused.add_argument("store")
+    unused.add_argument("--keep-versions", type=int, default=10, help="default: %(default)s")
+    unused.set_defaults(handle=_unused)
+
     queries = commands.add_parser("run", help="run a query").add_subparsers(required=True, metavar="QUERY")
     for name, query in all_queries().items():
         description = inspect.getdoc(query)
@@ -81,7 +86,7 @@ def _build_parser() -> argparse.ArgumentParser:
 
 def _add_query_options(parser: argparse.ArgumentParser, query: Callable[..., DataFrame]) -> None:
     """A query's keyword parameters become its options."""
-    parser.add_argument("data_dir", help="a store, or a folder of NAME.parquet tables")
+    parser.add_argument("data_dir", help="a store or a folder of NAME.parquet tables, or several joined by commas")
     hints = typing.get_type_hints(query)
     for parameter in list(inspect.signature(query).parameters.values())[2:]:
         kind = (typing.get_args(hints[parameter.name]) or [hints[parameter.name]])[0]
@@ -117,6 +122,11 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     _print_written(compact_tables(Store(spark, options.store), [tables[name] for name in options.table or tables]))
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in Store(spark, options.store).unused_folders(options.keep_versions):
+        print(folder)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     names = list(inspect.signature(options.query).parameters)[1:]
     result = options.query(spark, **{name: getattr(options, name) for name in names})

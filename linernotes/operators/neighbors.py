@@ -17,30 +17,34 @@ from linernotes.functions.clock import floor_div
 from linernotes.operators.ordering import bigint_array, number_rows, top_per_group
 from linernotes.operators.relational import lookup
 
-# Coordinates and shifts are each below 128, so their sums fit this many bits, and seven of those a bigint.
+# Coordinates and shifts are each below 128, so their sums fit a byte, and seven of those a bigint.
+_RANGE = 128
 _BITS = 8
 MAX_DIMENSIONS = 7
 
 
 def nearest_neighbors(
-    points: DataFrame, id_column: str, coordinates: list[str], k: int, curves: int = 10, block_size: int = 1024
+    points: DataFrame, id_column: str, coordinates: list[str], k: int, curves: int = 8, block_size: int = 512
 ) -> DataFrame:
     """Per point, `k` other points as `neighbor_id`, with `rank_no` and the exact `squared_distance`."""
     if len(coordinates) > MAX_DIMENSIONS or block_size <= k:
         raise ValueError(f"need at most {MAX_DIMENSIONS} coordinates and blocks of more than k points")
-    located = points.select(F.col(id_column).alias("id"), F.array(*coordinates).alias("point"))
+    # A point travels as one number, a byte per coordinate, which is far cheaper to sort than an array.
+    point = sum(F.shiftleft(F.col(name).cast("bigint"), _BITS * axis) for axis, name in enumerate(coordinates))
+    located = points.select(F.col(id_column).alias("id"), point.alias("point"))
     # Ties go to the lower id, so of many equal points only the first k + 1 can be anyone's neighbour.
     eligible = top_per_group(located, ["point"], ["id"], k + 1)
-    codes = F.array(*(_z_order(F.col("point"), len(coordinates), seed) for seed in range(curves)))
-    on_curves = eligible.select("id", "point", F.posexplode(codes).alias("curve", "code"))
-    placed, places = number_rows(on_curves, ["curve", "code", "id"], "place")
+    on_curves = eligible.select("id", "point", F.explode(F.sequence(F.lit(0), F.lit(curves - 1))).alias("curve"))
+    coded = on_curves.withColumn("code", _z_order(len(coordinates), curves))
+    placed, places = number_rows(coded, ["code", "id"], "place")
 
     # The last block of a curve also takes the remainder, so that no block is short of candidates.
     per_curve = max(places // curves, 1)
     block = F.least(floor_div((F.col("place") - 1) % per_curve, block_size), F.lit(max(per_curve // block_size - 1, 0)))
     blocks = placed.select("curve", block.alias("block"), "id", "point").groupBy("curve", "block")
-    found = blocks.applyInArrow(_block_search(k + 1), "point array<int>, squared_distance bigint, neighbor_id bigint")
-    candidates = F.sort_array(F.collect_set(F.struct("squared_distance", "neighbor_id")))
+    schema = "point bigint, found array<struct<squared_distance: bigint, neighbor_id: bigint>>"
+    found = blocks.applyInArrow(_block_search(k + 1), schema)
+    candidates = F.sort_array(F.array_distinct(F.flatten(F.collect_set("found"))))
     nearest = found.groupBy("point").agg(F.slice(candidates, 1, k + 1).alias("nearest"))
 
     others = F.slice(F.filter("nearest", lambda candidate: candidate.neighbor_id != F.col("id")), 1, k)
@@ -49,28 +53,44 @@ def nearest_neighbors(
     return ranked.select(F.col("id").alias(id_column), rank_no, "other.neighbor_id", "other.squared_distance")
 
 
-def _z_order(point: Column, dimensions: int, seed: int) -> Column:
-    """The point's place on a curve whose origin and order of axes follow from `seed`."""
-    chance = random.Random(seed)
-    spread = bigint_array(
-        sum((value >> bit & 1) << (bit * dimensions) for bit in range(_BITS)) for value in range(1 << _BITS)
-    )
-    axes = chance.sample(range(dimensions), dimensions)
-    return sum(F.shiftleft(spread[point[axis] + chance.randrange(128)], lane) for lane, axis in enumerate(axes))
+def _z_order(dimensions: int, curves: int) -> Column:
+    """The number of the `curve`, followed by the place of the `point` on it.
+
+    Each curve has its own origin and order of axes, drawn once from a fixed seed.
+    """
+    shares = []
+    for curve in range(curves):
+        chance = random.Random(curve)
+        for lane in chance.sample(range(dimensions), dimensions):
+            shift = chance.randrange(_RANGE)
+            shares += [_spread_bits(value + shift, dimensions) << lane for value in range(_RANGE)]
+    table, curve = bigint_array(shares), F.col("curve")
+    code = F.shiftleft(curve.cast("bigint"), _BITS * dimensions)
+    for axis in range(dimensions):
+        value = F.shiftright("point", _BITS * axis).bitwiseAND(_RANGE - 1).cast("int")
+        code += table[(curve * dimensions + axis) * _RANGE + value]
+    return code
+
+
+def _spread_bits(value: int, stride: int) -> int:
+    return sum((value >> bit & 1) << (bit * stride) for bit in range(_BITS))
 
 
 def _block_search(wanted: int):
     def search(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
         size, kept = block.num_rows, min(wanted, block.num_rows)
-        points = block["point"].combine_chunks().flatten().to_numpy().reshape(size, -1).astype(np.float64)
+        points = block["point"].to_numpy().view(np.uint8).reshape(size, -1).astype(np.float64)
         norms = (points**2).sum(axis=1)
         # One number orders a row's candidates by distance and then by id; doubles hold it exactly.
         keys = points @ (-2.0 * size * points.T)
         keys += norms * size + np.arange(size)
         keys.partition(kept - 1, axis=1)
-        distances, others = np.divmod((keys[:, :kept] + size * norms[:, None]).astype(np.int64).ravel(), size)
-        owners = block["point"].take(np.repeat(np.arange(size), kept))
-        return pa.table({"point": owners, "squared_distance": distances, "neighbor_id": block["id"].take(others)})
+        best = np.sort(keys[:, :kept]) + size * norms[:, None]
+        distances, others = np.divmod(best.astype(np.int64).ravel(), size)
+        fields = {"squared_distance": distances, "neighbor_id": block["id"].to_numpy()[others]}
+        candidates = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        offsets = np.arange(size + 1, dtype=np.int32) * kept
+        return pa.table({"point": block["point"], "found": pa.ListArray.from_arrays(offsets, candidates)})
 
     return search

@@ -128,9 +128,9 @@ def quantile_borders(rows: DataFrame, column: str, parts: int) -> list[int]:
 
 
 def bigint_array(values: Iterable[int | None]) -> Column:
-    """An array literal built in one call, where `F.lit` would make one call to the JVM per element."""
-    items = ", ".join("NULL" if value is None else f"{value}L" for value in values)
-    return F.expr(f"CAST(array({items}) AS array<bigint>)")
+    """An array constant that the optimizer folds from one string; `F.lit` makes a JVM call per element."""
+    items = [str(value) for value in values]
+    return F.slice(F.split(F.lit(",".join(items)), ","), 1, len(items)).try_cast("array<bigint>")
 
 
 def _sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH RECURSIVE candidates AS (
-    SELECT track_id, folded, duration_ms::BIGINT AS duration_ms, likes, list(artist_id ORDER BY artist_id) AS line_up
+    SELECT track_id, folded, duration_ms::BIGINT AS duration_ms, likes,
+           list(DISTINCT artist_id ORDER BY artist_id) AS line_up
     FROM tracks_with_likes JOIN folded_stored_names ON spelling = title JOIN track_artist USING (track_id)
     WHERE duration_ms IS NOT NULL AND folded <> ''
     GROUP BY ALL

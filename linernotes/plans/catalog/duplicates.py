@@ -44,7 +44,8 @@ def duplicate_recordings(spark: SparkSession, data_dir: str, tolerance_ms: int =
     reduced to cells, and neighbouring cells are chained.
     """
     tables = open_tables(spark, data_dir)
-    line_ups = tables.read(TRACK_ARTIST).groupBy("track_id").agg(set_fingerprint("artist_id").alias("line_up"))
+    credits = tables.read(TRACK_ARTIST).distinct()
+    line_ups = credits.groupBy("track_id").agg(set_fingerprint("artist_id").alias("line_up"))
     timed = tables.read(TRACK).select("track_id", "title", "duration_ms").dropna(subset="duration_ms")
     titled = compute_once(timed, title_key=fold("title")).where(F.col("title_key") != "").drop("title")
     duration = F.col("duration_ms").cast("bigint")

@@ -34,7 +34,8 @@ def approx_heavy_tracks(spark: SparkSession, data_dir: str, one_in: int = 500) -
     counters = F.lit(20 * one_in)
     sketch = F.call_function("approx_top_k_accumulate", F.col("track_id"), counters)
     parts = events.groupBy(_merge_group()).agg(sketch.alias("sketch"), F.count("*").alias("likes"))
-    whole = parts.agg(
+    # Grouped by a constant, so that an empty log gives no row and not a sketch of no type.
+    whole = parts.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("likes").alias("total_likes"),
     )

@@ -46,14 +46,13 @@ def last_used_id(stored: Snapshot, entity: Entity) -> int:
 
 def first_mentions(records: DataFrame, entity: Entity) -> DataFrame:
     """Per natural key of the records: its `mentions`, and the `position` and spelling of the first."""
-    order = F.col("position")
+    mentions = F.count("*").alias("mentions")
     if entity is ARTISTS:
-        mentions, order = credits_of(records, "position"), F.struct("position", "credit_no")
-    elif entity is ALBUMS:
-        mentions = records.select("position", "album_key", "album_name", "release_date").dropna(subset="album_key")
-    else:
-        mentions = records.select("position", "track_hash")
-    return first_per_key(mentions, [entity.natural_key], order, F.count("*").alias("mentions"))
+        return first_per_key(credits_of(records, "position"), ["name_key"], F.struct("position", "credit_no"), mentions)
+    if entity is ALBUMS:
+        albums = records.select("position", "album_key", "album_name", "release_date").dropna(subset="album_key")
+        return first_per_key(albums, ["album_key"], "position", mentions)
+    return records.groupBy("track_hash").agg(F.min("position").alias("position"), mentions)
 
 
 def assign_ids(records: DataFrame, stored: Snapshot, entity: Entity, after: int) -> Numbered:

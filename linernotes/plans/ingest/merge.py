@@ -125,7 +125,7 @@ class FeedMerge:
         pairs = credits.groupBy(key, "name_key").agg(F.count("*").alias("mentions"))
         links = lookup(lookup(pairs, self._key_ids(owner), key), self._key_ids(ARTISTS), "name_key")
         held = lookup(self._stored.read(table), self._key_ids(owner, known_only=True), owner.id, "left_semi")
-        compared = links.join(held.withColumn("outcome", F.lit(UNCHANGED)), list(table.key), "left")
+        compared = links.join(held.distinct().withColumn("outcome", F.lit(UNCHANGED)), list(table.key), "left")
         return compared.fillna({"outcome": INSERTED})
 
     def _compared(self, table: Table, latest: DataFrame, content: Column, *kept: str) -> DataFrame:

@@ -86,13 +86,13 @@ def merge_albums(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def merge_album_artists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Link each album of the feed to all artists credited on its records, and list all links by key."""
     merged = _merge(spark, data_dir, output_dir, ALBUM_ARTIST)
-    return merged.keyed(merged.with_is_new(), ALBUMS, ARTISTS).select("album_key", "name_key", "is_new")
+    return merged.keyed(merged.with_is_new(), ALBUMS, ARTISTS).select("album_key", "name_key", "is_new").distinct()
 
 
 def merge_track_artists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Link each track of the feed to its credited artists, and list all links by key."""
     merged = _merge(spark, data_dir, output_dir, TRACK_ARTIST, TRACK_VALUES)
-    return merged.keyed(merged.with_is_new(), ARTISTS, TRACKS).select("track_hash", "name_key", "is_new")
+    return merged.keyed(merged.with_is_new(), ARTISTS, TRACKS).select("track_hash", "name_key", "is_new").distinct()
 
 
 def merge_tracks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

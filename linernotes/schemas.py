@@ -161,6 +161,7 @@ DELETE_REQUEST = Table(
 
 CATALOG_TABLES = (ARTIST, ALBUM, ALBUM_ARTIST, TRACK, TRACK_ARTIST, TRACK_LYRICS, AUDIO_FEATURE)
 STORED_TABLES = (*CATALOG_TABLES, LIKE_EVENT, LIKE_COUNTER)
+PENDING_TABLES = (TRACK_FEED, API_REQUEST, DELETE_REQUEST)
 
 
 @dataclass(frozen=True)

@@ -14,17 +14,18 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.clock import DAY, period_no, utc_date
 from linernotes.operators.relational import last_per_key, union_all
-from linernotes.schemas import LIKE_DATE, Table
+from linernotes.schemas import LIKE_DATE, PENDING_TABLES, STORED_TABLES, Table
 from linernotes.session import scratch_path
 from linernotes.sources.files import Files
 
@@ -47,6 +48,16 @@ class Folder:
     patch: bool = False
     size: int | None = None
 
+    def entry(self, root: str) -> dict:
+        """The folder in a manifest. A store's own paths are relative, so that it can be moved or copied."""
+        own = self.path.startswith(f"{root}/")
+        return asdict(self) | {"path": f".{self.path.removeprefix(root)}" if own else self.path}
+
+    @classmethod
+    def of_entry(cls, entry: dict, root: str) -> Folder:
+        path = entry["path"]
+        return cls(**entry | {"path": root + path[1:] if path.startswith("./") else path})
+
 
 @dataclass
 class Snapshot:
@@ -177,8 +188,9 @@ class Draft(Snapshot):
 
     def commit(self) -> Snapshot:
         """Switch readers to this version."""
+        root = self.store.root
         manifest = {
-            "folders": {name: [asdict(part) for part in parts] for name, parts in self.folders.items()},
+            "folders": {name: [part.entry(root) for part in parts] for name, parts in self.folders.items()},
             "progress": self.progress,
             "last_batches": self.last_batches,
             "rows_written": self.rows_written,
@@ -186,8 +198,8 @@ class Draft(Snapshot):
         try:
             self.store.files.create_text(self.store.manifest_path(self.version), json.dumps(manifest))
         except FileExistsError as error:
-            raise PublishConflict(f"version {self.version} of {self.store.root} already exists") from error
-        log.info("published version %d of %s, rows written: %s", self.version, self.store.root, self.rows_written)
+            raise PublishConflict(f"version {self.version} of {root} already exists") from error
+        log.info("published version %d of %s, rows written: %s", self.version, root, self.rows_written)
         return Snapshot(self.spark, self.version, self.folders, self.progress, self.last_batches, self.rows_written)
 
     def _write(self, table: Table, rows: DataFrame, divided: bool, patch: bool = False) -> list[Folder]:
@@ -222,7 +234,8 @@ class Store:
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.root
-        self._seed = seed or Snapshot(spark)
+        # Batch ids are not inherited: they belong to the stream checkpoints of the old store.
+        self._seed = Snapshot(spark, 0, seed.folders, seed.progress) if seed else Snapshot(spark)
 
     def manifest_path(self, version: int) -> str:
         return f"{self.root}/{MANIFESTS}/{version:010d}.json"
@@ -242,17 +255,39 @@ class Store:
         """The given version, by default the latest. Version 0 is the seed."""
         version = self.latest_version() if version is None else version
         if version == 0:
-            return Snapshot(self.spark, 0, self._seed.folders, self._seed.progress)
+            return self._seed
         manifest = json.loads(self.files.read_text(self.manifest_path(version)))
-        folders = {name: [Folder(**part) for part in parts] for name, parts in manifest.pop("folders").items()}
+        listed = manifest.pop("folders")
+        folders = {name: [Folder.of_entry(entry, self.root) for entry in listed[name]] for name in listed}
         return Snapshot(self.spark, version, folders, **manifest)
 
     def begin(self) -> Draft:
         return Draft(self, self.snapshot())
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The folders that only older versions or failed jobs wrote. Removing them is left to the operator."""
+        if keep_versions < 1:
+            raise ValueError("the latest version must be kept")
+        latest = self.latest_version()
+        kept = [self.snapshot(version) for version in range(max(latest - keep_versions + 1, 1), latest + 1)]
+        used = {folder.path for snapshot in kept for folders in snapshot.folders.values() for folder in folders}
+        tables = [f"{self.root}/{name}" for name in self.files.names(self.root) if not name.startswith("_")]
+        # Folders of a later version belong to jobs that are still running.
+        written = {f"{table}/{name}" for table in tables for name in self.files.names(table) if _is_of(name, latest)}
+        return sorted(written - used)
+
 
 def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
-    """Open a store at its latest version, or a plain folder that holds each table as `NAME.parquet`."""
+    """Open a store at its latest version, or a plain folder that holds each table as `NAME.parquet`.
+
+    Several can be joined by commas, such as a store and a folder of pending requests. Where two hold the
+    same table, the later one's is used.
+    """
+    if "," in data_dir:
+        first, *others = (open_tables(spark, part) for part in data_dir.split(","))
+        for other in others:
+            first.folders = first.folders | other.folders
+        return first
     files = Files(spark, data_dir)
     names = files.names(files.root) if files.exists(files.root) else []
     if MANIFESTS in names:
@@ -264,7 +299,14 @@ def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
 
 
 def output_store(spark: SparkSession, output_dir: str | None, seed: Snapshot | None = None) -> Store:
-    """The store that a job publishes to: `output_dir`, or a new one in the shared scratch folder."""
+    """The store that a job publishes to: `output_dir`, or a new one in the shared scratch folder.
+
+    If the store is new, it starts from the tables of `seed`, less pending input and unrelated files.
+    """
+    if seed is not None:
+        names = {table.name for table in STORED_TABLES} if isinstance(seed, PlainTables) else set(seed.folders)
+        names -= {table.name for table in PENDING_TABLES}
+        seed = replace(seed, folders={name: parts for name, parts in seed.folders.items() if name in names})
     return Store(spark, output_dir or scratch_path(spark, "store"), seed)
 
 
@@ -277,3 +319,8 @@ def on_days_of(rows: DataFrame, moment: str, margin_days: int = 0) -> Column:
 
 def _with_date(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn(LIKE_DATE, utc_date(table.dated_by)) if table.dated_by else rows
+
+
+def _is_of(folder_name: str, up_to_version: int) -> bool:
+    named = re.fullmatch(r"(\d{10})-[0-9a-f]{32}", folder_name)
+    return bool(named) and int(named[1]) <= up_to_version

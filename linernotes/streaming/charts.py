@@ -17,6 +17,7 @@ from linernotes.streaming.backfill import DEFAULT_BATCHES, backfill_table
 
 WINDOW = HOUR
 SLIDE = 5 * MINUTE
+SLOTS_PER_WINDOW = WINDOW // SLIDE
 
 SLOT_LIKES = Table(
     "track_likes_slot",
@@ -57,19 +58,8 @@ def update_rolling_chart(draft: Draft, events: DataFrame) -> None:
     draft.append(SLOT_LIKES, counts.join(tracks, "track_id", "left_semi"))
     fresh = draft.written(SLOT_LIKES)
 
-    # Slots that share a window lie in the same or in neighbouring clock hours.
-    hour = period_no("slot_start", WINDOW)
-    nearby = fresh.select("track_id", F.explode(F.sequence(hour - 1, hour + 1)).alias("hour"))
     on_days = on_days_of(fresh, "slot_start", margin_days=1)
-    slots = draft.base.read(SLOT_LIKES).where(on_days).withColumn("hour", hour)
-    earlier = mentioned_in(slots, nearby, ["track_id", "hour"]).drop("hour")
-    recounted = (
-        fresh.unionByName(earlier)
-        .withColumn("window_start", _window_starts("slot_start"))
-        .groupBy("window_start", "track_id")
-        .agg(F.sum("likes").alias("inc_count"), F.max("version").alias("version"))
-        .where(F.col("version") == draft.version)
-    )
+    recounted = _recount(fresh, draft.base.read(SLOT_LIKES).where(on_days))
     touched = fresh.select("slot_start").distinct().select(_window_starts("slot_start").alias("window_start"))
     leaders = draft.read(ROLLING_CHART).where(on_days).join(touched, "window_start", "left_semi")
     risers = top_per_group(recounted, ["window_start"], chart_order(), TOP_LIMIT.default).join(tracks, "track_id")
@@ -109,6 +99,37 @@ def stream_artist_likes(
     return published.read(ARTIST_HOUR).drop(LIKE_DATE)
 
 
+def _recount(fresh: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The full `inc_count` of each (window_start, track_id) that gains from the fresh slots and could chart.
+
+    The windows that start in one clock hour are counted side by side in one row. Most tracks have a like
+    or two, and so the same counts as many others; of those only the lowest ids can chart, which is settled
+    before the rows are multiplied into windows.
+    """
+
+    def by_starting_hour(slots: DataFrame) -> DataFrame:
+        hour = period_no("slot_start", WINDOW)
+        return slots.withColumn("hour", F.explode(F.array(hour - 1, hour)))
+
+    def count_from(first_slot: int) -> Column:
+        inside = (F.col("slot") - first_slot).between(0, SLOTS_PER_WINDOW - 1)
+        return F.when(F.bool_or(inside & F.col("fresh")), F.sum(F.when(inside, F.col("likes"))))
+
+    added = by_starting_hour(fresh)
+    held = mentioned_in(by_starting_hour(earlier), added, ["track_id", "hour"])
+    hours = (
+        added.withColumn("fresh", F.lit(True))
+        .unionByName(held.withColumn("fresh", F.lit(False)))
+        .withColumn("slot", period_no("slot_start", SLIDE) - F.col("hour") * SLOTS_PER_WINDOW)
+        .groupBy("track_id", "hour")
+        .agg(F.array(*map(count_from, range(SLOTS_PER_WINDOW))).alias("counts"))
+    )
+    distinctive = top_per_group(hours, ["hour", "counts"], ["track_id"], TOP_LIMIT.default)
+    windows = distinctive.select("track_id", "hour", F.posexplode("counts").alias("slot", "inc_count")).dropna()
+    start = F.timestamp_micros(F.col("hour") * WINDOW + F.col("slot").cast("bigint") * SLIDE)
+    return windows.select(start.alias("window_start"), "track_id", "inc_count")
+
+
 def _window_starts(slot_start: str) -> Column:
     """One row for each window that holds the slot."""
     starts = (F.timestamp_micros(F.unix_micros(slot_start) - back) for back in range(0, WINDOW, SLIDE))

@@ -12,9 +12,10 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Short jobs spend less time in the quick compiler than they would gain from the thorough one.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
+        # Thousands of tiny tasks run faster without checksum files, shuffle files per partition and large pages.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.shuffle.sort.bypassMergeThreshold": "1",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and off the full hour, so that anything that depends on the zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import math
 import random
 from datetime import date, datetime, timezone
 
@@ -45,9 +46,11 @@ def _catalog(chance: random.Random) -> dict[str, list]:
     artists = [(number, name, fold(name)) for number, name in enumerate(names, 1)]
     artists += [(0, "Zero", "zero"), (-4, "Below", "below"), (90, "Ada Vale", "renamed"), (HUGE, "😀 Far", "far")]
     albums = [(1, "First Light", date(2020, 1, 1), "firstlight|2020-01-01", 2020), (2, "?", None, "|null", None)]
-    albums += [(0, "Old", date(1899, 5, 5), "edited|1899-05-05", 1899), (3, "Lost", date(2001, 1, 1), "lost|2001-01-01")]
-    albums += [(n, f"Vol {n}", date(2018 + n % 3, 1, 1), f"vol{n}|{2018 + n % 3}-01-01", 2018 + n % 3) for n in range(4, 32)]
-    # Ids of 500 and more, but for HUGE, dangle, some of them just above the stored ones.
+    albums += [(0, "Old", date(1899, 5, 5), "edited|1899-05-05", 1899), (3, "X", date(2001, 1, 1), "x|2001-01-01")]
+    for number in range(4, 32):
+        released = date(2018 + number % 3, 1, 1)
+        albums.append((number, f"Vol {number}", released, f"vol{number}|{released}", released.year))
+    # Some ids dangle, here and below, and several of those lie just above the stored ones.
     album_links = {(n, HOT_ARTIST) for n in range(28)} | {(1, n) for n in range(1, 41)} | {(4, n) for n in range(2, 25)}
     album_links |= {(0, 0), (6, -4), (7, HUGE), (2, 50), (500, 1), (32, 2), (29, HUGE + 1)}
 
@@ -58,7 +61,8 @@ def _catalog(chance: random.Random) -> dict[str, list]:
         (3, digest("noon|||"), "Noon", None, None, None, None, False, None, None),
     ]
     lengths = [100000, 102000, 104000, 106001, 106001, 2**31 - 1, -(2**31), None]
-    tracks += [(4 + n, f"echo{n}", "ÉCHO!" if n % 2 else "echo", ms, None, "pop", None, True) for n, ms in enumerate(lengths)]
+    for number, length in enumerate(lengths, 4):
+        tracks.append((number, f"hash{number}", "ÉCHO!" if number % 2 else "echo", length, None, "pop", None, True))
     for number in range(12, 40):
         values = (1000, None, chance.choice(genres), None, number % 2 == 0, chance.choice([None, 0, 100]))
         tracks.append((number, f"hash{number}", "" if number < 15 else f"Song {number}", *values, number % 7))
@@ -72,7 +76,7 @@ def _catalog(chance: random.Random) -> dict[str, list]:
         "track": tracks,
         "track_artist": sorted(credits),
         "track_lyrics": [(1, "la la"), (2, None), (4, ""), (5, 'say "hi"\r\n\\ \u2028😀\x00 '), (41, "orphan")],
-        "audio_feature": [(1, 120.0, -0.0, 5), (2,), (3,), (12, float("nan"), None, 255), (13, float("inf")), (42, 1.0)],
+        "audio_feature": [(1, 120.0, -0.0, 5), (2,), (3,), (12, math.nan, None, 255), (13, math.inf), (42, 1.0)],
     }
 
 
@@ -127,7 +131,8 @@ def _requests(chance: random.Random) -> dict[str, list]:
     for page_cursor in broken + ranking + listing:
         for year, size in [(None, None), (2020, 20), (2020, 1), (2019, 200), (1950, 3), (None, 3)]:
             page = {"page_cursor": page_cursor, "release_year": year, "page_size": size}
-            asked += [{"endpoint": "artist_stats", **page}, {"endpoint": "artist_albums", "artist_id": HOT_ARTIST, **page}]
+            asked.append({"endpoint": "artist_stats", **page})
+            asked.append({"endpoint": "artist_albums", "artist_id": HOT_ARTIST, **page})
     asked += [{"endpoint": "artist_albums", "artist_id": artist} for artist in (None, 0, -4, 50, 60, HUGE, HUGE + 1)]
     asked += [{"endpoint": "artist_stats", "release_year": 1899}, {"endpoint": "artist_stats", "page_size": 0}]
     for minutes in (None, 0, 1, 5, 29, 30, 60, 700, 1440, 1441):

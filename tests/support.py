@@ -13,9 +13,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.definitions import definition
-from linernotes.schemas import API_REQUEST, DELETE_REQUEST, STORED_TABLES, TRACK_FEED, Table
+from linernotes.schemas import PENDING_TABLES, STORED_TABLES, Table
 
-INPUT_TABLES = (TRACK_FEED, *STORED_TABLES, API_REQUEST, DELETE_REQUEST)
+INPUT_TABLES = (*STORED_TABLES, *PENDING_TABLES)
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 _ARROW_TYPES = {

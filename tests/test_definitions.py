@@ -4,7 +4,8 @@ import pytest
 
 from linernotes.definitions import definition_files
 from linernotes.registry import all_queries
-from tests.support import assert_matches_definition
+from tests.odd_tables import odd_rows
+from tests.support import assert_matches_definition, write_tables
 
 DEFINED = {name: query for name, query in all_queries().items() if name in definition_files()}
 
@@ -14,6 +15,14 @@ def test_on_odd_tables(spark, odd, scattered, name):
     assert_matches_definition(DEFINED[name](spark, odd), name, odd)
 
 
+@pytest.mark.parametrize("name", ["merge_album_artists", "top_artists_per_day", "duplicate_recordings", "audit_keys"])
+def test_on_damaged_link_tables_that_repeat_pairs(spark, tmp_path, name):
+    rows = odd_rows()
+    repeated = {table: rows[table] + rows[table][::3] for table in ("album_artist", "track_artist")}
+    data_dir = write_tables(tmp_path, **rows | repeated)
+    assert_matches_definition(DEFINED[name](spark, data_dir), name, data_dir)
+
+
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_sample_tables(spark, sample, name):

@@ -9,15 +9,19 @@ import pytest
 
 from linernotes.plans.feed.records import FIELDS, decode
 from linernotes.plans.feed.staging import QUARANTINE, quarantine_feed_lines
+from linernotes.schemas import TRACK_FEED
 from linernotes.sources import ndjson
 from linernotes.sources.store import open_tables
 from tests.brute_force import decode_line
 from tests.odd_tables import feed, line
-from tests.support import tuples, write_tables
-
-NUMBERS = ["7", "-0", "7.9", "-7.9", "1e2", "1E+999", "1e-999", "2147483647.99999999999999999", "2147483648", "-2147483648.5"]
-NUMBER_TEXTS = [*NUMBERS, "", " ", " +007\t", "5.", ".5", ".", "1e", "1d", "0x10", "NaN", "Infinity", "1;2", "1 2", "٣", "7\u00a0"]
-VALUES = [*NUMBERS, *map(json.dumps, NUMBER_TEXTS), "1.50", "null", "true", "[]", "[1]", "{}", '"[1]"', '"{x"', "01", "1.", "NaN", "+1"]
+from tests.support import frame, tuples, write_tables
+
+NUMBERS = ["7", "-0", "7.9", "-7.9", "1e2", "1E+999", "1e-999"]
+NUMBERS += ["2147483647.99999999999999999", "2147483648", "-2147483648.5"]
+NUMBER_TEXTS = [*NUMBERS, "", " ", " +007\t", "5.", ".5", ".", "1e", "1d", "0x10"]
+NUMBER_TEXTS += ["NaN", "Infinity", "1;2", "1 2", "٣", "7\u00a0"]
+VALUES = [*NUMBERS, *map(json.dumps, NUMBER_TEXTS), "1.50", "null", "true"]
+VALUES += ["[]", "[1]", "{}", '"[1]"', '"{x"', "01", "1.", "NaN", "+1"]
 SHAPES = [
     "",
     " \t\x01",
@@ -61,7 +65,8 @@ def test_odd_shapes_and_values(spark):
 
 def test_randomly_damaged_lines(spark):
     chance = random.Random(1)
-    sound = line('A "B"', "Zoë, 가을", 1.50, text="[x]\n", Tempo=-1.5e3, Energy="07", Liveness=3, other=[{"a": None}, True])
+    numbers = {"Tempo": -1.5e3, "Energy": "07", "Liveness": 3}
+    sound = line('A "B"', "Zoë, 가을", 1.50, text="[x]\n", **numbers, other=[{"a": None}, True])
 
     def damage(text):
         for _ in range(chance.randint(1, 2)):
@@ -99,7 +104,7 @@ def test_lines_keep_their_order_across_splits_and_files(spark, configure, tmp_pa
 
 def test_restored_files_hold_one_line_per_row(spark, scattered, tmp_path):
     texts = ["\ufeff{}", '{"song":\n"x"}', '{"song":"x\ny"}', "", "{}\r", *(line(number) for number in range(20))]
-    ndjson.write_lines(spark.createDataFrame(feed(texts)[::-1], "line_no long, file_no long, raw_line string"), f"{tmp_path}/f")
+    ndjson.write_lines(frame(spark, TRACK_FEED, feed(texts)[::-1]), f"{tmp_path}/f")
     verdicts = tuples(decode(numbered(spark, tmp_path / "f").lines), "line_no", "verdict")
     assert verdicts == [(line_no, decode_line(text)[0]) for line_no, text in enumerate(texts, 1)]
 

@@ -65,7 +65,8 @@ def test_fold_ignores_case_accents_width_and_punctuation(check):
 
 
 def test_fold_of_every_assigned_character(check):
-    assigned = [char for char in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(char) not in ("Cn", "Cs", "Co")]
+    every = map(chr, range(sys.maxunicode + 1))
+    assigned = [char for char in every if unicodedata.category(char) not in ("Cn", "Cs", "Co")]
     names = ["".join(assigned[start : start + 40]) for start in range(0, len(assigned), 40)]
     check(identity.fold, {name: brute_force.fold(name) for name in names})
 
@@ -91,7 +92,8 @@ def test_only_sound_cursors_decode(check):
     # Cursors damaged on purpose.
     payloads = ['{"albumId":1}x', "{}{}", "{},{}", "[]", "null", "{'albumId':1}", '{"albumId":01}', '{"albumId":1,}']
     values = [cursor(albumId=value) for value in ("1", "", 1.0, True, [1], 2**63)]
-    others = [cursor(releaseYear=2**31), cursor(artistId=1), cursor(_seal="1"), cursor() + "==", " e30", "e30\n", "e", "_w"]
+    others = [cursor(releaseYear=2**31), cursor(artistId=1), cursor(_seal="1")]
+    others += [cursor() + "==", " e30", "e30\n", "e", "_w"]
     broken = dict.fromkeys([*map(cursor, payloads), *values, *others], False)
     check(lambda sent: ALBUM_LIST_CURSOR.decode(sent).isNotNull(), dict.fromkeys(sound, True) | broken)
 

@@ -13,7 +13,8 @@ from tests.odd_tables import feed, line
 from tests.support import rows_of, run_sql, tuples, write_tables
 
 # Overlapping and repeated large groups, small groups inside and across them, a chain and a separate pair.
-GROUPS = [[1, 2, 3, 4, 5], [1, 2, 3, 4, 5], [4, 5, 6, 7], [1, 2], [3, 7, 8], [8, 9], [9, 10], [10, 11, 12, 13], [20, 21], [30]]
+GROUPS = [[1, 2, 3, 4, 5], [1, 2, 3, 4, 5], [4, 5, 6, 7], [1, 2], [3, 7, 8]]
+GROUPS += [[8, 9], [9, 10], [10, 11, 12, 13], [20, 21], [30]]
 
 
 def graph_of(spark, groups, **options):

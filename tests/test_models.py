@@ -93,7 +93,8 @@ def test_popularity_beats_the_mean_and_a_saved_model_scores_alike(spark, sample,
 
 
 def tiny_catalog(folder, first_hash):
-    tracks = [(1, first_hash, "", None, None, "Pop,rap", "joy", False, 7), (2, "b0", "", 1, None, "jazz", "fear", True, 99)]
+    tracks = [(1, first_hash, "", None, None, "Pop,rap", "joy", False, 7)]
+    tracks += [(2, "b0", "", 1, None, "jazz", "fear", True, 99)]
     audio = [(1,), (2, float("nan"), float("-inf"), 2**31 - 1)]
     return write_tables(folder, track=tracks, audio_feature=audio, track_lyrics=[(1, ""), (2, "未知 words")])
 
@@ -122,7 +123,8 @@ def test_forecast_beats_repeating_the_day_before(spark, sample):
 
 @pytest.mark.parametrize("earlier_days", [1, 6])
 def test_forecast_does_not_see_the_target_day(spark, tmp_path, earlier_days):
-    likes = [(track, at(days=day)) for track in (1, 2) for day in range(earlier_days)] * 2 + [(2, at(days=earlier_days))] * 50
+    likes = [(track, at(days=day)) for track in (1, 2) for day in range(earlier_days)] * 2
+    likes += [(2, at(days=earlier_days))] * 50
     tracks = [(track, f"hash{track}", "", None, None, None, None, False) for track in (1, 2)]
     data_dir = write_tables(tmp_path, track=tracks, track_like_event=[(n, *like) for n, like in enumerate(likes)])
     assert tuples(forecast_daily_likes(spark, data_dir)) == [(1, 2, 0, 2.0), (2, 2, 50, 2.0)]

@@ -53,6 +53,11 @@ def test_quantile_slices_rise_and_are_even(skewed):
     assert max(Counter(slices).values()) < 1.2 * len(slices) / 32
 
 
+def test_many_borders_are_found_from_a_sample(spark):
+    borders = ordering.quantile_borders(spark.range(200_000), "id", 200)
+    assert max(high - low for low, high in zip([0, *borders], [*borders, 200_000])) < 2000
+
+
 def test_last_per_key_keeps_the_nulls_of_the_last_row(spark):
     table = rows_of(spark, [("a", 1, "old"), ("a", 2, None), ("b", 0, "only")], "key", "seq", "value")
     assert tuples(last_per_key(table, ["key"], "seq"), "key", "value") == [("a", None), ("b", "only")]
@@ -68,7 +73,7 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, configure):
             "spark.sql.shuffle.partitions": "32",
         }
     )
-    facts = spark.range(0, 90_000, 1, 8).select(F.xxhash64("id").alias("id"), F.expr("if(id % 3 = 0, 0, id % 999) AS key"))
+    facts = spark.range(0, 90_000, 1, 8).selectExpr("xxhash64(id) AS id", "if(id % 3 = 0, 0, id % 999) AS key")
     sizes = facts.groupBy("key").count()
     assert "skew=true" not in executed_plan(facts.join(sizes, "key"))
     assert "skew=true" in executed_plan(lookup(facts, sizes, "key"))
@@ -87,5 +92,6 @@ def test_one_edit_pairs(spark):
 
 
 def test_a_long_span_bridges_the_gap_after_a_short_one(spark):
-    spans = rows_of(spark, [(1, 0, 100), (1, 10, 20), (1, 105, 106), (1, 112, 112), (2, 107, 111)], "key", "low", "high")
-    assert tuples(number_chains(spans, ["key"], 5), "low", "chain_no") == [(0, 1), (10, 1), (105, 1), (107, 1), (112, 2)]
+    spans = [(1, 0, 100), (1, 10, 20), (1, 105, 106), (1, 112, 112), (2, 107, 111)]
+    chains = number_chains(rows_of(spark, spans, "key", "low", "high"), ["key"], 5)
+    assert tuples(chains, "low", "chain_no") == [(0, 1), (10, 1), (105, 1), (107, 1), (112, 2)]

@@ -32,9 +32,12 @@ def test_the_pages_of_a_ranking_cover_it_without_gap_or_repeat(spark, odd):
 
 @pytest.mark.parametrize(("year", "size", "total"), [(None, 10, 28), (2019, 5, 8)])
 def test_the_pages_of_an_album_list_cover_it_without_gap_or_repeat(spark, odd, year, size, total):
-    listed = f"artist_id = {HOT_ARTIST} AND release_year = {year or 'release_year'} ORDER BY release_year DESC, album_id"
+    listed = f"""
+        SELECT album_id FROM album JOIN album_artist USING (album_id)
+        WHERE artist_id = {HOT_ARTIST} AND release_year = {year or "release_year"} ORDER BY release_year DESC, album_id
+    """
     rows = sum(walk(partial(artist_albums_page, spark, odd, HOT_ARTIST, year, page_size=size)), [])
-    assert [row.album_id for row in rows] == column(odd, f"FROM album JOIN album_artist USING (album_id) WHERE {listed}")
+    assert [row.album_id for row in rows] == column(odd, listed)
     assert {row.total_albums for row in rows} == {total}
 
 
@@ -47,7 +50,9 @@ def test_a_cursor_from_one_year_starts_the_list_of_all_years_over(spark, odd):
     assert tuples(page(cursor=cursor(releaseYear=None, albumId=9))) == tuples(page())
 
 
-@pytest.mark.parametrize("wrong", [{"year": 1899}, {"year": 2101}, {"page_size": 0}, {"page_size": 201}, {"cursor": "%"}])
+@pytest.mark.parametrize(
+    "wrong", [{"year": 1899}, {"year": 2101}, {"page_size": 0}, {"page_size": 201}, {"cursor": "%"}]
+)
 def test_wrong_arguments_are_refused(spark, odd, wrong):
     with pytest.raises(ValueError):
         artist_stats_page(spark, odd, **wrong)

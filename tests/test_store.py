@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -82,7 +83,8 @@ def test_patches_do_not_pile_up(store):
 def test_one_day_is_read_without_the_others(store):
     for first_id in (0, 10):
         draft = store.begin()
-        draft.append(LIKE_EVENT, frame(store.spark, LIKE_EVENT, [(first_id + day, 1, at(days=day, hours=23)) for day in range(3)]))
+        events = [(first_id + day, 1, at(days=day, hours=23)) for day in range(3)]
+        draft.append(LIKE_EVENT, frame(store.spark, LIKE_EVENT, events))
         draft.commit()
     day = store.snapshot().read(LIKE_EVENT).where(F.col("like_date") == date(2025, 3, 2))
     assert tuples(day, "event_id") == [(1,), (11,)]
@@ -97,6 +99,28 @@ def test_a_seed_is_shared_and_never_changed(spark, tmp_path):
     assert tuples(seed.read(SCORE)) == [("a", 1), ("b", 2)]
 
 
+def test_a_copy_of_a_store_reads_its_own_files(store, tmp_path):
+    publish(store, "append", [("a", 1)])
+    shutil.copytree(tmp_path / "store", tmp_path / "copy")
+    (only_file,) = open_tables(store.spark, str(tmp_path / "copy")).read(SCORE).inputFiles()
+    assert "/copy/score/" in only_file
+
+
+def test_pending_input_can_lie_beside_a_store(store, tmp_path):
+    publish(store, "append", [("a", 1)])
+    write_table(tmp_path / "pending/track_like_event.parquet", LIKE_EVENT, [(1, 1)])
+    both = open_tables(store.spark, f"{store.root},{tmp_path}/pending")
+    assert both.read(SCORE).count() == both.read(LIKE_EVENT).count() == 1
+
+
+def test_only_folders_that_nobody_needs_are_listed_as_unused(store):
+    first = publish(store, "append", [("a", 1)])
+    publish(store, "replace", [("a", 2)])
+    store.begin().replace(SCORE, frame(store.spark, SCORE, [("still running", 3)]))
+    assert store.unused_folders(keep_versions=2) == []
+    assert store.unused_folders(keep_versions=1) == [first.folders["score"][0].path]
+
+
 def test_missing_inputs_are_errors(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         open_tables(spark, str(tmp_path))
