@@ -19,7 +19,7 @@ from linernotes.schemas import API_REQUEST, LIKE_EVENT
 from linernotes.session import build_session
 from linernotes.sources import ndjson
 from linernotes.sources.store import Snapshot, Store
-from linernotes.streaming import alerts, charts, feed, requests
+from linernotes.streaming import alerts, charts, feed, requests, settled
 from linernotes.streaming.runner import start_stream, stream_table
 
 # Per stream: the table whose rows arrive as Parquet files (None for NDJSON feed lines) and the step per batch.
@@ -29,6 +29,7 @@ STREAMS = {
     "like-log": (API_REQUEST, requests.log_requests),
     "like-counters": (API_REQUEST, requests.count_requests),
     "top-likes": (LIKE_EVENT, charts.update_rolling_chart),
+    "settled-charts": (LIKE_EVENT, settled.publish_settled_hours),
     "artist-likes": (LIKE_EVENT, charts.update_artist_hours),
     "milestones": (LIKE_EVENT, alerts.announce_milestones),
     "bursts": (LIKE_EVENT, alerts.detect_bursts),
@@ -65,6 +66,7 @@ def _build_parser() -> argparse.ArgumentParser:
     stream.add_argument("store")
     stream.add_argument("--interval", help="such as '1 minute'; without it, handle what has arrived and end")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--wait-minutes", type=int, default=60, help="for settled-charts; default: %(default)s")
     stream.set_defaults(handle=_stream)
 
     compact = commands.add_parser("compact", help="rewrite a store's scattered tables")
@@ -114,6 +116,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         source = ndjson.stream_lines(spark, options.inbox, options.files_per_batch)
     else:
         source = stream_table(spark, table, options.inbox, options.files_per_batch)
+    if step is settled.publish_settled_hours:
+        source = settled.settled_hours(source, options.wait_minutes)
     start_stream(source, Store(spark, options.store), options.name, step, options.interval).awaitTermination()
 
 

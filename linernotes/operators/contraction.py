@@ -54,11 +54,11 @@ def communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         # Modularity and gains are all scaled by the square of the total weight.
         modularity = F.sum(F.col("inside") * float(total) - F.col("volume") ** 2)
         volumes, reached = materialize_and_measure(sums, "volumes", modularity)
-        wishes = _grant(_wishes(edges, volumes.drop("inside"), total, len(passes)), len(passes))
+        wishes = _wishes(edges, volumes.drop("inside"), total, len(passes))
         wishes, on_offer = materialize_and_measure(wishes, "wishes", 2 * F.sum("gain"))
         if not on_offer or on_offer < MIN_RELATIVE_GAIN * reached:
             break
-        passes.append(wishes.where("granted").select("node", "target"))
+        passes.append(materialize(_grant(wishes, len(passes)), "moves"))
         edges = materialize(_sum_weights(_rename_ends(edges, passes[-1])), "edges")
     return _parts(nodes, passes)
 
@@ -79,7 +79,7 @@ def _wishes(edges: DataFrame, volumes: DataFrame, total: int, pass_no: int) -> D
 
 
 def _grant(wishes: DataFrame, pass_no: int) -> DataFrame:
-    """Mark as `granted` the wishes that can come true together.
+    """The wishes that can come true together.
 
     A target must stay where it is. And each gain was reckoned as if nobody else joined, so a popular
     target admits only about as much volume as still pays; otherwise a hub would swallow the graph.
@@ -88,14 +88,13 @@ def _grant(wishes: DataFrame, pass_no: int) -> DataFrame:
     def draw(purpose: str) -> Column:
         return F.pmod(F.xxhash64(F.lit(purpose), F.lit(pass_no), "node"), F.lit(2**30)) / 2**30
 
-    mobile = draw("mobility") < MOBILE_SHARE
+    mobile = wishes.where(draw("mobility") < MOBILE_SHARE)
     # A node that may move counts twice: as demand on its target, and as a target that leaves.
-    roles = wishes.where(mobile).select("volume", F.posexplode(F.array("target", "node")).alias("leaves", "target"))
+    roles = mobile.select("volume", F.posexplode(F.array("target", "node")).alias("leaves", "target"))
     demands = roles.groupBy("target").agg(F.sum("volume").alias("demand"), F.max("leaves").alias("leaves"))
     room = F.col("gain") / F.col("volume")
     admitted = draw("admission") * (F.col("demand") - F.col("volume")) < room
-    granted = mobile & (F.col("leaves") == 0) & admitted
-    return lookup(wishes, demands, "target", "left").select("node", "target", "gain", granted.alias("granted"))
+    return lookup(mobile, demands.where(F.col("leaves") == 0), "target").where(admitted).select("node", "target")
 
 
 def _sum_weights(edges: DataFrame) -> DataFrame:

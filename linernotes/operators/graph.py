@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.operators.relational import lookup, set_fingerprint, union_all
-from linernotes.session import materialize, materialize_and_measure
+from linernotes.session import materialize, materialize_and_measure, scratch_path
 
 # Larger groups are not expanded into pairs; they are handled, exactly, through their member lists.
 MAX_PAIRED_GROUP = 64
@@ -115,17 +115,26 @@ def page_rank(graph: Graph, iterations: int, damping: float) -> DataFrame:
 
 def shortest_hops(graph: Graph, sources: DataFrame) -> DataFrame:
     """Per `node` that can be reached from `sources`, its `hops` and `via`, its lowest neighbour one hop nearer."""
-    frontier = materialize(sources.select("node", F.when(F.lit(False), F.col("node")).alias("via")), "level")
-    levels, found = [], True
+    spark = sources.sparkSession
+    folder = scratch_path(spark, "levels")
+    levels = [materialize(sources.select("node", F.when(F.lit(False), F.col("node")).alias("via")), "hops=0", folder)]
+    found = True
     while found:
-        levels.append(frontier)
-        reached = lookup(graph.pairs, frontier.toDF("src", "via"), "src", "left_semi").select("dst", "src")
-        if graph.crowds is not None:
-            entrants = lookup(graph.crowds, frontier, "node", "left_semi")
-            entered = entrants.groupBy("group_id").agg(F.min("node").alias("src"))
-            reached = reached.union(lookup(graph.crowds, entered, "group_id").select("node", "src"))
-        # Edges go both ways, so only the last two levels can be met again.
-        recent = union_all(levels[-2:])
-        nearest = reached.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("via"))
-        frontier, found = materialize_and_measure(nearest.join(recent, "node", "left_anti"), "level", F.count("*"))
-    return union_all(level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels))
+        reached = _neighbours_of(graph, levels[-1])
+        # Edges go both ways, so only the last two levels can be met again. They join in without a `via`.
+        arrivals = union_all([reached, *(level.withColumn("via", F.lit(None)) for level in levels[-2:])])
+        nearest = arrivals.groupBy("node").agg(F.min("via").alias("via"), F.bool_or(F.isnull("via")).alias("known"))
+        new = nearest.where(~F.col("known")).drop("known")
+        level, found = materialize_and_measure(new, f"hops={len(levels)}", F.count("*"), folder)
+        levels.append(level)
+    return spark.read.schema(f"{levels[0].schema.toDDL()}, hops int").parquet(folder)
+
+
+def _neighbours_of(graph: Graph, frontier: DataFrame) -> DataFrame:
+    """(node, via) rows among which each neighbour of the frontier appears with its lowest `via`."""
+    reached = lookup(graph.pairs, frontier.select(F.col("node").alias("src")), "src", "left_semi").select("dst", "src")
+    if graph.crowds is not None:
+        entrants = lookup(graph.crowds, frontier, "node", "left_semi")
+        entered = entrants.groupBy("group_id").agg(F.min("node").alias("src"))
+        reached = reached.union(lookup(graph.crowds, entered, "group_id").select("node", "src"))
+    return reached.toDF("node", "via")

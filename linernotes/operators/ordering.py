@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linernotes.operators.relational import lookup
-from linernotes.session import materialize
+from linernotes.session import materialize, shuffle_partitions
 
 SLICE = "slice_no"
 
@@ -90,28 +90,26 @@ def aggregate_before(
     order: Order,
     value: Column,
     name: str,
-    aggregate: Callable[[Column], Column] = F.sum,
+    aggregate: Callable[[str], Column] = F.sum,
 ) -> DataFrame:
-    """Add the sum (or `F.max`) of `value` over the earlier rows of the same group; null for the first row.
+    """Add the sum, minimum or maximum of `value` over the earlier rows of the same group, if any.
 
     `sliced` is read twice and needs a `slice_no` that rises with `order` inside each group.
     """
     earlier = (Window.unboundedPreceding, -1)
     earlier_slices = Window.partitionBy(*by).orderBy(SLICE).rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(*by, SLICE).orderBy(*order).rowsBetween(*earlier)
-    totals = sliced.groupBy(*by, SLICE).agg(aggregate(value).alias("_total"))
-    carried = totals.select(*by, SLICE, aggregate(F.col("_total")).over(earlier_slices).alias("_carried"))
-    # Most groups lie in one slice and have nothing to carry.
-    carried = carried.where(F.col("_carried").isNotNull())
-    local = sliced.withColumn("_local", aggregate(value).over(earlier_rows))
-    inner, outer = F.col("_local"), F.col("_carried")
-    combined = F.greatest(inner, outer) if aggregate is F.max else F.coalesce(inner + outer, inner, outer)
-    return lookup(local, carried, [*by, SLICE], "left").withColumn(name, combined).drop("_local", "_carried")
+    valued = sliced.withColumns({"_value": value, "_is_row": F.lit(True)})
+    totals = valued.groupBy(*by, SLICE).agg(aggregate("_value").alias("_value"))
+    carries = totals.withColumns({"_value": aggregate("_value").over(earlier_slices), "_is_row": F.lit(False)})
+    # The total of the earlier slices enters each slice as an extra row ahead of all others.
+    both = valued.unionByName(carries.dropna(subset="_value"), allowMissingColumns=True)
+    earlier_rows = Window.partitionBy(*by, SLICE).orderBy("_is_row", *order).rowsBetween(*earlier)
+    return both.withColumn(name, aggregate("_value").over(earlier_rows)).where("_is_row").drop("_value", "_is_row")
 
 
 def slice_count(spark: SparkSession) -> int:
     """Several slices per shuffle partition, so that hashing them fills the partitions evenly."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return 4 * shuffle_partitions(spark)
 
 
 def quantile_borders(rows: DataFrame, column: str, parts: int) -> list[int]:

@@ -13,6 +13,7 @@ from linernotes.functions.text import label
 from linernotes.operators.relational import lookup, mentioned_in, union_all
 from linernotes.plans.albums.counts import rebuild_year_counts
 from linernotes.plans.ingest.ids import last_id_bookmark, last_used_id
+from linernotes.plans.likes.events import note_last_event_id
 from linernotes.schemas import DELETE_REQUEST, ENTITIES, STORED_TABLES, YEAR_COUNT, Entity, Table
 from linernotes.session import concurrently, materialize
 from linernotes.sources.store import Snapshot, Store, open_tables, output_store
@@ -83,6 +84,7 @@ def apply_deletes(store: Store, requests: DataFrame) -> DataFrame:
     """
     draft = store.begin()
     stored = draft.base
+    note_last_event_id(draft)
 
     def existing(entity: Entity) -> DataFrame:
         # The bookmark keeps the ids of deleted rows from being given out again.

@@ -35,21 +35,16 @@ FILE_REPORT = Table(
 )
 
 
-def merge_feed(draft: Draft, feed: StagedFeed) -> FeedMerge:
+def merge_feed(draft: Draft, feed: StagedFeed) -> None:
     """Write a feed's records into the draft's catalogue and its malformed lines into the quarantine."""
 
-    def merge() -> FeedMerge:
-        changes = FeedMerge(feed.records, draft.base)
-        changes.write(draft)
-        return changes
-
     def set_aside() -> None:
         # A line is the same if it has the same text and place; files sent again get new line numbers.
         place = F.coalesce("origin", F.col("line_no").cast("string"))
         held = draft.base.read(QUARANTINE).select("raw_line", place.alias("place"))
         draft.append(QUARANTINE, feed.malformed.withColumn("place", place).join(held, held.columns, "left_anti"))
 
-    return concurrently(draft.spark, merge, set_aside)[0]
+    concurrently(draft.spark, lambda: FeedMerge(feed.records, draft.base).write(draft), set_aside)
 
 
 def load_files(store: Store, feed_path: str) -> Snapshot:

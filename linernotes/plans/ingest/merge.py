@@ -94,22 +94,19 @@ class FeedMerge:
             return self._compared(table, latest, F.sha2("lyrics", 256))
         raise ValueError(f"a feed does not fill {table.name}")
 
-    def changes(self, table: Table) -> DataFrame:
-        return self.offered(table).where(F.col("outcome") != UNCHANGED)
-
     def new_keys(self, entity: Entity) -> DataFrame:
         """The keys that were not stored, each with its new id and the `position` of its first mention."""
         return self._ids[entity].rows.where("is_new")
 
-    def write_table(self, draft: Draft, table: Table) -> None:
-        """Write the changed rows of one table; the others stay in the files they are in."""
-        for entity, ids in self._ids.items():
-            draft.progress[last_id_bookmark(entity)] = ids.last
-        write = draft.upsert if table in OVERWRITTEN_TABLES else draft.append
-        write(table, self.changes(table))
-
     def write(self, draft: Draft) -> None:
-        concurrently(draft.spark, *(partial(self.write_table, draft, table) for table in self.tables))
+        """Write the inserted and updated rows; the others stay in the files they are in."""
+
+        def write_changes(table: Table) -> None:
+            write = draft.upsert if table in OVERWRITTEN_TABLES else draft.append
+            write(table, self.offered(table).where(F.col("outcome") != UNCHANGED))
+
+        concurrently(draft.spark, *(partial(write_changes, table) for table in self.tables))
+        draft.progress.update({last_id_bookmark(entity): ids.last for entity, ids in self._ids.items()})
 
     def _key_ids(self, entity: Entity, known_only: bool = False) -> DataFrame:
         ids = self._ids[entity].rows

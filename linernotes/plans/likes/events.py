@@ -9,12 +9,29 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.clock import MINUTE, instant, latest_micros, to_micros, utc_date
 from linernotes.schemas import LIKE_DATE, LIKE_EVENT
-from linernotes.sources.store import Snapshot
+from linernotes.sources.store import Draft, Snapshot
 
+LAST_EVENT_ID = "last_event_id"
 
-def log_now(events: DataFrame, now: datetime | None = None) -> int:
-    """`now` in microseconds; by default the time of the latest event, which makes a report repeatable."""
-    return (latest_micros(events, "created_at") or 0) if now is None else to_micros(now)
+
+def log_now(tables: Snapshot, now: datetime | None = None) -> int:
+    """`now` in microseconds; by default the time of the latest event, which makes a report repeatable.
+
+    A store notes the latest time of each folder, so its log is scanned only if events have been deleted.
+    """
+    if now is not None:
+        return to_micros(now)
+    folders = tables.folders.get(LIKE_EVENT.name, [])
+    if folders and all(folder.latest is not None and not folder.patch for folder in folders):
+        return max(folder.latest for folder in folders)
+    return latest_micros(tables.read(LIKE_EVENT), "created_at") or 0
+
+
+def note_last_event_id(draft: Draft) -> int:
+    """Bookmark the greatest event id, so that it is not given out again even if its event leaves the log."""
+    if LAST_EVENT_ID not in draft.progress:
+        draft.progress[LAST_EVENT_ID] = max(draft.base.read(LIKE_EVENT).agg(F.max("event_id")).first()[0] or 0, 0)
+    return draft.progress[LAST_EVENT_ID]
 
 
 def since(micros: int) -> Column:

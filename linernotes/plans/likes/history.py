@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linernotes.functions.clock import MINUTE, period_no
 from linernotes.operators.ordering import top_per_group
 from linernotes.operators.relational import lookup
-from linernotes.plans.likes.events import log_now, within
+from linernotes.plans.likes.events import log_now, note_last_event_id, within
 from linernotes.plans.requests.parameters import WINDOW_MINUTES
 from linernotes.schemas import LIKE_DATE, LIKE_EVENT, Table
 from linernotes.session import concurrently, materialize
@@ -126,11 +126,12 @@ def trim_like_log(
     """
     draft = output_store(spark, output_dir, seed=open_tables(spark, data_dir)).begin()
     events = draft.read(LIKE_EVENT)
-    is_recent = within(log_now(events, now), WINDOW_MINUTES.highest)
+    is_recent = within(log_now(draft, now), WINDOW_MINUTES.highest)
     latest = top_per_group(events, ["track_id"], [F.desc("created_at"), F.desc("event_id")], keep_latest)
     spared = materialize(latest.where(~is_recent).drop("rank_no"), "spared")
     concurrently(
         spark,
+        partial(note_last_event_id, draft),
         partial(draft.replace, LIKE_EVENT, events.where(is_recent).unionByName(spared)),
         partial(draft.append, LIKE_ARCHIVE, events.where(~is_recent).join(spared, "event_id", "left_anti")),
     )

@@ -15,6 +15,7 @@ from linernotes.functions.clock import floor_div
 from linernotes.operators.ordering import SLICE, aggregate_before, number_rows, slice_count
 from linernotes.operators.relational import lookup, union_all
 from linernotes.plans.likes.counters import add_to_counters
+from linernotes.plans.likes.events import LAST_EVENT_ID, note_last_event_id
 from linernotes.plans.requests.parameters import LIKE
 from linernotes.plans.requests.validation import OK, REFUSED_REQUEST, is_ok, with_status
 from linernotes.schemas import API_REQUEST, LIKE_COUNTER, LIKE_EVENT, Table
@@ -61,13 +62,11 @@ def log_likes(draft: Draft, likes: DataFrame) -> None:
 
 def append_events(draft: Draft, likes: DataFrame) -> DataFrame:
     """Append one event per accepted like, numbered in order of arrival. Returns them, with a `slice_no`."""
-    after = draft.progress.get("last_event_id")
-    if after is None:
-        after = max(draft.read(LIKE_EVENT).agg(F.max("event_id")).first()[0] or 0, 0)
+    after = note_last_event_id(draft)
     accepted = likes.where(is_ok()).select(*ACCEPTED_LIKE.columns)
     events, last = number_rows(accepted, ["created_at", "request_id"], "event_id", after)
     draft.append(LIKE_EVENT, events)
-    draft.progress["last_event_id"] = last
+    draft.progress[LAST_EVENT_ID] = last
     slice_size = (last - after) // slice_count(draft.spark) + 1
     return events.withColumn(SLICE, floor_div(F.col("event_id"), slice_size))
 

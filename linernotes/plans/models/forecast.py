@@ -28,7 +28,7 @@ def forecast_daily_likes(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     events = tables.read(LIKE_EVENT)
-    days_ago = log_now(events) // DAY - period_no("created_at", DAY)
+    days_ago = log_now(tables) // DAY - period_no("created_at", DAY)
     counts = [F.count_if(F.col("days_ago") == day) for day in range(max(LOOKBACKS) + TRIAL_DAYS + 1)]
     series = (
         events.withColumn("days_ago", days_ago)

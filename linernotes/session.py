@@ -33,6 +33,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return an unused path in the folder that `spark.checkpoint.dir` names.
 
@@ -49,21 +53,23 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared.rstrip('/')}/linernotes/{context.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, parent: str | None = None) -> DataFrame:
     """Compute `rows` once into the shared folder and read them back.
 
     Unlike a cache, the table outlives lost executors, lets each reader pick its columns and tells the
-    optimizer its true size.
+    optimizer its true size. Tables that are to be read together later can share a scratch `parent`.
     """
-    path = scratch_path(rows.sparkSession, label)
+    path = f"{parent}/{label}" if parent else scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
+def materialize_and_measure(
+    rows: DataFrame, label: str, measure: Column, parent: str | None = None
+) -> tuple[DataFrame, Any]:
     """`materialize`, and one aggregate of the rows taken on the way, such as a loop needs to stop."""
     observation = Observation()
-    return materialize(rows.observe(observation, measure.alias("value")), label), observation.get["value"]
+    return materialize(rows.observe(observation, measure.alias("value")), label, parent), observation.get["value"]
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

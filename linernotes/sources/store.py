@@ -26,13 +26,13 @@ from pyspark.sql import functions as F
 from linernotes.functions.clock import DAY, period_no, utc_date
 from linernotes.operators.relational import last_per_key, union_all
 from linernotes.schemas import LIKE_DATE, PENDING_TABLES, STORED_TABLES, Table
-from linernotes.session import scratch_path
+from linernotes.session import scratch_path, shuffle_partitions
 from linernotes.sources.files import Files
 
 log = logging.getLogger(__name__)
 
 MANIFESTS = "_versions"
-_PATCH_COLUMNS = "_version bigint, _removed boolean"
+_PATCH_COLUMNS = "_patch_no int, _removed boolean"
 
 
 class PublishConflict(RuntimeError):
@@ -41,12 +41,16 @@ class PublishConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Folder:
-    """Parquet files of one table. The rows of a `patch` take the place of earlier rows with their key."""
+    """Parquet files of one table. The rows of a `patch` take the place of earlier rows with their key.
+
+    `size` is in bytes, and `latest` is a dated table's greatest time in microseconds, where they are known.
+    """
 
     path: str
     divided: bool = False
     patch: bool = False
     size: int | None = None
+    latest: int | None = None
 
     def entry(self, root: str) -> dict:
         """The folder in a manifest. A store's own paths are relative, so that it can be moved or copied."""
@@ -86,8 +90,8 @@ class Snapshot:
             # With the date in the key, a filter on it still skips folders on both sides.
             key = [*table.key, LIKE_DATE] if table.dated_by else list(table.key)
             changes = self._scan(table, patches, f"{table.ddl}, {_PATCH_COLUMNS}")
-            newest = changes if len(patches) == 1 else last_per_key(changes, key, "_version")
-            current = newest.where(~F.col("_removed")).drop("_version", "_removed")
+            newest = changes if len(patches) == 1 else last_per_key(changes, key, "_patch_no")
+            current = newest.where(~F.col("_removed")).drop("_patch_no", "_removed")
             rows = rows.join(changes, key, "left_anti").unionByName(current)
         return rows.select(*table.columns, *([LIKE_DATE] if table.dated_by else []))
 
@@ -157,7 +161,7 @@ class Draft(Snapshot):
             known = [name for name in table.columns if name in (*table.key, table.dated_by)]
             gone = removed.select(*known, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(self.version).cast("bigint"))
+        changes = changes.withColumn("_patch_no", F.lit(len(self.folders[table.name])))
         written = self._write(table, changes, divided=table.dated_by is not None, patch=True)
         self.folders[table.name] = [*self.folders[table.name], *written]
 
@@ -204,17 +208,16 @@ class Draft(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame, divided: bool, patch: bool = False) -> list[Folder]:
         path = f"{self.store.root}/{table.name}/{self.version:010d}-{uuid.uuid4().hex}"
-        rows = rows.select(*table.columns, *(["_version", "_removed"] if patch else []))
+        rows = rows.select(*table.columns, *(["_patch_no", "_removed"] if patch else []))
         if divided:
-            # Rebalancing gives a small partition one file and splits a huge one over many tasks.
-            rows = _with_date(table, rows).hint("rebalance", table.partition)
-            rows = rows.sortWithinPartitions(table.partition, table.dated_by or table.key[-1])
+            rows = _laid_out(table, rows)
         written = Observation()
-        writer = rows.observe(written, F.count("*").alias("rows")).write
+        latest = F.max(F.unix_micros(table.dated_by) if table.dated_by else F.lit(None).cast("bigint"))
+        writer = rows.observe(written, F.count("*").alias("rows"), latest.alias("latest")).write
         writer.parquet(path, partitionBy=table.partition if divided else None)
         count = written.get["rows"]
         self.rows_written[table.name] = self.rows_written.get(table.name, 0) + count
-        folders = [Folder(path, divided, patch, self.store.files.size(path))] if count else []
+        folders = [Folder(path, divided, patch, self.store.files.size(path), written.get["latest"])] if count else []
         self._last_written[table.name] = folders
         return folders
 
@@ -317,6 +320,16 @@ def on_days_of(rows: DataFrame, moment: str, margin_days: int = 0) -> Column:
     return F.unix_date(LIKE_DATE).isin(sorted(wanted))
 
 
+def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    """Arrange rows for a divided write. Either way, a huge year or day is split over many tasks."""
+    if table.dated_by:
+        # Few days, of any size: a small one gets one file.
+        return _with_date(table, rows).hint("rebalance", LIKE_DATE).sortWithinPartitions(LIKE_DATE, table.dated_by)
+    # Many folders, most of them small, which one task would have to write one after another.
+    order = list(dict.fromkeys([table.divided_by, *table.key]))
+    return rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order).sortWithinPartitions(*order)
+
+
 def _with_date(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn(LIKE_DATE, utc_date(table.dated_by)) if table.dated_by else rows
 

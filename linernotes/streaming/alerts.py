@@ -11,10 +11,10 @@ from linernotes.functions.clock import MINUTE, instant, period_no, utc_date
 from linernotes.operators.intervals import number_chains
 from linernotes.operators.ordering import SLICE, bigint_array, slice_by_quantiles
 from linernotes.operators.relational import mentioned_in
-from linernotes.schemas import LIKE_DATE, LIKE_EVENT, Table
+from linernotes.schemas import LIKE_DATE, Table
 from linernotes.session import concurrently, materialize, materialize_and_measure
 from linernotes.sources.store import Draft
-from linernotes.streaming.backfill import DEFAULT_BATCHES, backfill_table
+from linernotes.streaming.backfill import DEFAULT_BATCHES, backfill_events
 
 MILESTONES = [10**power for power in range(1, 19)]
 BURST_GAP = 5 * MINUTE
@@ -95,7 +95,7 @@ def stream_like_milestones(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the like log and note the event with which each track reaches 10, 100, 1000 ... likes."""
-    published = backfill_table(spark, data_dir, output_dir, LIKE_EVENT, announce_milestones, batches)
+    published = backfill_events(spark, data_dir, output_dir, announce_milestones, RUNNING_COUNT, batches)
     return published.read(MILESTONE)
 
 
@@ -103,5 +103,5 @@ def stream_like_bursts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the like log and find bursts: five or more likes of a track, at most five minutes apart."""
-    published = backfill_table(spark, data_dir, output_dir, LIKE_EVENT, detect_bursts, batches)
+    published = backfill_events(spark, data_dir, output_dir, detect_bursts, LIKE_CHAIN, batches)
     return published.read(BURST)

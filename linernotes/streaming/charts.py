@@ -10,10 +10,10 @@ from linernotes.operators.ordering import top_per_group
 from linernotes.operators.relational import lookup, mentioned_in
 from linernotes.plans.likes.charts import chart_order
 from linernotes.plans.requests.parameters import TOP_LIMIT
-from linernotes.schemas import ARTIST, LIKE_DATE, LIKE_EVENT, TRACK, TRACK_ARTIST, Table
+from linernotes.schemas import ARTIST, LIKE_DATE, TRACK, TRACK_ARTIST, Table
 from linernotes.session import materialize
 from linernotes.sources.store import Draft, on_days_of
-from linernotes.streaming.backfill import DEFAULT_BATCHES, backfill_table
+from linernotes.streaming.backfill import DEFAULT_BATCHES, backfill_events
 
 WINDOW = HOUR
 SLIDE = 5 * MINUTE
@@ -87,7 +87,7 @@ def stream_top_likes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the like log into the top ten of every 60-minute window, one starting every five minutes."""
-    published = backfill_table(spark, data_dir, output_dir, LIKE_EVENT, update_rolling_chart, batches)
+    published = backfill_events(spark, data_dir, output_dir, update_rolling_chart, SLOT_LIKES, batches)
     return published.read(ROLLING_CHART).drop(LIKE_DATE)
 
 
@@ -95,7 +95,7 @@ def stream_artist_likes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the like log into likes per artist and clock hour."""
-    published = backfill_table(spark, data_dir, output_dir, LIKE_EVENT, update_artist_hours, batches)
+    published = backfill_events(spark, data_dir, output_dir, update_artist_hours, ARTIST_HOUR, batches)
     return published.read(ARTIST_HOUR).drop(LIKE_DATE)
 
 

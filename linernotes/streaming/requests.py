@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.plans.likes.recording import ACCEPTED_LIKE, apply_likes, log_likes, unseen_likes
-from linernotes.schemas import API_REQUEST, LIKE_COUNTER
+from linernotes.schemas import LIKE_COUNTER
 from linernotes.sources.store import Draft
-from linernotes.streaming.backfill import DEFAULT_BATCHES, backfill_table
+from linernotes.streaming.backfill import DEFAULT_BATCHES, backfill_requests
 
 
 def log_requests(draft: Draft, requests: DataFrame) -> None:
@@ -24,7 +24,7 @@ def stream_like_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the pending requests into a log, divided by day, that holds every accepted like once."""
-    published = backfill_table(spark, data_dir, output_dir, API_REQUEST, log_requests, batches)
+    published = backfill_requests(spark, data_dir, output_dir, log_requests, batches)
     return published.read(ACCEPTED_LIKE)
 
 
@@ -32,5 +32,5 @@ def stream_like_counters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the pending requests into the stored counters, which stay in step with the event log."""
-    published = backfill_table(spark, data_dir, output_dir, API_REQUEST, count_requests, batches)
+    published = backfill_requests(spark, data_dir, output_dir, count_requests, batches)
     return published.read(LIKE_COUNTER)

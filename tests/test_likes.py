@@ -1,10 +1,13 @@
 import pytest
 
+from linernotes.functions.clock import to_micros
+from linernotes.plans.catalog.upkeep import apply_deletes
 from linernotes.plans.likes.charts import top_liked_tracks
 from linernotes.plans.likes.counters import merge_like_counters
+from linernotes.plans.likes.events import log_now
 from linernotes.plans.likes.history import LIKE_ARCHIVE, daily_like_history, peak_like_windows, trim_like_log
 from linernotes.plans.likes.recording import answer_likes
-from linernotes.schemas import API_REQUEST, LIKE_COUNTER, LIKE_EVENT
+from linernotes.schemas import API_REQUEST, DELETE_REQUEST, LIKE_COUNTER, LIKE_EVENT
 from linernotes.sources.store import Draft, Store, open_tables
 from tests.support import at, frame, tuples, write_tables
 
@@ -49,6 +52,17 @@ def test_no_event_appears_if_the_counters_cannot_be_written(spark, small, tmp_pa
     assert store.snapshot().read(LIKE_EVENT).count() == 4
 
 
+def test_ids_of_deleted_events_are_not_used_again_and_their_times_are_forgotten(spark, small, tmp_path):
+    store = Store(spark, str(tmp_path / "out"), open_tables(spark, small))
+    draft = store.begin()
+    draft.replace(LIKE_EVENT, frame(spark, LIKE_EVENT, [(1, 1, at()), (2, 2, at(hours=5))]))
+    assert log_now(draft.commit()) == to_micros(at(hours=5))
+    apply_deletes(store, frame(spark, DELETE_REQUEST, [{"delete_id": 1, "track_id": 2}]))
+    answer_likes(store, likes(spark, (1, at(hours=1), 1)))
+    assert tuples(store.snapshot().read(LIKE_EVENT), "event_id", "track_id") == [(1, 1), (3, 1)]
+    assert log_now(store.snapshot()) == to_micros(at(hours=1))
+
+
 def test_a_chart_includes_its_border_breaks_ties_by_id_and_keeps_tracks_without_artists(spark, small):
     chart = top_liked_tracks(spark, small, now=at(minutes=45), window_minutes=45, limit=5).collect()
     assert chart == [(1, 2, 1, "Song 2", "Zed, bo"), (2, 3, 1, "Song 3", None)]

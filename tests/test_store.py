@@ -99,6 +99,13 @@ def test_a_seed_is_shared_and_never_changed(spark, tmp_path):
     assert tuples(seed.read(SCORE)) == [("a", 1), ("b", 2)]
 
 
+def test_a_store_seeded_from_another_overwrites_its_patches(store, tmp_path):
+    publish(store, "append", [(f"other {number}", number) for number in range(2000)])
+    seed = publish(store, "upsert", [("a", 1)])
+    latest = publish(Store(store.spark, str(tmp_path / "branch"), seed), "upsert", [("a", 2)])
+    assert tuples(latest.read(SCORE).where("name = 'a'")) == [("a", 2)]
+
+
 def test_a_copy_of_a_store_reads_its_own_files(store, tmp_path):
     publish(store, "append", [("a", 1)])
     shutil.copytree(tmp_path / "store", tmp_path / "copy")

@@ -1,10 +1,11 @@
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from linernotes.plans.likes.recording import ACCEPTED_LIKE, REFUSED_LIKE
 from linernotes.schemas import API_REQUEST, LIKE_COUNTER, LIKE_EVENT
 from linernotes.sources import ndjson
-from linernotes.sources.store import Store, open_tables
-from linernotes.streaming import alerts, charts
+from linernotes.sources.store import Draft, Store, open_tables
+from linernotes.streaming import alerts, charts, settled
 from linernotes.streaming.feed import load_lines
 from linernotes.streaming.requests import count_requests
 from linernotes.streaming.runner import apply_once, start_stream, stream_table
@@ -91,3 +92,29 @@ def test_each_milestone_is_announced_in_the_batch_that_reaches_it(store):
     versions = feed_events(store, alerts.announce_milestones, [(1, 0)] * 9, [(1, 0)] * 91, [(1, 0)])
     notices = [tuples(version.read(alerts.MILESTONE), "milestone", "event_id") for version in versions]
     assert notices == [[], [(10, 9), (100, 99)], [(10, 9), (100, 99)]]
+
+
+def test_an_hour_settles_once_after_the_wait_even_if_the_stream_dies_right_after_publishing(
+    spark, store, tmp_path, monkeypatch
+):
+    def deliver(name, *events):
+        write_table(tmp_path / "inbox" / name, LIKE_EVENT, [(0, track, at(minutes=minute)) for track, minute in events])
+        hours = settled.settled_hours(stream_table(spark, LIKE_EVENT, str(tmp_path / "inbox")), wait_minutes=30)
+        start_stream(hours, store, "settled", settled.publish_settled_hours).awaitTermination()
+        return tuples(store.snapshot().read(settled.SETTLED_CHART), "hour_start", "track_id", "inc_count")
+
+    def commit_and_die(draft, commit=Draft.commit):
+        commit(draft)
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="made-up"):
+        patched.setattr(Draft, "commit", commit_and_die)
+        deliver("first", (1, 10), (2, 89))
+    assert deliver("in time", (1, 20), (2, 90)) == [(at(), 1, 2)]
+    assert deliver("too late", (1, 30), (3, 150)) == [(at(), 1, 2), (at(hours=1), 2, 2)]
+
+
+def test_a_backfill_refuses_to_count_on_top_of_a_live_stream(spark, store):
+    list(feed_events(store, alerts.announce_milestones, [(1, 0)]))
+    with pytest.raises(ValueError, match="already holds"):
+        alerts.stream_like_milestones(spark, store.root)

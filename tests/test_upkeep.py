@@ -11,12 +11,17 @@ from linernotes.sources.store import Store, open_tables
 from tests.support import at, frame, scanned_files, tuples, write_tables
 
 
+def assert_reads_one_year_alone(table):
+    own_files = [path for path in table.inputFiles() if "/release_year=2019/" in path]
+    assert 0 < scanned_files(table.where("release_year = 2019")) == len(own_files) < len(table.inputFiles())
+
+
 def test_a_snapshot_keeps_every_value_and_reads_one_year_alone(spark, odd, tmp_path):
     source = open_tables(spark, odd)
     published = publish_snapshot(Store(spark, str(tmp_path)), source)
     for table in STORED_TABLES:
         assert repr(tuples(published.read(table))) == repr(tuples(source.read(table)))
-    assert scanned_files(published.read(ALBUM).where("release_year = 2019")) == 1
+    assert_reads_one_year_alone(published.read(ALBUM))
 
 
 def test_a_snapshot_refuses_tables_that_break_their_schema(spark, tmp_path):
@@ -35,7 +40,7 @@ def test_a_rebuild_leaves_no_old_count(spark, odd, tmp_path):
     stale.commit()
     counts = rebuild_artist_year_counts(spark, str(tmp_path), str(tmp_path))
     assert {year for (year,) in tuples(counts, "release_year")} == {1899, 2018, 2019, 2020}
-    assert scanned_files(counts.where("release_year = 2019")) == 1
+    assert_reads_one_year_alone(counts)
 
 
 def test_deletes_remove_what_they_report_and_leave_no_new_orphan(spark, odd, tmp_path):
