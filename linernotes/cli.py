@@ -28,6 +28,7 @@ STREAMS = {
     "year-counts": (None, feed.count_album_credits),
     "like-log": (API_REQUEST, requests.log_requests),
     "like-counters": (API_REQUEST, requests.count_requests),
+    "likes": (API_REQUEST, requests.count_and_chart_requests),
     "top-likes": (LIKE_EVENT, charts.update_rolling_chart),
     "settled-charts": (LIKE_EVENT, settled.publish_settled_hours),
     "artist-likes": (LIKE_EVENT, charts.update_artist_hours),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.clock import latest_micros
-from linernotes.plans.likes.events import since
+from linernotes.plans.likes.events import of_existing_tracks, since
 from linernotes.schemas import LIKE_COUNTER, LIKE_EVENT, TRACK
 from linernotes.session import materialize
 from linernotes.sources.store import Draft, Snapshot, open_tables, output_store
@@ -35,9 +35,9 @@ def current_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_like_counters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the counters with a recount of the log, and return the count of every track."""
     draft = output_store(spark, output_dir, seed=open_tables(spark, data_dir)).begin()
-    tracks = draft.read(TRACK)
-    draft.replace(LIKE_COUNTER, tally(draft.read(LIKE_EVENT)).join(tracks, "track_id", "left_semi"))
-    return like_counts(draft.commit(), tracks)
+    draft.replace(LIKE_COUNTER, of_existing_tracks(tally(draft.read(LIKE_EVENT)), draft))
+    published = draft.commit()
+    return like_counts(published, published.read(TRACK))
 
 
 def merge_like_counters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def merge_like_counters(spark: SparkSession, data_dir: str, output_dir: str | No
     cut = latest_micros(draft.read(LIKE_COUNTER), "updated_at")
     events = draft.read(LIKE_EVENT)
     newer = events if cut is None else events.where(since(cut + 1))
-    added = materialize(tally(newer).join(draft.read(TRACK), "track_id", "left_semi"), "added")
+    added = materialize(of_existing_tracks(tally(newer), draft), "added")
     draft.accumulate(LIKE_COUNTER, added, like_count=F.sum, updated_at=F.max)
     additions = added.select("track_id", F.col("like_count").alias("added_likes"))
     merged = draft.commit().read(LIKE_COUNTER).join(additions, "track_id", "left").fillna({"added_likes": 0})

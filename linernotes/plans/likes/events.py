@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.clock import MINUTE, instant, latest_micros, to_micros, utc_date
-from linernotes.schemas import LIKE_DATE, LIKE_EVENT
+from linernotes.schemas import LIKE_DATE, LIKE_EVENT, TRACK
 from linernotes.sources.store import Draft, Snapshot
 
 LAST_EVENT_ID = "last_event_id"
@@ -44,6 +44,11 @@ def within(now: int, minutes: int) -> Column:
     return since(now - minutes * MINUTE)
 
 
+def of_existing_tracks(counts: DataFrame, tables: Snapshot) -> DataFrame:
+    """Drop the counts of unknown tracks. Unlike a semi join, an inner one can broadcast either side."""
+    return counts.join(tables.read(TRACK).select("track_id"), "track_id")
+
+
 def likes_per_track(tables: Snapshot) -> DataFrame:
     return tables.read(LIKE_EVENT).groupBy("track_id").agg(F.count("*").alias("likes"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.functions.identity import plain_spellings
+from linernotes.functions.identity import key_characters, plain_spellings
 from linernotes.operators.contraction import connected_components
 from linernotes.operators.graph import Graph, stars
 from linernotes.operators.relational import compute_once, lookup, union_all
@@ -41,7 +41,10 @@ def match_artist_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Names that share a likeness and a companion form a group, which a star connects without pairing it.
     evidence = lookup(company, likenesses, "node").select(F.struct("likeness", "company").alias("group_id"), "node")
-    performers = connected_components(spellings.select("node").distinct(), stars(materialize(evidence, "evidence")))
+    alike = stars(materialize(evidence, "evidence")).select("src", "dst")
+    # A stored artist whose name was edited is still the performer that its key spells.
+    renamed = spellings.where(F.col("edited") & (F.col("name_key") != "")).select("node", "name_key")
+    performers = connected_components(spellings.select("node").distinct(), alike.union(renamed))
     performers = performers.withColumnRenamed("part_id", "performer_key")
     matched = materialize(lookup(spellings, performers, "node"), "matched")
 
@@ -68,7 +71,8 @@ def _spellings(credits: DataFrame, tables: Snapshot) -> DataFrame:
     words = F.array_remove(F.split("plain", r"[^\p{L}\p{N}]+"), "")
     symbols = F.regexp_replace("plain", r"[\s\p{Z}]+", "")
     name = F.when(F.size(words) > 0, F.array_join(words, "")).otherwise(symbols)
-    return plain.withColumns({"words": words, "node": name}).drop("plain")
+    edited = key_characters(F.col("plain")) != F.col("name_key")
+    return plain.withColumns({"words": words, "node": name, "edited": edited}).drop("plain")
 
 
 def _likenesses(spellings: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from linernotes.functions.clock import HOUR, MINUTE, period_no, period_start
 from linernotes.operators.ordering import top_per_group
 from linernotes.operators.relational import lookup, mentioned_in
 from linernotes.plans.likes.charts import chart_order
+from linernotes.plans.likes.events import of_existing_tracks
 from linernotes.plans.requests.parameters import TOP_LIMIT
 from linernotes.schemas import ARTIST, LIKE_DATE, TRACK, TRACK_ARTIST, Table
 from linernotes.session import materialize
@@ -19,6 +20,7 @@ WINDOW = HOUR
 SLIDE = 5 * MINUTE
 SLOTS_PER_WINDOW = WINDOW // SLIDE
 
+# Only ever appended to: each version adds what its batch brought to a slot.
 SLOT_LIKES = Table(
     "track_likes_slot",
     {"slot_start": "timestamp", "track_id": "bigint", "version": "bigint", "likes": "bigint"},
@@ -54,9 +56,9 @@ def update_rolling_chart(draft: Draft, events: DataFrame) -> None:
     counts = events.groupBy(period_start("created_at", SLIDE).alias("slot_start"), "track_id").agg(
         F.lit(draft.version).cast("bigint").alias("version"), F.count("*").alias("likes")
     )
-    tracks = draft.read(TRACK).select("track_id", "title")
-    draft.append(SLOT_LIKES, counts.join(tracks, "track_id", "left_semi"))
+    draft.append(SLOT_LIKES, of_existing_tracks(counts, draft))
     fresh = draft.written(SLOT_LIKES)
+    tracks = mentioned_in(draft.read(TRACK), fresh, "track_id").select("track_id", "title")
 
     on_days = on_days_of(fresh, "slot_start", margin_days=1)
     recounted = _recount(fresh, draft.base.read(SLOT_LIKES).where(on_days))
@@ -74,8 +76,9 @@ def update_artist_hours(draft: Draft, events: DataFrame) -> None:
     per_track = events.groupBy(period_start("created_at", HOUR).alias("hour_start"), "track_id").agg(
         F.count("*").alias("likes"), F.max("created_at").alias("last_like_at")
     )
+    per_track = materialize(of_existing_tracks(per_track, draft), "tracks")
     per_artist = (
-        lookup(draft.read(TRACK_ARTIST), per_track.join(draft.read(TRACK), "track_id", "left_semi"), "track_id")
+        lookup(draft.read(TRACK_ARTIST), per_track, "track_id")
         .groupBy(*ARTIST_HOUR.key)
         .agg(F.sum("likes").alias("likes"), F.max("last_like_at").alias("last_like_at"))
         .join(draft.read(ARTIST).select("artist_id", "artist_name"), "artist_id")

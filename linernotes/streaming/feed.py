@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.operators.relational import mentioned_in
 from linernotes.plans.albums.counts import rebuild_year_counts, refresh_year_counts
 from linernotes.plans.catalog.tracks import wide_tracks
 from linernotes.plans.feed.records import credits_of, keyed_records
 from linernotes.plans.feed.staging import stage_files
 from linernotes.plans.ingest.loads import merge_feed
 from linernotes.schemas import ALBUM_ARTIST, YEAR_COUNT, Table
+from linernotes.session import materialize
 from linernotes.sources.store import Draft
 from linernotes.streaming.backfill import DEFAULT_BATCHES, backfill_feed
 
@@ -40,7 +42,9 @@ def count_album_credits(draft: Draft, lines: DataFrame) -> None:
     """Add a batch of feed lines to the album counts per year and artist key, with no need for a catalogue."""
     dated = keyed_records(lines).dropna(subset=["album_key", "release_year"])
     credits = credits_of(dated, "album_key", "release_year").select(*COUNTED_CREDIT.columns).distinct()
-    draft.append(COUNTED_CREDIT, credits.join(draft.read(COUNTED_CREDIT), list(COUNTED_CREDIT.columns), "left_anti"))
+    credits = materialize(credits, "credits")
+    counted = mentioned_in(draft.read(COUNTED_CREDIT), credits, COUNTED_CREDIT.key)
+    draft.append(COUNTED_CREDIT, credits.join(counted, list(COUNTED_CREDIT.key), "left_anti"))
     added = draft.written(COUNTED_CREDIT).groupBy(*NAME_YEAR_COUNT.key).agg(F.count("*").alias("album_count"))
     draft.accumulate(NAME_YEAR_COUNT, added, album_count=F.sum)
 

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.plans.likes.recording import ACCEPTED_LIKE, apply_likes, log_likes, unseen_likes
-from linernotes.schemas import LIKE_COUNTER
+from linernotes.schemas import LIKE_COUNTER, LIKE_EVENT
+from linernotes.session import concurrently
 from linernotes.sources.store import Draft
+from linernotes.streaming.alerts import announce_milestones, detect_bursts
 from linernotes.streaming.backfill import DEFAULT_BATCHES, backfill_requests
+from linernotes.streaming.charts import update_artist_hours, update_rolling_chart
 
 
 def log_requests(draft: Draft, requests: DataFrame) -> None:
@@ -20,6 +25,13 @@ def count_requests(draft: Draft, requests: DataFrame) -> None:
     apply_likes(draft, unseen_likes(draft, requests))
 
 
+def count_and_chart_requests(draft: Draft, requests: DataFrame) -> None:
+    """Like `count_requests`, and pass the new events on to the charts and alerts, all in one version."""
+    events = apply_likes(draft, unseen_likes(draft, requests)).select(*LIKE_EVENT.columns)
+    steps = (update_rolling_chart, update_artist_hours, announce_milestones, detect_bursts)
+    concurrently(draft.spark, *(partial(step, draft, events) for step in steps))
+
+
 def stream_like_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:

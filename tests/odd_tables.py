@@ -35,8 +35,8 @@ def digest(track_key: str) -> str:
     return hashlib.sha256(track_key.encode()).hexdigest()
 
 
-def odd_rows() -> dict[str, list]:
-    chance = random.Random(7)
+def odd_rows(seed: int = 7) -> dict[str, list]:
+    chance = random.Random(seed)
     return _catalog(chance) | _likes(chance) | {"track_feed": _feed(chance), **_requests(chance)}
 
 

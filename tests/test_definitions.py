@@ -1,11 +1,13 @@
 """Every query whose result can be stated in SQL returns exactly what that SQL does."""
 
+import random
+
 import pytest
 
 from linernotes.definitions import definition_files
 from linernotes.registry import all_queries
 from tests.odd_tables import odd_rows
-from tests.support import assert_matches_definition, write_tables
+from tests.support import assert_matches_definition, at, write_tables
 
 DEFINED = {name: query for name, query in all_queries().items() if name in definition_files()}
 
@@ -33,3 +35,22 @@ def test_on_sample_tables(spark, sample, name):
 @pytest.mark.parametrize("name", DEFINED)
 def test_on_empty_tables(spark, empty, name):
     assert_matches_definition(DEFINED[name](spark, empty), name, empty)
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("batches", [1, 7])
+@pytest.mark.parametrize("name", [name for name in DEFINED if name.startswith("stream_")])
+def test_streams_do_not_depend_on_batch_cuts(spark, tmp_path, name, batches):
+    data_dir = write_tables(tmp_path, **odd_rows(seed=batches))
+    assert_matches_definition(DEFINED[name](spark, data_dir, batches=batches), name, data_dir)
+
+
+@pytest.mark.exhaustive
+@pytest.mark.parametrize("seed", range(5))
+@pytest.mark.parametrize("name", ["peak_like_windows", "serve_top_likes", "trim_like_log", "audit_like_lateness"])
+def test_on_logs_crowded_around_the_minute_borders(spark, tmp_path, name, seed):
+    chance = random.Random(seed)
+    times = [at(minutes=chance.randrange(0, 200, seed + 1), microseconds=chance.randint(-1, 1)) for _ in range(1500)]
+    events = [(number, chance.randint(1, chance.randint(1, 42)), moment) for number, moment in enumerate(times)]
+    data_dir = write_tables(tmp_path, **odd_rows(seed) | {"track_like_event": events})
+    assert_matches_definition(DEFINED[name](spark, data_dir), name, data_dir)

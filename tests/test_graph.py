@@ -101,6 +101,7 @@ def test_spellings_are_joined_by_likeness_and_company_and_separated_by_script(sp
         line("9", "Ηχώ, ?!"),
     ]
     stored = [(1, "Juno Harbor", "junoharbor"), (2, "Juno Harbour", "junoharbour"), (3, "Весна", "")]
+    stored += [(4, "Otto Reed Trio", "ottoreed")]
     data_dir = write_tables(tmp_path, track_feed=feed(records), artist=stored, album_artist=[(9, 1), (9, 2)])
     rows = tuples(match_artist_identities(spark, data_dir), "artist_name", "performer_name", "verdict", "artist_id")
     assert rows == [
@@ -112,7 +113,8 @@ def test_spellings_are_joined_by_likeness_and_company_and_separated_by_script(sp
         ("Marlow Fynch", "Marlow Finch", "joined", None),
         ("Marlow Pinch", "Marlow Pinch", "confirmed", None),
         ("Night Owls", "Night Owls", "joined", None),
-        ("Otto Reed", "Otto Reed", "confirmed", None),
+        ("Otto Reed", "Otto Reed", "confirmed", 4),
+        ("Otto Reed Trio", "Otto Reed", "confirmed", 4),
         ("The Night Owls", "Night Owls", "joined", None),
         ("Ηχώ", "Ηχώ", "separated", 3),
         ("ВЕСНА!", "ВЕСНА!", "separated", 3),

@@ -7,7 +7,7 @@ from linernotes.sources import ndjson
 from linernotes.sources.store import Draft, Store, open_tables
 from linernotes.streaming import alerts, charts, settled
 from linernotes.streaming.feed import load_lines
-from linernotes.streaming.requests import count_requests
+from linernotes.streaming.requests import count_and_chart_requests, count_requests
 from linernotes.streaming.runner import apply_once, start_stream, stream_table
 from tests.support import at, frame, tuples, write_table, write_tables
 from tests.test_ingest import LINES, assert_holds_all_lines
@@ -56,6 +56,16 @@ def test_late_copies_and_a_replayed_batch_count_nothing_twice(spark, store, tmp_
     assert tuples(published.read(REFUSED_LIKE), "request_id", "status") == [(2, "unknown_track")]
 
 
+def test_requests_reach_counters_charts_and_alerts_in_one_version(spark, store):
+    requests = frame(spark, API_REQUEST, [(number, at(seconds=number), "like", 7) for number in range(10)])
+    apply_once(store, "likes", count_and_chart_requests, requests, batch_id=0)
+    published = store.snapshot(1)
+    assert tuples(published.read(LIKE_COUNTER), "track_id", "like_count") == [(7, 10)]
+    assert tuples(published.read(charts.ROLLING_CHART), "title", "inc_count") == [("Song 7", 10)] * 12
+    assert tuples(published.read(alerts.MILESTONE)) == [(7, 10, 10, at(seconds=9))]
+    assert tuples(published.read(alerts.BURST)) == [(7, at(), at(seconds=9), 10)]
+
+
 def test_a_step_is_redone_if_another_job_publishes_meanwhile(spark, store):
     bases = []
 
