@@ -18,9 +18,10 @@ from linernotes.registry import all_queries, all_tables
 from linernotes.schemas import API_REQUEST, LIKE_EVENT
 from linernotes.session import build_session
 from linernotes.sources import ndjson
+from linernotes.sources.inbox import stream_table
 from linernotes.sources.store import Snapshot, Store
 from linernotes.streaming import alerts, charts, feed, requests, settled
-from linernotes.streaming.runner import start_stream, stream_table
+from linernotes.streaming.runner import start_stream
 
 # Per stream: the table whose rows arrive as Parquet files (None for NDJSON feed lines) and the step per batch.
 STREAMS = {

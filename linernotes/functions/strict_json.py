@@ -7,7 +7,7 @@ text. The expressions here close those gaps without leaving the JVM.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,9 +58,11 @@ def has_nested_value(text: Column, names: Iterable[str]) -> Column:
     def is_nested(name: Column, value: Column) -> Column:
         return name.isin(*names) & F.schema_of_variant(value).rlike("^(ARRAY|OBJECT)")
 
-    return F.size(F.map_filter(F.from_json(text, "map<string, variant>"), is_nested)) > 0
+    nested = F.map_filter(F.from_json(text, "map<string, variant>"), is_nested)
+    # The pattern spares a flat object the parse.
+    return text.rlike(r":\s*+[\[{]") & (F.size(nested) > 0)
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` computed once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]

@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.clock import MINUTE, latest_micros
 from linernotes.operators.ordering import SLICE, bigint_array, slice_by_quantiles
-from linernotes.plans.likes.events import since
-from linernotes.schemas import LIKE_COUNTER, LIKE_DATE, LIKE_EVENT
+from linernotes.plans.likes.events import since, whole_log
+from linernotes.schemas import LIKE_COUNTER, LIKE_DATE
 from linernotes.sources.store import open_tables
 
 
 def audit_like_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks whose counter differs from their number of events up to the counters' latest change."""
     tables = open_tables(spark, data_dir)
-    counters, events = tables.read(LIKE_COUNTER), tables.read(LIKE_EVENT)
+    counters, events = tables.read(LIKE_COUNTER), whole_log(tables)
     cut = latest_micros(counters, "updated_at")
     counted = events if cut is None else events.where(~since(cut + 1))
     logged = counted.groupBy("track_id").agg(F.count("*").alias("logged"))
@@ -42,7 +42,7 @@ def audit_like_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     An event's lateness is measured against the latest time logged up to its own id. That running maximum
     is taken inside slices of the ids and carried across them as one number per slice.
     """
-    events = open_tables(spark, data_dir).read(LIKE_EVENT)
+    events = whole_log(open_tables(spark, data_dir))
     sliced = slice_by_quantiles(events, "event_id").withColumn("micros", F.unix_micros("created_at"))
     # Every slice ends in an id of the log, so none before the last is empty.
     peaks = sorted(sliced.groupBy(SLICE).agg(F.max("micros")).collect())

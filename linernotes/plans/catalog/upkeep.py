@@ -14,7 +14,7 @@ from linernotes.operators.relational import lookup, mentioned_in, union_all
 from linernotes.plans.albums.counts import rebuild_year_counts
 from linernotes.plans.ingest.ids import last_id_bookmark, last_used_id
 from linernotes.plans.likes.events import note_last_event_id
-from linernotes.schemas import DELETE_REQUEST, ENTITIES, STORED_TABLES, YEAR_COUNT, Entity, Table
+from linernotes.schemas import DELETE_REQUEST, ENTITIES, LIKE_ARCHIVE, STORED_TABLES, YEAR_COUNT, Entity, Table
 from linernotes.session import concurrently, materialize
 from linernotes.sources.store import Snapshot, Store, open_tables, output_store
 
@@ -45,10 +45,12 @@ def check_table(tables: Snapshot, table: Table) -> None:
 
 
 def publish_snapshot(store: Store, source: Snapshot) -> Snapshot:
-    """Check the nine stored tables, then copy them into one new version that shares no file with `source`."""
-    concurrently(store.spark, *(partial(check_table, source, table) for table in STORED_TABLES))
+    """Check the stored tables, then copy them into one new version that shares no file with `source`."""
     draft = store.begin()
-    concurrently(store.spark, *(partial(draft.replace, table, source.read(table)) for table in STORED_TABLES))
+    tables = _primary_tables(source)
+    concurrently(store.spark, *(partial(check_table, source, table) for table in tables))
+    draft.folders.pop(LIKE_ARCHIVE.name, None)
+    concurrently(store.spark, *(partial(draft.replace, table, source.read(table)) for table in tables))
     draft.progress = dict(source.progress)
     if draft.has(YEAR_COUNT):
         rebuild_year_counts(draft)
@@ -63,7 +65,7 @@ def publish_catalog_snapshot(spark: SparkSession, data_dir: str, output_dir: str
         name = label(table.partition, "undated") if table.partition else F.lit("all")
         return published.read(table).select(F.lit(table.name).alias("table_name"), name.alias("slice_label"))
 
-    rows = union_all(slices(table) for table in STORED_TABLES)
+    rows = union_all(slices(table) for table in _primary_tables(published))
     return rows.groupBy("table_name", "slice_label").agg(F.count("*").alias("row_count"))
 
 
@@ -102,7 +104,7 @@ def apply_deletes(store: Store, requests: DataFrame) -> DataFrame:
             for name, changed in [(DELETED, draft.removed(table)), (CLEARED, draft.written(table))]
         )
 
-    affected = concurrently(store.spark, *(partial(cascade, table) for table in STORED_TABLES))
+    affected = concurrently(store.spark, *(partial(cascade, table) for table in _primary_tables(stored)))
     if draft.has(YEAR_COUNT):
         rebuild_year_counts(draft)
     draft.commit()
@@ -115,6 +117,11 @@ def delete_cascade(spark: SparkSession, data_dir: str, output_dir: str | None =
     return apply_deletes(output_store(spark, output_dir, seed=stored), stored.read(DELETE_REQUEST))
 
 
+def _primary_tables(tables: Snapshot) -> tuple[Table, ...]:
+    """The tables that cannot be derived from others: the nine stored ones and, if there is one, the archive."""
+    return (*STORED_TABLES, LIKE_ARCHIVE) if tables.has(LIKE_ARCHIVE) else STORED_TABLES
+
+
 def _with_effect(rows: DataFrame, table: Table, deleted: dict[Entity, DataFrame]) -> DataFrame:
     """Add each row's `effect`, null if there is none, and clear the ids that must be cleared."""
     parents = [entity for entity in ENTITIES if entity.id in table.columns]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.text import label
 from linernotes.plans.feed.records import keyed_records, read_feed
-from linernotes.plans.likes.events import with_likes
-from linernotes.schemas import AUDIO_FEATURE, LIKE_DATE, LIKE_EVENT, TRACK, Table
+from linernotes.plans.likes.events import whole_log, with_likes
+from linernotes.schemas import AUDIO_FEATURE, LIKE_DATE, TRACK, Table
 from linernotes.sources.store import Snapshot, open_tables, output_store
 
 # 2**14 HyperLogLog buckets: 16 KB per sketch and a standard error of 0.8 percent.
@@ -30,7 +30,7 @@ def approx_heavy_tracks(spark: SparkSession, data_dir: str, one_in: int = 500) -
     A frequent-items sketch with 20 * `one_in` counters is off by less than a quarter of that share in any
     row order, so cutting at three quarters keeps both promises. Only sketches are shuffled.
     """
-    events = open_tables(spark, data_dir).read(LIKE_EVENT)
+    events = whole_log(open_tables(spark, data_dir))
     counters = F.lit(20 * one_in)
     sketch = F.call_function("approx_top_k_accumulate", F.col("track_id"), counters)
     parts = events.groupBy(_merge_group()).agg(sketch.alias("sketch"), F.count("*").alias("likes"))
@@ -47,7 +47,7 @@ def approx_heavy_tracks(spark: SparkSession, data_dir: str, one_in: int = 500) -
 
 def approx_distinct_liked_tracks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a sketch of each day's liked tracks, and estimate their number per day and trailing week."""
-    events = open_tables(spark, data_dir).read(LIKE_EVENT)
+    events = whole_log(open_tables(spark, data_dir))
     measures = [F.count("*").alias("likes"), F.hll_sketch_agg("track_id", HLL_BITS).alias("sketch")]
     draft = output_store(spark, output_dir).begin()
     draft.replace(DAILY_TRACK_SKETCH, events.groupBy(LIKE_DATE).agg(*measures))

@@ -47,7 +47,7 @@ def decode(lines: DataFrame) -> DataFrame:
 
     readable = parsing.all_numbers_or_blank([sent[name] for name in (*FLOAT_FIELDS, *INTEGER_FIELDS)])
     overflows = (F.greatest(*whole.values()) >= 2**31) | (F.least(*whole.values()) <= -(2**31) - 1)
-    # Text that opens with a bracket is rare, and only a second parse tells it from a nested value.
+    # Only a second parse tells text that opens with a bracket from a nested value.
     bracketed = reduce(or_, (F.left(sent[name], F.lit(1)).isin("[", "{") for name in TEXT_FIELDS))
     nested = bracketed & has_nested_value(line, TEXT_FIELDS.values())
     verdict = (

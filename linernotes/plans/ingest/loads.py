@@ -11,10 +11,10 @@ from linernotes.operators.ordering import quantile_borders
 from linernotes.operators.relational import lookup, union_all
 from linernotes.plans.albums.counts import rebuild_year_counts
 from linernotes.plans.catalog.tracks import wide_tracks
-from linernotes.plans.feed.records import is_malformed, is_record
+from linernotes.plans.feed.records import is_malformed, is_record, read_feed
 from linernotes.plans.feed.staging import QUARANTINE, StagedFeed, stage_files, stage_table
 from linernotes.plans.ingest.merge import FeedMerge
-from linernotes.schemas import CATALOG_TABLES, ENTITIES, TRACK, TRACK_FEED, Table
+from linernotes.schemas import ARTIST, CATALOG_TABLES, ENTITIES, TRACK, TRACK_FEED, YEAR_COUNT, Table
 from linernotes.session import concurrently, materialize, scratch_path
 from linernotes.sources import ndjson
 from linernotes.sources.store import Draft, Snapshot, Store, open_tables, output_store
@@ -133,7 +133,7 @@ def load_sound_files(draft: Draft, feed: StagedFeed) -> Snapshot:
 def ingest_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore the archived feed as NDJSON files, load them into a new catalogue and list its tracks."""
     deliveries = scratch_path(spark, "deliveries")
-    ndjson.write_lines(open_tables(spark, data_dir).read(TRACK_FEED), deliveries)
+    ndjson.write_lines(read_feed(spark, data_dir), deliveries)
     return wide_tracks(load_files(output_store(spark, output_dir), deliveries)).select(
         "track_hash",
         "track_id",
@@ -177,11 +177,20 @@ def ingest_catalog_incremental(spark: SparkSession, data_dir: str, output_dir: s
 
 def ingest_catalog_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the feed into a new catalogue, refusing each file with a malformed line, and report per file."""
-    feed = stage_table(open_tables(spark, data_dir).read(TRACK_FEED))
+    feed = stage_table(read_feed(spark, data_dir))
     published = load_sound_files(output_store(spark, output_dir).begin(), feed)
     return published.read(FILE_REPORT).drop("first_bad_origin")
 
 
+def ingest_catalog_in_batches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_name: str = "feed", batches: int = 3
+) -> DataFrame:
+    """Load the feed batch by batch, or finish such a load that stopped, and list the yearly counts."""
+    published = load_in_batches(output_store(spark, output_dir), read_feed(spark, data_dir), load_name, batches)
+    counts = published.read(YEAR_COUNT).join(published.read(ARTIST), "artist_id")
+    return counts.select("release_year", "name_key", "artist_name", "album_count")
+
+
 def _remaining(feed: DataFrame, stored: Snapshot, load_name: str) -> DataFrame:
     bookmark = stored.progress.get(f"loaded_through:{load_name}")
     return feed if bookmark is None else feed.where(F.col("line_no") > bookmark)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.clock import latest_micros
-from linernotes.plans.likes.events import of_existing_tracks, since
-from linernotes.schemas import LIKE_COUNTER, LIKE_EVENT, TRACK
+from linernotes.plans.likes.events import of_existing_tracks, since, whole_log
+from linernotes.schemas import LIKE_COUNTER, TRACK
 from linernotes.session import materialize
 from linernotes.sources.store import Draft, Snapshot, open_tables, output_store
 
@@ -35,7 +35,7 @@ def current_like_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_like_counters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the counters with a recount of the log, and return the count of every track."""
     draft = output_store(spark, output_dir, seed=open_tables(spark, data_dir)).begin()
-    draft.replace(LIKE_COUNTER, of_existing_tracks(tally(draft.read(LIKE_EVENT)), draft))
+    draft.replace(LIKE_COUNTER, of_existing_tracks(tally(whole_log(draft)), draft))
     published = draft.commit()
     return like_counts(published, published.read(TRACK))
 
@@ -47,7 +47,7 @@ def merge_like_counters(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     draft = output_store(spark, output_dir, seed=open_tables(spark, data_dir)).begin()
     cut = latest_micros(draft.read(LIKE_COUNTER), "updated_at")
-    events = draft.read(LIKE_EVENT)
+    events = whole_log(draft)
     newer = events if cut is None else events.where(since(cut + 1))
     added = materialize(of_existing_tracks(tally(newer), draft), "added")
     draft.accumulate(LIKE_COUNTER, added, like_count=F.sum, updated_at=F.max)

@@ -8,12 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.functions.clock import MINUTE, instant, latest_micros, to_micros, utc_date
-from linernotes.schemas import LIKE_DATE, LIKE_EVENT, TRACK
+from linernotes.schemas import LIKE_ARCHIVE, LIKE_DATE, LIKE_EVENT, TRACK
 from linernotes.sources.store import Draft, Snapshot
 
 LAST_EVENT_ID = "last_event_id"
 
 
+def whole_log(tables: Snapshot) -> DataFrame:
+    """Every event, also those that were moved to the archive. Only charts of the last day can do without them."""
+    events = tables.read(LIKE_EVENT)
+    return events.unionByName(tables.read(LIKE_ARCHIVE)) if tables.has(LIKE_ARCHIVE) else events
+
+
 def log_now(tables: Snapshot, now: datetime | None = None) -> int:
     """`now` in microseconds; by default the time of the latest event, which makes a report repeatable.
 
@@ -50,7 +56,7 @@ def of_existing_tracks(counts: DataFrame, tables: Snapshot) -> DataFrame:
 
 
 def likes_per_track(tables: Snapshot) -> DataFrame:
-    return tables.read(LIKE_EVENT).groupBy("track_id").agg(F.count("*").alias("likes"))
+    return whole_log(tables).groupBy("track_id").agg(F.count("*").alias("likes"))
 
 
 def with_likes(tracks: DataFrame, tables: Snapshot) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from linernotes.functions.clock import MINUTE, period_no
 from linernotes.operators.ordering import top_per_group
 from linernotes.operators.relational import lookup
-from linernotes.plans.likes.events import log_now, note_last_event_id, within
+from linernotes.plans.likes.events import log_now, note_last_event_id, whole_log, within
 from linernotes.plans.requests.parameters import WINDOW_MINUTES
-from linernotes.schemas import LIKE_DATE, LIKE_EVENT, Table
+from linernotes.schemas import LIKE_ARCHIVE, LIKE_DATE, LIKE_EVENT, Table
 from linernotes.session import concurrently, materialize
 from linernotes.sources.store import open_tables, output_store
 
@@ -29,12 +29,11 @@ DAILY_LIKES = Table(
     key=(LIKE_DATE, "track_id"),
     divided_by=LIKE_DATE,
 )
-LIKE_ARCHIVE = Table("track_like_archive", LIKE_EVENT.columns, key=LIKE_EVENT.key, dated_by="created_at")
 
 
 def daily_like_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each track's likes per day, with its counter at the end of the day and the day before's likes."""
-    events = open_tables(spark, data_dir).read(LIKE_EVENT)
+    events = whole_log(open_tables(spark, data_dir))
     days = Window.partitionBy("track_id").orderBy(LIKE_DATE)
     follows_directly = F.datediff(LIKE_DATE, F.lag(LIKE_DATE).over(days)) == 1
     history = events.groupBy("track_id", LIKE_DATE).agg(F.count("*").alias("likes")).withColumns(
@@ -57,7 +56,7 @@ def peak_like_windows(spark: SparkSession, data_dir: str, window_minutes: int =
     single events of the two minutes looked at.
     """
     WINDOW_MINUTES.check(window_minutes)
-    events = open_tables(spark, data_dir).read(LIKE_EVENT)
+    events = whole_log(open_tables(spark, data_dir))
     events = events.select("track_id", "created_at", period_no("created_at", MINUTE).alias("minute"))
     track = Window.partitionBy("track_id")
     timeline = track.orderBy("minute")

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.clock import DAY, period_no
-from linernotes.plans.likes.events import log_now
-from linernotes.schemas import LIKE_EVENT, TRACK
+from linernotes.plans.likes.events import log_now, whole_log
+from linernotes.schemas import TRACK
 from linernotes.session import materialize_and_measure
 from linernotes.sources.store import open_tables
 
@@ -27,7 +27,7 @@ def forecast_daily_likes(spark: SparkSession, data_dir: str) -> DataFrame:
     shrugs off a burst. How far back "recent" goes is chosen by trial on the days before the last.
     """
     tables = open_tables(spark, data_dir)
-    events = tables.read(LIKE_EVENT)
+    events = whole_log(tables)
     days_ago = log_now(tables) // DAY - period_no("created_at", DAY)
     counts = [F.count_if(F.col("days_ago") == day) for day in range(max(LOOKBACKS) + TRIAL_DAYS + 1)]
     series = (

@@ -6,7 +6,7 @@ Nothing is inferred from data: every reader and writer takes its columns from a
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 LIKE_DATE = "like_date"
 
@@ -116,6 +116,7 @@ LIKE_EVENT = Table(
     required=("track_id", "created_at"),
     dated_by="created_at",
 )
+LIKE_ARCHIVE = replace(LIKE_EVENT, name="track_like_archive")
 LIKE_COUNTER = Table(
     "track_like_counter",
     {"track_id": "bigint", "like_count": "bigint", "updated_at": "timestamp"},

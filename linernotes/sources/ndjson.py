@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.session import materialize
+from linernotes.sources.inbox import inbox_reader
 
 # Only a line feed ends a line; a carriage return is white space to JSON.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -49,10 +50,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Like `read_lines`, for files that keep arriving in a folder. Each must appear whole."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_split(reader.text(folder))
+    return _with_split(inbox_reader(spark, files_per_batch).options(**_TEXT_OPTIONS).text(folder))
 
 
 def mark_order(lines: DataFrame) -> DataFrame:

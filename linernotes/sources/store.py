@@ -77,12 +77,19 @@ class Snapshot:
     progress: dict[str, int] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
     rows_written: dict[str, int] = field(default_factory=dict)
+    _listed: dict[tuple, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def has(self, table: Table) -> bool:
         return bool(self.folders.get(table.name))
 
     def read(self, table: Table) -> DataFrame:
-        """The table's declared columns, plus `like_date` if it is dated."""
+        """The table's declared columns, plus `like_date` if it is dated. Its files are listed only once."""
+        key = (table, *self.folders.get(table.name, []))
+        if key not in self._listed:
+            self._listed[key] = self._current_rows(table)
+        return self._listed[key]
+
+    def _current_rows(self, table: Table) -> DataFrame:
         folders = self.folders.get(table.name, [])
         rows = self._scan(table, [folder for folder in folders if not folder.patch], table.ddl)
         patches = [folder for folder in folders if folder.patch]

@@ -2,14 +2,14 @@ import pytest
 
 from linernotes.functions.clock import to_micros
 from linernotes.plans.catalog.upkeep import apply_deletes
-from linernotes.plans.likes.charts import top_liked_tracks
-from linernotes.plans.likes.counters import merge_like_counters
+from linernotes.plans.likes.charts import likes_in_recent_windows, top_liked_tracks
+from linernotes.plans.likes.counters import merge_like_counters, rebuild_like_counters
 from linernotes.plans.likes.events import log_now
-from linernotes.plans.likes.history import LIKE_ARCHIVE, daily_like_history, peak_like_windows, trim_like_log
+from linernotes.plans.likes.history import daily_like_history, peak_like_windows, trim_like_log
 from linernotes.plans.likes.recording import answer_likes
-from linernotes.schemas import API_REQUEST, DELETE_REQUEST, LIKE_COUNTER, LIKE_EVENT
+from linernotes.schemas import API_REQUEST, DELETE_REQUEST, LIKE_ARCHIVE, LIKE_COUNTER, LIKE_EVENT
 from linernotes.sources.store import Draft, Store, open_tables
-from tests.support import at, frame, tuples, write_tables
+from tests.support import assert_matches_definition, at, frame, tuples, write_tables
 
 
 @pytest.fixture
@@ -92,6 +92,12 @@ def test_log_and_archive_together_are_the_old_log(spark, odd, tmp_path):
     assert tuples(whole) == tuples(open_tables(spark, odd).read(LIKE_EVENT))
 
 
+def test_trimming_changes_neither_charts_nor_recounts(spark, odd, tmp_path):
+    trim_like_log(spark, odd, str(tmp_path))
+    for query in (likes_in_recent_windows, rebuild_like_counters, daily_like_history):
+        assert_matches_definition(query(spark, str(tmp_path)), query.__name__, odd)
+
+
 def test_peaks_of_a_window_as_short_as_one_bucket(spark, odd):
     events = tuples(open_tables(spark, odd).read(LIKE_EVENT), "track_id", "created_at")
     expected = []

@@ -4,11 +4,12 @@ from pyspark.errors import StreamingQueryException
 from linernotes.plans.likes.recording import ACCEPTED_LIKE, REFUSED_LIKE
 from linernotes.schemas import API_REQUEST, LIKE_COUNTER, LIKE_EVENT
 from linernotes.sources import ndjson
+from linernotes.sources.inbox import stream_table
 from linernotes.sources.store import Draft, Store, open_tables
 from linernotes.streaming import alerts, charts, settled
 from linernotes.streaming.feed import load_lines
 from linernotes.streaming.requests import count_and_chart_requests, count_requests
-from linernotes.streaming.runner import apply_once, start_stream, stream_table
+from linernotes.streaming.runner import apply_once, start_stream
 from tests.support import at, frame, tuples, write_table, write_tables
 from tests.test_ingest import LINES, assert_holds_all_lines
 
