@@ -20,7 +20,8 @@ def count_by_year(links: DataFrame, albums: DataFrame) -> DataFrame:
 def year_counts(tables: Snapshot) -> DataFrame:
     """The yearly counts, from their table if the catalogue has one and from the links otherwise.
 
-    Every job that changes albums or their credits updates that table in the same version.
+    Every job that changes albums or their credits updates that table in the same version; a load in
+    batches does so with its last batch.
     """
     if tables.version and tables.has(YEAR_COUNT):
         return tables.read(YEAR_COUNT).withColumn("album_count", F.col("album_count").cast("bigint"))

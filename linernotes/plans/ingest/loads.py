@@ -15,7 +15,7 @@ from linernotes.plans.feed.records import is_malformed, is_record, read_feed
 from linernotes.plans.feed.staging import QUARANTINE, StagedFeed, stage_files, stage_table
 from linernotes.plans.ingest.merge import FeedMerge
 from linernotes.schemas import ARTIST, CATALOG_TABLES, ENTITIES, TRACK, TRACK_FEED, YEAR_COUNT, Table
-from linernotes.session import concurrently, materialize, scratch_path
+from linernotes.session import concurrently, materialize, scratch_path, workspace
 from linernotes.sources import ndjson
 from linernotes.sources.store import Draft, Snapshot, Store, open_tables, output_store
 
@@ -50,7 +50,8 @@ def merge_feed(draft: Draft, feed: StagedFeed) -> None:
 def load_files(store: Store, feed_path: str) -> Snapshot:
     """Load NDJSON files on top of whatever the store holds. A missing path is an error."""
     draft = store.begin()
-    merge_feed(draft, stage_files(ndjson.read_lines(store.spark, feed_path), draft))
+    with workspace(store.spark):
+        merge_feed(draft, stage_files(ndjson.read_lines(store.spark, feed_path), draft))
     rebuild_year_counts(draft)
     return draft.commit()
 
@@ -58,13 +59,15 @@ def load_files(store: Store, feed_path: str) -> Snapshot:
 def load_files_strictly(store: Store, feed_path: str) -> Snapshot:
     """Like `load_files`, but one malformed line keeps its whole file out; see `load_sound_files`."""
     draft = store.begin()
-    return load_sound_files(draft, stage_files(ndjson.read_lines(store.spark, feed_path), draft))
+    with workspace(store.spark):
+        return load_sound_files(draft, stage_files(ndjson.read_lines(store.spark, feed_path), draft))
 
 
 def load_table(store: Store, feed: DataFrame) -> Snapshot:
     """Load a feed table (line_no, file_no, raw_line) on top of whatever the store holds."""
     draft = store.begin()
-    merge_feed(draft, stage_table(feed))
+    with workspace(store.spark):
+        merge_feed(draft, stage_table(feed))
     rebuild_year_counts(draft)
     return draft.commit()
 
@@ -73,7 +76,8 @@ def draft_batch(store: Store, feed: DataFrame, load_name: str, through_line_no:
     """Write, but do not commit, the lines after the load's bookmark up to `through_line_no`."""
     draft = store.begin()
     batch = _remaining(feed, draft, load_name).where(F.col("line_no") <= through_line_no)
-    merge_feed(draft, stage_table(batch))
+    with workspace(store.spark):
+        merge_feed(draft, stage_table(batch))
     draft.progress[f"loaded_through:{load_name}"] = through_line_no
     return draft
 
@@ -132,9 +136,12 @@ def load_sound_files(draft: Draft, feed: StagedFeed) -> Snapshot:
 
 def ingest_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore the archived feed as NDJSON files, load them into a new catalogue and list its tracks."""
-    deliveries = scratch_path(spark, "deliveries")
-    ndjson.write_lines(read_feed(spark, data_dir), deliveries)
-    return wide_tracks(load_files(output_store(spark, output_dir), deliveries)).select(
+    store = output_store(spark, output_dir)
+    with workspace(spark):
+        deliveries = scratch_path(spark, "deliveries")
+        ndjson.write_lines(read_feed(spark, data_dir), deliveries)
+        published = load_files(store, deliveries)
+    return wide_tracks(published).select(
         "track_hash",
         "track_id",
         "title",
@@ -177,8 +184,9 @@ def ingest_catalog_incremental(spark: SparkSession, data_dir: str, output_dir: s
 
 def ingest_catalog_strict(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the feed into a new catalogue, refusing each file with a malformed line, and report per file."""
-    feed = stage_table(read_feed(spark, data_dir))
-    published = load_sound_files(output_store(spark, output_dir).begin(), feed)
+    draft = output_store(spark, output_dir).begin()
+    with workspace(spark):
+        published = load_sound_files(draft, stage_table(read_feed(spark, data_dir)))
     return published.read(FILE_REPORT).drop("first_bad_origin")
 
 

@@ -28,6 +28,7 @@ from linernotes.schemas import (
     Entity,
     Table,
 )
+from linernotes.session import workspace
 from linernotes.sources.store import Draft, open_tables, output_store
 
 
@@ -64,7 +65,8 @@ def _merge(
 ) -> _Merged:
     stored = open_tables(spark, data_dir)
     draft = output_store(spark, output_dir, seed=stored).begin()
-    FeedMerge(stage_table(stored.read(TRACK_FEED), values).records, draft.base, [table]).write(draft)
+    with workspace(spark):
+        FeedMerge(stage_table(stored.read(TRACK_FEED), values).records, draft.base, [table]).write(draft)
     if table is ALBUM_ARTIST and draft.has(YEAR_COUNT):
         refresh_year_counts(draft)
     draft.commit()
@@ -121,7 +123,8 @@ def refresh_artist_year_counts(spark: SparkSession, data_dir: str, output_dir: s
     if not draft.has(YEAR_COUNT):
         rebuild_year_counts(draft)
     old = draft.read(YEAR_COUNT).withColumnRenamed("album_count", "old_count")
-    FeedMerge(stage_table(stored.read(TRACK_FEED), values=()).records, draft.base, [ALBUM_ARTIST]).write(draft)
+    with workspace(spark):
+        FeedMerge(stage_table(stored.read(TRACK_FEED), values=()).records, draft.base, [ALBUM_ARTIST]).write(draft)
     refresh_year_counts(draft)
     draft.commit()
     new = draft.written(YEAR_COUNT).withColumnRenamed("album_count", "new_count")

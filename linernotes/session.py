@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from linernotes.sources.files import Files
+
 # Results do not depend on these settings; speed and the layout of written files do.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -24,6 +28,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by `settings`."""
@@ -37,10 +43,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return an unused path in the folder that `spark.checkpoint.dir` names.
+def application_folder(spark: SparkSession) -> str:
+    """This application's place in the folder that `spark.checkpoint.dir` names.
 
-    All paths of one application share a parent, so they can be expired together once it has ended.
     Only a local session may do without the setting: on a cluster, every executor must see the folder.
     """
     context = spark.sparkContext
@@ -50,7 +55,26 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="linernotes-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/linernotes/{context.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{shared.rstrip('/')}/linernotes/{context.applicationId}"
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the current `workspace`, or else in the application's folder."""
+    return f"{_workspace.get() or application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables of a block of work in a new folder, and remove that folder afterwards.
+
+    For work whose results all go to a store, such as a load or one batch of a stream.
+    """
+    with Files(spark, application_folder(spark)).temporary_folder() as folder:
+        outer = _workspace.set(folder)
+        try:
+            yield
+        finally:
+            _workspace.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str, parent: str | None = None) -> DataFrame:
@@ -75,5 +99,5 @@ def materialize_and_measure(
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,3 +44,13 @@ class Files:
             stream.close()
         if self.exists(path) or not self._system.rename(pending, self._path(path)):
             raise FileExistsError(path)
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Make a folder with a random name below `root`, and remove that folder, and only it, afterwards."""
+        made = f"{self.root}/work-{uuid.uuid4().hex}"
+        self._system.mkdirs(self._path(made))
+        try:
+            yield made
+        finally:
+            self._system.delete(self._path(made), True)

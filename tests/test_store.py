@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from linernotes.plans.catalog.upkeep import compact_tables
 from linernotes.schemas import LIKE_EVENT, TRACK, Table
-from linernotes.session import scratch_path
+from linernotes.session import concurrently, materialize, scratch_path, workspace
+from linernotes.sources.files import Files
 from linernotes.sources.store import PublishConflict, Store, open_tables
 from tests.support import at, frame, scanned_files, tuples, write_table
 
@@ -142,3 +143,12 @@ def test_scratch_tables_lie_in_the_shared_folder_and_a_cluster_must_name_one():
     assert Path(scratch_path(named, "x")).is_relative_to("/shared")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(sparkContext=context, conf={}), "x")
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3), "earlier")
+    with workspace(spark):
+        (inner,) = concurrently(spark, lambda: materialize(spark.range(3), "inner"))
+        inner_file = inner.inputFiles()[0]
+    assert not Files(spark, inner_file).exists(inner_file)
+    assert earlier.count() == materialize(spark.range(3), "later").count() == 3
