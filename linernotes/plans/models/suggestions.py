@@ -1,6 +1,6 @@
 """Suggesting the genre, emotion or popularity of tracks that lack one.
 
-All three models are fitted from sums that one pass over the training rows yields, and their size does not
+All three models are fitted from sums over the training rows, without iterating, and their size does not
 grow with the catalogue. Tracks whose hash ends in 0, 1 or 2 are held out of training, a split that never
 moves as the catalogue grows, so their predictions show how good a model is.
 """
@@ -13,8 +13,8 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import (
+    CountVectorizerModel,
     FeatureHasher,
-    HashingTF,
     IndexToString,
     SQLTransformer,
     StringIndexerModel,
@@ -28,10 +28,14 @@ from linernotes.functions.text import leading_genre
 from linernotes.plans.catalog.tracks import with_album
 from linernotes.schemas import AUDIO_FEATURE, SCORES, TRACK, TRACK_LYRICS
 from linernotes.session import materialize, scratch_path
+from linernotes.sources.files import Files
 from linernotes.sources.store import Snapshot, open_tables
 
 # Only the commonest tags can be suggested, which bounds a classifier's size whatever suppliers send.
 MAX_CLASSES = 256
+# The lyrics model knows at most this many words, each from at least this many songs.
+MAX_WORDS = 20_000
+MIN_SONGS = 3
 
 # Per numeric input: the lowest and highest plausible value, and what stands in for a missing one.
 AUDIO_RANGES = {"tempo": (0, 300, 120), "loudness": (-60, 10, -10), **dict.fromkeys(SCORES, (0, 100, 50))}
@@ -51,6 +55,11 @@ class Suggester:
     examples: Callable[[Snapshot], DataFrame]
     fit: Callable[[DataFrame], PipelineModel | None]
 
+    def suggest(self, tables: Snapshot, model_dir: str | None) -> DataFrame:
+        model_dir = model_dir or scratch_path(tables.spark, "model")
+        saved = Files(tables.spark, model_dir).exists(model_dir)
+        return self.score(tables, model_dir) if saved else self.train(tables, model_dir)
+
     def train(self, tables: Snapshot, model_dir: str) -> DataFrame:
         """Fit the model, save it in `model_dir`, which must not exist yet, and score all tracks with it."""
         examples = materialize(self.examples(tables), "examples")
@@ -82,14 +91,31 @@ def _plausible(ranges: dict[str, tuple[int, int, int]]) -> list[Column]:
     return [clamp(name, *limits) for name, limits in ranges.items()]
 
 
-def _fit_classifier(training: DataFrame, tag: str, features: Transformer, model_type: str) -> PipelineModel | None:
+def _tag_shares(training: DataFrame, tag: str) -> dict[str, float]:
+    """The commonest tags, in that order, with their shares of the rows."""
+    commonest = training.groupBy(f"true_{tag}").count().orderBy(F.desc("count"), f"true_{tag}").limit(MAX_CLASSES)
+    counts = dict(commonest.collect())
+    return {name: count / sum(counts.values()) for name, count in counts.items()}
+
+
+def _telling_words(training: DataFrame, shares: dict[str, float]) -> list[str]:
+    """The words whose spread over the emotions is unlikely to be chance. All others would only add noise.
+
+    That is taken to be a chi-squared statistic of over twice its degrees of freedom.
+    """
+    share = F.try_element_at(F.create_map(*(F.lit(item) for pair in shares.items() for item in pair)), "true_emotion")
+    uses = training.select("true_emotion", F.explode("words").alias("word")).groupBy("word", "true_emotion").count()
+    songs = F.sum("count")
+    chi_squared = F.sum(F.col("count") ** 2 / share) / songs - songs
+    words = uses.where(share.isNotNull()).groupBy("word").agg(songs.alias("songs"), chi_squared.alias("chi_squared"))
+    telling = words.where((F.col("songs") >= MIN_SONGS) & (F.col("chi_squared") > 2 * (len(shares) - 1)))
+    return sorted(row.word for row in telling.orderBy(F.desc("chi_squared"), "word").limit(MAX_WORDS).collect())
+
+
+def _fit_bayes(training: DataFrame, tag: str, classes: list[str], features: Transformer, kind: str) -> PipelineModel:
     target = f"true_{tag}"
-    commonest = training.groupBy(target).count().orderBy(F.desc("count"), target).limit(MAX_CLASSES)
-    classes = [row[target] for row in commonest.collect()]
-    if not classes:
-        return None
     labelled = StringIndexerModel.from_labels(classes, target, "label", handleInvalid="skip").transform(training)
-    bayes = NaiveBayes(modelType=model_type, rawPredictionCol="", probabilityCol="")
+    bayes = NaiveBayes(modelType=kind, rawPredictionCol="", probabilityCol="")
     naming = IndexToString(inputCol="prediction", outputCol=f"predicted_{tag}", labels=classes)
     return Pipeline(stages=[features, bayes, naming]).fit(labelled)
 
@@ -100,8 +126,11 @@ def _genre_examples(tables: Snapshot) -> DataFrame:
 
 
 def _fit_genre(training: DataFrame) -> PipelineModel | None:
+    shares = _tag_shares(training, "genre")
+    if not shares:
+        return None
     measures = VectorAssembler(inputCols=list(AUDIO_RANGES), outputCol="features")
-    return _fit_classifier(training, "genre", measures, "gaussian")
+    return _fit_bayes(training, "genre", list(shares), measures, "gaussian")
 
 
 def _emotion_examples(tables: Snapshot) -> DataFrame:
@@ -113,8 +142,12 @@ def _emotion_examples(tables: Snapshot) -> DataFrame:
 
 
 def _fit_emotion(training: DataFrame) -> PipelineModel | None:
-    words = HashingTF(inputCol="words", outputCol="features", numFeatures=2**15, binary=True)
-    return _fit_classifier(training, "emotion", words, "complement")
+    shares = _tag_shares(training, "emotion")
+    if not shares:
+        return None
+    # A vocabulary cannot be empty; with a word that never occurs, the model suggests the commonest emotion.
+    words = CountVectorizerModel.from_vocabulary(_telling_words(training, shares) or [""], "words", "features")
+    return _fit_bayes(training, "emotion", list(shares), words, "multinomial")
 
 
 def _popularity_examples(tables: Snapshot) -> DataFrame:
@@ -142,16 +175,25 @@ EMOTION = Suggester("true_emotion", "predicted_emotion", "string", _emotion_exam
 POPULARITY = Suggester("popularity", "predicted_popularity", "double", _popularity_examples, _fit_popularity)
 
 
-def predict_genre(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn each track's leading genre from its audio measures, save the model and score all tracks."""
-    return GENRE.train(open_tables(spark, data_dir), output_dir or scratch_path(spark, "genre-model"))
+def predict_genre(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Suggest each track's leading genre from its audio measures.
+
+    The model in `model_dir` is used if there is one; otherwise one is trained and saved there.
+    """
+    return GENRE.suggest(open_tables(spark, data_dir), model_dir)
+
+
+def predict_emotion(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Suggest the emotion tag of each track with lyrics from their words.
 
+    The model in `model_dir` is used if there is one; otherwise one is trained and saved there.
+    """
+    return EMOTION.suggest(open_tables(spark, data_dir), model_dir)
 
-def predict_emotion(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn the emotion tag from the words of the lyrics, save the model and score all tracks with lyrics."""
-    return EMOTION.train(open_tables(spark, data_dir), output_dir or scratch_path(spark, "emotion-model"))
 
+def predict_popularity(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Estimate each track's popularity from its tags, length, release year and sound.
 
-def predict_popularity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn popularity from tags, length, release year and sound, save the model and score all tracks."""
-    return POPULARITY.train(open_tables(spark, data_dir), output_dir or scratch_path(spark, "popularity-model"))
+    The model in `model_dir` is used if there is one; otherwise one is trained and saved there.
+    """
+    return POPULARITY.suggest(open_tables(spark, data_dir), model_dir)

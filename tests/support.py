@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -91,7 +92,10 @@ def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
 
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+    """Also checks that the result needs no cross join and no row-by-row Python."""
     assert_same(result, run_sql(data_dir, definition(name)))
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
 def executed_plan(result: DataFrame) -> str:

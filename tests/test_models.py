@@ -73,14 +73,16 @@ def test_fewer_points_than_clusters(spark, tmp_path):
     assert [distance for _, _, distance in rows] == [0, 0, 0]
 
 
-@pytest.mark.parametrize(("query", "margin"), [(suggestions.predict_genre, 0.25), (suggestions.predict_emotion, 0.15)])
-def test_tags_beat_the_commonest_on_held_out_tracks(spark, sample, query, margin):
-    rows = tuples(query(spark, sample))
+@pytest.mark.parametrize(("query", "margin"), [(suggestions.predict_genre, 0.25), (suggestions.predict_emotion, 0.35)])
+def test_tags_beat_the_commonest_on_held_out_tracks(spark, sample, tmp_path, query, margin):
+    rows = tuples(query(spark, sample, str(tmp_path / "model")))
     trained = Counter(tag for _, held_out, tag, _ in rows if tag and not held_out)
     tested = [(tag, predicted) for _, held_out, tag, predicted in rows if tag and held_out]
     commonest = trained.most_common(1)[0][0]
     assert np.mean([(tag == predicted) - (tag == commonest) for tag, predicted in tested]) >= margin
-    assert {predicted for *_, predicted in rows} <= set(trained)
+    # The later tracks are all held out, so only the saved model can tag them.
+    later = tuples(query(spark, tiny_catalog(tmp_path / "later", "a2"), str(tmp_path / "model")))
+    assert {predicted for *_, predicted in rows + later} <= set(trained)
 
 
 def test_popularity_beats_the_mean_and_a_saved_model_scores_alike(spark, sample, tmp_path):
