@@ -41,6 +41,7 @@ _PARSERS = {int: int, float: float, str: str, datetime: datetime.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if a strict load refused a file and 2 for wrong input."""
     parser = _build_parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

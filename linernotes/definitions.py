@@ -14,6 +14,7 @@ from pathlib import Path
 
 @cache
 def definition_files() -> dict[str, Path]:
+    """Every definition's file, by its name."""
     return {path.stem: path for path in sorted(Path(__file__).parent.rglob("*.sql"))}
 
 

@@ -25,6 +25,7 @@ def period_no(moment: Column | str, length: int) -> Column:
 
 
 def period_start(moment: Column | str, length: int) -> Column:
+    """The start of the period of `length` microseconds, counted from the epoch, that holds `moment`."""
     return F.timestamp_micros(period_no(moment, length) * length)
 
 

@@ -49,6 +49,7 @@ def fold_all(names: Column) -> Column:
 
 
 def fold(name: Column | str) -> Column:
+    """The key of one name; see `fold_all`."""
     return fold_all(F.array(name))[0]
 
 
@@ -64,4 +65,5 @@ def track_key(folded_title: Column, folded_album: Column, release_date: Column,
 
 
 def track_hash(key: Column | str) -> Column:
+    """A track key of any length as 64 hexadecimal characters."""
     return F.sha2(key, 256)

@@ -17,13 +17,16 @@ from linernotes.session import materialize, shuffle_partitions
 
 SLICE = "slice_no"
 
-_MAX_PARTS_WITHOUT_SAMPLE = 100
+# Borders are estimated from a sample. They decide which task gets a row, never what becomes of it.
+_MIN_SAMPLE = 10_000
 _SAMPLE_PER_PART = 50
 
 Order = Sequence[Column | str]
 
 
 class Numbered(NamedTuple):
+    """Numbered rows, and the last number that was given out."""
+
     rows: DataFrame
     last: int
 
@@ -72,7 +75,7 @@ def slice_by_sorting(rows: DataFrame, order: Order) -> DataFrame:
 def slice_by_quantiles(rows: DataFrame, column: str) -> DataFrame:
     """Add `slice_no`, which rises with a column of different integers and cuts the rows into similar shares.
 
-    This reads the column once and shuffles nothing, which suits large stored tables.
+    This reads only that column and shuffles nothing, which suits large stored tables.
     """
     borders = quantile_borders(rows, column, slice_count(rows.sparkSession))
     steps = bigint_array(1 << bit for bit in reversed(range(len(borders).bit_length())))
@@ -116,12 +119,10 @@ def quantile_borders(rows: DataFrame, column: str, parts: int) -> list[int]:
     """Up to `parts - 1` rising values of an integer column that cut the rows into similar shares."""
     if parts < 2:
         return []
-    values = rows.select(column)
-    if parts > _MAX_PARTS_WITHOUT_SAMPLE:
-        # One task merges all tasks' sketches, and a sketch this fine is too large for that on all values.
-        values = values.sample(min(1.0, _SAMPLE_PER_PART * parts / max(values.count(), 1)), seed=0)
+    size = max(_MIN_SAMPLE, _SAMPLE_PER_PART * parts)
+    sample = rows.select(column).sample(min(1.0, size / max(rows.count(), 1)), seed=0)
     shares = F.expr(f"array({', '.join(f'{part / parts}D' for part in range(1, parts))})")
-    borders = values.agg(F.percentile_approx(column, shares, max(1000, 10 * parts))).first()[0]
+    borders = sample.agg(F.percentile_approx(column, shares, size // 5)).first()[0]
     return sorted(set(borders or []))
 
 

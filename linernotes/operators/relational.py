@@ -1,4 +1,4 @@
-"""Joins and keyed reductions."""
+"""Joins, keyed reductions and control over costly columns."""
 
 from __future__ import annotations
 
@@ -70,3 +70,9 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
     return rows.select("*", F.inline(F.array(fields)))
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, deal out a plain scan that has too few splits to occupy the cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from linernotes.functions import identity, parsing
 from linernotes.functions.strict_json import has_nested_value, parse_object, quote_numbers
 from linernotes.functions.text import clean, split_names, trim
-from linernotes.operators.relational import compute_once
+from linernotes.operators.relational import compute_once, use_all_cores
 from linernotes.schemas import SCORES, TRACK_FEED
 from linernotes.sources.store import open_tables
 
@@ -41,7 +41,7 @@ def decode(lines: DataFrame) -> DataFrame:
     """Add each line's `verdict` and the typed fields, which mean something only where it is `RECORD`."""
     line = F.col("raw_line")
     parsed = parse_object(quote_numbers(line), dict.fromkeys(FIELDS.values(), "string"))
-    lines = compute_once(_use_all_cores(lines), _parsed=F.when(F.is_valid_utf8(line), parsed))
+    lines = compute_once(use_all_cores(lines), _parsed=F.when(F.is_valid_utf8(line), parsed))
     sent = {name: F.col(f"_parsed.`{field}`") for name, field in FIELDS.items()}
     whole = {name: parsing.parse_whole(sent[name]) for name in INTEGER_FIELDS}
 
@@ -158,9 +158,3 @@ def split_artist_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 def derive_identity_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that decide which records describe the same album or the same track."""
     return keyed_records(read_feed(spark, data_dir)).select("line_no", "album_key", "track_key", "track_hash")
-
-
-def _use_all_cores(lines: DataFrame) -> DataFrame:
-    """Parsing costs far more than reading, so deal out a feed that has too few splits to occupy the cores."""
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores) if lines.rdd.getNumPartitions() <= cores else lines

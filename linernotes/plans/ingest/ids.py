@@ -30,6 +30,7 @@ UNRESOLVED_ALBUM = Table(
 
 
 def last_id_bookmark(entity: Entity) -> str:
+    """The name under which a store notes the entity's last id."""
     return f"last_{entity.id}"
 
 

@@ -18,6 +18,7 @@ def tally(events: DataFrame) -> DataFrame:
 
 
 def add_to_counters(draft: Draft, events: DataFrame) -> None:
+    """Raise the counters of the events' tracks and move their `updated_at` forward, never back."""
     draft.accumulate(LIKE_COUNTER, tally(events), like_count=F.sum, updated_at=F.max)
 
 

@@ -25,6 +25,7 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def all_tables() -> dict[str, Table]:
+    """Every table that a job declares or uses."""
     return {member.name: member for _, member in _members() if isinstance(member, Table)}
 
 

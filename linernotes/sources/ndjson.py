@@ -33,6 +33,8 @@ _OFFSETS = pa.schema(
 
 
 class NumberedLines(NamedTuple):
+    """Numbered lines, and the numbers from which a later delivery carries on."""
+
     lines: DataFrame
     last_line_no: int
     last_file_no: int
