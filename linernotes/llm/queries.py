@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.llm.decontamination import contamination
+from linernotes.llm.embedding_dedup import embedding_groups
 from linernotes.llm.mixing import Mix, cyclic_weights, mix_sources
+from linernotes.llm.pii import personal_spans, train_pii_tagger
+from linernotes.llm.pii_patterns import KINDS
 from linernotes.llm.simhash import simhash_groups
 from linernotes.llm.tables import read_table
 from linernotes.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity
@@ -39,6 +42,28 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     return both.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.95, its group, and the recall that the search's audit measured."""
+    groups = embedding_groups(read_table(spark, data_dir, "embeddings"))
+    return groups.rows.withColumn("audited_recall", F.lit(groups.recall))
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the count of each kind of pattern span, a digest of those, and all spans as kind:start:end."""
+    docs = read_table(spark, data_dir, "documents")
+    found = use_all_cores(docs).select("doc_id", personal_spans("text", train_pii_tagger(docs)).alias("found"))
+    found = found.withColumn("base", F.filter("found", lambda span: span.by_pattern))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    digest = F.sha2(listed("base"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, KINDS), digest, listed("found").alias("spans"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, by a model that has not seen the labels of the `held_out` fifth."""
     score = toxicity_model(spark, data_dir).score("text")
