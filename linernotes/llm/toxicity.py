@@ -9,7 +9,6 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +55,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows_per_class: int =
     """Learn from the (doc_id, text) rows that (doc_id, toxic) rows label with 0 or 1.
 
     At most `max_rows_per_class` labelled documents of either class are used, chosen by a hash of their ids.
-    Spark counts their n-grams; only the telling ones' rates are collected for the regression.
+    Tasks count their n-grams and fit the regression on shards of them; only the shards' coefficients are
+    collected, and averaged (Mann et al., 2009).
 
     Null ids and null labels are left out. Repeated ids and equal texts count once, as toxic if any of their
     labels says so. Other columns are ignored. Without labels, every text scores below `THRESHOLD`.
@@ -68,16 +68,18 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows_per_class: int =
         prior = float(np.log((toxic + 0.5) / (clean + 1)))
         if not (clean and toxic):
             return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), prior)
-        texts = texts.coalesce(1 + (clean + toxic) // _TEXTS_PER_TASK)
-        telling = _log_count_ratios(texts, clean, toxic).toArrow().sort_by("gram")
+        shards = 1 + (clean + toxic) // _TEXTS_PER_TASK
+        telling = _log_count_ratios(texts.coalesce(shards), clean, toxic).toArrow().sort_by("gram")
         grams, ratios = telling["gram"].to_numpy(), telling["ratio"].to_numpy()
-        sparse = "struct<columns array<int>, rates array<float>>"
-        features = in_batches(partial(_sparse_rows, grams=grams), sparse, F.col("text")).alias("features")
-        examples = texts.select(F.xxhash64("text").alias("order"), "toxic", features)
-        examples = examples.select("order", "toxic", "features.*").toArrow().sort_by("order")
-    coefficients, bias = _regress(examples, ratios, prior)
+
+        def fit(shard: pa.Table) -> pa.Table:
+            return _regress(shard.sort_by("text"), grams, ratios, prior, len(shard) / (clean + toxic))
+
+        dealt = texts.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards))).groupBy("shard")
+        fits = sorted(dealt.applyInArrow(fit, "bias double, coefficients array<double>").collect())
+    bias, coefficients = (np.sum(part, axis=0) for part in zip(*fits))
     used = coefficients > 0
-    return ToxicityModel(grams[used], (coefficients * ratios)[used], bias)
+    return ToxicityModel(grams[used], (coefficients * ratios)[used], float(bias))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -119,28 +121,28 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"gram": held, "clean": counts[0, held], "toxic": counts[1, held]})
 
 
-def _regress(examples: pa.Table, ratios: np.ndarray, prior: float) -> tuple[np.ndarray, float]:
-    """Elastic-net logistic regression. Coefficients stay positive, so no harmless phrase can excuse a text."""
-    labels, listed = examples["toxic"].to_numpy(), examples["columns"].combine_chunks()
-    rows, columns = (part.to_numpy().astype(np.intp) for part in (listed.value_parent_indices(), listed.flatten()))
-    values = examples["rates"].combine_chunks().flatten().to_numpy() * ratios[columns]
+def _regress(shard: pa.Table, grams: np.ndarray, ratios: np.ndarray, prior: float, share: float) -> pa.Table:
+    """Elastic-net logistic regression on a `share` of the texts, scaled by that share for averaging.
+
+    Coefficients stay positive, so that no harmless phrase can excuse a text.
+    """
+    parts, done = [], 0
+    for piece in (piece for batch in shard.to_batches() for piece in pieces(batch)):
+        rows, columns, rates = _rates(piece["text"].to_pylist(), grams)
+        parts.append((done + rows, columns, rates * ratios[columns]))
+        done += len(piece)
+    labels, (rows, columns, values) = shard["toxic"].to_numpy(), map(np.concatenate, zip(*parts))
     # The rarer class is weighted half of the way to balance.
     importance = np.where(labels == 1, np.exp(-prior / 2), 1.0)
     coefficients, bias = np.zeros(len(ratios)), np.array([prior])
     optimiser = Adam([coefficients, bias], [0.03, 0.2], _STEPS)
     for _ in range(_STEPS):
-        scores = _sigmoid(bias + np.bincount(rows, coefficients[columns] * values, len(labels)))
+        scores = _sigmoid(bias + np.bincount(rows, coefficients.take(columns) * values, len(labels)))
         errors = importance * (scores - labels)
-        slopes = np.bincount(columns, errors[rows] * values, len(ratios))
-        optimiser.step([slopes + _L1 + _L2 * coefficients, errors.sum(keepdims=True)])
+        slopes = np.bincount(columns, errors.take(rows) * values, len(ratios))
+        optimiser.step([slopes + share * (_L1 + _L2 * coefficients), errors.sum(keepdims=True)])
         np.maximum(coefficients, 0, out=coefficients)
-    return coefficients, bias.item()
-
-
-def _sparse_rows(texts: list[str], grams: np.ndarray) -> list[tuple]:
-    rows, columns, rates = _rates(texts, grams)
-    cuts = np.searchsorted(rows, np.arange(1, len(texts)))
-    return list(zip(np.split(columns.astype(np.int32), cuts), np.split(rates.astype(np.float32), cuts)))
+    return pa.table({"bias": share * bias, "coefficients": pa.array([share * coefficients], pa.list_(pa.float64()))})
 
 
 def _rates(texts: list[str], grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
