@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -20,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from linernotes.llm.batches import in_batches, pieces
@@ -28,6 +28,7 @@ from linernotes.llm.components import label_components, lowest_reachable
 from linernotes.llm.tables import bounded_sample
 from linernotes.llm.vector_clusters import MAX_CENTRES, SAMPLE_PER_CENTRE, Clusters, unit_rows
 from linernotes.llm.vector_graph import SearchGraph, pair_cosines, robust_prune
+from linernotes.operators.ordering import bigint_array
 from linernotes.operators.relational import lookup
 from linernotes.session import materialize, materialize_and_measure, shuffle_partitions
 
@@ -55,9 +56,6 @@ class GraphSettings:
     audit_queries: int = 1000
     min_recall: float = 0.9
 
-    def margin(self, dimensions: int) -> float:
-        return self.reach * math.sqrt((2 - 2 * self.threshold) / dimensions)
-
 
 class EmbeddingGroups(NamedTuple):
     """`recall` is the share of the audited nodes' true links that was found, or 1 if they have none."""
@@ -111,19 +109,19 @@ def _search_until_audit_passes(
     clusters = Clusters.fit(_vectors(_sample(nodes, count, SAMPLE_PER_CENTRE * centres, seed=0), width), centres)
     audited = _sample(nodes, count, settings.audit_queries, seed=1)
     true_links = _count_true_links(nodes, audited, width, settings.threshold)
-    placed = _place(nodes, clusters, width, settings)
-    members = _build_graph(placed, width, settings)
+    is_audited = F.array_contains(bigint_array(audited["node"].to_pylist()), F.col("node"))
+    links = F.sum(F.when(is_audited, F.col("linked_nodes")))
     while True:
-        links = F.sum(F.when(F.col("node").isin(audited["node"].to_pylist()), F.col("linked_nodes")))
+        placed = _place(nodes, clusters, width, settings)
+        members = _build_graph(placed, width, settings)
         found, found_links = materialize_and_measure(_search(members, placed, width, settings), "found", links)
         recall = (found_links or 0) / true_links if true_links else 1.0
         log.info("recall %.4f on %d audited links, with a beam of %d", recall, true_links, settings.beam)
         if recall >= settings.min_recall:
             return found, recall
         if settings.beam >= settings.shard_size and settings.reach**2 >= width:
-            raise RuntimeError(f"even an exhaustive search has a recall of {recall:.3f}; raise the graph's degree")
-        settings = replace(settings, beam=2 * settings.beam, reach=max(2 * settings.reach, 1))
-        placed = _place(nodes, clusters, width, settings)
+            raise RuntimeError(f"even the widest search has a recall of only {recall:.3f}")
+        settings = replace(settings, degree=settings.degree + 8, beam=2 * settings.beam, reach=2 * settings.reach + 1)
 
 
 def _sample(nodes: DataFrame, count: int, limit: int, seed: int) -> pa.Table:
@@ -133,8 +131,9 @@ def _sample(nodes: DataFrame, count: int, limit: int, seed: int) -> pa.Table:
 
 def _place(nodes: DataFrame, clusters: Clusters, width: int, settings: GraphSettings) -> DataFrame:
     """Add the `clusters` that each node visits, beginning with those of which it is a member."""
-    margin = settings.margin(width)
-    near = in_batches(lambda rows: clusters.near(unit_rows(rows, width), margin), "array<int>", F.col("embedding"))
+    radius = math.sqrt(2 - 2 * settings.threshold)
+    find = partial(clusters.near, margin=settings.reach * radius / math.sqrt(width), radius=radius)
+    near = in_batches(lambda vectors: find(unit_rows(vectors, width)), "array<int>", F.col("embedding"))
     return materialize(nodes.select("node", "key", "copies", "embedding", near.alias("clusters")), "placed")
 
 
@@ -148,7 +147,8 @@ def _build_graph(placed: DataFrame, width: int, settings: GraphSettings) -> Data
         shard = shard.sort_by("key")
         ids = shard["node"].to_numpy()
         rows = robust_prune(_vectors(shard, width).astype(np.float32), settings.degree, settings.alpha)
-        return pa.table({"node": ids, "neighbours": pa.array([ids[row[row >= 0]] for row in rows], pa.list_(pa.int64()))})
+        neighbours = pa.array([ids[row[row >= 0]] for row in rows], pa.list_(pa.int64()))
+        return pa.table({"node": ids, "neighbours": neighbours})
 
     shards = _deal(members.select("cluster", "part", "node", "key", "embedding"), "cluster", "part")
     lists = shards.applyInArrow(prune, "node long, neighbours array<long>")
@@ -177,7 +177,7 @@ def _divisions(rows: DataFrame, size: int, name: str) -> DataFrame:
     return rows.groupBy("cluster").agg(F.ceil(F.count("*") / size).alias(name))
 
 
-def _deal(rows: DataFrame, *key: str):
+def _deal(rows: DataFrame, *key: str) -> GroupedData:
     """Group with a fixed number of partitions: these rows are few in bytes but costly, so none must be merged."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key).groupBy(*key)
 
@@ -209,7 +209,7 @@ def _search_shard(rows: pa.Table, width: int, settings: GraphSettings) -> pa.Tab
     return result.filter(linked_nodes > 0)
 
 
-def _searcher_rule(rows: pa.Table):
+def _searcher_rule(rows: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """A test of (visitor rows, member rows) that lets exactly one search anywhere count each pair.
 
     A pair counts only in the member's own cluster. If either node visits the other's, the lower key searches.

@@ -30,13 +30,16 @@ class Clusters:
     def fit(cls, shuffled_sample: np.ndarray, centres: int) -> Clusters:
         return cls(tuple(_k_means(half, centres) for half in np.array_split(shuffled_sample, 2, axis=1)))
 
-    def near(self, vectors: np.ndarray, margin: float) -> list[list[int]]:
-        """Per vector: its own cluster, that across the nearest border, and all with borders within `margin`."""
+    def near(self, vectors: np.ndarray, margin: float, radius: float) -> list[list[int]]:
+        """Per vector, its own cluster, that across the nearest border, and then all other near ones.
+
+        A cluster is near if, in either half, its border is within `margin` or its centre within `radius`.
+        """
         halves = zip(np.array_split(vectors, 2, axis=1), self.centres)
-        firsts, seconds = (_near_centres(half, centres, margin) for half, centres in halves)
+        firsts, seconds = (_near_centres(half, centres, margin, radius) for half, centres in halves)
         listed = []
         for first, second in zip(firsts, seconds):
-            gaps = sorted((max(gap, other), gap + other, a * MAX_CENTRES + b) for gap, a in first for other, b in second)
+            gaps = sorted((max(x, y), x + y, one * MAX_CENTRES + other) for x, one in first for y, other in second)
             listed.append([cluster for place, (gap, _, cluster) in enumerate(gaps) if place < 2 or gap <= margin])
         return listed
 
@@ -61,14 +64,15 @@ def _k_means(points: np.ndarray, count: int) -> np.ndarray:
     return centres
 
 
-def _near_centres(points: np.ndarray, centres: np.ndarray, margin: float) -> list[list[tuple[float, int]]]:
-    """Per point, (distance to the border, centre) for the two nearest and all within `margin`; -1 for its own."""
+def _near_centres(points: np.ndarray, centres: np.ndarray, margin: float, radius: float) -> list[list[tuple]]:
+    """Per point, (gap, centre) for its own, the next and all near ones. A gap is the distance to the border."""
     listed = []
     for run in _runs(points):
         distances = _squared_distances(run, centres)
         homes = distances.argmin(axis=1)
         apart = np.sqrt(_squared_distances(centres[homes], centres).clip(1e-12))
         gaps = (distances - distances.min(axis=1, keepdims=True)) / (2 * apart)
+        np.minimum(gaps, margin, out=gaps, where=distances <= radius**2)
         gaps[np.arange(len(run)), homes] = np.inf
         reach = gaps.min(axis=1).clip(margin)
         gaps[np.arange(len(run)), homes] = -1
