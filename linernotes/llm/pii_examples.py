@@ -118,7 +118,7 @@ def _fill(layout: str, words: list[str], random: Random) -> str:
 
 def _random_words(random: Random) -> list[str]:
     """Stand-ins for the spellings, scripts and punctuation that the excerpts happen to lack."""
-    alphabet = random.choice([string.ascii_lowercase + "aeiou" * 2] * 4 + ["abcdefé", "aeinrstäñç", "абвгд字"])
+    alphabet = random.choice([string.ascii_lowercase + "aeiou" * 2] * 4 + ["abcdefé", "aeinrstäñç", "абв字"])
     words = ("".join(random.choices(alphabet, k=random.randint(1, 12))) for _ in range(60))
-    marks = [""] * 100 + [*string.punctuation.replace("@", "—©”"), "..."]
+    marks = [""] * 100 + [*string.punctuation.replace("@", ""), *"—©”", "..."]
     return [random.choice([word] * 5 + [word.title()]) + random.choice(marks) for word in words]

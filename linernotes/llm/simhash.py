@@ -52,9 +52,9 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     variants = balls.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant"))
     central = F.when(_distance("fingerprint", "variant") <= inner, F.col("fingerprint"))
     met = variants.select(F.min(central).over(Window.partitionBy("variant")), "fingerprint").toDF("src", "dst")
+    pairs = met.where(F.col("src") != F.col("dst")).select(F.greatest("src", "dst"), F.least("src", "dst"))
     # Dealing by one end keeps a fingerprint's links together for the merging that follows.
-    pairs = met.where(F.col("src") != F.col("dst")).repartition("src").distinct()
-    return pairs.where(_distance("src", "dst") <= max_distance)
+    return pairs.toDF("src", "dst").repartition("src").distinct().where(_distance("src", "dst") <= max_distance)
 
 
 def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:

@@ -31,6 +31,8 @@ _SIGNIFICANT = 10.83
 # Rates are per 1,000 characters, as if every text were 500 longer, so that one word does not decide a short one.
 _RATE_PER, _RATE_PADDING = 1000, 500
 _L1, _L2, _STEPS = 0.5, 1.0, 200
+# A text without any telling n-gram is never rejected, however common toxic ones are.
+_MAX_BIAS = -0.5
 _TEXTS_PER_TASK = 2500
 
 
@@ -67,7 +69,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows_per_class: int =
         texts, (clean, toxic) = materialize_and_measure(sample, "labelled", classes)
         prior = float(np.log((toxic + 0.5) / (clean + 1)))
         if not (clean and toxic):
-            return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), prior)
+            return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), min(prior, _MAX_BIAS))
         shards = 1 + (clean + toxic) // _TEXTS_PER_TASK
         telling = _log_count_ratios(texts.coalesce(shards), clean, toxic).toArrow().sort_by("gram")
         grams, ratios = telling["gram"].to_numpy(), telling["ratio"].to_numpy()
@@ -142,6 +144,7 @@ def _regress(shard: pa.Table, grams: np.ndarray, ratios: np.ndarray, prior: floa
         slopes = np.bincount(columns, errors.take(rows) * values, len(ratios))
         optimiser.step([slopes + share * (_L1 + _L2 * coefficients), errors.sum(keepdims=True)])
         np.maximum(coefficients, 0, out=coefficients)
+        np.minimum(bias, _MAX_BIAS, out=bias)
     return pa.table({"bias": share * bias, "coefficients": pa.array([share * coefficients], pa.list_(pa.float64()))})
 
 
