@@ -1,4 +1,4 @@
-"""Dividing a graph by merging nodes pass after pass: connected components and communities.
+"""Connected components, by merging nodes pass after pass.
 
 Each pass shrinks the graph by a constant share, so the passes grow with the logarithm of its size and not
 with its diameter. Choices that need chance take it from hashes, so equal input gives equal output.
@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 from linernotes.operators.relational import lookup
 from linernotes.session import materialize, materialize_and_measure
 
-# Merging stops when all merges on offer would add less than this share to the modularity.
-MIN_RELATIVE_GAIN = 0.02
-# The share of nodes that may move in a pass. The rest break up chains of nodes waiting on one another.
-MOBILE_SHARE = 0.9
-
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Per `node`: `part_id`, the lowest node connected to it by `edges` (src, dst), and `part_size`.
@@ -40,67 +35,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         edges = _rename_ends(edges, passes[-1])
 
 
-def communities(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Per `node`: `part_id`, the lowest node of its community, and `part_size`.
-
-    `edges` (src, dst, weight) holds both directions. Communities are merged greedily by their gain in
-    modularity, weighed so that they grow evenly (the "significance" of Noack and Rotta, 2009).
-    """
-    edges, total = materialize_and_measure(_sum_weights(edges), "edges", F.sum("weight"))
-    passes: list[DataFrame] = []
-    while total:
-        loop = F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0)
-        sums = edges.groupBy("src").agg(F.sum("weight").cast("double").alias("volume"), F.sum(loop).alias("inside"))
-        # Modularity and gains are all scaled by the square of the total weight.
-        modularity = F.sum(F.col("inside") * float(total) - F.col("volume") ** 2)
-        volumes, reached = materialize_and_measure(sums, "volumes", modularity)
-        wishes = _wishes(edges, volumes.drop("inside"), total, len(passes))
-        wishes, on_offer = materialize_and_measure(wishes, "wishes", 2 * F.sum("gain"))
-        if not on_offer or on_offer < MIN_RELATIVE_GAIN * reached:
-            break
-        passes.append(materialize(_grant(wishes, len(passes)), "moves"))
-        edges = materialize(_sum_weights(_rename_ends(edges, passes[-1])), "edges")
-    return _parts(nodes, passes)
-
-
-def _wishes(edges: DataFrame, volumes: DataFrame, total: int, pass_no: int) -> DataFrame:
-    """Each node whose best partner is heavier than itself, with that `target` and the `gain` of joining it."""
-    sized = lookup(lookup(edges, volumes, "src"), volumes.toDF("dst", "other_volume"), "dst")
-    volume, other_volume = F.col("volume"), F.col("other_volume")
-    gain = F.col("weight") * float(total) - volume * other_volume
-    # Both ends rank an edge alike, so the best edge of all is always chosen from both sides.
-    tie_break = F.xxhash64(F.lit(pass_no), F.least("src", "dst"), F.greatest("src", "dst"))
-    merit = F.struct(gain / F.sqrt(volume * other_volume), tie_break)
-    heavier = (other_volume > volume) | ((other_volume == volume) & (F.xxhash64("dst") > F.xxhash64("src")))
-    wish = F.struct(F.col("dst").alias("target"), volume, gain.alias("gain"), heavier.alias("heavier"))
-    gainful = sized.where((F.col("src") != F.col("dst")) & (gain > 0))
-    best = gainful.groupBy(F.col("src").alias("node")).agg(F.max_by(wish, merit).alias("wish"))
-    return best.select("node", "wish.*").where("heavier")
-
-
-def _grant(wishes: DataFrame, pass_no: int) -> DataFrame:
-    """The wishes that can come true together.
-
-    A target must stay where it is. And each gain was reckoned as if nobody else joined, so a popular
-    target admits only about as much volume as still pays; otherwise a hub would swallow the graph.
-    """
-
-    def draw(purpose: str) -> Column:
-        return F.pmod(F.xxhash64(F.lit(purpose), F.lit(pass_no), "node"), F.lit(2**30)) / 2**30
-
-    mobile = wishes.where(draw("mobility") < MOBILE_SHARE)
-    # A node that may move counts twice: as demand on its target, and as a target that leaves.
-    roles = mobile.select("volume", F.posexplode(F.array("target", "node")).alias("leaves", "target"))
-    demands = roles.groupBy("target").agg(F.sum("volume").alias("demand"), F.max("leaves").alias("leaves"))
-    room = F.col("gain") / F.col("volume")
-    admitted = draw("admission") * (F.col("demand") - F.col("volume")) < room
-    return lookup(mobile, demands.where(F.col("leaves") == 0), "target").where(admitted).select("node", "target")
-
-
-def _sum_weights(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-
-
 def _rename_ends(edges: DataFrame, moves: DataFrame) -> DataFrame:
     return _follow(_follow(edges, "src", moves), "dst", moves)
 

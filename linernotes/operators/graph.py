@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linernotes.operators.ordering import top_per_group
 from linernotes.operators.relational import lookup, set_fingerprint, union_all
 from linernotes.session import materialize, materialize_and_measure, scratch_path
 
@@ -17,6 +18,8 @@ from linernotes.session import materialize, materialize_and_measure, scratch_pat
 MAX_PAIRED_GROUP = 64
 # Iterations in one query share the shuffle of the edges, but planning slows as the query deepens.
 ITERATIONS_PER_QUERY = 5
+# A search reaches most nodes within a few hops; the long tail after that should not scan their edges again.
+HOPS_PER_PRUNING = 5
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,10 @@ class Graph:
             return self.pairs.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
         circles = materialize(self.crowds.groupBy("node").agg(set_fingerprint("group_id").alias("circle")), "circles")
         present = lookup(self.crowds, circles, "node").select("group_id", "circle").distinct()
-        touching = lookup(present, present.toDF("group_id", "other"), "group_id").select("circle", "other").distinct()
+        present = lookup(present, present.groupBy("group_id").agg(F.count("*").alias("size")), "group_id")
+        present = materialize(present, "present")
+        touching = meet_in_blocks(present, present.withColumnRenamed("circle", "other"), "circle")
+        touching = materialize(touching.select("circle", "other").distinct(), "touching")
         sizes = circles.groupBy(F.col("circle").alias("other")).count()
         reach = lookup(touching, sizes, "other").groupBy("circle").agg((F.sum("count") - 1).alias("degree"))
         placed = lookup(self.pairs, circles.toDF("src", "circle"), "src", "left")
@@ -65,28 +71,38 @@ class Graph:
         counts = lookup(circles, reach, "circle").select("node", "degree").union(beyond)
         return counts.groupBy("node").agg(F.sum("degree").alias("degree"))
 
-    def sparse_edges(self) -> DataFrame:
-        """`pairs`, plus each crowd as a star around the member with the fewest other ties.
 
-        A spoke carries the member's whole tie to the crowd, and negative loops take the excess off the
-        centre. So every node keeps its strength, and a crowd that is merged whole has its true weight.
-        """
-        if self.crowds is None:
-            return self.pairs
-        spokes, tie = stars(lookup(self.crowds, self.strengths(), "node"), "strength"), F.col("size") - 1
-        edges = [("src", "dst", tie), ("dst", "src", tie), ("src", "src", 1 - tie)]
-        return union_all([self.pairs, *(spokes.select(*edge).toDF("src", "dst", "weight") for edge in edges)])
+def stars(members: DataFrame) -> DataFrame:
+    """An edge from the lowest node of each group, `src`, to each other one, `dst`. That connects what pairs would."""
+    centres = members.groupBy("group_id").agg(F.min("node").alias("src"))
+    spokes = lookup(members, centres, "group_id").withColumnRenamed("node", "dst")
+    return spokes.where(F.col("src") != F.col("dst"))
 
 
-def stars(members: DataFrame, *rank: str) -> DataFrame:
-    """An edge from one node of each group, `src`, to each other one, `dst`. That connects what pairs would.
+def meet_in_blocks(rows: DataFrame, others: DataFrame, dealt_by: str) -> DataFrame:
+    """Join `rows` to the `others` of their `group_id`, a large group in many tasks.
 
-    The centre is the first node by the `rank` columns, and then the lowest.
+    Both sides carry the `size` of the group among `rows`. These are dealt into blocks, each of which gets all others.
     """
-    centre = F.min(F.struct(*rank, "node"))["node"] if rank else F.min("node")
-    centres = members.groupBy("group_id").agg(centre.alias("src"))
-    spokes = lookup(members, centres, "group_id").withColumnRenamed("node", "dst")
-    return spokes.where(F.col("src") != F.col("dst"))
+    blocks = F.ceil(F.col("size") / MAX_PAIRED_GROUP)
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64(dealt_by), blocks))
+    copied = others.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).drop("size")
+    return dealt.join(copied.hint("merge"), ["group_id", "block"]).drop("block")
+
+
+def companions(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(node, companion) rows such that two of `nodes` share a companion exactly if they share a neighbour.
+
+    Members of just the same groups are neighbours of the same nodes. Three of them therefore stand for all, since
+    any pair leaves one of the three over, and a large group is never expanded into its pairs.
+    """
+    circles = members.groupBy("node").agg(set_fingerprint("group_id").alias("circle"))
+    delegates = lookup(members, top_per_group(circles, ["circle"], ["node"], 3), "node", "left_semi")
+    asking = materialize(lookup(members, nodes.select("node").distinct(), "node"), "asking")
+    sizes = asking.groupBy("group_id").agg(F.count("*").alias("size"))
+    delegates = lookup(delegates.withColumnRenamed("node", "companion"), sizes, "group_id")
+    met = meet_in_blocks(lookup(asking, sizes, "group_id"), delegates, "node")
+    return met.where(F.col("node") != F.col("companion")).select("node", "companion").distinct()
 
 
 def page_rank(graph: Graph, iterations: int, damping: float) -> DataFrame:
@@ -120,6 +136,8 @@ def shortest_hops(graph: Graph, sources: DataFrame) -> DataFrame:
     levels = [materialize(sources.select("node", F.when(F.lit(False), F.col("node")).alias("via")), "hops=0", folder)]
     found = True
     while found:
+        if len(levels) % HOPS_PER_PRUNING == 0:
+            graph = _without(graph, union_all(levels[-1 - HOPS_PER_PRUNING : -1]))
         reached = _neighbours_of(graph, levels[-1])
         # Edges go both ways, so only the last two levels can be met again. They join in without a `via`.
         arrivals = union_all([reached, *(level.withColumn("via", F.lit(None)) for level in levels[-2:])])
@@ -130,6 +148,14 @@ def shortest_hops(graph: Graph, sources: DataFrame) -> DataFrame:
     return spark.read.schema(f"{levels[0].schema.toDDL()}, hops int").parquet(folder)
 
 
+def _without(graph: Graph, settled: DataFrame) -> Graph:
+    """The graph less the ways out of nodes whose neighbours have all been reached."""
+    pairs = lookup(graph.pairs, settled.select(F.col("node").alias("src")), "src", "left_anti")
+    if graph.crowds is None:
+        return Graph(materialize(pairs, "pairs"), None)
+    return Graph(materialize(pairs, "pairs"), materialize(lookup(graph.crowds, settled, "node", "left_anti"), "crowds"))
+
+
 def _neighbours_of(graph: Graph, frontier: DataFrame) -> DataFrame:
     """(node, via) rows among which each neighbour of the frontier appears with its lowest `via`."""
     reached = lookup(graph.pairs, frontier.select(F.col("node").alias("src")), "src", "left_semi").select("dst", "src")

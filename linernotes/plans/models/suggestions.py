@@ -1,40 +1,31 @@
 """Suggesting the genre, emotion or popularity of tracks that lack one.
 
-All three models are fitted from sums over the training rows, without iterating, and their size does not
-grow with the catalogue. Tracks whose hash ends in 0, 1 or 2 are held out of training, a split that never
-moves as the catalogue grows, so their predictions show how good a model is.
+All three models are fitted from sums over all training rows, without iterating. Tracks whose hash ends in 0, 1
+or 2 are held out of training, a split that never moves as the catalogue grows, so their predictions show how
+good a model is.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (
-    CountVectorizerModel,
-    FeatureHasher,
-    IndexToString,
-    SQLTransformer,
-    StringIndexerModel,
-    VectorAssembler,
-)
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.text import leading_genre
+from linernotes.operators.bayes import GaussianBayes, WordBayes
 from linernotes.plans.catalog.tracks import with_album
 from linernotes.schemas import AUDIO_FEATURE, SCORES, TRACK, TRACK_LYRICS
 from linernotes.session import materialize, scratch_path
 from linernotes.sources.files import Files
 from linernotes.sources.store import Snapshot, open_tables
 
-# Only the commonest tags can be suggested, which bounds a classifier's size whatever suppliers send.
-MAX_CLASSES = 256
-# The lyrics model knows at most this many words, each from at least this many songs.
-MAX_WORDS = 20_000
+# The lyrics model learns only from words that at least this many songs use.
 MIN_SONGS = 3
 
 # Per numeric input: the lowest and highest plausible value, and what stands in for a missing one.
@@ -47,13 +38,14 @@ _WORD = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]|[\p{L}\p{M}\p{N}]+"
 
 @dataclass(frozen=True)
 class Suggester:
-    """How to gather a model's inputs and `target`, and how to fit it. `fit` gives None without rows."""
+    """How to gather a model's inputs and `target`, how to `fit` it into a folder, and how to `apply` it from there."""
 
     target: str
     prediction: str
     prediction_type: str
     examples: Callable[[Snapshot], DataFrame]
-    fit: Callable[[DataFrame], PipelineModel | None]
+    fit: Callable[[DataFrame, str], None]
+    apply: Callable[[DataFrame, str], DataFrame]
 
     def suggest(self, tables: Snapshot, model_dir: str | None) -> DataFrame:
         model_dir = model_dir or scratch_path(tables.spark, "model")
@@ -61,17 +53,17 @@ class Suggester:
         return self.score(tables, model_dir) if saved else self.train(tables, model_dir)
 
     def train(self, tables: Snapshot, model_dir: str) -> DataFrame:
-        """Fit the model, save it in `model_dir`, which must not exist yet, and score all tracks with it."""
+        """Fit the model, save it in `model_dir`, which appears only once it is whole, and score all tracks."""
         examples = materialize(self.examples(tables), "examples")
-        model = self.fit(examples.where(~F.col("held_out") & F.col(self.target).isNotNull()))
-        if model is None:
+        training = examples.where(~F.col("held_out") & F.col(self.target).isNotNull())
+        if training.isEmpty():
             return self._report(examples.withColumn(self.prediction, F.lit(None).cast(self.prediction_type)))
-        model.write().session(tables.spark).save(model_dir)
-        return self._report(model.transform(examples))
+        Files(tables.spark, model_dir).create_folder(model_dir, partial(self.fit, training))
+        return self._report(self.apply(examples, model_dir))
 
     def score(self, tables: Snapshot, model_dir: str) -> DataFrame:
         """Score tracks with a model that `train` saved earlier."""
-        return self._report(PipelineModel.load(model_dir).transform(self.examples(tables)))
+        return self._report(self.apply(self.examples(tables), model_dir))
 
     def _report(self, scored: DataFrame) -> DataFrame:
         return scored.select("track_id", "held_out", self.target, self.prediction)
@@ -91,33 +83,19 @@ def _plausible(ranges: dict[str, tuple[int, int, int]]) -> list[Column]:
     return [clamp(name, *limits) for name, limits in ranges.items()]
 
 
-def _tag_shares(training: DataFrame, tag: str) -> dict[str, float]:
-    """The commonest tags, in that order, with their shares of the rows."""
-    commonest = training.groupBy(f"true_{tag}").count().orderBy(F.desc("count"), f"true_{tag}").limit(MAX_CLASSES)
-    counts = dict(commonest.collect())
-    return {name: count / sum(counts.values()) for name, count in counts.items()}
-
-
-def _telling_words(training: DataFrame, shares: dict[str, float]) -> list[str]:
-    """The words whose spread over the emotions is unlikely to be chance. All others would only add noise.
+def _tagger(tag: str, examples: Callable[[Snapshot], DataFrame], bayes: GaussianBayes | WordBayes) -> Suggester:
+    target, prediction = f"true_{tag}", f"predicted_{tag}"
 
-    That is taken to be a chi-squared statistic of over twice its degrees of freedom.
-    """
-    share = F.try_element_at(F.create_map(*(F.lit(item) for pair in shares.items() for item in pair)), "true_emotion")
-    uses = training.select("true_emotion", F.explode("words").alias("word")).groupBy("word", "true_emotion").count()
-    songs = F.sum("count")
-    chi_squared = F.sum(F.col("count") ** 2 / share) / songs - songs
-    words = uses.where(share.isNotNull()).groupBy("word").agg(songs.alias("songs"), chi_squared.alias("chi_squared"))
-    telling = words.where((F.col("songs") >= MIN_SONGS) & (F.col("chi_squared") > 2 * (len(shares) - 1)))
-    return sorted(row.word for row in telling.orderBy(F.desc("chi_squared"), "word").limit(MAX_WORDS).collect())
+    def fit(training: DataFrame, folder: str) -> None:
+        for name, table in bayes.fit(training.withColumnRenamed(target, "label")).items():
+            table.write.parquet(f"{folder}/{name}")
 
+    def apply(tracks: DataFrame, folder: str) -> DataFrame:
+        model = {name: tracks.sparkSession.read.parquet(f"{folder}/{name}") for name in bayes.tables}
+        tags = bayes.predict(tracks.withColumnRenamed("track_id", "id"), model)
+        return tracks.join(tags.select("id", "label").toDF("track_id", prediction), "track_id")
 
-def _fit_bayes(training: DataFrame, tag: str, classes: list[str], features: Transformer, kind: str) -> PipelineModel:
-    target = f"true_{tag}"
-    labelled = StringIndexerModel.from_labels(classes, target, "label", handleInvalid="skip").transform(training)
-    bayes = NaiveBayes(modelType=kind, rawPredictionCol="", probabilityCol="")
-    naming = IndexToString(inputCol="prediction", outputCol=f"predicted_{tag}", labels=classes)
-    return Pipeline(stages=[features, bayes, naming]).fit(labelled)
+    return Suggester(target, prediction, "string", examples, fit, apply)
 
 
 def _genre_examples(tables: Snapshot) -> DataFrame:
@@ -125,14 +103,6 @@ def _genre_examples(tables: Snapshot) -> DataFrame:
     return tracks.select("track_id", _held_out(), leading_genre("genre").alias("true_genre"), *_plausible(AUDIO_RANGES))
 
 
-def _fit_genre(training: DataFrame) -> PipelineModel | None:
-    shares = _tag_shares(training, "genre")
-    if not shares:
-        return None
-    measures = VectorAssembler(inputCols=list(AUDIO_RANGES), outputCol="features")
-    return _fit_bayes(training, "genre", list(shares), measures, "gaussian")
-
-
 def _emotion_examples(tables: Snapshot) -> DataFrame:
     # Choruses repeat their words, so a word counts once per song.
     words = F.array_distinct(F.regexp_extract_all(F.lower("lyrics"), F.lit(_WORD), 0))
@@ -141,25 +111,14 @@ def _emotion_examples(tables: Snapshot) -> DataFrame:
     return tracks.join(texts, "track_id")
 
 
-def _fit_emotion(training: DataFrame) -> PipelineModel | None:
-    shares = _tag_shares(training, "emotion")
-    if not shares:
-        return None
-    # A vocabulary cannot be empty; with a word that never occurs, the model suggests the commonest emotion.
-    words = CountVectorizerModel.from_vocabulary(_telling_words(training, shares) or [""], "words", "features")
-    return _fit_bayes(training, "emotion", list(shares), words, "multinomial")
-
-
 def _popularity_examples(tables: Snapshot) -> DataFrame:
     tracks = with_album(tables).join(tables.read(AUDIO_FEATURE), "track_id", "left")
     tags = [leading_genre("genre").alias("genre"), "emotion", "explicit"]
     return tracks.select("track_id", _held_out(), "popularity", *tags, *_plausible(AUDIO_RANGES | TRACK_RANGES))
 
 
-def _fit_popularity(training: DataFrame) -> PipelineModel | None:
+def _fit_popularity(training: DataFrame, folder: str) -> None:
     lowest, highest = training.agg(F.min("popularity"), F.max("popularity")).first()
-    if lowest is None:
-        return None
     clamped = f"SELECT *, least(greatest(prediction, {lowest}), {highest}) AS predicted_popularity FROM __THIS__"
     stages = [
         FeatureHasher(inputCols=["genre", "emotion"], outputCol="tags", numFeatures=512),
@@ -167,12 +126,18 @@ def _fit_popularity(training: DataFrame) -> PipelineModel | None:
         LinearRegression(labelCol="popularity", solver="normal", regParam=0.5),
         SQLTransformer(statement=clamped),
     ]
-    return Pipeline(stages=stages).fit(training)
+    Pipeline(stages=stages).fit(training).write().session(training.sparkSession).save(folder)
+
 
+def _apply_popularity(tracks: DataFrame, folder: str) -> DataFrame:
+    return PipelineModel.load(folder).transform(tracks)
 
-GENRE = Suggester("true_genre", "predicted_genre", "string", _genre_examples, _fit_genre)
-EMOTION = Suggester("true_emotion", "predicted_emotion", "string", _emotion_examples, _fit_emotion)
-POPULARITY = Suggester("popularity", "predicted_popularity", "double", _popularity_examples, _fit_popularity)
+
+GENRE = _tagger("genre", _genre_examples, GaussianBayes(list(AUDIO_RANGES)))
+EMOTION = _tagger("emotion", _emotion_examples, WordBayes(MIN_SONGS))
+POPULARITY = Suggester(
+    "popularity", "predicted_popularity", "double", _popularity_examples, _fit_popularity, _apply_popularity
+)
 
 
 def predict_genre(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

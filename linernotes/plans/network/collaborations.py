@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.operators.contraction import communities, connected_components
-from linernotes.operators.graph import MAX_PAIRED_GROUP, Graph, page_rank, shortest_hops, stars
+from linernotes.operators.communities import communities
+from linernotes.operators.contraction import connected_components
+from linernotes.operators.graph import Graph, meet_in_blocks, page_rank, shortest_hops, stars
 from linernotes.operators.relational import lookup
 from linernotes.schemas import ALBUM, ARTIST, TRACK, TRACK_ARTIST
 from linernotes.session import materialize
@@ -20,18 +21,16 @@ def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
     blocks, so that its pairs are formed by many tasks.
     """
     tables = open_tables(spark, data_dir)
-    credits = _credits(tables)
+    credits = track_credits(tables)
     sizes = credits.groupBy("group_id").count().where(F.col("count") > 1)
     albums = tables.read(ALBUM).select("album_id", F.col("album_id").alias("album"), "release_year")
     tracks = lookup(sizes.join(tables.read(TRACK), F.col("group_id") == F.col("track_id")), albums, "album_id", "left")
-    blocks = F.ceil(F.col("count") / MAX_PAIRED_GROUP).alias("blocks")
-    tracks = tracks.select("group_id", "album", "release_year", blocks)
+    tracks = tracks.select("group_id", "album", "release_year", F.col("count").alias("size"))
     shared = materialize(lookup(credits, tracks, "group_id"), "credits")
 
-    lower = shared.withColumnRenamed("node", "artist_a").withColumn("block", F.pmod(F.xxhash64("artist_a"), "blocks"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    higher = shared.select("group_id", F.col("node").alias("artist_b"), every_block).hint("merge")
-    pairs = lower.join(higher, ["group_id", "block"]).where(F.col("artist_a") < F.col("artist_b"))
+    higher = shared.select("group_id", "size", F.col("node").alias("artist_b"))
+    pairs = meet_in_blocks(shared.withColumnRenamed("node", "artist_a"), higher, "artist_a")
+    pairs = pairs.where(F.col("artist_a") < F.col("artist_b"))
     return pairs.groupBy("artist_a", "artist_b").agg(
         F.count("*").alias("shared_tracks"),
         F.count_distinct("album").alias("shared_albums"),
@@ -43,13 +42,13 @@ def artist_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of artists that chains of shared tracks connect, each named by its lowest artist id."""
     tables = open_tables(spark, data_dir)
-    parts = connected_components(_artists(tables), stars(_credits(tables)))
+    parts = connected_components(_artists(tables), stars(track_credits(tables)))
     return parts.select("node", "part_id", "part_size").toDF("artist_id", "component_id", "component_size")
 
 
 def artist_influence(spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each collaborating artist's number of collaborators and PageRank, with shared tracks as weights."""
-    graph = Graph.of_groups(_credits(open_tables(spark, data_dir)))
+    graph = Graph.of_groups(track_credits(open_tables(spark, data_dir)))
     ranked = graph.degrees().join(page_rank(graph, iterations, damping), "node")
     return ranked.select("node", "degree", "score").toDF("artist_id", "collaborators", "influence")
 
@@ -57,7 +56,7 @@ def artist_influence(spark: SparkSession, data_dir: str, iterations: int = 20, d
 def artist_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many collaborations part each artist from the one with the most collaborators, and through whom."""
     tables = open_tables(spark, data_dir)
-    artists, graph = _artists(tables), Graph.of_groups(_credits(tables))
+    artists, graph = _artists(tables), Graph.of_groups(track_credits(tables))
     best_connected = artists.join(graph.degrees(), "node", "left").orderBy(F.desc_nulls_last("degree"), "node").limit(1)
     paths = artists.join(shortest_hops(graph, best_connected), "node", "left")
     return paths.select("node", "hops", "via").toDF("artist_id", "hops", "via_artist_id")
@@ -65,8 +64,7 @@ def artist_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scenes of collaborating artists who work mostly among themselves, each named by its lowest id."""
-    graph = Graph.of_groups(_credits(open_tables(spark, data_dir)))
-    scenes = communities(graph.strengths(), graph.sparse_edges()).select("node", "strength", "part_id", "part_size")
+    scenes = communities(track_credits(open_tables(spark, data_dir))).select("node", "strength", "part_id", "part_size")
     return scenes.toDF("artist_id", "total_weight", "community_id", "community_size")
 
 
@@ -74,7 +72,7 @@ def _artists(tables: Snapshot) -> DataFrame:
     return tables.read(ARTIST).select(F.col("artist_id").alias("node"))
 
 
-def _credits(tables: Snapshot) -> DataFrame:
+def track_credits(tables: Snapshot) -> DataFrame:
     """The links whose ends both exist, with the track as `group_id` and the artist as `node`."""
     links = lookup(tables.read(TRACK_ARTIST), tables.read(ARTIST), "artist_id", "left_semi")
     links = lookup(links, tables.read(TRACK), "track_id", "left_semi")

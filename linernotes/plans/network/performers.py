@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from linernotes.functions.identity import key_characters, plain_spellings
 from linernotes.operators.contraction import connected_components
-from linernotes.operators.graph import Graph, stars
+from linernotes.operators.graph import companions, stars
 from linernotes.operators.relational import compute_once, lookup, union_all
 from linernotes.operators.similarity import one_edit_pairs
 from linernotes.plans.catalog.duplicates import MIN_ALIAS_CHARS
 from linernotes.plans.feed.records import credits_of, keyed_records, read_feed
 from linernotes.schemas import ALBUM_ARTIST, ARTIST, TRACK_ARTIST, Table
-from linernotes.session import concurrently, materialize
+from linernotes.session import materialize
 from linernotes.sources.store import Snapshot, open_tables
 
 _SPELLING = ["artist_name", "name_key"]
@@ -35,9 +35,8 @@ def match_artist_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = open_tables(spark, data_dir)
     credits = materialize(credits_of(keyed_records(read_feed(spark, data_dir)), "album_key", "track_hash"), "credits")
     spellings = materialize(_spellings(credits, tables), "spellings")
-    likenesses, company = concurrently(
-        spark, lambda: _likenesses(spellings), lambda: _company(credits, spellings, tables)
-    )
+    likenesses = _likenesses(spellings)
+    company = _company(credits, spellings, likenesses, tables)
 
     # Names that share a likeness and a companion form a group, which a star connects without pairing it.
     evidence = lookup(company, likenesses, "node").select(F.struct("likeness", "company").alias("group_id"), "node")
@@ -90,8 +89,8 @@ def _likenesses(spellings: DataFrame) -> DataFrame:
     return materialize(lookup(marks, shared, "likeness", "left_semi"), "likenesses")
 
 
-def _company(credits: DataFrame, spellings: DataFrame, tables: Snapshot) -> DataFrame:
-    """(node, company) rows: the albums and the collaborators of each name, in the feed and the catalogue."""
+def _company(credits: DataFrame, spellings: DataFrame, names: DataFrame, tables: Snapshot) -> DataFrame:
+    """(node, company) rows: the albums and the collaborators of the given names, in the feed and the catalogue."""
     fed = lookup(credits, spellings, _SPELLING)
     stored = tables.read(ARTIST).join(spellings, _SPELLING).select("artist_id", "node")
 
@@ -101,10 +100,9 @@ def _company(credits: DataFrame, spellings: DataFrame, tables: Snapshot) -> Data
         from_store = lookup(tables.read(links), stored, "artist_id").select(_tag("group_id", owner, owner), "node")
         return from_feed.union(from_store).distinct()
 
-    graph = Graph.of_groups(groups("track_hash", TRACK_ARTIST))
-    venues = [groups("album_key", ALBUM_ARTIST), *([] if graph.crowds is None else [graph.crowds])]
-    collaborators = graph.pairs.select(F.col("src").alias("node"), _tag("company", "artist", "dst"))
-    return union_all([collaborators, *(venue.select("node", F.col("group_id").alias("company")) for venue in venues)])
+    collaborators = companions(materialize(groups("track_hash", TRACK_ARTIST), "members"), names)
+    albums = groups("album_key", ALBUM_ARTIST).select("node", F.col("group_id").alias("company"))
+    return albums.union(collaborators.select("node", _tag("company", "artist", "companion")))
 
 
 def _tag(name: str, kind: str, *values: Column | str) -> Column:

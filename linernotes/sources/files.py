@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -45,6 +47,21 @@ class Files:
         if self.exists(path) or not self._system.rename(pending, self._path(path)):
             raise FileExistsError(path)
 
+    def remembered(self, path: str, decide: Callable[[], Any]) -> Any:
+        """The JSON value in a file, which `decide` supplies the first time. A restarted job gets the same one."""
+        if not self.exists(path):
+            self.create_text(path, json.dumps(decide()))
+        return json.loads(self.read_text(path))
+
+    def create_folder(self, path: str, fill: Callable[[str], object]) -> None:
+        """Make a folder appear with all that `fill` writes into it, unless it is there from an earlier run."""
+        if not self.exists(path):
+            target = self._path(path)
+            pending = self._path(target.getParent(), f"_pending-{uuid.uuid4().hex}")
+            fill(pending.toString())
+            if self.exists(path) or not self._system.rename(pending, target):
+                raise FileExistsError(path)
+
     @contextmanager
     def temporary_folder(self) -> Iterator[str]:
         """Make a folder with a random name below `root`, and remove that folder, and only it, afterwards."""

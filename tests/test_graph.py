@@ -1,11 +1,15 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from linernotes.definitions import definition
-from linernotes.operators.contraction import communities, connected_components
-from linernotes.operators.graph import Graph, page_rank, shortest_hops
+from linernotes.operators import graph
+from linernotes.operators.communities import communities
+from linernotes.operators.contraction import connected_components
+from linernotes.operators.graph import Graph, companions, meet_in_blocks, page_rank, shortest_hops
 from linernotes.plans.network.collaborations import artist_communities
 from linernotes.plans.network.performers import match_artist_identities
 from tests.brute_force import edges_of, louvain_modularity, modularity
@@ -17,14 +21,22 @@ GROUPS = [[1, 2, 3, 4, 5], [1, 2, 3, 4, 5], [4, 5, 6, 7], [1, 2], [3, 7, 8]]
 GROUPS += [[8, 9], [9, 10], [10, 11, 12, 13], [20, 21], [30]]
 
 
-def graph_of(spark, groups, **options):
+def members_of(spark, groups):
     members = [(group_id, node) for group_id, group in enumerate(groups) for node in group]
-    return Graph.of_groups(rows_of(spark, members, "group_id", "node"), **options)
+    return rows_of(spark, members, "group_id", "node")
+
+
+def divide(spark, groups):
+    return dict(tuples(communities(members_of(spark, groups)), "node", "part_id"))
+
+
+def share_of_louvain(groups, division):
+    return modularity(edges_of(groups), division) / louvain_modularity(edges_of(groups))
 
 
 @pytest.fixture(scope="module")
 def crowded(spark):
-    return graph_of(spark, GROUPS, max_paired=3)
+    return Graph.of_groups(members_of(spark, GROUPS), max_paired=3)
 
 
 def test_large_groups_are_not_paired_yet_count_in_full(crowded):
@@ -58,22 +70,48 @@ def test_components_of_a_long_chain(spark):
     assert Counter(tuples(parts, "part_id", "part_size")) == {(0, 300): 300, (300, 101): 101, (401, 1): 1}
 
 
+def test_a_large_group_is_joined_in_many_tasks(spark, scattered):
+    members = members_of(spark, [range(1000)]).withColumn("size", F.lit(1000))
+    pairs = meet_in_blocks(members, members.withColumnRenamed("node", "other"), "node")
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1000**2 and max(per_task) < 1000**2 / 2
+
+
+def test_companions_show_every_common_neighbour_without_pairing_a_large_group(spark):
+    groups, asked = [*GROUPS, [13, *range(100, 400)]], [*range(1, 14), 20, 21, 30, 100, 101]
+    edges = edges_of(groups)
+    found = set(tuples(companions(members_of(spark, groups), rows_of(spark, [(node,) for node in asked], "node"))))
+    assert found <= set(edges) and len(found) < 100
+
+    def share_one(links, one, other):
+        return any((one, third) in links and (other, third) in links for third in range(400))
+
+    assert all(share_one(found, *pair) == share_one(edges, *pair) for pair in combinations(asked, 2))
+
+
 def test_a_hub_does_not_swallow_all_communities(spark):
     trios = [[0, 2 * duo + 1, 2 * duo + 2] for duo in range(200)]
-    graph = graph_of(spark, trios)
-    division = dict(tuples(communities(graph.strengths(), graph.sparse_edges()), "node", "part_id"))
-    assert modularity(edges_of(trios), division) >= 0.85 * louvain_modularity(edges_of(trios))
+    assert share_of_louvain(trios, divide(spark, trios)) >= 0.85
+
+
+def test_communities_of_large_overlapping_groups(spark):
+    groups = [random.Random(seed).sample(range(200), 65) for seed in range(6)]
+    assert share_of_louvain(groups, divide(spark, groups)) >= 0.9
 
 
-def test_communities_do_not_depend_on_row_order_or_partitions(spark, configure):
-    def divide(groups):
-        graph = graph_of(spark, groups, max_paired=3)
-        return tuples(communities(graph.strengths(), graph.sparse_edges()), "node", "part_id")
+@pytest.mark.parametrize("seed", [0, 1, *(pytest.param(seed, marks=pytest.mark.exhaustive) for seed in range(2, 20))])
+def test_communities_of_small_random_graphs(spark, seed):
+    chance = random.Random(seed)
+    groups = [chance.sample(range(25), chance.randint(2, 2 + seed % 4)) for _ in range(chance.randint(10, 50))]
+    assert share_of_louvain(groups, divide(spark, groups)) >= 0.8
 
-    division = divide(GROUPS)
-    assert modularity(edges_of(GROUPS), dict(division)) >= 0.8 * louvain_modularity(edges_of(GROUPS))
+
+def test_communities_do_not_depend_on_row_order_partitions_or_block_size(spark, configure, monkeypatch):
+    division = divide(spark, GROUPS)
+    assert share_of_louvain(GROUPS, division) >= 0.8
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})
-    assert divide(random.Random(1).sample(GROUPS, len(GROUPS))) == division
+    monkeypatch.setattr(graph, "MAX_PAIRED_GROUP", 3)
+    assert divide(spark, random.Random(1).sample(GROUPS, len(GROUPS))) == division
 
 
 def test_artist_communities_come_close_to_louvain(spark, sample):
@@ -122,6 +160,16 @@ def test_spellings_are_joined_by_likeness_and_company_and_separated_by_script(sp
     ]
 
 
+@pytest.mark.parametrize("block", [3, 64])
+def test_a_collaborator_counts_however_many_artists_the_track_has(spark, tmp_path, monkeypatch, block):
+    monkeypatch.setattr(graph, "MAX_PAIRED_GROUP", block)
+    crowd = ", ".join(f"G{number}" for number in range(70))
+    records = [line("1", f"Marlow Finch, Ida Stone, {crowd}"), line("2", "Marlow Fynch, Ida Stone")]
+    data_dir = write_tables(tmp_path, track_feed=feed([*records, line("3", "Marlow Pinch, Otto Reed")]))
+    joined = match_artist_identities(spark, data_dir).where("verdict = 'joined'")
+    assert tuples(joined, "artist_name") == [("Marlow Finch",), ("Marlow Fynch",)]
+
+
 @pytest.mark.parametrize("query", [artist_communities, match_artist_identities])
 def test_no_artists_give_no_rows(spark, empty, query):
     assert query(spark, empty).collect() == []

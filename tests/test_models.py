@@ -94,6 +94,23 @@ def test_popularity_beats_the_mean_and_a_saved_model_scores_alike(spark, sample,
     assert tuples(suggestions.POPULARITY.score(open_tables(spark, sample), str(tmp_path / "model"))) == rows
 
 
+@pytest.mark.parametrize("query", PREDICTORS[:2])
+def test_each_of_300_tags_and_of_21000_telling_words_is_learned(spark, tmp_path, query):
+    def words(tag):
+        return [f"w{tag}x{number}" for number in range(70)]
+
+    # Per tag, three songs to learn from have all its words, and one held-out song has each word alone.
+    songs = [(tag, "f", " ".join(words(tag))) for tag in range(300)] * 3
+    songs += [(tag, "0", word) for tag in range(300) for word in words(tag)]
+    data_dir = write_tables(
+        tmp_path,
+        track=[(n, f"{n}{end}", "", None, None, f"t{tag}", f"t{tag}", False) for n, (tag, end, _) in enumerate(songs)],
+        audio_feature=[(n, 0.0, 0.0, tag % 20 * 5, tag // 20 * 5) for n, (tag, _, _) in enumerate(songs)],
+        track_lyrics=[(n, lyrics) for n, (_, _, lyrics) in enumerate(songs)],
+    )
+    assert [row[3] for row in tuples(query(spark, data_dir))] == [f"t{tag}" for tag, _, _ in songs]
+
+
 def tiny_catalog(folder, first_hash):
     tracks = [(1, first_hash, "", None, None, "Pop,rap", "joy", False, 7)]
     tracks += [(2, "b0", "", 1, None, "jazz", "fear", True, 99)]
