@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.plans.catalog.upkeep import compact_tables
+from linernotes.plans.ingest.batches import load_files_in_batches
 from linernotes.plans.ingest.loads import FILE_REPORT, load_files, load_files_strictly
 from linernotes.registry import all_queries, all_tables
 from linernotes.schemas import API_REQUEST, LIKE_EVENT
@@ -60,7 +61,9 @@ def _build_parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", help="load NDJSON files into a store")
     load.add_argument("feed", help="a file, folder or glob")
     load.add_argument("store")
-    load.add_argument("--strict", action="store_true", help="refuse every file that has a malformed line")
+    manner = load.add_mutually_exclusive_group()
+    manner.add_argument("--strict", action="store_true", help="refuse every file that has a malformed line")
+    manner.add_argument("--batches", type=int, help="commit in batches; run it again to resume after a failure")
     load.set_defaults(handle=_load)
 
     stream = commands.add_parser("stream", help="start or resume a stream from an inbox folder into a store")
@@ -69,7 +72,7 @@ def _build_parser() -> argparse.ArgumentParser:
     stream.add_argument("store")
     stream.add_argument("--interval", help="such as '1 minute'; without it, handle what has arrived and end")
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--wait-minutes", type=int, default=60, help="for settled-charts; default: %(default)s")
+    stream.add_argument("--wait-minutes", type=int, default=settled.WAIT_MINUTES, help="for settled-charts")
     stream.set_defaults(handle=_stream)
 
     compact = commands.add_parser("compact", help="rewrite a store's scattered tables")
@@ -104,7 +107,11 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable[..., Dat
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
-    published = (load_files_strictly if options.strict else load_files)(Store(spark, options.store), options.feed)
+    store = Store(spark, options.store)
+    if options.batches:
+        published = load_files_in_batches(store, options.feed, options.batches)
+    else:
+        published = (load_files_strictly if options.strict else load_files)(store, options.feed)
     _print_written(published)
     failed = published.read(FILE_REPORT).where(F.col("status") == "failed")
     if options.strict and not failed.isEmpty():

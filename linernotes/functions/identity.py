@@ -22,8 +22,9 @@ def _strip_marks(lists: pa.Array) -> pa.Array:
         letters = "".join(char for char in decomposed if unicodedata.category(char)[0] != "M")
         return unicodedata.normalize("NFC", letters)
 
-    stripped = [names and [name and strip(name) for name in names] for names in lists.to_pylist()]
-    return pa.array(stripped, pa.list_(pa.string()))
+    stripped = {name: name and strip(name) for name in lists.flatten().unique().to_pylist()}
+    spellings = [names and [stripped[name] for name in names] for names in lists.to_pylist()]
+    return pa.array(spellings, pa.list_(pa.string()))
 
 
 def plain_spellings(names: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -62,6 +63,12 @@ def set_fingerprint(member: str) -> Column:
     return F.array(F.count("*"), *(F.bit_xor(F.xxhash64(F.lit(seed), member)) for seed in range(3)))
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A short name for the rows, in any order, by which a restarted job recognises its input."""
+    summary = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(38, 0)"))).first()
+    return hashlib.sha256(f"{summary[0]} {summary[1]}".encode()).hexdigest()[:16]
+
+
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are computed once per row.
 

@@ -21,7 +21,11 @@ MIN_ALIAS_CHARS = 5
 
 def artist_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of artists whose keys differ by one inserted, deleted or replaced character."""
-    artists = open_tables(spark, data_dir).read(ARTIST).where(F.length("name_key") >= MIN_ALIAS_CHARS)
+    return alias_candidates(open_tables(spark, data_dir).read(ARTIST))
+
+
+def alias_candidates(artists: DataFrame) -> DataFrame:
+    artists = artists.where(F.length("name_key") >= MIN_ALIAS_CHARS)
     pairs = one_edit_pairs(artists.select(F.col("name_key").alias("word")))
     for side in "ab":
         named = artists.select("name_key", F.struct("artist_id", "artist_name")).toDF(f"word_{side}", side)

@@ -42,7 +42,8 @@ def album_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every artist's number of tracks, commonest genre, total likes and most liked track."""
     tables = open_tables(spark, data_dir)
-    credited = lookup(tables.read(TRACK_ARTIST), with_likes(tables.read(TRACK), tables), "track_id")
+    # The tracks are already partitioned by id for their likes, which a plain join reuses.
+    credited = tables.read(TRACK_ARTIST).join(with_likes(tables.read(TRACK), tables), "track_id")
     per_genre = credited.groupBy("artist_id", "genre").agg(
         F.count("*").alias("tracks"),
         F.sum("likes").alias("likes"),

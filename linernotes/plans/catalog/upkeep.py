@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.functions.text import label
@@ -14,12 +14,11 @@ from linernotes.operators.relational import lookup, mentioned_in, union_all
 from linernotes.plans.albums.counts import rebuild_year_counts
 from linernotes.plans.ingest.ids import last_id_bookmark, last_used_id
 from linernotes.plans.likes.events import note_last_event_id
-from linernotes.schemas import DELETE_REQUEST, ENTITIES, LIKE_ARCHIVE, STORED_TABLES, YEAR_COUNT, Entity, Table
+from linernotes.schemas import DELETE_REQUEST, ENTITIES, LIKE_ARCHIVE, STORED_TABLES, TRACKS, YEAR_COUNT, Entity, Table
 from linernotes.session import concurrently, materialize
-from linernotes.sources.store import Snapshot, Store, open_tables, output_store
+from linernotes.sources.store import Snapshot, Store, days_of, open_tables, output_store
 
 DELETED, CLEARED = "deleted", "album_cleared"
-_EFFECT_COLUMNS = ("table_name", "row_key", "effect")
 
 
 class SchemaViolation(ValueError):
@@ -47,7 +46,7 @@ def check_table(tables: Snapshot, table: Table) -> None:
 def publish_snapshot(store: Store, source: Snapshot) -> Snapshot:
     """Check the stored tables, then copy them into one new version that shares no file with `source`."""
     draft = store.begin()
-    tables = _primary_tables(source)
+    tables = primary_tables(source)
     concurrently(store.spark, *(partial(check_table, source, table) for table in tables))
     draft.folders.pop(LIKE_ARCHIVE.name, None)
     concurrently(store.spark, *(partial(draft.replace, table, source.read(table)) for table in tables))
@@ -65,7 +64,7 @@ def publish_catalog_snapshot(spark: SparkSession, data_dir: str, output_dir: str
         name = label(table.partition, "undated") if table.partition else F.lit("all")
         return published.read(table).select(F.lit(table.name).alias("table_name"), name.alias("slice_label"))
 
-    rows = union_all(slices(table) for table in _primary_tables(published))
+    rows = union_all(slices(table) for table in primary_tables(published))
     return rows.groupBy("table_name", "slice_label").agg(F.count("*").alias("row_count"))
 
 
@@ -81,8 +80,8 @@ def apply_deletes(store: Store, requests: DataFrame) -> DataFrame:
     """Delete the named artists, albums and tracks that exist, and return the rows that this affects.
 
     A row goes with an entity whose id it requires. An optional id is cleared instead, which is how the
-    tracks of a deleted album survive it. Only the changes are written; `compact_tables` later rewrites the
-    tables without the deleted rows.
+    tracks of a deleted album survive it. The like log, which every chart reads, has the affected days
+    rewritten at once. Elsewhere only the changes are written, and `compact_tables` later drops the deleted rows.
     """
     draft = store.begin()
     stored = draft.base
@@ -97,14 +96,17 @@ def apply_deletes(store: Store, requests: DataFrame) -> DataFrame:
     deleted = dict(zip(ENTITIES, concurrently(store.spark, *(partial(existing, e) for e in ENTITIES))))
 
     def cascade(table: Table) -> DataFrame:
-        rows, effect = _with_effect(stored.read(table), table, deleted), F.col("effect")
-        draft.upsert(table, rows.where(effect == CLEARED), removed=rows.where(effect == DELETED))
-        return union_all(
-            changed.select(F.lit(table.name), F.concat_ws("|", *table.key), F.lit(name)).toDF(*_EFFECT_COLUMNS)
-            for name, changed in [(DELETED, draft.removed(table)), (CLEARED, draft.written(table))]
-        )
-
-    affected = concurrently(store.spark, *(partial(cascade, table) for table in _primary_tables(stored)))
+        if table.dated_by:
+            likes_of = partial(lookup, stored.read(table), deleted[TRACKS], "track_id")
+            changes = {DELETED: materialize(likes_of("left_semi"), "likes")}
+            draft.replace_days(table, likes_of("left_anti"), days_of(changes[DELETED], table.dated_by))
+        else:
+            rows, effect = _with_effect(stored.read(table), table, deleted), F.col("effect")
+            draft.upsert(table, rows.where(effect == CLEARED), removed=rows.where(effect == DELETED))
+            changes = {DELETED: draft.removed(table), CLEARED: draft.written(table)}
+        return union_all(rows.select(*row_name(table), F.lit(name).alias("effect")) for name, rows in changes.items())
+
+    affected = concurrently(store.spark, *(partial(cascade, table) for table in primary_tables(stored)))
     if draft.has(YEAR_COUNT):
         rebuild_year_counts(draft)
     draft.commit()
@@ -117,7 +119,12 @@ def delete_cascade(spark: SparkSession, data_dir: str, output_dir: str | None =
     return apply_deletes(output_store(spark, output_dir, seed=stored), stored.read(DELETE_REQUEST))
 
 
-def _primary_tables(tables: Snapshot) -> tuple[Table, ...]:
+def row_name(table: Table) -> list[Column]:
+    """How reports name a row: `table_name`, and its key as the text `row_key`."""
+    return [F.lit(table.name).alias("table_name"), F.concat_ws("|", *table.key).alias("row_key")]
+
+
+def primary_tables(tables: Snapshot) -> tuple[Table, ...]:
     """The tables that cannot be derived from others: the nine stored ones and, if there is one, the archive."""
     return (*STORED_TABLES, LIKE_ARCHIVE) if tables.has(LIKE_ARCHIVE) else STORED_TABLES
 

@@ -30,9 +30,13 @@ ALL_VALUES = (*TRACK_VALUES, *AUDIO_VALUES, "lyrics")
 
 @dataclass(frozen=True)
 class StagedFeed:
-    """Every line of a feed with its verdict, its keys and its values, cheap to read many times."""
+    """Every line of a feed with its verdict, its keys and its values, cheap to read many times.
+
+    `archive` is the feed table from which the lines' files were restored, if they were.
+    """
 
     lines: DataFrame
+    archive: DataFrame | None = None
 
     @property
     def records(self) -> DataFrame:
@@ -40,7 +44,13 @@ class StagedFeed:
 
     @property
     def malformed(self) -> DataFrame:
-        return self.lines.where(is_malformed()).withColumnRenamed("verdict", "reason")
+        found = self.lines.where(is_malformed()).withColumnRenamed("verdict", "reason")
+        if self.archive is None:
+            return found
+        # A verdict depends on the text alone, which therefore leads back to the archive's own rows and numbers.
+        reasons = found.select(F.col("raw_line").alias("restored"), "reason").distinct()
+        traced = self.archive.join(materialize(reasons, "reasons"), ndjson.restored_line() == F.col("restored"))
+        return traced.withColumn("origin", F.lit(None).cast("string"))
 
 
 def stage_table(feed: DataFrame, values: tuple[str, ...] = ALL_VALUES) -> StagedFeed:

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.operators.ordering import quantile_borders
 from linernotes.operators.relational import lookup, union_all
 from linernotes.plans.albums.counts import rebuild_year_counts
 from linernotes.plans.catalog.tracks import wide_tracks
 from linernotes.plans.feed.records import is_malformed, is_record, read_feed
 from linernotes.plans.feed.staging import QUARANTINE, StagedFeed, stage_files, stage_table
 from linernotes.plans.ingest.merge import FeedMerge
-from linernotes.schemas import ARTIST, CATALOG_TABLES, ENTITIES, TRACK, TRACK_FEED, YEAR_COUNT, Table
+from linernotes.schemas import CATALOG_TABLES, ENTITIES, TRACK, TRACK_FEED, Table
 from linernotes.session import concurrently, materialize, scratch_path, workspace
 from linernotes.sources import ndjson
 from linernotes.sources.store import Draft, Snapshot, Store, open_tables, output_store
@@ -47,11 +47,14 @@ def merge_feed(draft: Draft, feed: StagedFeed) -> None:
     concurrently(draft.spark, lambda: FeedMerge(feed.records, draft.base).write(draft), set_aside)
 
 
-def load_files(store: Store, feed_path: str) -> Snapshot:
-    """Load NDJSON files on top of whatever the store holds. A missing path is an error."""
+def load_files(store: Store, feed_path: str, archive: DataFrame | None = None) -> Snapshot:
+    """Load NDJSON files on top of whatever the store holds. A missing path is an error.
+
+    If the files were restored from an `archive` table, malformed lines are quarantined under their place in that.
+    """
     draft = store.begin()
     with workspace(store.spark):
-        merge_feed(draft, stage_files(ndjson.read_lines(store.spark, feed_path), draft))
+        merge_feed(draft, replace(stage_files(ndjson.read_lines(store.spark, feed_path), draft), archive=archive))
     rebuild_year_counts(draft)
     return draft.commit()
 
@@ -72,35 +75,6 @@ def load_table(store: Store, feed: DataFrame) -> Snapshot:
     return draft.commit()
 
 
-def draft_batch(store: Store, feed: DataFrame, load_name: str, through_line_no: int) -> Draft:
-    """Write, but do not commit, the lines after the load's bookmark up to `through_line_no`."""
-    draft = store.begin()
-    batch = _remaining(feed, draft, load_name).where(F.col("line_no") <= through_line_no)
-    with workspace(store.spark):
-        merge_feed(draft, stage_table(batch))
-    draft.progress[f"loaded_through:{load_name}"] = through_line_no
-    return draft
-
-
-def load_in_batches(store: Store, feed: DataFrame, load_name: str, batches: int) -> Snapshot:
-    """Load a feed table in batches of consecutive lines, so that a failure costs one batch at most.
-
-    Each batch commits with a bookmark under `load_name`. Calling again with that name divides and loads
-    only the lines after the bookmark. The yearly counts are rebuilt with the last batch.
-    """
-    published = store.snapshot()
-    remaining = _remaining(feed, published, load_name)
-    last_line_no = remaining.agg(F.max("line_no")).first()[0]
-    if last_line_no is None:
-        return published
-    for border in sorted({*quantile_borders(remaining, "line_no", batches), last_line_no}):
-        draft = draft_batch(store, feed, load_name, border)
-        if border == last_line_no:
-            rebuild_year_counts(draft)
-        published = draft.commit()
-    return published
-
-
 def load_sound_files(draft: Draft, feed: StagedFeed) -> Snapshot:
     """Load only the delivery files without a malformed line, as if one by one in rising `file_no`.
 
@@ -136,11 +110,11 @@ def load_sound_files(draft: Draft, feed: StagedFeed) -> Snapshot:
 
 def ingest_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Restore the archived feed as NDJSON files, load them into a new catalogue and list its tracks."""
-    store = output_store(spark, output_dir)
+    store, archive = output_store(spark, output_dir), read_feed(spark, data_dir)
     with workspace(spark):
         deliveries = scratch_path(spark, "deliveries")
-        ndjson.write_lines(read_feed(spark, data_dir), deliveries)
-        published = load_files(store, deliveries)
+        ndjson.write_lines(archive, deliveries)
+        published = load_files(store, deliveries, archive)
     return wide_tracks(published).select(
         "track_hash",
         "track_id",
@@ -188,17 +162,3 @@ def ingest_catalog_strict(spark: SparkSession, data_dir: str, output_dir: str |
     with workspace(spark):
         published = load_sound_files(draft, stage_table(read_feed(spark, data_dir)))
     return published.read(FILE_REPORT).drop("first_bad_origin")
-
-
-def ingest_catalog_in_batches(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_name: str = "feed", batches: int = 3
-) -> DataFrame:
-    """Load the feed batch by batch, or finish such a load that stopped, and list the yearly counts."""
-    published = load_in_batches(output_store(spark, output_dir), read_feed(spark, data_dir), load_name, batches)
-    counts = published.read(YEAR_COUNT).join(published.read(ARTIST), "artist_id")
-    return counts.select("release_year", "name_key", "artist_name", "album_count")
-
-
-def _remaining(feed: DataFrame, stored: Snapshot, load_name: str) -> DataFrame:
-    bookmark = stored.progress.get(f"loaded_through:{load_name}")
-    return feed if bookmark is None else feed.where(F.col("line_no") > bookmark)

@@ -49,8 +49,8 @@ OVERWRITTEN_TABLES = (TRACK, TRACK_LYRICS, AUDIO_FEATURE)
 class FeedMerge:
     """What staged `records` would do to some `tables` of a `stored` catalogue.
 
-    Creating it settles the ids. The entities that the tables refer to are always merged along with them,
-    so that no written id is left without its row.
+    Creating it settles the ids. Entities that the tables refer to are inserted where they are missing, so that
+    no written id is left without its row, but not overwritten unless their own table is asked for.
     """
 
     def __init__(
@@ -63,7 +63,7 @@ class FeedMerge:
         self._records = records.withColumn("position", F.col("line_no") if position is None else position)
         self._stored = stored
         self._now = F.lit(datetime.now(timezone.utc))
-        self.tables = _with_parents(tables)
+        self._asked_for, self.tables = tables, _with_parents(tables)
         entities = [entity for entity in ENTITIES if entity.table in self.tables]
 
         def assign(entity: Entity):
@@ -103,7 +103,8 @@ class FeedMerge:
 
         def write_changes(table: Table) -> None:
             write = draft.upsert if table in OVERWRITTEN_TABLES else draft.append
-            write(table, self.offered(table).where(F.col("outcome") != UNCHANGED))
+            outcomes = [INSERTED, UPDATED] if table in self._asked_for else [INSERTED]
+            write(table, self.offered(table).where(F.col("outcome").isin(outcomes)))
 
         concurrently(draft.spark, *(partial(write_changes, table) for table in self.tables))
         draft.progress.update({last_id_bookmark(entity): ids.last for entity, ids in self._ids.items()})

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.functions.clock import MINUTE, instant, latest_micros, to_micros, utc_date
+from linernotes.functions.clock import DAY, MINUTE, instant, latest_micros, to_micros, utc_date
 from linernotes.schemas import LIKE_ARCHIVE, LIKE_DATE, LIKE_EVENT, TRACK
 from linernotes.sources.store import Draft, Snapshot
 
@@ -23,13 +23,16 @@ def whole_log(tables: Snapshot) -> DataFrame:
 def log_now(tables: Snapshot, now: datetime | None = None) -> int:
     """`now` in microseconds; by default the time of the latest event, which makes a report repeatable.
 
-    A store notes the latest time of each folder, so its log is scanned only if events have been deleted.
+    A store notes the latest time of each folder, so its log is scanned only if all of its last day was deleted.
     """
     if now is not None:
         return to_micros(now)
     folders = tables.folders.get(LIKE_EVENT.name, [])
     if folders and all(folder.latest is not None and not folder.patch for folder in folders):
-        return max(folder.latest for folder in folders)
+        day = max(folder.latest for folder in folders) // DAY
+        times = [folder.latest for folder in folders if folder.latest // DAY == day and day not in folder.replaced_days]
+        if times:
+            return max(times)
     return latest_micros(tables.read(LIKE_EVENT), "created_at") or 0
 
 

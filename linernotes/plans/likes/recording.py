@@ -6,6 +6,7 @@ and a request delivered again, at any time.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from linernotes.plans.requests.parameters import LIKE
 from linernotes.plans.requests.validation import OK, REFUSED_REQUEST, is_ok, with_status
 from linernotes.schemas import API_REQUEST, LIKE_COUNTER, LIKE_EVENT, Table
 from linernotes.session import concurrently, materialize
-from linernotes.sources.store import Draft, Store, on_days_of, open_tables, output_store
+from linernotes.sources.store import Draft, Snapshot, Store, on_days_of, open_tables, output_store
 
 ACCEPTED_LIKE = Table(
     "accepted_like",
@@ -34,30 +35,47 @@ LIKE_ANSWER = Table(
     {"request_id": "bigint", "track_id": "bigint", "status": "string", "like_count": "bigint"},
     key=("request_id",),
 )
+LOGGED_LIKE = replace(ACCEPTED_LIKE, name="logged_like")
+REJECTED_LIKE = replace(REFUSED_LIKE, name="rejected_like")
 
 
-def unseen_likes(draft: Draft, requests: DataFrame) -> DataFrame:
-    """The like requests that the store has neither accepted nor refused before, with their `status`.
+@dataclass(frozen=True)
+class Ledger:
+    """The two tables in which one kind of job notes the like requests that it has dealt with."""
 
-    Copies of a request carry the same time, so only the days of these requests are searched, however
-    late a copy comes and however long the history is.
-    """
-    likes = requests.where(F.col("endpoint") == LIKE)
-    if draft.has(ACCEPTED_LIKE) or draft.has(REFUSED_LIKE):
+    accepted: Table
+    refused: Table
+
+    def seen(self, tables: Snapshot, likes: DataFrame) -> DataFrame | None:
+        """Request ids that include those of `likes` which were dealt with before, or None if there are none at all.
+
+        Copies of a request carry the same time, so only the days of these requests are searched, however
+        late a copy comes and however long the history is.
+        """
+        if not (tables.has(self.accepted) or tables.has(self.refused)):
+            return None
         same_days = on_days_of(likes, "received_at")
-        seen = (draft.read(table).where(same_days).select("request_id") for table in (ACCEPTED_LIKE, REFUSED_LIKE))
-        likes = lookup(likes, union_all(seen), "request_id", "left_anti")
-    judged = with_status(likes, draft.base, LIKE)
-    return materialize(judged.withColumn("created_at", F.col("received_at")), "likes")
+        return union_all(tables.read(t).where(same_days).select("request_id") for t in (self.accepted, self.refused))
 
+    def unseen(self, draft: Draft, requests: DataFrame) -> DataFrame:
+        """The like requests that were neither accepted nor refused before, with their `status`."""
+        likes = requests.where(F.col("endpoint") == LIKE)
+        if (seen := self.seen(draft, likes)) is not None:
+            likes = lookup(likes, seen, "request_id", "left_anti")
+        judged = with_status(likes, draft.base, LIKE)
+        return materialize(judged.withColumn("created_at", F.col("received_at")), "likes")
 
-def log_likes(draft: Draft, likes: DataFrame) -> None:
-    """Note each of the `unseen_likes` as accepted or refused."""
-    concurrently(
-        draft.spark,
-        partial(draft.append, ACCEPTED_LIKE, likes.where(is_ok())),
-        partial(draft.append, REFUSED_LIKE, likes.where(~is_ok())),
-    )
+    def note(self, draft: Draft, likes: DataFrame) -> None:
+        """Note each of the `unseen` likes as accepted or refused."""
+        concurrently(
+            draft.spark,
+            partial(draft.append, self.accepted, likes.where(is_ok())),
+            partial(draft.append, self.refused, likes.where(~is_ok())),
+        )
+
+
+# Logging a like does not count it, so the two are noted apart and neither kind of job hides likes from the other.
+COUNTED, LOGGED = Ledger(ACCEPTED_LIKE, REFUSED_LIKE), Ledger(LOGGED_LIKE, REJECTED_LIKE)
 
 
 def append_events(draft: Draft, likes: DataFrame) -> DataFrame:
@@ -72,12 +90,12 @@ def append_events(draft: Draft, likes: DataFrame) -> DataFrame:
 
 
 def apply_likes(draft: Draft, likes: DataFrame) -> DataFrame:
-    """Apply `unseen_likes` to the log and the counters alike. Returns the new events."""
+    """Apply likes that `COUNTED` has not seen to the log and the counters alike. Returns the new events."""
     events, *_ = concurrently(
         draft.spark,
         partial(append_events, draft, likes),
         partial(add_to_counters, draft, likes.where(is_ok())),
-        partial(log_likes, draft, likes),
+        partial(COUNTED.note, draft, likes),
     )
     return events
 
@@ -85,16 +103,21 @@ def apply_likes(draft: Draft, likes: DataFrame) -> DataFrame:
 def answer_likes(store: Store, requests: DataFrame) -> DataFrame:
     """Apply like requests and answer each with its status and the track's count right after it.
 
-    A request that was answered here before changes nothing and gets the same answer again.
+    A request that was answered here before changes nothing and gets the same answer again. One that a stream
+    has counted here raises `ValueError`, since the count right after it is no longer known.
     """
-    draft = store.begin()
-    likes = unseen_likes(draft, requests)
+    draft, requests = store.begin(), requests.where(F.col("endpoint") == LIKE)
+    asked = requests.select("request_id").distinct()
+    repeated = draft.base.read(LIKE_ANSWER).join(asked, "request_id", "left_semi")
+    seen = COUNTED.seen(draft, requests)
+    if seen is not None and not asked.join(seen, "request_id").join(repeated, "request_id", "left_anti").isEmpty():
+        raise ValueError(f"a stream has already counted some of these likes in {store.root}, without answering them")
+    likes = COUNTED.unseen(draft, requests)
     events = aggregate_before(apply_likes(draft, likes), ["track_id"], ["event_id"], F.lit(1), "earlier")
     counted = lookup(events, draft.base.read(LIKE_COUNTER), "track_id", "left").fillna(0, ["like_count", "earlier"])
     answers = counted.withColumns({"status": F.lit(OK), "like_count": F.col("like_count") + F.col("earlier") + 1})
     draft.append(LIKE_ANSWER, answers.unionByName(likes.where(~is_ok()), allowMissingColumns=True))
     draft.commit()
-    repeated = draft.base.read(LIKE_ANSWER).join(requests.select("request_id").distinct(), "request_id", "left_semi")
     return draft.written(LIKE_ANSWER).unionByName(repeated)
 
 

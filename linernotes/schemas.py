@@ -16,7 +16,8 @@ class Table:
     """A table's name, typed columns, primary key and layout.
 
     `required` lists the columns besides the key that are never null. Files are divided by the column
-    `divided_by`, or by `like_date`, the UTC date of the timestamp column `dated_by`.
+    `divided_by`, or by `like_date`, the UTC date of the timestamp column `dated_by`. Rows are looked up by the
+    first column of the key, unless `found_by` names another.
     """
 
     name: str
@@ -25,6 +26,12 @@ class Table:
     required: tuple[str, ...] = ()
     divided_by: str | None = None
     dated_by: str | None = None
+    found_by: str | None = None
+
+    @property
+    def lookup_order(self) -> list[str]:
+        """The order in which a reader of one id can skip most of a file."""
+        return list(dict.fromkeys([self.found_by or self.key[0], *self.key]))
 
     @property
     def ddl(self) -> str:
@@ -73,7 +80,7 @@ ALBUM = Table(
     divided_by="release_year",
 )
 ALBUM_ARTIST = Table(
-    "album_artist", {"album_id": "bigint", "artist_id": "bigint"}, key=("album_id", "artist_id")
+    "album_artist", {"album_id": "bigint", "artist_id": "bigint"}, key=("album_id", "artist_id"), found_by="artist_id"
 )
 TRACK = Table(
     "track",
@@ -115,6 +122,7 @@ LIKE_EVENT = Table(
     key=("event_id",),
     required=("track_id", "created_at"),
     dated_by="created_at",
+    found_by="track_id",
 )
 LIKE_ARCHIVE = replace(LIKE_EVENT, name="track_like_archive")
 LIKE_COUNTER = Table(

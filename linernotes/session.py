@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -46,14 +48,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def application_folder(spark: SparkSession) -> str:
     """This application's place in the folder that `spark.checkpoint.dir` names.
 
-    Only a local session may do without the setting: on a cluster, every executor must see the folder.
+    Only a local session may do without the setting: on a cluster, every executor must see the folder. It then
+    gets a temporary folder, which goes when the process ends.
     """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="linernotes-"))
+        made = tempfile.mkdtemp(prefix="linernotes-")
+        atexit.register(shutil.rmtree, made, ignore_errors=True)
+        context.setCheckpointDir(made)
         shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/linernotes/{context.applicationId}"
 

@@ -2,34 +2,23 @@
 
 from __future__ import annotations
 
-import re
-from itertools import groupby
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linernotes.session import materialize
+from linernotes.operators.ordering import SLICE, aggregate_before, number_rows
+from linernotes.session import materialize, materialize_and_measure
 from linernotes.sources.inbox import inbox_reader
 
 # Only a line feed ends a line; a carriage return is white space to JSON.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-# A million splits cover over 100 TB, and their offsets take about 200 MB.
-MAX_BROADCAST_SPLITS = 1_000_000
-
-_OFFSETS = pa.schema(
-    {
-        "file_path": pa.string(),
-        "split_start": pa.int64(),
-        "file_no": pa.int64(),
-        "_lines_before_file": pa.int64(),
-        "_shift": pa.int64(),
-    }
-)
+# So many splits cover 25 TB, and their offsets take about 40 MB.
+MAX_BROADCAST_SPLITS = 200_000
+_FILES_PER_SLICE = 10_000
 
 
 class NumberedLines(NamedTuple):
@@ -65,39 +54,53 @@ def number_lines(marked: DataFrame, after_line_no: int = 0, after_file_no: int =
 
     Files count in the natural order of their paths (feed-2 before feed-10). The lines are written down
     once, with whatever was derived from them after `mark_order`, because a second scan might split the
-    files differently. They are never shuffled: only one count per split is collected.
+    files differently. Only one count per split is sorted and added up.
     """
     lines = materialize(marked, "lines")
-    splits = lines.groupBy("file_path", "split_start").agg(F.min("_slot"), F.count("*")).collect()
-    splits.sort(key=lambda split: (_natural_order(split.file_path), split.file_path, split.split_start))
-    offsets, line_no, file_no = [], after_line_no, after_file_no
-    for _, file_splits in groupby(splits, key=lambda split: split.file_path):
-        file_no, lines_before_file = file_no + 1, line_no
-        for path, start, first_slot, size in file_splits:
-            offsets.append((path, start, file_no, lines_before_file, line_no + 1 - first_slot))
-            line_no += size
-    table = pa.Table.from_pylist([dict(zip(_OFFSETS.names, offset)) for offset in offsets], _OFFSETS)
-    shifts = marked.sparkSession.createDataFrame(table)
-    if len(offsets) <= MAX_BROADCAST_SPLITS:
+    splits = lines.groupBy("file_path", "split_start").agg(F.min("_slot").alias("_first"), F.count("*").alias("size"))
+    earlier = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("size")
+    splits = splits.withColumn("split", F.struct("split_start", (earlier + 1 - F.col("_first")).alias("_shift")))
+    files = splits.groupBy("file_path").agg(F.sum("size").alias("size"), F.collect_list("split").alias("splits"))
+    files, last_file_no = number_rows(files, [_natural_order("file_path"), "file_path"], "file_no", after_file_no)
+    sliced = files.withColumn(SLICE, F.floor(F.col("file_no") / _FILES_PER_SLICE))
+    files = aggregate_before(sliced, [], ["file_no"], F.col("size"), "_before").fillna(0, "_before")
+    totals = F.array(*(F.coalesce(F.sum(count), F.lit(0)) for count in (F.col("size"), F.size("splits"))))
+    files, (line_count, split_count) = materialize_and_measure(files, "files", totals)
+
+    shifts = files.select("file_path", "file_no", "_before", F.inline("splits"))
+    if split_count <= MAX_BROADCAST_SPLITS:
         shifts = F.broadcast(shifts)
+    line_in_file = F.col("_slot") + F.col("_shift")
     numbered = (
         lines.join(shifts, ["file_path", "split_start"])
-        .withColumn("line_no", F.col("_slot") + F.col("_shift"))
-        .withColumn("origin", F.concat_ws(":", "file_path", F.col("line_no") - F.col("_lines_before_file")))
-        .drop("file_path", "split_start", "_slot", "_shift", "_lines_before_file")
+        .withColumn("line_no", after_line_no + F.col("_before") + line_in_file)
+        .withColumn("origin", F.concat_ws(":", "file_path", line_in_file))
+        .drop("file_path", "split_start", "_slot", "_shift", "_before")
     )
-    return NumberedLines(numbered, line_no, file_no)
+    return NumberedLines(numbered, after_line_no + line_count, last_file_no)
 
 
-def write_lines(feed: DataFrame, folder: str) -> None:
-    """Restore an archived feed table as delivery files whose names and lines follow `line_no`.
+def restored_line() -> Column:
+    """An archived `raw_line` in a form that reads back as one line with the same meaning.
 
-    Every row must read back as one line with the same meaning. So a line feed inside a row becomes a
-    carriage return, and a byte order mark, which readers drop at the start of a file, is moved off it.
+    A line feed inside it becomes a carriage return, and a byte order mark, which readers drop at the start of
+    a file, is moved off it.
     """
     line = F.replace("raw_line", F.lit("\n"), F.lit("\r"))
-    line = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(" "), line)).otherwise(line)
-    feed.orderBy("line_no").select(line).write.text(folder, lineSep="\n")
+    return F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(" "), line)).otherwise(line)
+
+
+def write_lines(feed: DataFrame, folder: str) -> None:
+    """Restore an archived feed table as evenly sized files whose names and lines follow `line_no`."""
+    feed.orderBy("line_no").select(restored_line()).write.text(folder, lineSep="\n")
+
+
+def write_deliveries(feed: DataFrame, folder: str) -> None:
+    """Restore an archived feed table as it was delivered: one file per `file_no`, whose paths follow that order."""
+    # Natural order knows no sign, so the paths begin with a number that is never negative.
+    placed = feed.withColumn("place", F.col("file_no").cast("decimal(20, 0)") - F.lit(-(2**63)))
+    files = placed.repartition("file_no").sortWithinPartitions("place", "file_no", "line_no")
+    files.select("place", "file_no", restored_line()).write.partitionBy("place", "file_no").text(folder, lineSep="\n")
 
 
 def _with_split(text: DataFrame) -> DataFrame:
@@ -108,6 +111,6 @@ def _with_split(text: DataFrame) -> DataFrame:
     )
 
 
-def _natural_order(path: str) -> list[str | int]:
-    pieces = re.split(r"([0-9]+)", path)
-    return [int(piece) if place % 2 else piece for place, piece in enumerate(pieces)]
+def _natural_order(path: str) -> Column:
+    """The path with every number padded to one width."""
+    return F.regexp_replace(F.regexp_replace(path, "[0-9]+", "0" * 20 + "$0"), "0*([0-9]{20,})", "$1")

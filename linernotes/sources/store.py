@@ -17,7 +17,8 @@ import logging
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -32,6 +33,10 @@ from linernotes.sources.files import Files
 log = logging.getLogger(__name__)
 
 MANIFESTS = "_versions"
+# Where backfills keep the files that they have restored from tables.
+DELIVERIES = "_deliveries"
+# A table with this many folders has its small ones merged before the next is added.
+MAX_FOLDERS = 12
 _PATCH_COLUMNS = "_patch_no int, _removed boolean"
 
 
@@ -44,6 +49,7 @@ class Folder:
     """Parquet files of one table. The rows of a `patch` take the place of earlier rows with their key.
 
     `size` is in bytes, and `latest` is a dated table's greatest time in microseconds, where they are known.
+    Its rows of the `replaced_days`, counted from the epoch, no longer belong to the table.
     """
 
     path: str
@@ -51,6 +57,7 @@ class Folder:
     patch: bool = False
     size: int | None = None
     latest: int | None = None
+    replaced_days: tuple[int, ...] = ()
 
     def entry(self, root: str) -> dict:
         """The folder in a manifest. A store's own paths are relative, so that it can be moved or copied."""
@@ -59,8 +66,8 @@ class Folder:
 
     @classmethod
     def of_entry(cls, entry: dict, root: str) -> Folder:
-        path = entry["path"]
-        return cls(**entry | {"path": root + path[1:] if path.startswith("./") else path})
+        path = root + entry["path"][1:] if entry["path"].startswith("./") else entry["path"]
+        return cls(**entry | {"path": path, "replaced_days": tuple(entry.get("replaced_days", ()))})
 
 
 @dataclass
@@ -94,24 +101,28 @@ class Snapshot:
         rows = self._scan(table, [folder for folder in folders if not folder.patch], table.ddl)
         patches = [folder for folder in folders if folder.patch]
         if patches:
-            # With the date in the key, a filter on it still skips folders on both sides.
-            key = [*table.key, LIKE_DATE] if table.dated_by else list(table.key)
-            changes = self._scan(table, patches, f"{table.ddl}, {_PATCH_COLUMNS}")
-            newest = changes if len(patches) == 1 else last_per_key(changes, key, "_patch_no")
+            changes, newest = self._changes(table, patches)
             current = newest.where(~F.col("_removed")).drop("_patch_no", "_removed")
-            rows = rows.join(changes, key, "left_anti").unionByName(current)
+            rows = rows.join(changes, _dated_key(table), "left_anti").unionByName(current)
         return rows.select(*table.columns, *([LIKE_DATE] if table.dated_by else []))
 
+    def _changes(self, table: Table, patches: list[Folder]) -> tuple[DataFrame, DataFrame]:
+        """All rows of the patches, and the newest for each key."""
+        changes = self._scan(table, patches, f"{table.ddl}, {_PATCH_COLUMNS}")
+        return changes, changes if len(patches) == 1 else last_per_key(changes, _dated_key(table), "_patch_no")
+
     def _scan(self, table: Table, folders: list[Folder], ddl: str) -> DataFrame:
-        flat = [folder.path for folder in folders if not folder.divided]
-        divided = [folder.path for folder in folders if folder.divided]
-        parts = []
-        if flat:
-            parts.append(_with_date(table, self.spark.read.schema(ddl).parquet(*flat)))
-        if divided:
-            reader = self.spark.read.schema(f"{ddl}, {LIKE_DATE} date" if table.dated_by else ddl)
-            # Lets one scan take partition folders from several parents.
-            parts.append(reader.option("ignoreInvalidPartitionPaths", True).parquet(*divided))
+        alike, parts = defaultdict(list), []
+        for folder in folders:
+            alike[folder.divided, folder.replaced_days].append(folder.path)
+        for (divided, replaced_days), paths in alike.items():
+            if divided:
+                reader = self.spark.read.schema(f"{ddl}, {LIKE_DATE} date" if table.dated_by else ddl)
+                # Lets one scan take partition folders from several parents.
+                rows = reader.option("ignoreInvalidPartitionPaths", True).parquet(*paths)
+            else:
+                rows = _with_date(table, self.spark.read.schema(ddl).parquet(*paths))
+            parts.append(rows.where(~on_days(replaced_days)) if replaced_days else rows)
         if not parts:
             # The optimizer knows that this is empty, and drops the joins with it.
             nothing = self.spark.range(0).selectExpr(f"inline(CAST(array() AS array<struct<{ddl}>>))").limit(0)
@@ -144,25 +155,33 @@ class Draft(Snapshot):
         """Make `rows` the table's whole content."""
         self.folders[table.name] = self._write(table, rows, divided=table.partition is not None)
 
+    def replace_days(self, table: Table, rows: DataFrame, days: Sequence[int]) -> None:
+        """Make `rows` the content of a dated table without patches on the given days, and rewrite no other day."""
+        earlier = self.folders.get(table.name, [])
+        kept = [replace(folder, replaced_days=tuple(sorted({*folder.replaced_days, *days}))) for folder in earlier]
+        self.folders[table.name] = kept
+        self.append(table, rows.where(on_days(days)))
+
+    def arrange(self, table: Table, blocks: int, block_rows: int) -> None:
+        """Rewrite the table, undivided, in its lookup order, in about so many files of at most `block_rows`."""
+        rows = self.read(table).repartitionByRange(blocks, *table.lookup_order)
+        self.folders[table.name] = self._write(table, rows, divided=False, max_file_rows=block_rows)
+
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows whose keys the table has never held.
 
         An increment covers few days but nearly all release years, so only dated tables divide it.
         """
+        self._tidy(table)
         written = self._write(table, rows, divided=table.dated_by is not None)
         self.folders[table.name] = [*self.folders.get(table.name, []), *written]
 
     def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Insert or overwrite `rows` by key, and drop the keys in `removed`.
-
-        Only the changes are written. Once they have come to outweigh the rest of the table, it is
-        rewritten in one piece, which keeps the cost per changed row constant over time.
-        """
+        """Insert or overwrite `rows` by key, and drop the keys in `removed`. Only the changes are written."""
         if not self.has(table):
             self.append(table, rows)
             return
-        if self._bytes(table, patch=True) > self._bytes(table, patch=False):
-            self.compact(table)
+        self._tidy(table)
         changes = rows.select(*table.columns, F.lit(False).alias("_removed"))
         if removed is not None:
             known = [name for name in table.columns if name in (*table.key, table.dated_by)]
@@ -213,14 +232,40 @@ class Draft(Snapshot):
         log.info("published version %d of %s, rows written: %s", self.version, root, self.rows_written)
         return Snapshot(self.spark, self.version, self.folders, self.progress, self.last_batches, self.rows_written)
 
-    def _write(self, table: Table, rows: DataFrame, divided: bool, patch: bool = False) -> list[Folder]:
+    def _tidy(self, table: Table) -> None:
+        """Keep a table cheap to read, at a cost per written row that hardly grows over time.
+
+        Patches that have come to outweigh the rest are folded into it. Of too many folders, the patches become
+        one, and so do the others, except those that are each larger than all smaller ones together.
+        """
+        folders, counted = self.folders.get(table.name, []), self.rows_written.get(table.name, 0)
+        patches, plain = ([folder for folder in folders if folder.patch is patch] for patch in (True, False))
+        if patches and self._bytes(*patches) > self._bytes(*plain):
+            self.compact(table)
+        elif len(folders) >= MAX_FOLDERS:
+            kept, dated = [], table.dated_by is not None
+            plain.sort(key=self._bytes)
+            while plain and len(kept) < MAX_FOLDERS // 2 and self._bytes(plain[-1]) > self._bytes(*plain[:-1]):
+                kept.append(plain.pop())
+            if plain:
+                kept += self._write(table, self._scan(table, plain, table.ddl), dated)
+            if patches:
+                newest = self._changes(table, patches)[1].withColumn("_patch_no", F.lit(0))
+                kept += self._write(table, newest, dated, patch=True)
+            self.folders[table.name] = kept
+        self.rows_written[table.name] = counted
+
+    def _write(
+        self, table: Table, rows: DataFrame, divided: bool, patch: bool = False, max_file_rows: int | None = None
+    ) -> list[Folder]:
         path = f"{self.store.root}/{table.name}/{self.version:010d}-{uuid.uuid4().hex}"
         rows = rows.select(*table.columns, *(["_patch_no", "_removed"] if patch else []))
-        if divided:
-            rows = _laid_out(table, rows)
+        rows = _laid_out(table, rows) if divided else rows.sortWithinPartitions(*table.lookup_order)
         written = Observation()
         latest = F.max(F.unix_micros(table.dated_by) if table.dated_by else F.lit(None).cast("bigint"))
         writer = rows.observe(written, F.count("*").alias("rows"), latest.alias("latest")).write
+        if max_file_rows:
+            writer = writer.option("maxRecordsPerFile", max_file_rows)
         writer.parquet(path, partitionBy=table.partition if divided else None)
         count = written.get["rows"]
         self.rows_written[table.name] = self.rows_written.get(table.name, 0) + count
@@ -228,8 +273,7 @@ class Draft(Snapshot):
         self._last_written[table.name] = folders
         return folders
 
-    def _bytes(self, table: Table, patch: bool) -> int:
-        folders = [folder for folder in self.folders[table.name] if folder.patch == patch]
+    def _bytes(self, *folders: Folder) -> int:
         return sum(folder.size or Files(self.spark, folder.path).size(folder.path) for folder in folders)
 
 
@@ -291,9 +335,9 @@ def open_tables(spark: SparkSession, data_dir: str) -> Snapshot:
     """Open a store at its latest version, or a plain folder that holds each table as `NAME.parquet`.
 
     Several can be joined by commas, such as a store and a folder of pending requests. Where two hold the
-    same table, the later one's is used.
+    same table, the later one's is used. A folder that exists is never split at the commas in its name.
     """
-    if "," in data_dir:
+    if "," in data_dir and not Files(spark, data_dir).exists(data_dir):
         first, *others = (open_tables(spark, part) for part in data_dir.split(","))
         for other in others:
             first.folders = first.folders | other.folders
@@ -320,11 +364,24 @@ def output_store(spark: SparkSession, output_dir: str | None, seed: Snapshot | N
     return Store(spark, output_dir or scratch_path(spark, "store"), seed)
 
 
+def days_of(rows: DataFrame, moment: str) -> list[int]:
+    """The UTC days, counted from the epoch, on which the rows' timestamps fall."""
+    return [row[0] for row in rows.select(period_no(moment, DAY)).distinct().collect()]
+
+
+def on_days(days: Sequence[int]) -> Column:
+    """A filter that makes a dated table skip all other days."""
+    return F.unix_date(LIKE_DATE).isin(sorted(set(days)))
+
+
 def on_days_of(rows: DataFrame, moment: str, margin_days: int = 0) -> Column:
     """A filter that makes a dated table skip all days but those of `rows`, give or take a margin."""
-    days = [row[0] for row in rows.select(period_no(moment, DAY)).distinct().collect()]
-    wanted = {day + shift for day in days for shift in range(-margin_days, margin_days + 1)}
-    return F.unix_date(LIKE_DATE).isin(sorted(wanted))
+    return on_days([day + shift for day in days_of(rows, moment) for shift in range(-margin_days, margin_days + 1)])
+
+
+def _dated_key(table: Table) -> list[str]:
+    """With the date in the key, a filter on it still skips folders on both sides of a join."""
+    return [*table.key, LIKE_DATE] if table.dated_by else list(table.key)
 
 
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linernotes.plans.likes.recording import ACCEPTED_LIKE, apply_likes, log_likes, unseen_likes
+from linernotes.plans.likes.recording import COUNTED, LOGGED, apply_likes
 from linernotes.schemas import LIKE_COUNTER, LIKE_EVENT
 from linernotes.session import concurrently
 from linernotes.sources.store import Draft
@@ -16,18 +16,18 @@ from linernotes.streaming.charts import update_artist_hours, update_rolling_char
 
 
 def log_requests(draft: Draft, requests: DataFrame) -> None:
-    """Append a batch's new likes to the log of accepted likes, and set the refused ones aside."""
-    log_likes(draft, unseen_likes(draft, requests))
+    """Append a batch's new likes to the log of accepted likes, and set the refused ones aside. Nothing is counted."""
+    LOGGED.note(draft, LOGGED.unseen(draft, requests))
 
 
 def count_requests(draft: Draft, requests: DataFrame) -> None:
-    """Like `log_requests`, and also append the events and raise the counters."""
-    apply_likes(draft, unseen_likes(draft, requests))
+    """Append an event and raise the counter for each of a batch's likes that has not been counted before."""
+    apply_likes(draft, COUNTED.unseen(draft, requests))
 
 
 def count_and_chart_requests(draft: Draft, requests: DataFrame) -> None:
     """Like `count_requests`, and pass the new events on to the charts and alerts, all in one version."""
-    events = apply_likes(draft, unseen_likes(draft, requests)).select(*LIKE_EVENT.columns)
+    events = apply_likes(draft, COUNTED.unseen(draft, requests)).select(*LIKE_EVENT.columns)
     steps = (update_rolling_chart, update_artist_hours, announce_milestones, detect_bursts)
     concurrently(draft.spark, *(partial(step, draft, events) for step in steps))
 
@@ -37,7 +37,7 @@ def stream_like_log(
 ) -> DataFrame:
     """Stream the pending requests into a log, divided by day, that holds every accepted like once."""
     published = backfill_requests(spark, data_dir, output_dir, log_requests, batches)
-    return published.read(ACCEPTED_LIKE)
+    return published.read(LOGGED.accepted)
 
 
 def stream_like_counters(

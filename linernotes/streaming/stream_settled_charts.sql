@@ -1,5 +1 @@
-SELECT *
-FROM top_likes_per_hour
-WHERE epoch_us(hour_start) + 3600000000
-      <= (SELECT max(epoch_us(created_at)) FROM track_like_event)
-         - (SELECT (max(max_late_us) // 60000000 + 1) * 60000000 FROM audit_like_lateness)
+SELECT * FROM top_likes_per_hour

@@ -91,10 +91,17 @@ def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)} rows, not {len(expected_rows)}"
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
-    """Also checks that the result needs no cross join and no row-by-row Python."""
-    assert_same(result, run_sql(data_dir, definition(name)))
-    plan = result._jdf.queryExecution().executedPlan().toString()
+def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> int:
+    """Also checks the result's plan. Returns the number of rows that were compared."""
+    expected = run_sql(data_dir, definition(name))
+    assert_same(result, expected)
+    assert_scalable_plan(result)
+    return len(expected)
+
+
+def assert_scalable_plan(rows: DataFrame) -> None:
+    """No cross join and no row-by-row Python."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
@@ -106,10 +113,19 @@ def executed_plan(result: DataFrame) -> str:
 
 def scanned_files(result: DataFrame) -> int:
     """How many files a query without shuffles opens."""
+    return _scanned(result, "numFiles")
+
+
+def scanned_rows(result: DataFrame) -> int:
+    """How many rows a query without shuffles takes out of its files."""
+    return _scanned(result, "numOutputRows")
+
+
+def _scanned(result: DataFrame, metric: str) -> int:
     fresh = result.select("*")
     fresh.toArrow()
     leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
-    return sum(leaves.apply(place).metrics().apply("numFiles").value() for place in range(leaves.size()))
+    return sum(leaves.apply(place).metrics().apply(metric).value() for place in range(leaves.size()))
 
 
 def _typed_columns(table: pa.Table) -> list[tuple[str, str]]:

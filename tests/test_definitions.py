@@ -3,21 +3,57 @@
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from linernotes.definitions import definition_files
 from linernotes.registry import all_queries
+from linernotes.sources.store import Draft
 from tests.odd_tables import odd_rows
-from tests.support import assert_matches_definition, at, write_tables
+from tests.support import assert_matches_definition, assert_scalable_plan, at, write_tables
 
 DEFINED = {name: query for name, query in all_queries().items() if name in definition_files()}
+STREAMS = [name for name in DEFINED if name.startswith("stream_")]
+IGNORE_REPEATED_LINKS = "merge_album_artists", "top_artists_per_day", "duplicate_recordings", "repair_catalog"
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_tables(spark, odd, scattered, name):
-    assert_matches_definition(DEFINED[name](spark, odd), name, odd)
+@pytest.fixture
+def written_plans_checked(monkeypatch):
+    """Most jobs write on the way, and the plan of their result shows only what follows the last write."""
+
+    def check_and_write(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        assert_scalable_plan(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+
+
+@pytest.mark.parametrize("name", [name for name in DEFINED if name not in STREAMS])
+def test_on_odd_tables(spark, odd, scattered, written_plans_checked, name):
+    assert assert_matches_definition(DEFINED[name](spark, odd), name, odd) > 0
 
 
-@pytest.mark.parametrize("name", ["merge_album_artists", "top_artists_per_day", "duplicate_recordings", "audit_keys"])
+@pytest.mark.parametrize("name", STREAMS)
+def test_on_odd_tables_with_a_stop_before_and_after_the_second_commit(
+    spark, odd, scattered, written_plans_checked, tmp_path, monkeypatch, name
+):
+    stops = ["before", "after"]
+
+    def commit_or_stop(draft, commit=Draft.commit):
+        if draft.version != 2:
+            return commit(draft)
+        if stops.pop(0) == "after":
+            commit(draft)
+        raise OSError("made-up failure")
+
+    monkeypatch.setattr(Draft, "commit", commit_or_stop)
+    while stops:
+        with pytest.raises(StreamingQueryException, match="made-up"):
+            DEFINED[name](spark, odd, str(tmp_path))
+    assert assert_matches_definition(DEFINED[name](spark, odd, str(tmp_path)), name, odd) > 0
+
+
+@pytest.mark.parametrize("name", [*IGNORE_REPEATED_LINKS, "audit_keys"])
 def test_on_damaged_link_tables_that_repeat_pairs(spark, tmp_path, name):
     rows = odd_rows()
     repeated = {table: rows[table] + rows[table][::3] for table in ("album_artist", "track_artist")}
@@ -37,9 +73,8 @@ def test_on_empty_tables(spark, empty, name):
     assert_matches_definition(DEFINED[name](spark, empty), name, empty)
 
 
-@pytest.mark.exhaustive
-@pytest.mark.parametrize("batches", [1, 7])
-@pytest.mark.parametrize("name", [name for name in DEFINED if name.startswith("stream_")])
+@pytest.mark.parametrize("batches", [1, pytest.param(7, marks=pytest.mark.exhaustive)])
+@pytest.mark.parametrize("name", STREAMS)
 def test_streams_do_not_depend_on_batch_cuts(spark, tmp_path, name, batches):
     data_dir = write_tables(tmp_path, **odd_rows(seed=batches))
     assert_matches_definition(DEFINED[name](spark, data_dir, batches=batches), name, data_dir)

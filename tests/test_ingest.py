@@ -6,7 +6,9 @@ import pytest
 
 from linernotes.plans.catalog.tracks import wide_tracks
 from linernotes.plans.feed.staging import QUARANTINE
-from linernotes.plans.ingest.loads import FILE_REPORT, load_files, load_files_strictly, load_in_batches, load_table
+from linernotes.plans.ingest.batches import ingest_successive_feeds, load_in_batches
+from linernotes.plans.ingest.loads import FILE_REPORT, ingest_catalog, load_files, load_files_strictly, load_table
+from linernotes.plans.ingest.partial import merge_lyrics
 from linernotes.schemas import (
     ALBUM,
     ALBUM_ARTIST,
@@ -20,8 +22,8 @@ from linernotes.schemas import (
     YEAR_COUNT,
 )
 from linernotes.sources.store import Draft, Store, open_tables
-from tests.odd_tables import feed, line
-from tests.support import frame, tuples
+from tests.odd_tables import digest, feed, line
+from tests.support import frame, tuples, write_tables
 
 LINES = [
     line("Dawn", " Ada , Bo ", "  Light ", "2020-01-01", text=" first words ", Genre="pop", Tempo=100, Energy="9"),
@@ -75,7 +77,7 @@ def test_a_load_follows_the_rules_and_a_second_one_changes_nothing(store, tmp_pa
         assert second.folders[table.name] == first.folders[table.name]
 
 
-def test_a_load_resumes_after_a_failure_inside_a_batch(spark, store, monkeypatch):
+def test_a_load_resumes_after_a_failure_inside_a_batch_and_the_next_feed_loads_in_full(spark, store, monkeypatch):
     lines, upsert = frame(spark, TRACK_FEED, feed(LINES)), Draft.upsert
 
     def fail_in_second_batch(draft, table, rows):
@@ -85,14 +87,64 @@ def test_a_load_resumes_after_a_failure_inside_a_batch(spark, store, monkeypatch
 
     with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up"):
         patched.setattr(Draft, "upsert", fail_in_second_batch)
-        load_in_batches(store, lines, "march", batches=2)
+        load_in_batches(store, lines, batches=2)
     halfway = store.snapshot()
     assert tuples(halfway.read(TRACK), "track_id", "title") == [(1, "Dawn"), (2, "Noon"), (3, "")]
     assert not halfway.has(YEAR_COUNT)
 
-    finished = load_in_batches(Store(spark, store.root), lines, "march", batches=1)
+    finished = load_in_batches(Store(spark, store.root), lines, batches=1)
     assert_holds_all_lines(finished)
-    assert load_in_batches(store, lines, "march", batches=2).version == finished.version == 2
+    assert finished.version == 2 and not any(name.startswith("loaded_") for name in finished.progress)
+
+    next_feed = frame(spark, TRACK_FEED, feed([line(f"New {number}") for number in range(4)]))
+    assert load_in_batches(store, next_feed, batches=1).read(TRACK).count() == 5 + 4
+
+
+def test_loading_an_archive_twice_quarantines_each_line_once_under_its_own_numbers(spark, tmp_path):
+    archive = [(10, 3, "{cut"), (20, 3, line("Dawn")), (35, 7, "{cut"), (40, 7, "\ufeff{\n")]
+    data_dir = write_tables(tmp_path / "in", track_feed=archive)
+    for _ in range(2):
+        ingest_catalog(spark, data_dir, str(tmp_path / "out"))
+    quarantine = open_tables(spark, str(tmp_path / "out")).read(QUARANTINE)
+    assert tuples(quarantine, "line_no", "file_no", "raw_line") == [archive[0], *archive[2:]]
+
+
+def test_successive_feeds_keep_a_ledger_that_a_stop_does_not_change(spark, tmp_path, monkeypatch):
+    # The first file changes a stored track and the second changes it back, in another batch of the same load.
+    archive = [(5, -2, line("Dusk", Genre="rock")), (6, -2, "{cut"), (7, -2, line("Dawn", "Ada", "Light", text="a"))]
+    archive += [(1, 9, ""), (2, 9, line("Dusk")), (3, 10, line("Dawn", "Ada", "Light", text="b", Tempo=9))]
+    archive += [(4, 10, "{cut"), (8, 10, line("Noon", "Bo"))]
+    stored = {"track": [(1, digest("dusk|||"), "Dusk", None, None, None, None, False)], "track_artist": [(7, 7)] * 2}
+    data_dir, commit = write_tables(tmp_path / "in", track_feed=archive, **stored), Draft.commit
+
+    def stop_inside_the_second_load(draft):
+        if draft.version == 4:
+            raise OSError("made-up failure")
+        return commit(draft)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="made-up"):
+        patched.setattr(Draft, "commit", stop_inside_the_second_load)
+        ingest_successive_feeds(spark, data_dir, str(tmp_path / "out"))
+    expected = {
+        "artist": [(1, 0, 1), (1, 0, 2), (0, 0, 2)],
+        "album": [(1, 0, 1), (0, 0, 1), (0, 0, 1)],
+        "album_artist": [(1, 0, 1), (0, 0, 1), (0, 0, 1)],
+        "track": [(1, 0, 2), (1, 0, 3), (0, 0, 3)],
+        "track_artist": [(1, 0, 2), (1, 0, 3), (0, 0, 3)],
+        "track_lyrics": [(1, 0, 1), (0, 1, 1), (0, 1, 1)],
+        "audio_feature": [(2, 0, 2), (1, 1, 3), (0, 1, 3)],
+        "quarantine": [(1, 0, 1), (1, 0, 2), (0, 0, 2)],
+    }
+    ledger = sorted((load_no, name, *counts) for name in expected for load_no, counts in enumerate(expected[name], 1))
+    assert tuples(ingest_successive_feeds(spark, data_dir, str(tmp_path / "out"))) == ledger
+
+
+def test_merging_lyrics_adds_missing_tracks_but_leaves_stored_ones_alone(spark, tmp_path):
+    stored = [(1, digest("dusk|||"), "Dusk", None, None, "folk", None, False)]
+    lines = [line("DUSK", Genre="rock", text="a"), line("Dawn", Genre="pop", text="b")]
+    merge_lyrics(spark, write_tables(tmp_path / "in", track=stored, track_feed=feed(lines)), str(tmp_path / "out"))
+    tracks = wide_tracks(open_tables(spark, str(tmp_path / "out")))
+    assert tuples(tracks, "title", "genre", "lyrics") == [("Dawn", "pop", "b"), ("Dusk", "folk", "a")]
 
 
 def test_a_refused_file_writes_nothing_and_rebuilds_nothing(store, tmp_path):

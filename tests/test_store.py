@@ -8,11 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from linernotes.plans.catalog.upkeep import compact_tables
-from linernotes.schemas import LIKE_EVENT, TRACK, Table
+from linernotes.schemas import ALBUM_ARTIST, LIKE_EVENT, TRACK, Table
 from linernotes.session import concurrently, materialize, scratch_path, workspace
 from linernotes.sources.files import Files
-from linernotes.sources.store import PublishConflict, Store, open_tables
-from tests.support import at, frame, scanned_files, tuples, write_table
+from linernotes.sources.store import MAX_FOLDERS, PublishConflict, Store, open_tables
+from tests.support import at, frame, scanned_files, scanned_rows, tuples, write_table
 
 SCORE = Table("score", {"name": "string", "points": "int"}, key=("name",))
 
@@ -81,6 +81,25 @@ def test_patches_do_not_pile_up(store):
     assert len(latest.folders["score"]) <= 3
 
 
+def test_fifty_small_batches_leave_few_folders_and_do_not_rewrite_the_large_one(spark, store):
+    draft = store.begin()
+    draft.append(SCORE, spark.range(50_000).selectExpr("md5(string(id)) AS name", "-1 AS points"))
+    (large,), expected = draft.commit().folders["score"], {}
+    for batch in range(50):
+        action, name = ("append", f"new {batch}") if batch % 2 else ("upsert", f"hot {batch % 3}")
+        latest, expected[name] = publish(store, action, [(name, batch)]), batch
+        assert len(latest.folders["score"]) <= MAX_FOLDERS and latest.rows_written == {"score": 1}
+    assert large in latest.folders["score"]
+    assert tuples(latest.read(SCORE).where("points >= 0")) == sorted(expected.items())
+
+
+def test_one_artist_s_links_are_read_without_most_others(spark, store):
+    draft = store.begin()
+    draft.append(ALBUM_ARTIST, spark.range(0, 400_000, 1, 1).selectExpr("id AS album_id", "id % 1000 AS artist_id"))
+    links = draft.commit().read(ALBUM_ARTIST).where("artist_id = 507")
+    assert links.count() == 400 and scanned_rows(links) <= 40_000
+
+
 def test_one_day_is_read_without_the_others(store):
     for first_id in (0, 10):
         draft = store.begin()
@@ -121,6 +140,11 @@ def test_pending_input_can_lie_beside_a_store(store, tmp_path):
     assert both.read(SCORE).count() == both.read(LIKE_EVENT).count() == 1
 
 
+def test_a_comma_in_a_folder_s_name_joins_nothing(spark, tmp_path):
+    write_table(tmp_path / "May 1, 2025/score.parquet", SCORE, [("a", 1)])
+    assert open_tables(spark, str(tmp_path / "May 1, 2025")).read(SCORE).count() == 1
+
+
 def test_only_folders_that_nobody_needs_are_listed_as_unused(store):
     first = publish(store, "append", [("a", 1)])
     publish(store, "replace", [("a", 2)])

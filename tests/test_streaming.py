@@ -1,14 +1,22 @@
+from contextlib import nullcontext
+from itertools import permutations
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from linernotes.plans.likes.recording import ACCEPTED_LIKE, REFUSED_LIKE
+from linernotes.plans.likes.recording import ACCEPTED_LIKE, REFUSED_LIKE, record_likes
 from linernotes.schemas import API_REQUEST, LIKE_COUNTER, LIKE_EVENT
 from linernotes.sources import ndjson
 from linernotes.sources.inbox import stream_table
 from linernotes.sources.store import Draft, Store, open_tables
 from linernotes.streaming import alerts, charts, settled
 from linernotes.streaming.feed import load_lines
-from linernotes.streaming.requests import count_and_chart_requests, count_requests
+from linernotes.streaming.requests import (
+    count_and_chart_requests,
+    count_requests,
+    stream_like_counters,
+    stream_like_log,
+)
 from linernotes.streaming.runner import apply_once, start_stream
 from tests.support import at, frame, tuples, write_table, write_tables
 from tests.test_ingest import LINES, assert_holds_all_lines
@@ -57,6 +65,23 @@ def test_late_copies_and_a_replayed_batch_count_nothing_twice(spark, store, tmp_
     assert tuples(published.read(REFUSED_LIKE), "request_id", "status") == [(2, "unknown_track")]
 
 
+@pytest.mark.parametrize("jobs", list(permutations([stream_like_log, stream_like_counters, record_likes])))
+def test_the_like_jobs_in_any_order_count_each_like_once_or_say_why_not(spark, tmp_path, jobs):
+    data_dir = write_tables(
+        tmp_path / "in",
+        track=[(1, "hash", "Song", None, None, None, None, False)],
+        track_like_counter=[(1, 5)],
+        api_request=[(request_id, at(), "like", 1) for request_id in range(3)],
+    )
+    for done, job in enumerate(jobs):
+        too_late = job is record_likes and stream_like_counters in jobs[:done]
+        with pytest.raises(ValueError, match="already counted") if too_late else nullcontext():
+            result = job(spark, data_dir, str(tmp_path / "out"), *([] if job is record_likes else [1]))
+            assert result.count() == (1 if job is stream_like_counters else 3)
+    published = open_tables(spark, str(tmp_path / "out"))
+    assert (tuples(published.read(LIKE_COUNTER), "like_count"), published.read(LIKE_EVENT).count()) == ([(8,)], 3)
+
+
 def test_requests_reach_counters_charts_and_alerts_in_one_version(spark, store):
     requests = frame(spark, API_REQUEST, [(number, at(seconds=number), "like", 7) for number in range(10)])
     apply_once(store, "likes", count_and_chart_requests, requests, batch_id=0)

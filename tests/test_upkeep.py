@@ -1,14 +1,21 @@
+from collections import Counter
+from urllib.parse import urlparse
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from linernotes.plans.albums.counts import rebuild_artist_year_counts
 from linernotes.plans.audits.constraints import audit_foreign_keys
-from linernotes.plans.catalog.upkeep import SchemaViolation, delete_cascade, publish_snapshot
+from linernotes.plans.catalog.consolidation import ARTIST_REDIRECT, consolidate_artists
+from linernotes.plans.catalog.layout import arrange_catalog_for_lookups, rows_with_id
+from linernotes.plans.catalog.repair import orphans_of, repair_catalog, verify
+from linernotes.plans.catalog.upkeep import SchemaViolation, apply_deletes, delete_cascade, publish_snapshot
 from linernotes.plans.ingest.ids import last_used_id
-from linernotes.schemas import ALBUM, ARTISTS, STORED_TABLES, YEAR_COUNT
+from linernotes.plans.likes.events import likes_per_track
+from linernotes.schemas import ALBUM, ALBUM_ARTIST, ARTISTS, DELETE_REQUEST, LIKE_EVENT, STORED_TABLES, YEAR_COUNT
 from linernotes.sources.store import Store, open_tables
-from tests.support import at, frame, scanned_files, tuples, write_tables
+from tests.support import at, executed_plan, frame, run_sql, scanned_files, scanned_rows, tuples, write_tables
 
 
 def assert_reads_one_year_alone(table):
@@ -65,3 +72,65 @@ def test_a_delete_updates_the_yearly_counts_and_retires_the_id(spark, tmp_path):
     after = open_tables(spark, str(tmp_path / "out"))
     assert tuples(after.read(YEAR_COUNT)) == [(2020, 1, 1)]
     assert last_used_id(after, ARTISTS) == 2
+
+
+def test_a_delete_rewrites_only_its_days_of_the_log_and_adds_no_join_to_reading_it(spark, tmp_path, configure):
+    tracks = [(track, f"hash{track}", "", None, None, None, None, False) for track in (1, 2)]
+    store = Store(spark, str(tmp_path / "out"), open_tables(spark, write_tables(tmp_path / "in", track=tracks)))
+    draft = store.begin()
+    draft.append(LIKE_EVENT, frame(spark, LIKE_EVENT, [(1, 1, at()), (2, 2, at()), (3, 2, at(days=1))]))
+    draft.commit()
+    apply_deletes(store, frame(spark, DELETE_REQUEST, [(1, at(), None, None, 1)]))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert tuples(store.snapshot().read(LIKE_EVENT), "event_id") == [(2,), (3,)]
+    assert store.snapshot().rows_written[LIKE_EVENT.name] == 1
+    assert "Join" not in executed_plan(likes_per_track(store.snapshot()))
+
+
+def test_a_repair_keeps_what_it_removes_and_leaves_nothing_to_repair(spark, odd, tmp_path):
+    with pytest.raises(SchemaViolation, match="album_artist, audio_feature, track, "):
+        verify(open_tables(spark, odd))
+    repair_catalog(spark, odd, str(tmp_path))
+    after = open_tables(spark, str(tmp_path))
+    kept_and_removed = after.read(LIKE_EVENT).union(after.read(orphans_of(LIKE_EVENT)))
+    assert tuples(kept_and_removed) == tuples(open_tables(spark, odd).read(LIKE_EVENT))
+    assert repair_catalog(spark, str(tmp_path)).collect() == []
+
+
+def test_duplicates_need_company_and_no_common_track_and_chain_up(spark, tmp_path):
+    # 1 and 2 share an album, 2 and 3 a collaborator, 4 and 5 a track, and 6 only looks like 1.
+    keys = ["marlow", "marlaw", "marlax", "stone", "stona", "merlow", "guest"]
+    data_dir = write_tables(
+        tmp_path / "in",
+        artist=[(number, key.title(), key) for number, key in enumerate(keys, 1)],
+        album=[(1, "A", None, "a|null", 2020), (2, "B", None, "b|null", 2021)],
+        album_artist=[(1, 1), (1, 2), (2, 3), (2, 4), (2, 5), (9, 3), (9, 6), (9, 1)],
+        track=[(track, f"hash{track}", "", None, None, None, None, False) for track in (1, 2, 3)],
+        track_artist=[(1, 2), (1, 7), (2, 3), (2, 7), (3, 4), (3, 5)],
+    )
+    assert tuples(consolidate_artists(spark, data_dir, str(tmp_path / "out"))) == [
+        *((artist, 1, "Marlow", 2, 2) for artist in (1, 2, 3)),
+        (4, 4, "Stone", 1, 1),
+        (5, 5, "Stona", 1, 1),
+        (6, 6, "Merlow", 0, 0),
+        (7, 7, "Guest", 0, 2),
+    ]
+    after = open_tables(spark, str(tmp_path / "out"))
+    assert tuples(after.read(ARTIST_REDIRECT)) == [(2, "marlaw", 1), (3, "marlax", 1)]
+    assert tuples(after.read(ALBUM_ARTIST)) == [(1, 1), (2, 1), (2, 4), (2, 5), (9, 1), (9, 6)]
+
+
+def test_arranged_tables_keep_their_rows_in_ordered_blocks_of_which_a_lookup_reads_few(spark, sample, tmp_path):
+    report = tuples(arrange_catalog_for_lookups(spark, sample, str(tmp_path)))
+    after = open_tables(spark, str(tmp_path))
+    for table in STORED_TABLES:
+        stored = run_sql(sample, f"SELECT {', '.join(table.columns)} FROM {table.name}")
+        assert tuples(after.read(table), *table.key) == tuples(stored, *table.key)
+        _, ids, counts, firsts, lasts = zip(*(row for row in report if row[0] == table.name))
+        assert dict(zip(ids, counts)) == Counter(stored[table.lookup_order[0]].to_pylist())
+        blocks = [pq.read_metadata(urlparse(path).path).num_rows for path in after.read(table).inputFiles()]
+        assert (firsts[0], lasts[-1]) == (1, len(blocks)) and {b - a for a, b in zip(lasts, firsts[1:])} <= {0, 1}
+        assert max(blocks) <= max(len(stored) / 8, 1000) and len(stored) >= 100 * (len(blocks) - (len(blocks) == 1))
+    track, likes = min(tuples(likes_per_track(after)), key=lambda row: row[1])
+    found = rows_with_id(after, LIKE_EVENT, track)
+    assert found.count() == likes and scanned_rows(found) <= after.read(LIKE_EVENT).count() / 4
