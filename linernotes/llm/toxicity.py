@@ -24,6 +24,7 @@ from linernotes.session import materialize, materialize_and_measure, workspace
 GRAM_SIZES = (3, 4, 5, 6)
 THRESHOLD = 0.5
 MAX_ROWS_PER_CLASS = 10_000
+WINDOW_CHARACTERS, WINDOW_STRIDE = 4000, 3000
 
 _HASH_BITS = 22
 # An n-gram is a feature if the G-test finds it commoner in toxic texts at p < 0.001.
@@ -45,12 +46,21 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, how likely a whole text of any length is toxic. Null and empty texts get the bias alone."""
+        """From 0 to 1, how likely a whole text is toxic. Null and empty texts get the bias alone, which is below 0.5.
+
+        A long text scores as the worst of the overlapping windows that cover it, so it cannot dilute a toxic passage.
+        """
         return in_batches(self._score_texts, "double", text_of(text))
 
     def _score_texts(self, texts: list[str]) -> np.ndarray:
-        rows, columns, rates = _rates(texts, self.grams)
-        return _sigmoid(self.bias + np.bincount(rows, rates * self.weights[columns], len(texts)))
+        windows, firsts = [], []
+        for text in texts:
+            last = max(len(text) - WINDOW_CHARACTERS, 0)
+            firsts.append(len(windows))
+            windows += [text[start : start + WINDOW_CHARACTERS] for start in (*range(0, last, WINDOW_STRIDE), last)]
+        rows, columns, rates = _rates(windows, self.grams)
+        evidence = np.bincount(rows, rates * self.weights[columns], len(windows))
+        return _sigmoid(self.bias + np.maximum.reduceat(evidence, firsts))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows_per_class: int = MAX_ROWS_PER_CLASS) -> ToxicityModel:

@@ -61,7 +61,7 @@ def test_a_bounded_sample_fitted_in_several_shards_learns_the_same(spark, monkey
 def test_odd_rows(spark, model):
     long = prose(300_000, 1)
     rows = [(1, None), (2, ""), (3, "?!"), (4, "zur"), (5, "buk"), (6, long), *[(None, made_up(301))] * 2]
-    rows += [(8, made_up(304).upper()), (9, long + " zurbuk gwyxxy" * 5000)]
+    rows += [(8, made_up(304).upper()), (9, long + " zurbuk gwyxxy" * 5)]
     docs = cluttered(table(spark, DOCUMENTS, rows)).coalesce(1)
     scores = values_of(docs, model.score("text"))
     assert scores[0] == scores[1] == scores[2] == pytest.approx(1 / (1 + np.exp(-model.bias)))
