@@ -138,21 +138,25 @@ def _regress(shard: pa.Table, grams: np.ndarray, ratios: np.ndarray, prior: floa
 
     Coefficients stay positive, so that no harmless phrase can excuse a text.
     """
-    parts, done = [], 0
+    # The sparse matrix stays in its pieces, at eight bytes an entry, so that a step needs little more memory.
+    parts = []
     for piece in (piece for batch in shard.to_batches() for piece in pieces(batch)):
         rows, columns, rates = _rates(piece["text"].to_pylist(), grams)
-        parts.append((done + rows, columns, rates * ratios[columns]))
-        done += len(piece)
-    labels, (rows, columns, values) = shard["toxic"].to_numpy(), map(np.concatenate, zip(*parts))
+        entries = np.bincount(rows, minlength=len(piece))
+        parts.append((piece["toxic"].to_numpy(), entries, np.int32(columns), np.float32(rates * ratios[columns])))
     # The rarer class is weighted half of the way to balance.
-    importance = np.where(labels == 1, np.exp(-prior / 2), 1.0)
+    importance = np.array([1, np.exp(-prior / 2)])
     coefficients, bias = np.zeros(len(ratios)), np.array([prior])
     optimiser = Adam([coefficients, bias], [0.03, 0.2], _STEPS)
     for _ in range(_STEPS):
-        scores = _sigmoid(bias + np.bincount(rows, coefficients.take(columns) * values, len(labels)))
-        errors = importance * (scores - labels)
-        slopes = np.bincount(columns, errors.take(rows) * values, len(ratios))
-        optimiser.step([slopes + share * (_L1 + _L2 * coefficients), errors.sum(keepdims=True)])
+        slopes, bias_slope = share * (_L1 + _L2 * coefficients), np.zeros(1)
+        for labels, entries, columns, values in parts:
+            logits, filled = bias.repeat(len(labels)), entries > 0
+            logits[filled] += np.add.reduceat(coefficients.take(columns) * values, (entries.cumsum() - entries)[filled])
+            errors = importance[labels] * (_sigmoid(logits) - labels)
+            slopes += np.bincount(columns, errors.repeat(entries) * values, len(ratios))
+            bias_slope += errors.sum()
+        optimiser.step([slopes, bias_slope])
         np.maximum(coefficients, 0, out=coefficients)
         np.minimum(bias, _MAX_BIAS, out=bias)
     return pa.table({"bias": share * bias, "coefficients": pa.array([share * coefficients], pa.list_(pa.float64()))})
