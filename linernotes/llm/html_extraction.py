@@ -7,38 +7,45 @@ and a comment section makes noise of the fine paragraphs inside it. Text is kept
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
 from linernotes.llm.adam import Adam
 from linernotes.llm.batches import in_batches
-from linernotes.llm.html_features import FEATURES, Forest
+from linernotes.llm.html_features import LAYOUT_FEATURES, Forest
 from linernotes.llm.html_tree import parse_page
 from linernotes.llm.tables import bounded_sample, text_of
 from linernotes.llm.tree_crf import BEGIN, KEEP, edge_marginals
 
 MAX_TRAINING_PAGES = 5000
 
-_PAGES_PER_STEP, _STEPS, _RATE, _L2 = 50, 400, 0.25, 2e-5
+_PAGES_PER_STEP, _STEPS, _RATE = 50, 400, 0.25
+# Names mean much the same on every site while layouts differ, so the weights of layout features are held back more.
+_LAYOUT_L2, _NAME_L2 = 1e-3, 1e-5
 
 
 @dataclass(frozen=True)
 class ContentModel:
-    """Five weights per hashed feature.
+    """The feature numbers of the `names` met in training, and five weights per feature.
 
     They say how well a node frames the article, begins it, and belongs to it if its parent does; one is added to
     all of these, so that what is learned about a name in one place holds in the others; one is for how it reads.
     """
 
+    names: dict[str, int]
     weights: np.ndarray
 
     def main_text(self, html: Column | str) -> Column:
         """The content blocks of a whole page in order, with references decoded and single spaces in and between.
 
         A page that is null or empty, or has no content, gives the empty string. Any markup is accepted.
+        Each row is handled alone and whole, so repeats get equal results, other columns do not matter, and no rows
+        give no rows.
         """
         return in_batches(self._main_texts, "string", text_of(html))
 
@@ -63,10 +70,10 @@ class ContentModel:
         by_role = [narrow, begin, (keep + drop) * dropped - drop]
         counts = np.diff(forest.feature_starts, append=len(forest.features))
         slopes = np.repeat([*by_role, sum(by_role), keep * forest.shares], counts, axis=1)
-        return np.stack([np.bincount(forest.features, slope, FEATURES) for slope in slopes], dtype=np.float32)
+        return np.stack([np.bincount(forest.features, slope, self.weights.shape[1]) for slope in slopes])
 
     def _blocks(self, pages: list[str]) -> list[list[tuple[str, float]]]:
-        forest = Forest([parse_page(page) for page in pages])
+        forest = Forest([parse_page(page) for page in pages], self.names.get)
         edges = edge_marginals(forest.parents, forest.levels, self._potentials(forest)[0])
         nodes = list(zip(forest.texts, (edges[BEGIN] + edges[KEEP]).tolist()))
         return [[node for node in nodes[start:end] if node[0]] for start, end in zip(forest.starts, forest.starts[1:])]
@@ -86,18 +93,22 @@ def train_content_model(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES
 
 def fit_content_model(labelled: Sequence[tuple[str, str]]) -> ContentModel:
     """Maximise the conditional likelihood of the labelled pages' true states."""
-    model = ContentModel(np.zeros((5, FEATURES), np.float32))
+    names = defaultdict(count(LAYOUT_FEATURES).__next__)
     runs = (labelled[start : start + _PAGES_PER_STEP] for start in range(0, len(labelled), _PAGES_PER_STEP))
-    batches = [_with_true_edges(*zip(*run)) for run in runs]
+    batches = [_with_true_edges(*zip(*run), names.__getitem__) for run in runs]
+    model = ContentModel(dict(names), np.zeros((5, LAYOUT_FEATURES + len(names)), np.float32))
     optimiser = Adam([model.weights], _RATE, _STEPS)
+    decay = np.repeat([_LAYOUT_L2, _NAME_L2], [LAYOUT_FEATURES, len(names)])
     for step in range(_STEPS if batches else 0):
-        optimiser.step([model._gradient(*batches[step % len(batches)]) / _PAGES_PER_STEP + _L2 * model.weights])
+        optimiser.step([model._gradient(*batches[step % len(batches)]) / _PAGES_PER_STEP + decay * model.weights])
     return model
 
 
-def _with_true_edges(pages: Sequence[str], main_texts: Sequence[str]) -> tuple[Forest, np.ndarray]:
+def _with_true_edges(
+    pages: Sequence[str], main_texts: Sequence[str], number_of: Callable[[str], int | None]
+) -> tuple[Forest, np.ndarray]:
     """Content begins at the lowest container that holds all main text. Nodes with none of it are noise."""
-    forest, is_main = Forest([parse_page(page) for page in pages]), []
+    forest, is_main = Forest([parse_page(page) for page in pages], number_of), []
     for main_text, start, end in zip(main_texts, forest.starts, forest.starts[1:]):
         wanted = {" ".join(line.split()) for line in main_text.splitlines()} - {""}
         is_main += [text in wanted for text in forest.texts[start:end]]

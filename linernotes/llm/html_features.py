@@ -1,17 +1,17 @@
-"""Many pages as one forest of nodes with hashed features: what each is called, and where the page's text lies."""
+"""Many pages as one forest of nodes with features: what each is called, and where the page's text lies."""
 
 from __future__ import annotations
 
 import re
-import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain
 
 import numpy as np
 
 from linernotes.llm.html_tree import TEXT, Node, attribute_values, is_hidden
 
-FEATURES = 1 << 16
+# Features below this number describe a node's place in the page; the others are names.
+LAYOUT_FEATURES = 1536
 
 _NAMING_ATTRIBUTES = ("id", "class", "role", "itemprop", "aria-label")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -23,11 +23,11 @@ _SHARES = (0.02, 0.1, 0.25, 0.5, 0.75, 0.95)
 class Forest:
     """The nodes of several pages in one list; page `i` has those from `starts[i]` to `starts[i + 1]`.
 
-    Node `i` has the hashed `features` from `feature_starts[i]` on, and `shares[i]` of its page's text at or below
-    it. `levels` lists the nodes of each depth.
+    Node `i` has the `features` from `feature_starts[i]` on, and `shares[i]` of its page's text at or below it.
+    `levels` lists the nodes of each depth. `number_of` gives a name's feature, or None if it is unknown.
     """
 
-    def __init__(self, pages: Sequence[list[Node]]):
+    def __init__(self, pages: Sequence[list[Node]], number_of: Callable[[str], int | None]):
         sizes = [len(nodes) for nodes in pages]
         parents, depths, tags, attributes, self.texts, linked = zip(*chain.from_iterable(pages))
         self.starts = np.cumsum([0, *sizes])
@@ -39,7 +39,7 @@ class Forest:
 
         numbers: dict[tuple[str, str], int] = {}
         kinds = np.array([numbers.setdefault(name, len(numbers)) for name in zip(tags, attributes)])
-        names = [_name_features(*name) for name in numbers]
+        names = [list(filter(None, map(number_of, _names(*element)))) for element in numbers]
         self.is_prose = np.array([tag in _PROSE for tag, _ in numbers])[kinds]
         layout = self._layout_features(np.array([tag for tag, _ in numbers], object), kinds, np.array(linked))
         counts = np.array([len(features) for features in names])[kinds] + layout.shape[1]
@@ -100,10 +100,8 @@ class Forest:
         return np.stack([(place * 3 + role) * 32 + value for place, value in enumerate(measures)], axis=1)
 
 
-def _name_features(tag: str, attributes: str) -> list[int]:
+def _names(tag: str, attributes: str) -> list[str]:
     """The tag, and the words of the element's names both whole and by their first letters."""
     values = attribute_values(attributes)
     words = {word.lower() for name in _NAMING_ATTRIBUTES for word in _NAME_WORD.findall(values.get(name, ""))}
-    features = {f"<{tag}>", *words, *(f"{word[:4]}-" for word in words), *(["[hidden]"] * is_hidden(attributes))}
-    # The first places belong to the layout features.
-    return sorted(2048 + zlib.crc32(feature.encode()) % (FEATURES - 2048) for feature in features)
+    return sorted({f"<{tag}>", *words, *(f"{word[:4]}-" for word in words), *["[hidden]"] * is_hidden(attributes)})

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from linernotes.llm.html_extraction import ContentModel, _with_true_edges, train_content_model
-from linernotes.llm.html_features import FEATURES
+from linernotes.llm.html_features import LAYOUT_FEATURES
 from linernotes.llm.html_tree import parse_page
 from linernotes.llm.tree_crf import BEGIN, DROP, KEEP, NARROW, edge_marginals
 from tests.llm.support import cluttered, prose, table, values_of
@@ -84,13 +84,13 @@ def test_blocks_and_their_parents(page, blocks):
 
 def test_marginals_and_gradients_agree_with_listing_every_labelling():
     generator = np.random.default_rng(0)
-    forest, true = _with_true_edges([SMALL_PAGE], ["one\nthree"])
-    weights, step = generator.normal(0, 0.2, (5, FEATURES)), generator.normal(0, 1e-7, (5, FEATURES))
-    potentials, moved = (ContentModel(values)._potentials(forest)[0] for values in (weights, weights + step))
+    forest, true = _with_true_edges([SMALL_PAGE], ["one\nthree"], {}.get)
+    weights, step = (generator.normal(0, scale, (5, LAYOUT_FEATURES)) for scale in (0.2, 1e-7))
+    potentials, moved = (ContentModel({}, values)._potentials(forest)[0] for values in (weights, weights + step))
     marginals, log_total = enumerated(forest, potentials)
     assert edge_marginals(forest.parents, forest.levels, potentials) == pytest.approx(marginals)
     change = enumerated(forest, moved)[1] - log_total - ((moved - potentials) * true).sum()
-    assert (ContentModel(weights)._gradient(forest, true) * step).sum() == pytest.approx(change, rel=1e-3)
+    assert (ContentModel({}, weights)._gradient(forest, true) * step).sum() == pytest.approx(change, rel=1e-3)
 
 
 def test_held_out_pages(spark, model):
