@@ -98,6 +98,9 @@ def canonical_chat(record: Column | str, layouts: Layouts = LAYOUTS) -> Column:
     order of fields and the length of lists do not matter. A null role or text is empty, a list of text parts is
     joined, and any other value is its JSON. A record that fits no layout keeps its fingerprint and has null
     turns; one that is null or not JSON has no fingerprint either.
+
+    Each row is handled alone and whole, so repeats get equal results, other columns do not matter, and no rows
+    give no rows.
     """
     returns = f"struct<fingerprint string, layout string, turns {TURNS}>"
     return in_batches(partial(_convert, layouts=layouts), returns, text_of(record))

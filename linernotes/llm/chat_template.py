@@ -27,6 +27,7 @@ def format_chat(turns: Column, loss_roles: tuple[str, ...] = ("assistant",)) ->
 
     The spans, in code points, cover exactly the texts of the `loss_roles`. Roles are percent-encoded. A null
     turn, role or text counts as empty, no turns give an empty text, and a null array gives null.
+    Nothing is cut, however long, and repeated turns all stay.
     """
     returns = "struct<text string, loss_spans array<struct<start int, end int>>>"
     return per_row(partial(_format, loss_roles=loss_roles), returns, turns)

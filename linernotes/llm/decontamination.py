@@ -51,7 +51,7 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where (doc_id, text) rows overlap (item_id, text) rows: doc_id, document_key, item_id, start, end.
 
     There is one row for each alignment of a document with an item that has an overlap; the span, in code
-    points, runs from its first overlap to its last. Texts are read once and never shuffled.
+    points, runs from its first overlap to its last. Texts of any length are read whole, and never shuffled.
 
     Null and empty texts, and items of under `MIN_ITEM_TOKENS` tokens, overlap nothing. Null ids are reported
     as null, and repeated rows of either table once. Other columns are ignored. No rows give no rows.

@@ -58,9 +58,9 @@ def mix_sources(
     unused. A source's words taken miss its target by at most half a document. Reruns agree on any cluster.
 
     The null source is a source like any other. One without a positive weight, or without words, gets nothing;
-    of several weights the greatest counts. Null texts have no words. Rows with the same id and text count each
-    but are taken or left together. Other columns pass through `rows`, except that `epoch` is replaced. No rows
-    give no rows.
+    of several weights the greatest counts. Null and empty texts have no words, and no text is ever cut. Rows with
+    the same id and text count each but are taken or left together. Other columns pass through `rows`, except that
+    `epoch` is replaced. No rows give no rows.
     """
     if budget < 0 or max_epochs < 0:
         raise ValueError("budget and max_epochs cannot be negative")

@@ -35,6 +35,9 @@ def personal_spans(text: Column | str, tagger: SpanTagger) -> Column:
 
     All pattern spans stay, and come first in a tie. A tagged span is added unless one of them contains it.
     Null and empty texts have no spans.
+
+    Each row is handled alone and whole, so repeats get equal results, other columns do not matter, and no rows
+    give no rows.
     """
     returns = "array<struct<kind string, start int, end int, by_pattern boolean>>"
     return in_batches(partial(_find, tagger=tagger), returns, text_of(text))

@@ -52,8 +52,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Of the `n_active` entries in force for it, the one with the longest domain and then path decides; at a tie,
     `allow` does, and then the last list by name. Case, scheme, user, port, query and fragment do not matter.
 
-    Every row stays, repeats included. One without a host or a time has no active entry and is not blocked.
-    Other columns pass through, except that `verdict` is replaced. Empty tables are fine.
+    Every row stays, repeats included. One whose URL is null or has no host, or whose time is null, has no active
+    entry and is not blocked; nor is any without entries. URLs may be of any length. Other columns pass through,
+    except that `verdict` is replaced. No rows give no rows.
     """
     depth = F.array(F.max(F.size(_labels("pattern"))), F.max(F.size(_segments("pattern"))))
     intervals, (labels, segments) = materialize_and_measure(validity_intervals(entries), "intervals", depth)

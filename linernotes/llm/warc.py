@@ -73,8 +73,8 @@ def write_archives(
     records. Executors reach `folder` through pyarrow, so it can be a shared mount, HDFS or an object store.
 
     Null html is an empty payload, a null or empty URL is `about:blank`, and a missing time is the epoch. A null
-    id is read back as null. A repeated row gives the same record again. Other columns are ignored, and no rows
-    give an empty manifest.
+    id is read back as null. A repeated row gives the same record again, and no payload is ever cut. Other columns
+    are ignored, and no rows give an empty manifest.
     """
     spark = pages.sparkSession
     folder = Files(spark, folder).root
