@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linernotes.operators.ordering import SLICE, aggregate_before, number_rows
+from linernotes.operators.ordering import SLICE, aggregate_before, bigint_array, number_rows
 from linernotes.session import materialize, materialize_and_measure
 from linernotes.sources.inbox import inbox_reader
 
@@ -91,8 +92,21 @@ def restored_line() -> Column:
 
 
 def write_lines(feed: DataFrame, folder: str) -> None:
-    """Restore an archived feed table as evenly sized files whose names and lines follow `line_no`."""
-    feed.orderBy("line_no").select(restored_line()).write.text(folder, lineSep="\n")
+    """Restore a scan of an archived feed table as files whose paths and lines follow `line_no`.
+
+    An archive that was written as it arrived has its own run of lines in every split, and is then not shuffled.
+    """
+    split = F.spark_partition_id()
+    runs = sorted(feed.groupBy(split).agg(F.min("line_no"), F.max("line_no")).collect(), key=lambda run: run[1])
+    if any(earlier[2] >= later[1] for earlier, later in pairwise(runs)):
+        feed.orderBy("line_no").select(restored_line()).write.text(folder, lineSep="\n")
+        return
+    by_split = {split_no: (place, first, last) for place, (split_no, first, last) in enumerate(runs)}
+    listed = [by_split.get(split_no, (None,) * 3) for split_no in range(max(by_split, default=0) + 1)]
+    place, first, last = (F.get(bigint_array(values), split) for values in zip(*listed))
+    place = F.when(F.col("line_no").between(first, last), place).otherwise(F.raise_error("the feed's splits changed"))
+    placed = feed.withColumn("place", place).sortWithinPartitions("place", "line_no")
+    placed.select("place", restored_line()).write.partitionBy("place").text(folder, lineSep="\n")
 
 
 def write_deliveries(feed: DataFrame, folder: str) -> None:

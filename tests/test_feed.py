@@ -14,7 +14,7 @@ from linernotes.sources import ndjson
 from linernotes.sources.store import open_tables
 from tests.brute_force import decode_line
 from tests.odd_tables import feed, line
-from tests.support import frame, tuples, write_tables
+from tests.support import tuples, write_table, write_tables
 
 NUMBERS = ["7", "-0", "7.9", "-7.9", "1e2", "1E+999", "1e-999"]
 NUMBERS += ["2147483647.99999999999999999", "2147483648", "-2147483648.5"]
@@ -102,9 +102,15 @@ def test_lines_keep_their_order_across_splits_and_files(spark, configure, tmp_pa
     assert lines.where("line_no = 403").first().origin.endswith("/feed-10.gz:3")
 
 
-def test_restored_files_hold_one_line_per_row(spark, scattered, tmp_path):
+@pytest.mark.parametrize("splits_interleave", [False, True])
+def test_restored_files_hold_one_line_per_row(spark, scattered, tmp_path, splits_interleave):
     texts = ["\ufeff{}", '{"song":\n"x"}', '{"song":"x\ny"}', "", "{}\r", *(line(number) for number in range(20))]
-    ndjson.write_lines(frame(spark, TRACK_FEED, feed(texts)[::-1]), f"{tmp_path}/f")
+    rows = feed(texts)[::-1]
+    for part in range(3):
+        share = rows[part::3] if splits_interleave else rows[10 * part : 10 * part + 10]
+        write_table(tmp_path / f"archive/{part}.parquet", TRACK_FEED, share)
+    ndjson.write_lines(spark.read.parquet(f"{tmp_path}/archive"), f"{tmp_path}/f")
+    assert (tmp_path / "f/place=2").exists() != splits_interleave
     verdicts = tuples(decode(numbered(spark, tmp_path / "f").lines), "line_no", "verdict")
     assert verdicts == [(line_no, decode_line(text)[0]) for line_no, text in enumerate(texts, 1)]
 
