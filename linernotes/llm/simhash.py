@@ -19,7 +19,7 @@ from linernotes.llm.components import label_components
 from linernotes.llm.tables import document_key, text_of
 from linernotes.operators.ordering import bigint_array
 from linernotes.operators.relational import lookup
-from linernotes.session import materialize
+from linernotes.session import materialize, shuffle_partitions
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -48,7 +48,9 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
     if not 0 <= max_distance <= 6:
         raise ValueError("max_distance must be from 0 to 6; beyond that, a ball has over 600,000 variants")
     inner, outer = max_distance // 2, (max_distance + 1) // 2
-    balls = fingerprints.select("fingerprint", F.explode(bigint_array(_flips(outer))).alias("flip"))
+    # Few bytes go in and many come out, so the scan's own splits would be too few.
+    centres = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
+    balls = centres.select("fingerprint", F.explode(bigint_array(_flips(outer))).alias("flip"))
     variants = balls.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant"))
     central = F.when(_distance("fingerprint", "variant") <= inner, F.col("fingerprint"))
     met = variants.select(F.min(central).over(Window.partitionBy("variant")), "fingerprint").toDF("src", "dst")
@@ -63,7 +65,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
     The last two are the smallest fingerprint and `doc_id` reachable in steps of at most `max_distance` bits.
     Null and empty texts form one group with fingerprint 0. Repeated rows each keep their row, and rows that
     share only an id are separate documents. A null id links like any other but never names a component, so a
-    group of only null ids has a null one. Other columns are ignored, and no rows give no rows.
+    group of only null ids has a null one. Texts of any length are read whole. Other columns are ignored, and no
+    rows give no rows.
     """
     columns = ["doc_id", document_key().alias("document_key"), simhash("text", shingle_words).alias("fingerprint")]
     hashed = materialize(docs.select(*columns), "fingerprints")
@@ -75,7 +78,10 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one whole row of each of the `simhash_groups`: that with the smallest id, null last."""
+    """Exactly one whole row of each of the `simhash_groups`: that with the smallest id, null last.
+
+    Rows that tie in their id are told apart by a hash of the text. All columns pass through unchanged.
+    """
     groups = simhash_groups(docs, shingle_words, max_distance)
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "document_key"))["document_key"]
     kept = groups.groupBy("root").agg(first.alias("key")).select("key")
