@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from linernotes.operators.relational import lookup
 from linernotes.session import materialize, materialize_and_measure, scratch_path, workspace
 
-# A task merges its links in runs of this many.
-_LINKS_AT_ONCE = 1_000_000
+# Tasks get about this many links, and never hold more at once. The more meet, the fewer passes are needed.
+_LINKS_AT_ONCE = 500_000
 
 
 def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -51,9 +51,11 @@ def lowest_reachable(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.n
 def _roots(links: DataFrame) -> DataFrame:
     """(node, root) for every linked node but the lowest of its component, which is the root."""
     links = links.toDF("src", "dst").withColumn("moved", F.lit(True))
+    links, count = materialize_and_measure(links, "links", F.count("*"))
     while True:
-        merged = links.mapInArrow(_merge_in_task, "node long, lower long, moved boolean")
-        forest, moved = materialize_and_measure(merged, "links", F.bool_or("moved"))
+        gathered = links.coalesce(1 + count // _LINKS_AT_ONCE)
+        merged = gathered.mapInArrow(_merge_in_task, "node long, lower long, moved boolean")
+        forest, (count, moved) = materialize_and_measure(merged, "links", F.array(F.count("*"), F.count_if("moved")))
         parents = forest.groupBy("node").agg(F.min("lower").alias("parent"))
         if not moved:
             return parents.toDF("node", "root")

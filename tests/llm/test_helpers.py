@@ -3,6 +3,7 @@ import random
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from linernotes.llm import components
 from linernotes.llm.batches import per_row, pieces
 from linernotes.llm.components import label_components
 from linernotes.llm.tables import bounded_sample, text_of
@@ -29,7 +30,8 @@ def test_a_sample_is_bounded_ignores_repeats_and_does_not_depend_on_partitions(s
     assert bounded_sample(rows.repartition(3), 100).collect() == sample != bounded_sample(rows, 100, seed=1).collect()
 
 
-def test_components_of_a_shuffled_chain_and_a_star_around_the_highest_node(spark, scattered):
+def test_components_of_a_shuffled_chain_and_a_star_around_the_highest_node(spark, scattered, monkeypatch):
+    monkeypatch.setattr(components, "_LINKS_AT_ONCE", 100)
     chain = random.Random(0).sample(range(400), 400)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 900)), (450, 450), (999, 500)]
     nodes = table(spark, "node long, first_id long", [(node, -node) for node in range(1000)])
