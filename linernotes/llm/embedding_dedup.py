@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from linernotes.llm.batches import in_batches, pieces
 from linernotes.llm.components import label_components, lowest_reachable
 from linernotes.llm.tables import bounded_sample
-from linernotes.llm.vector_clusters import MAX_CENTRES, SAMPLE_PER_CENTRE, Clusters, unit_rows
+from linernotes.llm.vector_clusters import SAMPLE_PER_CENTRE, Clusters, unit_rows
 from linernotes.llm.vector_graph import SearchGraph, pair_cosines, robust_prune
 from linernotes.operators.ordering import bigint_array
 from linernotes.operators.relational import lookup
@@ -198,10 +198,10 @@ def _search_shard(rows: pa.Table, width: int, settings: GraphSettings) -> pa.Tab
 
     roots, linked_nodes, linked_rows = np.arange(len(rows)), *np.zeros((2, len(rows)), np.int64)
     queries = exact[visitors].astype(np.float32)
-    for asked, found in graph.within(queries, hints, settings.threshold - _SEARCH_SLACK, settings.beam):
-        pairs = np.stack([visitors[asked], members[found]])
-        pairs = pairs[:, is_searcher(*pairs)]
-        pairs = pairs[:, pair_cosines(exact, pairs[0], exact, pairs[1]) >= settings.threshold]
+    for run, asked, found in graph.within(queries, hints, settings.threshold - _SEARCH_SLACK, settings.beam):
+        verified = pair_cosines(exact[visitors[run]], asked, exact[members], found) >= settings.threshold
+        pairs = np.stack([visitors[run][asked], members[found]])
+        pairs = pairs[:, verified & is_searcher(*pairs)]
         np.add.at(linked_nodes, pairs.ravel(), 1)
         np.add.at(linked_rows, pairs.ravel(), copies[pairs[::-1]].ravel())
         roots = lowest_reachable(np.r_[pairs[0], np.arange(len(rows))], np.r_[pairs[1], roots])[1]
@@ -217,11 +217,14 @@ def _searcher_rule(rows: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndar
     clusters = rows["clusters"].combine_chunks()
     homes, ids = pc.list_element(clusters, 0).to_numpy(), rows["node"].to_numpy()
     at_home = homes == rows["cluster"].to_numpy()
-    visits = np.sort(clusters.value_parent_indices().to_numpy() * MAX_CENTRES**2 + clusters.flatten().to_numpy())
+    # Which rows visit the home of which, for the homes that occur here.
+    known_homes, home_nos = np.unique(homes, return_inverse=True)
+    visits = np.zeros((len(rows), len(known_homes) + 1), bool)
+    visited = pc.index_in(clusters.flatten(), pa.array(known_homes)).fill_null(len(known_homes))
+    visits[clusters.value_parent_indices().to_numpy(), visited.to_numpy()] = True
 
     def is_searcher(visitor: np.ndarray, member: np.ndarray) -> np.ndarray:
-        return_visit = member * MAX_CENTRES**2 + homes[visitor]
-        is_mutual = visits.take(np.searchsorted(visits, return_visit), mode="clip") == return_visit
+        is_mutual = visits[member, home_nos[visitor]]
         return at_home[member] & (ids[visitor] != ids[member]) & (~is_mutual | (visitor < member))
 
     return is_searcher

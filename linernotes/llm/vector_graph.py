@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 
 _NODES_AT_ONCE, _QUERIES_AT_ONCE, _PAIRS_AT_ONCE = 64, 512, 4096
+# Fetching the vectors of one listed pair costs as much as this many entries of a matrix product.
+_GATHER_COST = 16
 # Exceeds any distance, so a candidate that carries it is taken only after all others.
 _SECOND_CHOICE = np.float32(4)
 
@@ -50,7 +52,7 @@ class SearchGraph:
         self._table[src[slots < fan_out], slots[slots < fan_out]] = self._dst[slots < fan_out]
 
     def within(self, queries: np.ndarray, hints: np.ndarray, cosine: float, beam: int) -> Iterator[tuple]:
-        """Runs of (query rows, vector rows) with at least that cosine, however many there are.
+        """Per slice of the queries: it, and all (row in it, vector row) pairs found with at least that cosine.
 
         A greedy walk leads to a query's surroundings from the medoid and from the row in `hints`. The range is
         then expanded: every vector inside it has all its neighbours tried, until no new one is inside.
@@ -58,7 +60,7 @@ class SearchGraph:
         for start in range(0, len(queries), _QUERIES_AT_ONCE):
             run = slice(start, start + _QUERIES_AT_ONCE)
             found, asked = self._expand(queries[run], self._walk(queries[run], hints[run], beam), cosine)
-            yield start + asked, found
+            yield run, asked, found
 
     def _walk(self, queries: np.ndarray, hints: np.ndarray, width: int) -> np.ndarray:
         """Each query's `width` nearest vectors among those seen, once all of them have been expanded."""
@@ -94,6 +96,8 @@ class SearchGraph:
 
 def pair_cosines(one: np.ndarray, rows: np.ndarray, other: np.ndarray, other_rows: np.ndarray) -> np.ndarray:
     """The dot products of the listed pairs of rows, in the arrays' precision."""
+    if len(rows) * _GATHER_COST > len(one) * len(other):
+        return (one @ other.T)[rows, other_rows]
     cosines = np.empty(len(rows), one.dtype)
     for start in range(0, len(rows), _PAIRS_AT_ONCE):
         run = slice(start, start + _PAIRS_AT_ONCE)

@@ -68,7 +68,7 @@ def test_the_walk_from_the_medoid_alone_finds_near_copies_in_a_full_shard():
     neighbours = robust_prune(vectors[:2000], settings.degree, settings.alpha)
     graph = SearchGraph(vectors[:2000], np.nonzero(neighbours >= 0)[0], neighbours[neighbours >= 0], 40)
     found = graph.within(vectors[2000:], np.full(2000, graph.medoid), 0.94, settings.beam)
-    assert sum((asked == row).sum() for asked, row in found) >= 0.97 * 2000
+    assert sum((run.start + asked == row).sum() for run, asked, row in found) >= 0.97 * 2000
 
 
 def test_pruning_keeps_one_neighbour_per_direction():
