@@ -2,13 +2,14 @@
 
 A node is a *frame* around the article, *content*, or *noise*. Potentials between parent and child depend on
 the child's features, so evidence moves both ways: an article makes frames of the anonymous elements around it,
-and a comment section makes noise of the fine paragraphs inside it. Text is kept if it is likelier content than not.
+and a comment section makes noise of the fine paragraphs inside it.
+Text is kept if it is at least half as likely to be content as the likeliest text of its page.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -60,26 +61,36 @@ class ContentModel:
         """
         sums = np.add.reduceat(self.weights.take(forest.features, axis=1), forest.feature_starts, axis=1)
         (frames, begins, belongs), reads = sums[:3] + sums[3], sums[4]
+        belongs = belongs - np.log(forest.damping)
         keep, drop = -np.logaddexp(0, -belongs), -np.logaddexp(0, belongs)
-        return np.stack([frames, begins, keep + reads * forest.shares, drop]), np.exp(drop)
+        return np.stack([frames * forest.damping, begins, keep + reads * forest.shares, drop]), np.exp(drop)
 
     def _gradient(self, forest: Forest, true_edges: np.ndarray) -> np.ndarray:
         """Of the negative log-likelihood, whose slope by a potential is its marginal less its true value."""
         potentials, dropped = self._potentials(forest)
         narrow, begin, keep, drop = edge_marginals(forest.parents, forest.levels, potentials) - true_edges
-        by_role = [narrow, begin, (keep + drop) * dropped - drop]
+        by_role = [narrow * forest.damping, begin, (keep + drop) * dropped - drop]
         counts = np.diff(forest.feature_starts, append=len(forest.features))
         slopes = np.repeat([*by_role, sum(by_role), keep * forest.shares], counts, axis=1)
         return np.stack([np.bincount(forest.features, slope, self.weights.shape[1]) for slope in slopes])
 
-    def _blocks(self, pages: list[str]) -> list[list[tuple[str, float]]]:
+    def _marginals(self, pages: list[str]) -> Iterator[tuple[float, list[tuple[str, float]]]]:
+        """Per page, the probability that it has any content, and its blocks with theirs."""
         forest = Forest([parse_page(page) for page in pages], self.names.get)
         edges = edge_marginals(forest.parents, forest.levels, self._potentials(forest)[0])
         nodes = list(zip(forest.texts, (edges[BEGIN] + edges[KEEP]).tolist()))
-        return [[node for node in nodes[start:end] if node[0]] for start, end in zip(forest.starts, forest.starts[1:])]
+        for root, end in zip(forest.starts, forest.starts[1:]):
+            yield edges[:, root].sum(), [node for node in nodes[root:end] if node[0]]
+
+    def _blocks(self, pages: list[str]) -> list[list[tuple[str, float]]]:
+        return [blocks for _, blocks in self._marginals(pages)]
 
     def _main_texts(self, pages: list[str]) -> list[str]:
-        return [" ".join(text for text, content in blocks if content >= 0.5) for blocks in self._blocks(pages)]
+        texts = []
+        for any_content, blocks in self._marginals(pages):
+            bar = max((content for _, content in blocks), default=0) / 2
+            texts.append(" ".join(text for text, content in blocks if content >= bar) if any_content >= 0.5 else "")
+        return texts
 
 
 def train_content_model(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> ContentModel:

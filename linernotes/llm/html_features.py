@@ -17,6 +17,8 @@ _NAMING_ATTRIBUTES = ("id", "class", "role", "itemprop", "aria-label")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Elements that are part of a flow of prose, as opposed to containers.
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote li dt dd figcaption".split())
+# However many elements wrap the same text, together they weigh as much as this many.
+_WRAPPERS_COUNTED = 4
 _SHARES = (0.02, 0.1, 0.25, 0.5, 0.75, 0.95)
 
 
@@ -25,6 +27,7 @@ class Forest:
 
     Node `i` has the `features` from `feature_starts[i]` on, and `shares[i]` of its page's text at or below it.
     `levels` lists the nodes of each depth. `number_of` gives a name's feature, or None if it is unknown.
+    `damping` is below 1 in deep nests of wrappers, and is part of the `shares`.
     """
 
     def __init__(self, pages: Sequence[list[Node]], number_of: Callable[[str], int | None]):
@@ -35,7 +38,8 @@ class Forest:
         self.parents, self.depths = self.roots + np.maximum(parents, 0), np.array(depths)
         self.levels = np.split(np.argsort(self.depths, kind="stable"), np.cumsum(np.bincount(self.depths))[:-1])
         self._lengths = np.fromiter(map(len, self.texts), int, len(self.texts))
-        self.shares = self._of_page(self.subtree_sums(self._lengths))
+        self.damping = np.minimum(_WRAPPERS_COUNTED / self._nest_sizes(), 1)
+        self.shares = self._of_page(self.subtree_sums(self._lengths)) * self.damping
 
         numbers: dict[tuple[str, str], int] = {}
         kinds = np.array([numbers.setdefault(name, len(numbers)) for name in zip(tags, attributes)])
@@ -54,6 +58,12 @@ class Forest:
             np.add.at(sums, self.parents[level], sums[level])
         return sums
 
+    def _nest_sizes(self) -> np.ndarray:
+        """Per node, the number of nodes that hold just the same text. An only child directly follows its parent."""
+        children = np.bincount(self.parents[self.depths > 0], minlength=len(self.parents))
+        nests = np.cumsum((self.depths == 0) | (children[self.parents] > 1))
+        return np.bincount(nests)[nests]
+
     def _of_page(self, sums: np.ndarray) -> np.ndarray:
         return sums / np.maximum(sums[self.roots], 1)
 

@@ -34,8 +34,6 @@ _MARKUP = re.compile(
 _END_OF = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?", re.IGNORECASE) for tag in _NEVER_SHOWN}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Deeper elements become siblings at this depth, as in browsers. Their text stays.
-_MAX_DEPTH = 256
 
 
 class Node(NamedTuple):
@@ -120,8 +118,7 @@ class _TreeBuilder:
         return self._nodes
 
     def _add(self, *fields) -> None:
-        depth = min(len(self._open), _MAX_DEPTH)
-        self._nodes.append(Node(self._open[depth - 1], depth, *fields))
+        self._nodes.append(Node(self._open[-1], len(self._open), *fields))
 
     def _end_run(self) -> None:
         if self._run:

@@ -13,7 +13,7 @@ from linernotes.llm.tree_crf import BEGIN, DROP, KEEP, NARROW, edge_marginals
 from tests.llm.support import cluttered, prose, table, values_of
 
 LABELLED = "html string, main_text string"
-SMALL_PAGE = "<nav>menu</nav><div><p>one</p><aside>two</aside>three</div>"
+SMALL_PAGE = "<nav>menu</nav>" + "<div>" * 6 + "<p>one</p><aside>two</aside>three</div>"
 
 
 def labelled_page(seed):
@@ -109,10 +109,11 @@ def test_odd_rows(spark, model):
     page, text = labelled_page(2000)
     long = [prose(20, seed) for seed in range(20_000)]
     pages = [None, "", "<", "<div><p> </p></div>", "<a " * 100_000, "<!--" * 100_000, page, page]
+    pages += ["<div><section>" * 5000 + page]
     pages += [f"<body><article><h1>T</h1><p>{'<p>'.join(long)}</article><footer>f</footer>", "<div>x" * 20_000]
     *found, deep = main_texts(spark, model, pages)
     assert found[:2] == [""] * 2 and found[3:6] == [""] * 3 and found[2] in ("", "<") and set(deep) <= set("x ")
-    assert found[6:] == [*[text.replace("\n", " ")] * 2, " ".join(["T", *long])]
+    assert found[6:] == [*[text.replace("\n", " ")] * 3, " ".join(["T", *long])]
     assert main_texts(spark, model, []) == []
 
 
