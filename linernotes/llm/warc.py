@@ -25,13 +25,13 @@ from urllib.parse import quote
 import pyarrow as pa
 import zstandard
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from linernotes.llm.batches import PIECE_BYTES, pieces
 from linernotes.llm.tables import bounded_sample, text_of
-from linernotes.operators.relational import lookup
+from linernotes.operators.ordering import slice_count
 from linernotes.session import materialize, shuffle_partitions, workspace
 from linernotes.sources.files import Files
 
@@ -101,12 +101,19 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
 
 def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
-    """Add the first capture of each payload that occurs more than once. Only digests are aggregated."""
-    keyed = captures.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    first = F.min(F.struct(F.isnull("capture.page_id"), "capture"))["capture"].alias("original")
-    groups = keyed.where(F.length("payload") >= min_bytes).groupBy("content").agg(first, F.count("*").alias("copies"))
-    originals = materialize(groups.where(F.col("copies") > 1).drop("copies"), "originals")
-    return lookup(keyed, originals, "content", "left").drop("content")
+    """Add the first capture of each payload that occurs more than once. Only digests are aggregated.
+
+    The join is salted: equal payloads compress so well that a hot one would not look skewed to Spark.
+    """
+    salt = F.pmod(F.xxhash64("capture"), F.lit(slice_count(captures.sparkSession)))
+    keyed = captures.withColumns({"content": F.unhex(F.sha2("payload", 256)), "salt": salt})
+    parts = keyed.where(F.length("payload") >= min_bytes).groupBy("content", "salt")
+    rank = F.struct(F.isnull("capture.page_id"), "capture")
+    parts = parts.agg(F.min(rank).alias("first"), F.count("*").alias("rows"))
+    group = Window.partitionBy("content")
+    original = F.when(F.sum("rows").over(group) > 1, F.min("first").over(group)["capture"]).alias("original")
+    originals = materialize(parts.select("content", "salt", original).dropna(), "originals")
+    return keyed.join(originals, ["content", "salt"], "left").drop("content", "salt")
 
 
 def _train_dictionary(captures: DataFrame, limit: int) -> bytes:
