@@ -6,6 +6,7 @@ spelled-out addresses, local phone formats, account numbers without a valid chec
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +20,8 @@ from linernotes.llm.tables import text_of
 
 # Nothing shorter identifies anybody, so a shorter span from the tagger is noise.
 MIN_TAGGED_CHARACTERS = 7
+# What every value of a planted kind holds. Over billions of words, the tagger does take a few odd ones for values.
+_HALLMARKS = {"contact": r"(?i)\w(@| ?[(\[]at[)\]] ?)\w", "number": r"\d", "secret": r"\d|[a-z][A-Z]|[A-Z]{20}"}
 
 
 def train_pii_tagger(docs: DataFrame, annotated: DataFrame | None = None, seed: int = 0) -> SpanTagger:
@@ -59,14 +62,22 @@ def redact_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
 
 
 def _find(texts: list[str], tagger: SpanTagger) -> list[list[tuple]]:
-    return [_combine(pattern_spans(text), tagged) for text, tagged in zip(texts, tagger.find(texts))]
+    return [
+        _combine(pattern_spans(text), [span for span in tagged if _is_plausible(span, text)])
+        for text, tagged in zip(texts, tagger.find(texts))
+    ]
+
+
+def _is_plausible(span: Span, text: str) -> bool:
+    value = text[span.start : span.end]
+    return len(value) >= MIN_TAGGED_CHARACTERS and bool(re.search(_HALLMARKS.get(span.kind, ""), value))
 
 
 def _combine(certain: list[Span], tagged: list[Span]) -> list[tuple]:
     marked = [(*span, True) for span in certain] + [(*span, False) for span in tagged]
     spans, covered_to = [], 0
     for kind, start, end, by_pattern in sorted(marked, key=lambda span: span[1]):
-        if by_pattern or (end > covered_to and end - start >= MIN_TAGGED_CHARACTERS):
+        if by_pattern or end > covered_to:
             spans.append((kind, start, end, by_pattern))
             covered_to = max(covered_to, end)
     return spans

@@ -4,17 +4,19 @@ import hashlib
 import random
 import re
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
+from linernotes.llm import pii
 from linernotes.llm.chain_crf import best_path, likelihood_gradients, viterbi
 from linernotes.llm.lstm import BiLstm
 from linernotes.llm.pii import personal_spans, redact_personal_data, train_pii_tagger
 from linernotes.llm.pii_examples import annotated_examples, plant
 from linernotes.llm.pii_patterns import KINDS, pattern_spans
 from linernotes.llm.queries import personal_data_report
-from linernotes.llm.span_tagger import STRIDE, fit_tagger
+from linernotes.llm.span_tagger import STRIDE, Span, fit_tagger
 from tests.llm.support import DOCUMENTS, cluttered, prose, stored_rows, table, values_of
 from tests.support import tuples
 
@@ -126,6 +128,13 @@ def test_the_report_keeps_all_pattern_spans_adds_what_they_miss_and_leaves_prose
     assert np.mean(beyond_patterns) >= 0.95
 
 
+def test_a_tagged_word_that_no_value_could_be_is_dropped():
+    text = "Unremarkable 1234 ann (at) host"
+    guesses = [Span("secret", 0, 12), Span("contact", 0, 12), Span("number", 13, 17), Span("contact", 18, 31)]
+    eager = SimpleNamespace(find=lambda texts: [[*guesses, Span("name", 0, 12)]])
+    assert pii._find([text], eager) == [[("name", 0, 12, False), ("contact", 18, 31, False)]]
+
+
 def test_odd_rows(spark, tagger):
     long = prose(200_000, 3)
     rows = [(None, None, 7), (1, "", None), *[(2, "😀 mail ann@host.example or call (555) 010-4477 now", 0)] * 2]
