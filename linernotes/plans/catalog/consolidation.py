@@ -14,14 +14,10 @@ from linernotes.plans.albums.counts import rebuild_year_counts
 from linernotes.plans.catalog.duplicates import alias_candidates
 from linernotes.plans.ingest.ids import last_id_bookmark, last_used_id
 from linernotes.plans.network.collaborations import track_credits
-from linernotes.schemas import ALBUM, ALBUM_ARTIST, ARTIST, ARTISTS, TRACK_ARTIST, YEAR_COUNT, Table
+from linernotes.schemas import ALBUM, ALBUM_ARTIST, ARTIST, ARTIST_REDIRECT, ARTISTS, TRACK_ARTIST, YEAR_COUNT
 from linernotes.session import concurrently, materialize
 from linernotes.sources.store import Draft, Snapshot, open_tables, output_store
 
-ARTIST_REDIRECT = Table(
-    "artist_redirect", {"artist_id": "bigint", "name_key": "string", "survivor_id": "bigint"}, key=("artist_id",)
-)
-
 
 def duplicate_artists(tables: Snapshot) -> DataFrame:
     """The (src, dst) pairs, one edit apart, that share an album or a collaborator but never a track.
@@ -44,7 +40,7 @@ def duplicate_artists(tables: Snapshot) -> DataFrame:
 
 
 def merge_duplicate_artists(draft: Draft) -> None:
-    """Keep the lowest id of every chain of duplicates, give it the others' credits, and redirect them to it."""
+    """Keep the lowest id of every chain of duplicates, give it the others' credits, and redirect later loads to it."""
     stored = draft.base
     duplicates = materialize(duplicate_artists(stored), "duplicates")
     involved = duplicates.select(F.explode(F.array("src", "dst")).alias("node")).distinct()

@@ -12,7 +12,7 @@ from linernotes.operators.ordering import Numbered, number_rows
 from linernotes.operators.relational import first_per_key, lookup, mentioned_in, union_all
 from linernotes.plans.feed.records import credits_of, keyed_records, read_feed
 from linernotes.plans.feed.staging import stage_table
-from linernotes.schemas import ALBUMS, ARTISTS, ENTITIES, TRACK_FEED, TRACKS, Entity, Table
+from linernotes.schemas import ALBUMS, ARTIST_REDIRECT, ARTISTS, ENTITIES, TRACK_FEED, TRACKS, Entity, Table
 from linernotes.session import concurrently
 from linernotes.sources.store import Snapshot, open_tables, output_store
 
@@ -63,7 +63,7 @@ def assign_ids(records: DataFrame, stored: Snapshot, entity: Entity, after: int)
     """
     key = entity.natural_key
     seen = first_mentions(records, entity)
-    known = _ids_by_key(mentioned_in(stored.read(entity.table), seen, key), entity)
+    known = _ids_by_key(mentioned_in(_known_keys(stored, entity), seen, key), entity)
     resolved = seen.join(known, key, "left").withColumn("is_new", F.col(entity.id).isNull())
     order = ["position", "credit_no"] if entity is ARTISTS else ["position"]
     numbered = number_rows(resolved, order, "_new_id", after, only=F.col("is_new"))
@@ -92,7 +92,7 @@ def resolve_feed_ids(spark: SparkSession, data_dir: str, output_dir: str | None
     """Look up each record's stored track, album and artists, and write down the albums that are unknown."""
     stored = open_tables(spark, data_dir)
     records = _staged_keys(stored)
-    artists, albums, tracks = (_ids_by_key(stored.read(e.table), e) for e in (ARTISTS, ALBUMS, TRACKS))
+    artists, albums, tracks = (_ids_by_key(_known_keys(stored, e), e) for e in (ARTISTS, ALBUMS, TRACKS))
 
     draft = output_store(spark, output_dir).begin()
     draft.replace(UNRESOLVED_ALBUM, _unknown_albums(records, stored))
@@ -134,6 +134,15 @@ def _staged_keys(stored: Snapshot) -> DataFrame:
     return stage_table(stored.read(TRACK_FEED), values=()).records.withColumn("position", F.col("line_no"))
 
 
+def _known_keys(stored: Snapshot, entity: Entity) -> DataFrame:
+    """The stored keys with their ids. The key of an artist who was merged into another leads to that one."""
+    keys = stored.read(entity.table).select(entity.natural_key, entity.id)
+    if entity is not ARTISTS or not stored.has(ARTIST_REDIRECT):
+        return keys
+    redirects = stored.read(ARTIST_REDIRECT).select("name_key", F.col("survivor_id").alias("artist_id"))
+    return keys.unionByName(redirects.join(keys.select("artist_id"), "artist_id"))
+
+
 def _ids_by_key(rows: DataFrame, entity: Entity) -> DataFrame:
     """Should a damaged table hold a key twice, its lowest id stands for it and no record is doubled."""
     return rows.groupBy(entity.natural_key).agg(F.min(entity.id).alias(entity.id))

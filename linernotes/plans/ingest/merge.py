@@ -27,6 +27,7 @@ from linernotes.schemas import (
     ALBUM_ARTIST,
     ALBUMS,
     ARTIST,
+    ARTIST_REDIRECT,
     ARTISTS,
     AUDIO_FEATURE,
     CATALOG_TABLES,
@@ -122,6 +123,9 @@ class FeedMerge:
         credits = credits_of(self._records.dropna(subset=key), key)
         pairs = credits.groupBy(key, "name_key").agg(F.count("*").alias("mentions"))
         links = lookup(lookup(pairs, self._key_ids(owner), key), self._key_ids(ARTISTS), "name_key")
+        if self._stored.has(ARTIST_REDIRECT):
+            # Several keys can then lead to one artist.
+            links = links.groupBy(*table.key).agg(F.sum("mentions").alias("mentions"))
         held = lookup(self._stored.read(table), self._key_ids(owner, known_only=True), owner.id, "left_semi")
         compared = links.join(held.distinct().withColumn("outcome", F.lit(UNCHANGED)), list(table.key), "left")
         return compared.fillna({"outcome": INSERTED})

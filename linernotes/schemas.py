@@ -65,6 +65,10 @@ ARTIST = Table(
     key=("artist_id",),
     required=("artist_name", "name_key", "created_at"),
 )
+# Artists that were merged into another one.
+ARTIST_REDIRECT = Table(
+    "artist_redirect", {"artist_id": "bigint", "name_key": "string", "survivor_id": "bigint"}, key=("artist_id",)
+)
 ALBUM = Table(
     "album",
     {

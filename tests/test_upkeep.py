@@ -12,9 +12,21 @@ from linernotes.plans.catalog.layout import arrange_catalog_for_lookups, rows_wi
 from linernotes.plans.catalog.repair import orphans_of, repair_catalog, verify
 from linernotes.plans.catalog.upkeep import SchemaViolation, apply_deletes, delete_cascade, publish_snapshot
 from linernotes.plans.ingest.ids import last_used_id
+from linernotes.plans.ingest.loads import load_table
 from linernotes.plans.likes.events import likes_per_track
-from linernotes.schemas import ALBUM, ALBUM_ARTIST, ARTISTS, DELETE_REQUEST, LIKE_EVENT, STORED_TABLES, YEAR_COUNT
+from linernotes.schemas import (
+    ALBUM,
+    ALBUM_ARTIST,
+    ARTISTS,
+    DELETE_REQUEST,
+    LIKE_EVENT,
+    STORED_TABLES,
+    TRACK_ARTIST,
+    TRACK_FEED,
+    YEAR_COUNT,
+)
 from linernotes.sources.store import Store, open_tables
+from tests.odd_tables import feed, line
 from tests.support import at, executed_plan, frame, run_sql, scanned_files, scanned_rows, tuples, write_tables
 
 
@@ -119,6 +131,11 @@ def test_duplicates_need_company_and_no_common_track_and_chain_up(spark, tmp_pat
     assert tuples(after.read(ARTIST_REDIRECT)) == [(2, "marlaw", 1), (3, "marlax", 1)]
     assert tuples(after.read(ALBUM_ARTIST)) == [(1, 1), (2, 1), (2, 4), (2, 5), (9, 1), (9, 6)]
 
+    old_spellings = frame(spark, TRACK_FEED, feed([line("Later", "Marlaw, Marlax")]))
+    loaded = load_table(Store(spark, str(tmp_path / "out")), old_spellings)
+    assert loaded.rows_written["artist"] == 0
+    assert tuples(loaded.read(TRACK_ARTIST).where("track_id = 4")) == [(4, 1)]
+
 
 def test_arranged_tables_keep_their_rows_in_ordered_blocks_of_which_a_lookup_reads_few(spark, sample, tmp_path):
     report = tuples(arrange_catalog_for_lookups(spark, sample, str(tmp_path)))
