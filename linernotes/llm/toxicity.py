@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.llm.adam import Adam
-from linernotes.llm.batches import encode_characters, in_batches, pieces
+from linernotes.llm.batches import PIECE_BYTES, encode_characters, in_batches, pieces
 from linernotes.llm.tables import bounded_sample, text_of
 from linernotes.operators.relational import union_all
 from linernotes.session import materialize, materialize_and_measure, workspace
@@ -126,7 +126,8 @@ def _log_count_ratios(texts: DataFrame, clean: int, toxic: int) -> DataFrame:
 def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per n-gram, how many of the task's clean and toxic texts hold it."""
     counts = np.zeros((2, 1 << _HASH_BITS), np.int32)
-    for piece in (piece for batch in batches for piece in pieces(batch)):
+    # Sorting all n-grams takes a hundred bytes and more per character, so these pieces are smaller than usual.
+    for piece in (piece for batch in batches for piece in pieces(batch, PIECE_BYTES // 8)):
         rows, grams, _ = _count_grams(*_normalise(piece["text"].to_pylist()))
         np.add.at(counts.reshape(-1), piece["toxic"].to_numpy()[rows] << _HASH_BITS | grams, np.int32(1))
     held = np.flatnonzero(counts.any(axis=0))
