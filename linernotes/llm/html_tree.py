@@ -33,6 +33,8 @@ _MARKUP = re.compile(
 )
 _END_OF = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?", re.IGNORECASE) for tag in _NEVER_SHOWN}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -84,7 +86,7 @@ class _TreeBuilder:
         self._run, self._linked, self._link_depth = [], 0, 0
 
     def add_text(self, text: str) -> None:
-        self._run.append(html.unescape(text))
+        self._run.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
         if self._link_depth:
             self._linked += len(self._run[-1].strip())
 

@@ -82,6 +82,12 @@ def test_blocks_and_their_parents(page, blocks):
     assert [(nodes[node.parent].tag, node.text) for node in nodes if node.text] == blocks
 
 
+def test_references_of_any_length_are_decoded():
+    zeros = "0" * 5000
+    nodes = parse_page(f"<p>&#{zeros}65;&#x{zeros}42; &#1{zeros};&#{zeros};&#001114112;")
+    assert nodes[-1].text == "AB " + "\N{REPLACEMENT CHARACTER}" * 3
+
+
 def test_marginals_and_gradients_agree_with_listing_every_labelling():
     generator = np.random.default_rng(0)
     forest, true = _with_true_edges([SMALL_PAGE], ["one\nthree"], {}.get)
