@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType
 
 # Working arrays take some tens of bytes per character, so this keeps a task's memory small.
 PIECE_BYTES = 1 << 20
+RUN_CHARACTERS = 1 << 19
 
 
 def pieces(batch: pa.RecordBatch, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -24,6 +25,11 @@ def pieces(batch: pa.RecordBatch, limit: int = PIECE_BYTES) -> Iterator[pa.Recor
         yield from pieces(batch.slice(len(batch) // 2), limit)
 
 
+def runs(length: int) -> Iterator[slice]:
+    """Slices that cover so many characters in order, so that even one huge row needs no huge working arrays."""
+    return (slice(start, min(start + RUN_CHARACTERS, length)) for start in range(0, length, RUN_CHARACTERS))
+
+
 def in_batches(function: Callable[..., Sequence], returns: str, *columns: Column) -> Column:
     """Call `function` with one list of values per column; it gives one value of the type `returns` per row."""
     spark_type = DataType.fromDDL(returns)
@@ -44,10 +50,13 @@ def per_row(function: Callable, returns: str, *columns: Column) -> Column:
 
 
 def encode_characters(text: str, code_of: Callable[[str], int], dtype: type = np.uint32) -> np.ndarray:
-    """One number per code point. `code_of` is asked once for each different character."""
-    points = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.intp)
-    counts = np.bincount(points)
-    present = np.flatnonzero(counts)
-    codes = np.zeros(len(counts), dtype)
-    codes[present] = [code_of(chr(point)) for point in present]
-    return codes.take(points)
+    """One number per code point. `code_of` is asked once for each different character of a piece of the text."""
+    encoded = np.empty(len(text), dtype)
+    for run in runs(len(text)):
+        points = np.frombuffer(text[run].encode("utf-32-le"), np.uint32).astype(np.intp)
+        counts = np.bincount(points)
+        present = np.flatnonzero(counts)
+        codes = np.zeros(len(counts), dtype)
+        codes[present] = [code_of(chr(point)) for point in present]
+        encoded[run] = codes.take(points)
+    return encoded

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linernotes.llm.batches import encode_characters, in_batches
+from linernotes.llm.batches import encode_characters, in_batches, runs
 from linernotes.llm.tables import broadcast_if_few, document_key, text_of
 from linernotes.operators.relational import compute_once, lookup
 from linernotes.session import materialize, materialize_and_measure
@@ -203,10 +203,7 @@ def _tokenize(texts: list[str]) -> _Tokens:
     joins = inside & (codes < _STANDS_ALONE)
     apart = ~(joins[1:] & joins[:-1])
     starts, ends = np.flatnonzero(apart & inside[1:]), np.flatnonzero(apart & inside[:-1])
-    lengths = ends - starts
-    heads = np.cumsum(lengths) - lengths
-    within = np.arange(lengths.sum()) - np.repeat(heads, lengths)
-    hashes = np.add.reduceat(_scramble(within << 32 | codes[inside]), heads)
+    hashes = _token_hashes(codes[inside], ends - starts)
 
     offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
     firsts = np.searchsorted(starts, offsets)
@@ -215,6 +212,17 @@ def _tokenize(texts: list[str]) -> _Tokens:
     return _Tokens(hashes, starts, ends, owners, firsts)
 
 
+def _token_hashes(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per token, the sum of the hashes of its letters with their places in it. A token may span several runs."""
+    heads, hashes = np.cumsum(lengths) - lengths, np.zeros(len(lengths), np.int64)
+    for run in runs(len(letters)):
+        met = slice(np.searchsorted(heads, run.start, side="right") - 1, np.searchsorted(heads, run.stop))
+        cuts = heads[met].clip(run.start)
+        within = np.arange(run.start, run.stop) - np.repeat(heads[met], np.diff(cuts, append=run.stop))
+        hashes[met] += np.add.reduceat(_scramble(within << 32 | letters[run]), cuts - run.start)
+    return hashes
+
+
 def _token_code(character: str) -> int:
     """0 between tokens, else the lower-case code point, marked if its script is written without spaces."""
     if unicodedata.category(character)[0] not in "LMN":

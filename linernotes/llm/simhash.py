@@ -6,8 +6,9 @@ different fingerprint emits its ball of half the radius, and an equi-shuffle bri
 
 from __future__ import annotations
 
+import re
 from functools import partial
-from itertools import combinations, islice, repeat
+from itertools import chain, combinations, islice, repeat, tee
 
 import numpy as np
 import xxhash
@@ -27,6 +28,8 @@ MAX_DISTANCE = 2
 _BITS = 64
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 50_000
+# A long text is split into words bit by bit, each time up to the end of a word.
+_RUN_OF_WORDS = re.compile(rb".{1,100000}\S*", re.DOTALL)
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -91,16 +94,15 @@ def drop_near_duplicates(
 
 
 def _fingerprint(data: bytes, shingle_words: int) -> int:
-    words = data.lower().split()
-    if not words:
-        return 0
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
-    hashes = map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED))
-    votes = np.zeros(_BITS, np.int64)
+    words = chain.from_iterable(run[0].lower().split() for run in _RUN_OF_WORDS.finditer(data))
+    first = list(islice(words, shingle_words))
+    shifted = (islice(copy, skip, None) for skip, copy in enumerate(tee(chain(first, words), len(first))))
+    hashes = map(xxhash.xxh64_intdigest, map(b" ".join, zip(*shifted)), repeat(_HASH_SEED))
+    votes, shingles = np.zeros(_BITS, np.int64), 0
     while (run := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), "<u8")).size:
         votes += np.unpackbits(run.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * votes > len(words) - width + 1).view("<i8").item()
+        shingles += run.size
+    return np.packbits(2 * votes > shingles).view("<i8").item()
 
 
 def _flips(radius: int) -> list[int]:

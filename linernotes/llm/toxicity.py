@@ -9,6 +9,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.llm.adam import Adam
-from linernotes.llm.batches import PIECE_BYTES, encode_characters, in_batches, pieces
+from linernotes.llm.batches import PIECE_BYTES, encode_characters, in_batches, pieces, runs
 from linernotes.llm.tables import bounded_sample, text_of
 from linernotes.operators.relational import union_all
 from linernotes.session import materialize, materialize_and_measure, workspace
@@ -35,6 +36,7 @@ _L1, _L2, _STEPS = 0.5, 1.0, 200
 # A text without any telling n-gram is never rejected, however common toxic ones are.
 _MAX_BIAS = -0.5
 _TEXTS_PER_TASK = 2500
+_WINDOWS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -53,14 +55,13 @@ class ToxicityModel:
         return in_batches(self._score_texts, "double", text_of(text))
 
     def _score_texts(self, texts: list[str]) -> np.ndarray:
-        windows, firsts = [], []
-        for text in texts:
-            last = max(len(text) - WINDOW_CHARACTERS, 0)
-            firsts.append(len(windows))
-            windows += [text[start : start + WINDOW_CHARACTERS] for start in (*range(0, last, WINDOW_STRIDE), last)]
-        rows, columns, rates = _rates(windows, self.grams)
-        evidence = np.bincount(rows, rates * self.weights[columns], len(windows))
-        return _sigmoid(self.bias + np.maximum.reduceat(evidence, firsts))
+        worst = np.full(len(texts), -np.inf)
+        windows = ((owner, window) for owner, text in enumerate(texts) for window in _windows(text))
+        while held := list(islice(windows, _WINDOWS_AT_ONCE)):
+            owners, contents = map(list, zip(*held))
+            rows, columns, rates = _rates(contents, self.grams)
+            np.maximum.at(worst, owners, np.bincount(rows, rates * self.weights[columns], len(held)))
+        return _sigmoid(self.bias + worst)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows_per_class: int = MAX_ROWS_PER_CLASS) -> ToxicityModel:
@@ -163,6 +164,11 @@ def _regress(shard: pa.Table, grams: np.ndarray, ratios: np.ndarray, prior: floa
     return pa.table({"bias": share * bias, "coefficients": pa.array([share * coefficients], pa.list_(pa.float64()))})
 
 
+def _windows(text: str) -> Iterator[str]:
+    last = max(len(text) - WINDOW_CHARACTERS, 0)
+    return (text[start : start + WINDOW_CHARACTERS] for start in (*range(0, last, WINDOW_STRIDE), last))
+
+
 def _rates(texts: list[str], grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The damped rates of `grams` in `texts`, as the rows, columns and values of a sparse matrix."""
     wanted = np.zeros(1 << _HASH_BITS, bool)
@@ -190,16 +196,29 @@ def _letter_or_space(character: str) -> int:
 
 def _count_grams(codes: np.ndarray, ends: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """(text number, n-gram hash, occurrences) in that order, for all hashes or those marked in `wanted`."""
-    rolling, keys = codes, []
+    pairs, counts = np.zeros((2, 0), np.int64)
+    for run in runs(len(codes)):
+        found, occurrences = np.unique(_grams_from(run, codes, ends, wanted), return_counts=True)
+        places = np.searchsorted(pairs, found)
+        known = np.append(pairs, -1)[places] == found
+        counts[places[known]] += occurrences[known]
+        pairs = np.insert(pairs, places[~known], found[~known])
+        counts = np.insert(counts, places[~known], occurrences[~known])
+    return pairs >> _HASH_BITS, pairs & ((1 << _HASH_BITS) - 1), counts
+
+
+def _grams_from(run: slice, codes: np.ndarray, ends: np.ndarray, wanted: np.ndarray | None) -> np.ndarray:
+    """Text number and hash, packed into one value, of each n-gram that begins in a run of the characters."""
+    reach = codes[run.start : run.stop + max(GRAM_SIZES) - 1]
+    rolling, keys = reach, []
     for size in range(2, max(GRAM_SIZES) + 1):
-        rolling = rolling[:-1] * np.uint32(0x01000193) + codes[size - 1 :]
+        rolling = rolling[:-1] * np.uint32(0x01000193) + reach[size - 1 :]
         if size in GRAM_SIZES:
-            hashes = (rolling * np.uint32(0x9E3779B1)) >> np.uint32(32 - _HASH_BITS)
+            hashes = (rolling[: run.stop - run.start] * np.uint32(0x9E3779B1)) >> np.uint32(32 - _HASH_BITS)
             places = np.arange(len(hashes)) if wanted is None else np.flatnonzero(wanted.take(hashes))
-            rows = np.searchsorted(ends, places, side="right")
-            keys.append((rows << _HASH_BITS | hashes[places])[places + size <= ends[rows]])
-    pairs, counts = np.unique(np.concatenate(keys), return_counts=True)
-    return pairs >> _HASH_BITS, pairs & ((1 << _HASH_BITS) - 1), counts
+            rows = np.searchsorted(ends, run.start + places, side="right")
+            keys.append((rows << _HASH_BITS | hashes[places])[run.start + size + places <= ends[rows]])
+    return np.concatenate(keys)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from itertools import combinations, product
 
 import pytest
 
-from linernotes.llm import decontamination, tables
+from linernotes.llm import batches, decontamination, tables
 from linernotes.llm.decontamination import MASKS, WINDOW, contamination, drop_contaminated, find_overlaps
 from linernotes.llm.queries import benchmark_contamination
 from tests.llm.support import DOCUMENTS, cluttered, prose, stored_rows, table
@@ -67,6 +67,13 @@ def test_documents_that_quote_an_item_are_caught_and_no_others(spark, sample):
     assert tuples(benchmark_contamination(spark, sample), "doc_id", "contaminated") == expected
 
 
+def test_tokens_do_not_depend_on_where_long_texts_are_cut(monkeypatch):
+    texts = ["", prose(300, 0), f"{'x' * 40}, 一二三 É", "?"]
+    whole = [values.tolist() for values in decontamination._tokenize(texts)]
+    monkeypatch.setattr(batches, "RUN_CHARACTERS", 7)
+    assert [values.tolist() for values in decontamination._tokenize(texts)] == whole
+
+
 def test_odd_rows(spark):
     item, unspaced, long = prose(20, 1), "一二三四五六七八九十百千", prose(300_000, 2)
     words = item.split()

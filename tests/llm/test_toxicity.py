@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linernotes.llm import toxicity
+from linernotes.llm import batches, toxicity
 from linernotes.llm.queries import toxicity_scores
 from linernotes.llm.tables import read_table
 from linernotes.llm.toxicity import drop_toxic, train_toxicity
@@ -58,6 +58,19 @@ def test_a_bounded_sample_fitted_in_several_shards_learns_the_same(spark, monkey
     assert values_of(docs, sharded.score("text") >= 0.5) == [n % 4 == 0 for n in range(800)]
 
 
+def test_counts_and_scores_do_not_depend_on_where_long_texts_are_cut(model, monkeypatch):
+    texts = ["", made_up(8), f"{prose(2000, 0)} zurbuk {prose(900, 1)}", "a" * 50, made_up(1)]
+
+    def results():
+        counted = toxicity._count_grams(*toxicity._normalise(texts))
+        return [values.tolist() for values in (*counted, model._score_texts(texts))]
+
+    whole = results()
+    monkeypatch.setattr(batches, "RUN_CHARACTERS", 17)
+    monkeypatch.setattr(toxicity, "_WINDOWS_AT_ONCE", 2)
+    assert results() == whole
+
+
 def test_odd_rows(spark, model):
     long = prose(300_000, 1)
     rows = [(1, None), (2, ""), (3, "?!"), (4, "zur"), (5, "buk"), (6, long), *[(None, made_up(301))] * 2]
