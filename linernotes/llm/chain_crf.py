@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 
 
@@ -30,18 +32,26 @@ def could_be_inside(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     pays for the cheapest step out. Scores are (time, tag), or (time, tag, window) for consecutive windows.
     """
     stay = transitions[0, 0]
-    best_entry = (transitions[:, 1:].max(axis=0) - stay).reshape(-1, *[1] * (scores.ndim - 2))
-    gains = (scores[:, 1:] + best_entry).max(axis=1) - scores[:, 0]
-    sums = np.concatenate([[0], np.cumsum(gains.T, dtype=float)])
-    best_run = np.maximum.accumulate(sums[:0:-1])[::-1] - np.minimum.accumulate(sums[:-1])
+    best_entries = enumerate(transitions[:, 1:].max(axis=0) - stay, 1)
+    gains = reduce(np.maximum, (scores[:, tag] + entry for tag, entry in best_entries)) - scores[:, 0]
+    sums = np.zeros(gains.size + 1)
+    sums[1:] = gains.T.ravel()
+    np.cumsum(sums, out=sums)
+    best_run = np.maximum.accumulate(sums[:0:-1])[::-1]
+    best_run -= np.minimum.accumulate(sums, out=sums)[:-1]
     return best_run >= stay - transitions[1:, 0].max()
 
 
-def best_path(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The exact best tags for the (time, tag) scores of one sequence, which is entered and left at tag 0."""
-    tags, undecided = np.zeros(len(scores), np.intp), could_be_inside(scores, transitions)
+def best_path(scores: np.ndarray, transitions: np.ndarray, length: int | None = None) -> np.ndarray:
+    """The exact best tags of one sequence, which is entered and left at tag 0.
+
+    Scores are (time, tag), or (time, tag, window) for consecutive windows; only the first `length` positions count.
+    """
+    undecided = could_be_inside(scores, transitions)[:length]
+    tags = np.zeros(len(undecided), np.uint8)
     for start, end in np.flatnonzero(np.diff(undecided, prepend=False, append=False)).reshape(-1, 2):
-        tags[start:end] = viterbi(scores[start:end], transitions)
+        windows, steps = np.divmod(np.arange(start, end), len(scores))
+        tags[start:end] = viterbi(np.atleast_3d(scores)[steps, :, windows], transitions)
     return tags
 
 

@@ -58,14 +58,14 @@ class SpanTagger:
         padded = (f"{padding}{text.ljust(count * STRIDE, _BEYOND_TEXT)}{padding}" for text, count in zip(texts, counts))
         windows = sliding_window_view(_symbols("".join(padded)), STRIDE + 2 * MARGIN)
         starts = STRIDE * np.arange(counts.sum()) + 2 * MARGIN * np.repeat(np.arange(len(texts)), counts)
-        runs = np.array_split(starts, 1 + len(starts) // _WINDOWS_AT_ONCE)
-        scores = np.concatenate([self.network.scores(windows[run].T)[MARGIN:-MARGIN] for run in runs], axis=2)
+        scores = np.empty((STRIDE, len(self.transitions), len(starts)), np.float32)
+        for run in np.array_split(np.arange(len(starts)), 1 + len(starts) // _WINDOWS_AT_ONCE):
+            scores[:, :, run[0] : run[-1] + 1] = self.network.scores(windows[starts[run]].T)[MARGIN:-MARGIN]
 
         found = [[] for _ in texts]
         for at in np.flatnonzero(np.logical_or.reduceat(could_be_inside(scores, self.transitions), firsts * STRIDE)):
             own = scores[:, :, firsts[at] : firsts[at] + counts[at]]
-            whole = own.transpose(2, 0, 1).reshape(-1, own.shape[1])[: len(texts[at])]
-            found[at] = self._spans(best_path(whole, self.transitions))
+            found[at] = self._spans(best_path(own, self.transitions, len(texts[at])))
         return found
 
     def _spans(self, tags: np.ndarray) -> list[Span]:

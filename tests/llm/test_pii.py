@@ -92,6 +92,14 @@ def test_decoding_is_exact_with_and_without_the_shortcut():
         assert viterbi(scores[:4], transitions) == paths[np.argmax(totals)][1:-1]
 
 
+def test_windows_are_decoded_as_one_sequence_without_their_padding():
+    generator = np.random.default_rng(1)
+    for length in range(1, 61):
+        scores, transitions = generator.normal([[2], [0], [0]], 2, (12, 3, 5)), generator.normal(size=(3, 3))
+        whole = scores.transpose(2, 0, 1).reshape(-1, 3)[:length]
+        assert best_path(scores, transitions, length).tolist() == viterbi(whole, transitions)
+
+
 def test_held_out_examples_are_tagged_exactly(tagger):
     examples = plant([prose(100, seed) for seed in range(50)], 1000, seed=7)
     texts, labelled = zip(*examples)
