@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linernotes.llm.batches import encode_characters, in_batches, runs
-from linernotes.llm.tables import broadcast_if_few, document_key, text_of
+from linernotes.llm.tables import broadcast_if_few, content_key, document_key, text_of
 from linernotes.operators.relational import compute_once, lookup
 from linernotes.session import materialize, materialize_and_measure
 
@@ -56,25 +56,11 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null and empty texts, and items of under `MIN_ITEM_TOKENS` tokens, overlap nothing. Null ids are reported
     as null, and repeated rows of either table once. Other columns are ignored. No rows give no rows.
     """
-    seeded = in_batches(_seed_items, f"struct<tokens array<long>, {_SEEDS}>", text_of("text"))
-    items = benchmark.select("item_id", seeded.alias("item")).select("item_id", "item.*", _row_no("item_no"))
-    items, seed_count = materialize_and_measure(items, "items", F.coalesce(F.sum(F.size("seeds")), F.lit(0)))
-    index = items.select("item_no", _each_seed()).toDF("item_no", "seed", "item_place")
-
-    passage = f"struct<first int, tokens array<long>, starts array<int>, ends array<int>, {_SEEDS}>"
-    suspect = partial(_suspect_passages, seed_filter=_build_filter(index, seed_count))
-    found = in_batches(suspect, f"array<{passage}>", text_of("text")).alias("found")
-    scanned = docs.select("doc_id", document_key().alias("document_key"), found)
-    passages = scanned.select("doc_id", "document_key", F.inline("found")).select("*", _row_no("passage_no"))
-    passages = materialize(passages, "passages")
-
-    hits = passages.select("passage_no", _each_seed()).toDF("passage_no", "seed", "place")
-    hits = hits.join(broadcast_if_few(index, seed_count), "seed")
-    aligned = hits.select("passage_no", "item_no", (F.col("item_place") - F.col("place")).alias("shift")).distinct()
-    aligned = lookup(aligned, passages.drop("seeds", "places"), "passage_no")
-    aligned = lookup(aligned, items.select("item_no", "item_id", F.col("tokens").alias("item_tokens")), "item_no")
-    alignments = _verify(aligned).groupBy("doc_id", "document_key", "item_id", F.col("first") - F.col("shift"))
-    spans = alignments.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    passages, matches = _match_passages(docs, benchmark)
+    placed = lookup(passages, matches, "wording")
+    alignments = placed.groupBy("doc_id", "document_key", "item_id", F.col("first") - F.col("shift"))
+    start, end = F.min(F.get("starts", "from_place")), F.max(F.get("ends", "to_place"))
+    spans = alignments.agg(start.alias("start"), end.alias("end"))
     return spans.select("doc_id", "document_key", "item_id", "start", "end")
 
 
@@ -93,23 +79,53 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of `docs` without an overlap, unchanged, repeats included."""
-    keys = find_overlaps(docs, benchmark).select("document_key").distinct()
+    """The rows of `docs` without an overlap, unchanged, repeats included. No pairs of documents and items are made."""
+    passages, matches = _match_passages(docs, benchmark)
+    leaked = lookup(passages, matches.select("wording").distinct(), "wording", "left_semi")
+    keys = leaked.select("document_key").distinct()
     keys, count = materialize_and_measure(keys, "contaminated", F.count("*"))
     rows = docs.select(document_key().alias("document_key"), F.struct("*").alias("row"))
     return rows.join(broadcast_if_few(keys, count), "document_key", "left_anti").select("row.*")
 
 
+def _match_passages(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents' suspect passages, and the verified alignments of each different `wording` among them.
+
+    Passages with equal tokens are joined and verified as one. So a text that many documents share does not meet,
+    copy by copy, all the items that were written from one template.
+    """
+    seeded = in_batches(_seed_items, f"struct<tokens array<long>, {_SEEDS}>", text_of("text"))
+    items = benchmark.select("item_id", seeded.alias("item")).select("item_id", "item.*", _row_no("item_no"))
+    items, seed_count = materialize_and_measure(items, "items", F.coalesce(F.sum(F.size("seeds")), F.lit(0)))
+    index = items.select("item_no", _each_seed()).toDF("item_no", "seed", "item_place")
+
+    passage = f"struct<first int, tokens array<long>, starts array<int>, ends array<int>, {_SEEDS}>"
+    suspect = partial(_suspect_passages, seed_filter=_build_filter(index, seed_count))
+    found = in_batches(suspect, f"array<{passage}>", text_of("text")).alias("found")
+    scanned = docs.select("doc_id", document_key().alias("document_key"), found)
+    wording = content_key("tokens", "places").alias("wording")
+    passages = materialize(scanned.select("doc_id", "document_key", F.inline("found")).select("*", wording), "passages")
+    wordings = passages.select("wording", "tokens", "seeds", "places").dropDuplicates(["wording"])
+    wordings = materialize(wordings, "wordings")
+
+    hits = wordings.select("wording", _each_seed()).toDF("wording", "seed", "place")
+    hits = hits.join(broadcast_if_few(index, seed_count), "seed")
+    aligned = hits.select("wording", "item_no", (F.col("item_place") - F.col("place")).alias("shift")).distinct()
+    aligned = lookup(aligned, wordings.select("wording", "tokens"), "wording")
+    aligned = lookup(aligned, items.select("item_no", "item_id", F.col("tokens").alias("item_tokens")), "item_no")
+    matches = _verify(aligned).select("wording", "item_id", "shift", "from_place", "to_place")
+    return passages.drop("tokens", "seeds", "places"), matches
+
+
 def _verify(aligned: DataFrame) -> DataFrame:
-    """Keep the alignments of a passage and an item that have an overlap, and add its `start` and `end`."""
+    """Keep the alignments of a passage and an item that have an overlap, and add its outermost token places."""
     places = F.sequence(F.lit(0), F.size("tokens") - 1)
     equal = F.filter(places, lambda place: F.get("tokens", place) == F.get("item_tokens", place + F.col("shift")))
     needed = F.ceil((F.least(F.size("item_tokens"), F.lit(WINDOW)) + MIN_ITEM_TOKENS) / 2).cast("int")
     runs = F.transform("equal", lambda first, nth: F.array(first, F.get("equal", nth + needed - 1)))
     overlaps = F.filter(runs, lambda run: run[1] - run[0] < WINDOW)
     verified = compute_once(compute_once(aligned, equal=equal), overlaps=overlaps).where(F.size("overlaps") > 0)
-    first, last = F.array_min("overlaps")[0], F.array_max("overlaps")[1]
-    return verified.withColumns({"start": F.get("starts", first), "end": F.get("ends", last)})
+    return verified.withColumns({"from_place": F.array_min("overlaps")[0], "to_place": F.array_max("overlaps")[1]})
 
 
 def _each_seed() -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from linernotes.llm.batches import in_batches, pieces
 from linernotes.llm.components import label_components, lowest_reachable
-from linernotes.llm.tables import bounded_sample
+from linernotes.llm.tables import bounded_sample, content_key
 from linernotes.llm.vector_clusters import SAMPLE_PER_CENTRE, Clusters, unit_rows
 from linernotes.llm.vector_graph import SearchGraph, pair_cosines, robust_prune
 from linernotes.operators.ordering import bigint_array
@@ -74,9 +74,9 @@ def embedding_groups(embeddings: DataFrame, settings: GraphSettings = GraphSetti
     shorter than others is padded with zeros. Repeated rows link with each other. A null id links like any other,
     but names no component and is never kept. Other columns are ignored, and no rows give no rows.
     """
-    usable = embeddings.where(_is_usable()).groupBy("embedding")
+    usable, key = embeddings.where(_is_usable()).groupBy("embedding"), content_key("embedding")
     nodes = usable.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    nodes = nodes.withColumns({"key": _key(), "node": F.monotonically_increasing_id()})
+    nodes = nodes.withColumns({"key": key, "node": F.monotonically_increasing_id()})
     extent = F.array(F.count("*"), F.greatest(F.max(F.size("embedding")), F.lit(2)))
     nodes, (count, width) = materialize_and_measure(nodes, "nodes", extent)
     found, recall = nodes.selectExpr("node", "node AS root", "0L AS linked_nodes", "0L AS linked_rows"), 1.0
@@ -85,7 +85,7 @@ def embedding_groups(embeddings: DataFrame, settings: GraphSettings = GraphSetti
 
     labelled = label_components(nodes.drop("embedding"), found.select("node", "root"))
     labelled = labelled.join(found.groupBy("node").agg(F.sum("linked_rows").alias("linked")), "node", "left")
-    rows = lookup(embeddings.select("vec_id", F.when(_is_usable(), _key()).alias("key")), labelled, "key", "left")
+    rows = lookup(embeddings.select("vec_id", F.when(_is_usable(), key).alias("key")), labelled, "key", "left")
     links = F.coalesce("linked", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     rows = rows.select("vec_id", links.alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
     return EmbeddingGroups(rows.withColumn("kept", (F.col("vec_id") == F.col("component_id")).eqNullSafe(True)), recall)
@@ -96,11 +96,6 @@ def _is_usable() -> Column:
     return finite & F.exists("embedding", lambda value: value != 0)
 
 
-def _key() -> Column:
-    """128 bits that identify a vector and put all vectors in an order on which reruns agree."""
-    return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), "embedding")) for seed in (0, 1)))
-
-
 def _search_until_audit_passes(
     nodes: DataFrame, count: int, width: int, settings: GraphSettings
 ) -> tuple[DataFrame, float]:

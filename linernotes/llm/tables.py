@@ -23,6 +23,11 @@ def document_key() -> Column:
     return F.concat_ws(":", F.col("doc_id").cast("string"), F.xxhash64(text_of("text")).cast("string"))
 
 
+def content_key(*columns: Column | str) -> Column:
+    """128 bits that identify the columns' values, and put all values in an order on which reruns agree."""
+    return F.concat_ws(":", *(F.hex(F.xxhash64(F.lit(seed), *columns)) for seed in (0, 1)))
+
+
 def draw(seed: int, *columns: Column | str) -> Column:
     """A seeded number below 2 ** `DRAW_BITS` that depends on the columns' values alone."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 64 - DRAW_BITS)

@@ -67,6 +67,16 @@ def test_documents_that_quote_an_item_are_caught_and_no_others(spark, sample):
     assert tuples(benchmark_contamination(spark, sample), "doc_id", "contaminated") == expected
 
 
+def test_a_passage_of_many_documents_is_verified_once_and_placed_in_each(spark, scattered):
+    template = prose(20, "template")
+    items = table(spark, ITEMS, [(n, f"{template} item{n}") for n in range(30)])
+    docs = table(spark, DOCUMENTS, [(n, f"{'-' * n}{template} {prose(40, 0)} page{n}") for n in range(200)])
+    passages, matches = decontamination._match_passages(docs, items)
+    assert (passages.count(), matches.count()) == (200, 30)
+    assert tuples(contamination(docs, items)) == [(n, True, 30, 0, n, n + len(template)) for n in range(200)]
+    assert drop_contaminated(docs, items).isEmpty()
+
+
 def test_tokens_do_not_depend_on_where_long_texts_are_cut(monkeypatch):
     texts = ["", prose(300, 0), f"{'x' * 40}, 一二三 É", "?"]
     whole = [values.tolist() for values in decontamination._tokenize(texts)]
