@@ -1,12 +1,22 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes what the one before kept. Its result is written as Parquet to the folder that
-`spark.checkpoint.dir` names, so a lost executor costs only its running tasks.
+`spark.checkpoint.dir` names, so a lost executor costs only its running tasks. To survive the loss of the
+whole application as well, give the stages a folder of their own::
+
+    spark-submit corpus_pipeline.py INPUT_DIR OUTPUT_DIR
 """
 
 from __future__ import annotations
 
+import argparse
+import json
+import uuid
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linernotes.llm.decontamination import drop_contaminated
 from linernotes.llm.pii import redact_personal_data, train_pii_tagger
@@ -14,7 +24,10 @@ from linernotes.llm.queries import standard_mix, toxicity_model
 from linernotes.llm.simhash import drop_near_duplicates
 from linernotes.llm.tables import read_table
 from linernotes.llm.toxicity import drop_toxic
-from linernotes.session import materialize
+from linernotes.session import build_session, materialize, materialize_and_measure, workspace
+from linernotes.sources.files import Files
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +70,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, dict]:
+    """Like `run`, but keep each stage's table in `output_dir`. Returns, per stage, its `path` and number of `rows`.
+
+    A stage is finished once `NAME.json` names its table, so the same call carries on after any failure, and a
+    half-written table is never read. Input from another place or of another size raises `ValueError`.
+    """
+    source, target = Files(spark, sf_dir), Files(spark, output_dir)
+    sizes = {path: source.size(path) for path in (f"{source.root}/{name}.parquet" for name in INPUT_TABLES)}
+    if target.remembered(f"{target.root}/input.json", lambda: sizes) != sizes:
+        raise ValueError(f"{target.root} holds the stages of other input")
+
+    def write(name: str, stage: Callable, docs: DataFrame) -> dict:
+        folder = f"{name}-{uuid.uuid4().hex}"
+        with workspace(spark):
+            _, rows = materialize_and_measure(stage(spark, docs, sf_dir), folder, F.count("*"), target.root)
+        return {"path": f"{target.root}/{folder}", "rows": rows}
+
+    docs, finished = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        finished[name] = target.remembered(f"{target.root}/{name}.json", partial(write, name, stage, docs))
+        docs = spark.read.parquet(finished[name]["path"])
+    return finished
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix. Run it again to resume.")
+    parser.add_argument("input_dir", help="holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="gets one table per stage")
+    arguments = parser.parse_args()
+    print(json.dumps(run_resumably(build_session(), arguments.input_dir, arguments.output_dir), indent=2))
+
+
+if __name__ == "__main__":
+    main()

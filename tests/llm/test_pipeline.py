@@ -40,6 +40,33 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert mixed.where("source IS NULL").count() == 2 * rows.where("source IS NULL").count()
 
 
+def test_a_failed_run_carries_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data_dir = write_corpus(spark, tmp_path / "input", [(n, "text", None, "a", 4) for n in range(10)])
+    output_dir, calls = str(tmp_path / "output"), []
+
+    def keeping(condition):
+        def stage(_spark, docs, _data_dir):
+            calls.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    def run(*conditions):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip("abc", map(keeping, conditions))))
+        return corpus_pipeline.run_resumably(spark, data_dir, output_dir)
+
+    with pytest.raises(Exception, match="out of order"):
+        run("doc_id < 8", "doc_id < 7 OR isnull(raise_error('out of order'))")
+    calls.clear()
+    finished = run("doc_id < 8", "doc_id > 5", "false")
+    assert calls == ["doc_id > 5", "false"] and [stage["rows"] for stage in finished.values()] == [8, 2, 0]
+    assert tuples(spark.read.parquet(finished["b"]["path"]), "doc_id") == [(6,), (7,)]
+
+    table(spark, "doc_id long, toxic int", [(1, 1)]).write.parquet(f"{data_dir}/labels.parquet", mode="append")
+    with pytest.raises(ValueError, match="other input"):
+        run("true")
+
+
 @pytest.mark.parametrize("docs", [[], [(None,) * 5]])
 def test_nothing_to_mix(spark, tmp_path, docs):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, docs)).collect() == []
