@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.llm.conversation_repair import COUNTS, repair_conversations, summed_up
 from linernotes.llm.decontamination import contamination
 from linernotes.llm.embedding_dedup import embedding_groups
+from linernotes.llm.exact_dedup import exact_groups
 from linernotes.llm.mixing import Mix, cyclic_weights, mix_sources
 from linernotes.llm.pii import personal_spans, train_pii_tagger
 from linernotes.llm.pii_patterns import KINDS
+from linernotes.llm.prefix_trie import prefix_trie
 from linernotes.llm.simhash import simhash_groups
 from linernotes.llm.tables import read_table
 from linernotes.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity
+from linernotes.llm.turn_chunks import joined_sha256
 from linernotes.llm.warc import read_archives, write_archives
 from linernotes.operators.relational import lookup, use_all_cores
 from linernotes.session import materialize, scratch_path
 
 SOURCE_WEIGHTS = (3, 1, 2)
+_EMPTY_SHA256 = hashlib.sha256().hexdigest()
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,5 +95,32 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document: the largest id among its exact copies, their number, and the SHA-256 of their text."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    return exact_groups(read_table(spark, data_dir, "documents"), digest)
+
+
+def repair_report(conversations: DataFrame, roster: DataFrame, **settings: int) -> DataFrame:
+    """For every id of `roster`: its faults, the cost and audit of its repair, and a digest of the repaired turns."""
+    repairs = repair_conversations(conversations, **settings)
+    lines = F.array_join(F.transform("repaired", lambda turn: F.concat_ws(":", turn.role, turn.text)), "\n")
+    whole = repairs.whole.select("conv_id", *COUNTS, "audit", F.sha2(lines, 256).alias("repaired_sha256"))
+    digests = joined_sha256(repairs.parts.where(F.size("repaired") > 0), ["conv_id"], "chunk_no", lines, "\n")
+    split = lookup(summed_up(repairs.parts), digests, "conv_id", "left")
+    listed = lookup(roster.select("conv_id").distinct(), whole.union(split), "conv_id", "left")
+    return listed.fillna({**dict.fromkeys(COUNTS, 0), "audit": "", "repaired_sha256": _EMPTY_SHA256})
+
+
+def trie_report(conversations: DataFrame, roster: DataFrame | None = None, **settings: int) -> DataFrame:
+    """Every node of the conversations' prefix trie, with a digest of the ids of those that end there."""
+    nodes, endings = prefix_trie(conversations, roster, **settings)
+    named = endings.withColumn("ended", F.array_compact("ended")).where(F.size("ended") > 0)
+    ids = F.array_join(F.col("ended").cast("array<string>"), ",")
+    digests = joined_sha256(named, ["conv_id", "depth"], F.col("ended")[0], ids, ",")
+    listed = lookup(nodes, digests.withColumnRenamed("sha256", "ends_sha256"), ["conv_id", "depth"], "left")
+    return listed.fillna({"ends_sha256": _EMPTY_SHA256})
+
+
 def _held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
