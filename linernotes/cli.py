@@ -12,21 +12,23 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.plans.catalog.upkeep import compact_tables
+from linernotes.plans.catalog.upkeep import compact_tables, publish_snapshot
 from linernotes.plans.ingest.batches import load_files_in_batches
+from linernotes.plans.ingest.changes import CHANGE_LOG, follow
 from linernotes.plans.ingest.loads import FILE_REPORT, load_files, load_files_strictly
 from linernotes.registry import all_queries, all_tables
 from linernotes.schemas import API_REQUEST, LIKE_EVENT
 from linernotes.session import build_session
 from linernotes.sources import ndjson
 from linernotes.sources.inbox import stream_table
-from linernotes.sources.store import Snapshot, Store
+from linernotes.sources.store import Snapshot, Store, open_tables
 from linernotes.streaming import alerts, charts, feed, requests, settled
-from linernotes.streaming.runner import start_stream
+from linernotes.streaming.runner import run_stream, stream_progress
 
 # Per stream: the table whose rows arrive as Parquet files (None for NDJSON feed lines) and the step per batch.
 STREAMS = {
     "catalog": (None, feed.load_lines),
+    "logged-catalog": (None, feed.log_lines),
     "year-counts": (None, feed.count_album_credits),
     "like-log": (API_REQUEST, requests.log_requests),
     "like-counters": (API_REQUEST, requests.count_requests),
@@ -49,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("linernotes").setLevel(logging.INFO)
     try:
         return options.handle(SparkSession.getActiveSession() or build_session(options.master), options) or 0
-    except (ValueError, LookupError, FileNotFoundError) as error:
+    except (ValueError, LookupError, FileNotFoundError, FileExistsError) as error:
         parser.exit(2, f"error: {error}\n")
 
 
@@ -71,10 +73,22 @@ def _build_parser() -> argparse.ArgumentParser:
     stream.add_argument("inbox")
     stream.add_argument("store")
     stream.add_argument("--interval", help="such as '1 minute'; without it, handle what has arrived and end")
-    stream.add_argument("--files-per-batch", type=int)
+    bound = stream.add_mutually_exclusive_group()
+    bound.add_argument("--files-per-batch", type=int)
+    bound.add_argument("--bytes-per-batch", type=_byte_count, help="such as 500000, 64m or 10g")
     stream.add_argument("--wait-minutes", type=int, default=settled.WAIT_MINUTES, help="for settled-charts")
     stream.set_defaults(handle=_stream)
 
+    progress = commands.add_parser("progress", help="show the latest batches of a store's streams, and their late rows")
+    progress.add_argument("store")
+    progress.add_argument("--show", metavar="BATCHES", type=int, default=20, help="default: %(default)s")
+    progress.set_defaults(handle=_progress)
+
+    following = commands.add_parser("follow", help="bring a copy of a catalogue up to date from its change log")
+    following.add_argument("store")
+    following.add_argument("copy")
+    following.set_defaults(handle=_follow)
+
     compact = commands.add_parser("compact", help="rewrite a store's scattered tables")
     compact.add_argument("store")
     compact.add_argument("--table", action="append", choices=all_tables(), metavar="NAME", help="default: all")
@@ -122,13 +136,29 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     table, step = STREAMS[options.name]
+    limits = {"files_per_batch": options.files_per_batch, "bytes_per_batch": options.bytes_per_batch}
     if table is None:
-        source = ndjson.stream_lines(spark, options.inbox, options.files_per_batch)
+        source = ndjson.stream_lines(spark, options.inbox, **limits)
     else:
-        source = stream_table(spark, table, options.inbox, options.files_per_batch)
+        source = stream_table(spark, table, options.inbox, **limits)
     if step is settled.publish_settled_hours:
         source = settled.settled_hours(source, options.wait_minutes)
-    start_stream(source, Store(spark, options.store), options.name, step, options.interval).awaitTermination()
+    run_stream(source, Store(spark, options.store), options.name, step, options.interval)
+
+
+def _byte_count(text: str) -> int:
+    """A number of bytes, or with k, m, g or t of so many powers of 1024."""
+    power = "kmgt".find(text[-1:].lower()) + 1
+    return int(text[:-1] if power else text) * 1024**power
+
+
+def _progress(spark: SparkSession, options: argparse.Namespace) -> None:
+    stream_progress(Store(spark, options.store)).orderBy(F.desc("started_at")).show(options.show, truncate=False)
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    source, copy = open_tables(spark, options.store), Store(spark, options.copy)
+    _print_written(follow(copy, source.read(CHANGE_LOG)) if copy.latest_version() else publish_snapshot(copy, source))
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:

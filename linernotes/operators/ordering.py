@@ -78,13 +78,18 @@ def slice_by_quantiles(rows: DataFrame, column: str) -> DataFrame:
     This reads only that column and shuffles nothing, which suits large stored tables.
     """
     borders = quantile_borders(rows, column, slice_count(rows.sparkSession))
+    return rows.withColumn(SLICE, borders_passed(column, borders))
+
+
+def borders_passed(column: str, borders: Sequence[int]) -> Column:
+    """How many of the rising borders lie below the column's value."""
     steps = bigint_array(1 << bit for bit in reversed(range(len(borders).bit_length())))
 
     def bisect(passed: Column, step: Column) -> Column:
         border = F.get(bigint_array(borders), (passed + step - 1).cast("int"))
         return F.when(border < F.col(column), passed + step).otherwise(passed)
 
-    return rows.withColumn(SLICE, F.aggregate(steps, F.lit(0).cast("bigint"), bisect).cast("int"))
+    return F.aggregate(steps, F.lit(0).cast("bigint"), bisect).cast("int")
 
 
 def aggregate_before(

@@ -36,8 +36,8 @@ def rebuild_year_counts(draft: Draft) -> None:
 
 def refresh_year_counts(draft: Draft) -> None:
     """Raise the yearly counts by the links that the draft has just added, and touch no other count."""
-    added = count_by_year(draft.written(ALBUM_ARTIST), draft.read(ALBUM))
-    draft.accumulate(YEAR_COUNT, added, album_count=F.sum)
+    links = draft.written(ALBUM_ARTIST)
+    draft.accumulate(YEAR_COUNT, count_by_year(links, draft.read_for(ALBUM, links)), album_count=F.sum)
 
 
 def rebuild_artist_year_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

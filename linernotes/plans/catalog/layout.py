@@ -37,7 +37,7 @@ def arrange_for_lookups(store: Store) -> Snapshot:
 
 def rows_with_id(tables: Snapshot, table: Table, lookup_id: int) -> DataFrame:
     """One id's rows. The scan skips every block whose range of ids, as its Parquet footer gives it, excludes the id."""
-    return tables.read(table).where(F.col(table.lookup_order[0]) == lookup_id)
+    return tables.read_ids(table, {table.lookup_order[0]: [lookup_id]})
 
 
 def arrange_catalog_for_lookups(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linernotes.functions.text import label
 from linernotes.operators.relational import lookup, mentioned_in, union_all
 from linernotes.plans.albums.counts import rebuild_year_counts
-from linernotes.plans.ingest.ids import last_id_bookmark, last_used_id
+from linernotes.plans.ingest.ids import KEY_MAPS, last_id_bookmark, last_used_id
 from linernotes.plans.likes.events import note_last_event_id
 from linernotes.schemas import DELETE_REQUEST, ENTITIES, LIKE_ARCHIVE, STORED_TABLES, TRACKS, YEAR_COUNT, Entity, Table
 from linernotes.session import concurrently, materialize
@@ -48,7 +48,8 @@ def publish_snapshot(store: Store, source: Snapshot) -> Snapshot:
     draft = store.begin()
     tables = primary_tables(source)
     concurrently(store.spark, *(partial(check_table, source, table) for table in tables))
-    draft.folders.pop(LIKE_ARCHIVE.name, None)
+    for outdated in (LIKE_ARCHIVE, *KEY_MAPS.values()):
+        draft.folders.pop(outdated.name, None)
     concurrently(store.spark, *(partial(draft.replace, table, source.read(table)) for table in tables))
     draft.progress = dict(source.progress)
     if draft.has(YEAR_COUNT):

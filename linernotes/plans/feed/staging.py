@@ -5,9 +5,10 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.operators.ordering import number_rows
 from linernotes.plans.feed.records import BLANK, decode, identify, is_malformed, is_record, normalize
 from linernotes.schemas import SCORES, TRACK_FEED, Table
 from linernotes.session import materialize
@@ -16,12 +17,22 @@ from linernotes.sources.store import Draft, open_tables, output_store
 
 log = logging.getLogger(__name__)
 
+# Lines from files have their `origin`, 'path:line', and that line as `file_line_no`. `line_key` hashes place and text.
 QUARANTINE = Table(
     "feed_quarantine",
-    {"line_no": "bigint", "file_no": "bigint", "reason": "string", "raw_line": "string", "origin": "string"},
-    key=("line_no",),
+    {
+        "line_no": "bigint",
+        "file_no": "bigint",
+        "reason": "string",
+        "raw_line": "string",
+        "origin": "string",
+        "file_line_no": "bigint",
+        "line_key": "bigint",
+    },
+    key=("line_key", "line_no"),
 )
 
+FEED_BOOKMARKS = LAST_LINE_NO, LAST_FILE_NO = "last_line_no", "last_file_no"
 KEY_COLUMNS = ("credits", "album_key", "album_name", "release_date", "track_hash")
 TRACK_VALUES = ("title", "duration_ms", "duration_str", "genre", "emotion", "explicit", "popularity")
 AUDIO_VALUES = ("tempo", "loudness", *SCORES, "musical_key", "time_signature")
@@ -32,11 +43,13 @@ ALL_VALUES = (*TRACK_VALUES, *AUDIO_VALUES, "lyrics")
 class StagedFeed:
     """Every line of a feed with its verdict, its keys and its values, cheap to read many times.
 
-    `archive` is the feed table from which the lines' files were restored, if they were.
+    If the files were restored from a table, `archived` is what `write_lines` returned, and the lines' numbers go
+    on from `after_line_no`.
     """
 
     lines: DataFrame
-    archive: DataFrame | None = None
+    archived: DataFrame | None = None
+    after_line_no: int = 0
 
     @property
     def records(self) -> DataFrame:
@@ -44,13 +57,20 @@ class StagedFeed:
 
     @property
     def malformed(self) -> DataFrame:
+        """Rows for the `QUARANTINE`. A restored line is found by its place in the archive, and gets its numbers."""
         found = self.lines.where(is_malformed()).withColumnRenamed("verdict", "reason")
-        if self.archive is None:
-            return found
-        # A verdict depends on the text alone, which therefore leads back to the archive's own rows and numbers.
-        reasons = found.select(F.col("raw_line").alias("restored"), "reason").distinct()
-        traced = self.archive.join(materialize(reasons, "reasons"), ndjson.restored_line() == F.col("restored"))
-        return traced.withColumn("origin", F.lit(None).cast("string"))
+        if self.archived is not None:
+            places = number_rows(self.archived, ["line_no"], "place", self.after_line_no).rows
+            found = materialize(found.selectExpr("line_no AS place", "reason", "raw_line AS restored"), "malformed")
+            traced = {"raw_line": F.coalesce("raw_line", "restored"), "origin": F.lit(None).cast("string")}
+            found = found.join(places, "place").withColumns(traced)
+        own_number = F.substring_index("origin", ":", -1).cast("bigint")
+        return found.withColumns({"file_line_no": own_number, "line_key": F.xxhash64(line_place(), "raw_line")})
+
+
+def line_place() -> Column:
+    """Where a line stands. Files sent again get new line numbers, so their lines are known by their origin."""
+    return F.coalesce("origin", F.col("line_no").cast("string"))
 
 
 def stage_table(feed: DataFrame, values: tuple[str, ...] = ALL_VALUES) -> StagedFeed:
@@ -59,13 +79,12 @@ def stage_table(feed: DataFrame, values: tuple[str, ...] = ALL_VALUES) -> Staged
     return StagedFeed(lines.withColumn("origin", F.lit(None).cast("string")))
 
 
-def stage_files(lines: DataFrame, draft: Draft) -> StagedFeed:
+def stage_files(lines: DataFrame, draft: Draft, archived: DataFrame | None = None) -> StagedFeed:
     """Stage lines read from files. Their numbers carry on from the files that the store has already seen."""
-    seen = draft.progress
-    parsed = _parse(ndjson.mark_order(lines), ALL_VALUES)
-    numbered = ndjson.number_lines(parsed, seen.get("last_line_no", 0), seen.get("last_file_no", 0))
-    seen.update(last_line_no=numbered.last_line_no, last_file_no=numbered.last_file_no)
-    return StagedFeed(numbered.lines)
+    lines_before, files_before = (draft.progress.get(name, 0) for name in FEED_BOOKMARKS)
+    numbered, *last = ndjson.number_lines(_parse(ndjson.mark_order(lines), ALL_VALUES), lines_before, files_before)
+    draft.progress.update(zip(FEED_BOOKMARKS, last))
+    return StagedFeed(numbered, archived, lines_before)
 
 
 def quarantine(draft: Draft, feed: DataFrame) -> dict[str, int]:
@@ -91,7 +110,7 @@ def quarantine_feed_lines(spark: SparkSession, data_dir: str, output_dir: str |
     """
     draft = output_store(spark, output_dir).begin()
     draft.progress.update(quarantine(draft, open_tables(spark, data_dir).read(TRACK_FEED)))
-    return draft.commit().read(QUARANTINE).drop("origin")
+    return draft.commit().read(QUARANTINE).select("line_no", "file_no", "reason", "raw_line")
 
 
 def _parse(lines: DataFrame, values: tuple[str, ...]) -> DataFrame:

@@ -13,29 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.operators.ordering import number_rows, quantile_borders
-from linernotes.operators.relational import content_digest, union_all
+from linernotes.operators.relational import content_digest
 from linernotes.plans.albums.counts import rebuild_year_counts
 from linernotes.plans.feed.records import read_feed
-from linernotes.plans.feed.staging import QUARANTINE, StagedFeed, stage_files, stage_table
+from linernotes.plans.feed.staging import FEED_BOOKMARKS, StagedFeed, stage_files, stage_table
+from linernotes.plans.ingest.ledger import LAST_LOAD_NO, LOAD_LEDGER, enter_load, note_batch
 from linernotes.plans.ingest.loads import merge_feed
-from linernotes.plans.ingest.merge import OVERWRITTEN_TABLES
-from linernotes.schemas import ARTIST, CATALOG_TABLES, TRACK_FEED, TRACK_LYRICS, YEAR_COUNT, Table
-from linernotes.session import workspace
+from linernotes.plans.ingest.merge import prepare_catalog
+from linernotes.schemas import ARTIST, TRACK_FEED, YEAR_COUNT
+from linernotes.session import concurrently, workspace
 from linernotes.sources import ndjson
-from linernotes.sources.store import DELIVERIES, Draft, Snapshot, Store, open_tables, output_store
-
-LAST_LOAD_NO = "last_load_no"
-LOAD_LEDGER = Table(
-    "load_ledger",
-    {
-        "load_no": "int",
-        "table_name": "string",
-        "inserted_rows": "bigint",
-        "updated_rows": "bigint",
-        "total_rows": "bigint",
-    },
-    key=("load_no", "table_name"),
-)
+from linernotes.sources.store import DELIVERIES, Draft, Snapshot, Store, files_digest, open_tables, output_store
 
 
 def batch_drafts(
@@ -45,32 +33,34 @@ def batch_drafts(
     batches: int,
     stage: Callable[[DataFrame], StagedFeed] = stage_table,
     place: str = "line_no",
-    finish: Callable[[Draft, Snapshot], None] | None = None,
+    ledger: bool = False,
 ) -> Iterator[Draft]:
     """Write the lines after the bookmark in up to `batches` drafts, each of which the caller commits in turn.
 
-    The last draft rebuilds the yearly counts, and is passed to `finish` with the version before the load.
+    The last draft rebuilds the yearly counts and, if asked to, enters the load in the `ledger`.
     """
-    bookmark, beginning, stored = f"loaded_through:{digest}", f"loaded_onto:{digest}", store.snapshot()
-    version_before = stored.progress.get(beginning, stored.version)
-    if bookmark in stored.progress:
-        lines = lines.where(F.col(place) > stored.progress[bookmark])
+    bookmark = f"loaded_through:{digest}"
+    if (loaded_through := store.snapshot().progress.get(bookmark)) is not None:
+        lines = lines.where(F.col(place) > loaded_through)
 
     def write(part: DataFrame) -> Draft:
         draft = store.begin()
         with workspace(store.spark):
-            merge_feed(draft, stage(part))
+            feed = stage(part)
+            prepare_catalog(draft, feed.records)
+            merge_feed(draft, feed)
+        if ledger:
+            note_batch(draft, digest)
         return draft
 
     for border in quantile_borders(lines, place, batches):
         draft, lines = write(lines.where(F.col(place) <= border)), lines.where(F.col(place) > border)
-        draft.progress |= {bookmark: border, beginning: version_before}
+        draft.progress[bookmark] = border
         yield draft
     draft = write(lines)
-    draft.progress = {name: value for name, value in draft.progress.items() if name not in (bookmark, beginning)}
-    rebuild_year_counts(draft)
-    if finish:
-        finish(draft, store.snapshot(version_before))
+    draft.progress.pop(bookmark, None)
+    closing = [partial(enter_load, draft, digest)] if ledger else []
+    concurrently(store.spark, partial(rebuild_year_counts, draft), *closing)
     yield draft
 
 
@@ -84,19 +74,14 @@ def load_in_batches(store: Store, feed: DataFrame, batches: int) -> Snapshot:
 def load_files_in_batches(store: Store, feed_path: str, batches: int = 2) -> Snapshot:
     """Load NDJSON files, or finish such a load that stopped, and enter what it changed in `LOAD_LEDGER`."""
     numbering = store.begin()
-    place = F.col("line_no") - numbering.progress.get("last_line_no", 0)
-
-    def finish(draft: Draft, before: Snapshot) -> None:
-        draft.progress |= {name: numbering.progress[name] for name in ("last_line_no", "last_file_no")}
-        draft.progress[LAST_LOAD_NO] = load_no = draft.progress.get(LAST_LOAD_NO, 0) + 1
-        changes = union_all(_changes(table, before, draft) for table in (*CATALOG_TABLES, QUARANTINE))
-        draft.append(LOAD_LEDGER, changes.withColumn("load_no", F.lit(load_no)))
-
     with workspace(store.spark):
         read = ndjson.read_lines(store.spark, feed_path).withColumn("line_hash", F.xxhash64("raw_line"))
-        lines = stage_files(read, numbering).lines.withColumn("place", place)
+        feed = stage_files(read, numbering)
+        lines = feed.lines.withColumn("place", F.col("line_no") - feed.after_line_no)
         digest = content_digest(lines.select("place", "line_hash"))
-        for draft in batch_drafts(store, lines, digest, batches, StagedFeed, "place", finish):
+        for draft in batch_drafts(store, lines, digest, batches, StagedFeed, "place", ledger=True):
+            if LOAD_LEDGER.name in draft.rows_written:
+                draft.progress |= {name: numbering.progress[name] for name in FEED_BOOKMARKS}
             draft.commit()
     return store.snapshot()
 
@@ -121,7 +106,7 @@ def ingest_successive_feeds(spark: SparkSession, data_dir: str, output_dir: str
     files, count = number_rows(feed.select("file_no").distinct(), ["file_no"], "nth")
     middle = files.where(F.col("nth") == (count + 1) // 2).first()
     is_earlier = F.col("file_no") <= (middle.file_no if middle else 0)
-    folder = f"{store.root}/{DELIVERIES}/halves-{content_digest(feed)}"
+    folder = f"{store.root}/{DELIVERIES}/halves-{files_digest(stored, TRACK_FEED)}"
     for name, half in (("earlier", is_earlier), ("later", ~is_earlier)):
         store.files.create_folder(f"{folder}/{name}", partial(ndjson.write_deliveries, feed.where(half)))
 
@@ -130,21 +115,3 @@ def ingest_successive_feeds(spark: SparkSession, data_dir: str, output_dir: str
     for name in ("earlier", "later", "earlier")[loads - loads_before :]:
         load_files_in_batches(store, f"{folder}/{name}")
     return store.snapshot().read(LOAD_LEDGER).where(F.col("load_no") > loads_before)
-
-
-def _changes(table: Table, before: Snapshot, after: Snapshot) -> DataFrame:
-    """One ledger row. Comparing the two versions makes it independent of what happened between batches."""
-    content = F.lit(0)
-    if table in OVERWRITTEN_TABLES:
-        content = F.struct(F.sha2("lyrics", 256).alias("digest")) if table is TRACK_LYRICS else F.struct(*table.columns)
-    sides = union_all(
-        tables.read(table).select(*table.key, content.alias("content"), F.lit(tables is after).alias("now"))
-        for tables in (before, after)
-    )
-    keys = sides.groupBy(*table.key).agg(
-        F.bool_and("now").alias("inserted_rows"),
-        (F.min("content") != F.max("content")).alias("updated_rows"),
-        F.bool_or("now").alias("total_rows"),
-    )
-    name = F.lit("quarantine" if table is QUARANTINE else table.name).alias("table_name")
-    return keys.agg(name, *(F.count_if(kind).alias(kind) for kind in ("inserted_rows", "updated_rows", "total_rows")))

@@ -1,4 +1,9 @@
-"""From natural keys to surrogate ids: finding the stored ones and giving out new ones."""
+"""From natural keys to surrogate ids: finding the stored ones and giving out new ones.
+
+Large tables are partitioned by id, which is no help to a batch that knows only natural keys. So each of them gets a
+narrow key map, partitioned by the keys' hashes. It only says which ids to look at, and the table itself has the last
+word. Hence neither a deleted row nor a shared hash can mislead it, and only jobs that give out ids have to write it.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +19,8 @@ from linernotes.plans.feed.records import credits_of, keyed_records, read_feed
 from linernotes.plans.feed.staging import stage_table
 from linernotes.schemas import ALBUMS, ARTIST_REDIRECT, ARTISTS, ENTITIES, TRACK_FEED, TRACKS, Entity, Table
 from linernotes.session import concurrently
-from linernotes.sources.store import Snapshot, open_tables, output_store
+from linernotes.sources.ranges import listed_ids
+from linernotes.sources.store import Draft, Snapshot, open_tables, output_store
 
 UNRESOLVED_ALBUM = Table(
     "unresolved_album",
@@ -27,6 +33,10 @@ UNRESOLVED_ALBUM = Table(
     },
     key=("album_key",),
 )
+KEY_MAPS = {
+    entity: Table(f"{entity.name}_key_map", {"key_hash": "bigint", entity.id: "bigint"}, key=("key_hash", entity.id))
+    for entity in ENTITIES
+}
 
 
 def last_id_bookmark(entity: Entity) -> str:
@@ -45,6 +55,26 @@ def last_used_id(stored: Snapshot, entity: Entity) -> int:
     return max(_greatest_id(stored, entity, (entity.table, *entity.children)), 0)
 
 
+def has_key_map(stored: Snapshot, entity: Entity) -> bool:
+    """Whether there is a key map that covers every id given out."""
+    mapped_through = stored.progress.get(_mapped_bookmark(entity))
+    return stored.has(KEY_MAPS[entity]) and mapped_through == stored.progress.get(last_id_bookmark(entity), -1)
+
+
+def build_key_map(draft: Draft, entity: Entity) -> None:
+    """Map all of the entity's stored keys."""
+    draft.replace(KEY_MAPS[entity], _hashed(draft.read(entity.table), entity))
+    draft.progress |= dict.fromkeys((last_id_bookmark(entity), _mapped_bookmark(entity)), last_used_id(draft, entity))
+
+
+def note_new_ids(draft: Draft, entity: Entity, new_keys: DataFrame, last_id: int) -> None:
+    """Bookmark the last id that was given out, and add the new keys to the key map if there is one."""
+    if has_key_map(draft, entity):
+        draft.append(KEY_MAPS[entity], _hashed(new_keys, entity))
+        draft.progress[_mapped_bookmark(entity)] = last_id
+    draft.progress[last_id_bookmark(entity)] = last_id
+
+
 def first_mentions(records: DataFrame, entity: Entity) -> DataFrame:
     """Per natural key of the records: its `mentions`, and the `position` and spelling of the first."""
     mentions = F.count("*").alias("mentions")
@@ -63,7 +93,7 @@ def assign_ids(records: DataFrame, stored: Snapshot, entity: Entity, after: int)
     """
     key = entity.natural_key
     seen = first_mentions(records, entity)
-    known = _ids_by_key(mentioned_in(_known_keys(stored, entity), seen, key), entity)
+    known = _ids_by_key(mentioned_in(_known_keys(stored, entity, seen), seen, key), entity)
     resolved = seen.join(known, key, "left").withColumn("is_new", F.col(entity.id).isNull())
     order = ["position", "credit_no"] if entity is ARTISTS else ["position"]
     numbered = number_rows(resolved, order, "_new_id", after, only=F.col("is_new"))
@@ -134,13 +164,29 @@ def _staged_keys(stored: Snapshot) -> DataFrame:
     return stage_table(stored.read(TRACK_FEED), values=()).records.withColumn("position", F.col("line_no"))
 
 
-def _known_keys(stored: Snapshot, entity: Entity) -> DataFrame:
-    """The stored keys with their ids. The key of an artist who was merged into another leads to that one."""
-    keys = stored.read(entity.table).select(entity.natural_key, entity.id)
-    if entity is not ARTISTS or not stored.has(ARTIST_REDIRECT):
-        return keys
-    redirects = stored.read(ARTIST_REDIRECT).select("name_key", F.col("survivor_id").alias("artist_id"))
-    return keys.unionByName(redirects.join(keys.select("artist_id"), "artist_id"))
+def _known_keys(stored: Snapshot, entity: Entity, wanted: DataFrame | None = None) -> DataFrame:
+    """Stored keys with their ids, at least the `wanted` ones. A merged artist's key leads to the survivor."""
+    redirects = None
+    if entity is ARTISTS and stored.has(ARTIST_REDIRECT):
+        redirects = stored.read(ARTIST_REDIRECT).select("name_key", F.col("survivor_id").alias("artist_id"))
+    use_map = wanted is not None and has_key_map(stored, entity)
+    if use_map and (hashes := listed_ids(_hashed(wanted, entity), ["key_hash"])):
+        ids = stored.read_ids(KEY_MAPS[entity], hashes).select(entity.id)
+        if redirects is not None:
+            ids = ids.union(mentioned_in(redirects, wanted, "name_key").select(entity.id))
+        rows = stored.read_for(entity.table, ids)
+    else:
+        rows = stored.read(entity.table)
+    keys = rows.select(entity.natural_key, entity.id)
+    return keys if redirects is None else keys.unionByName(redirects.join(keys.select(entity.id), entity.id))
+
+
+def _hashed(rows: DataFrame, entity: Entity) -> DataFrame:
+    return rows.withColumn("key_hash", F.xxhash64(entity.natural_key))
+
+
+def _mapped_bookmark(entity: Entity) -> str:
+    return f"last_mapped_{entity.id}"
 
 
 def _ids_by_key(rows: DataFrame, entity: Entity) -> DataFrame:

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.operators.relational import lookup, union_all
+from linernotes.operators.relational import lookup, mentioned_in, union_all
 from linernotes.plans.albums.counts import rebuild_year_counts
 from linernotes.plans.catalog.tracks import wide_tracks
 from linernotes.plans.feed.records import is_malformed, is_record, read_feed
-from linernotes.plans.feed.staging import QUARANTINE, StagedFeed, stage_files, stage_table
+from linernotes.plans.feed.staging import QUARANTINE, StagedFeed, line_place, stage_files, stage_table
 from linernotes.plans.ingest.merge import FeedMerge
 from linernotes.schemas import CATALOG_TABLES, ENTITIES, TRACK, TRACK_FEED, Table
 from linernotes.session import concurrently, materialize, scratch_path, workspace
@@ -37,24 +36,25 @@ FILE_REPORT = Table(
 
 def merge_feed(draft: Draft, feed: StagedFeed) -> None:
     """Write a feed's records into the draft's catalogue and its malformed lines into the quarantine."""
+    concurrently(draft.spark, lambda: FeedMerge(feed.records, draft.base).write(draft), partial(set_aside, draft, feed))
 
-    def set_aside() -> None:
-        # A line is the same if it has the same text and place; files sent again get new line numbers.
-        place = F.coalesce("origin", F.col("line_no").cast("string"))
-        held = draft.base.read(QUARANTINE).select("raw_line", place.alias("place"))
-        draft.append(QUARANTINE, feed.malformed.withColumn("place", place).join(held, held.columns, "left_anti"))
 
-    concurrently(draft.spark, lambda: FeedMerge(feed.records, draft.base).write(draft), set_aside)
+def set_aside(draft: Draft, feed: StagedFeed) -> None:
+    """Add a feed's malformed lines to the quarantine, unless it holds the same text from the same place."""
+    found = feed.malformed
+    held = mentioned_in(draft.base.read_for(QUARANTINE, found), found, "line_key")
+    held = held.select("line_key", line_place().alias("place"))
+    draft.append(QUARANTINE, found.withColumn("place", line_place()).join(held, held.columns, "left_anti"))
 
 
-def load_files(store: Store, feed_path: str, archive: DataFrame | None = None) -> Snapshot:
+def load_files(store: Store, feed_path: str, archived: DataFrame | None = None) -> Snapshot:
     """Load NDJSON files on top of whatever the store holds. A missing path is an error.
 
-    If the files were restored from an `archive` table, malformed lines are quarantined under their place in that.
+    If `write_lines` restored the files, pass its result as `archived` to quarantine lines under their old numbers.
     """
     draft = store.begin()
     with workspace(store.spark):
-        merge_feed(draft, replace(stage_files(ndjson.read_lines(store.spark, feed_path), draft), archive=archive))
+        merge_feed(draft, stage_files(ndjson.read_lines(store.spark, feed_path), draft, archived))
     rebuild_year_counts(draft)
     return draft.commit()
 
@@ -113,8 +113,7 @@ def ingest_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     store, archive = output_store(spark, output_dir), read_feed(spark, data_dir)
     with workspace(spark):
         deliveries = scratch_path(spark, "deliveries")
-        ndjson.write_lines(archive, deliveries)
-        published = load_files(store, deliveries, archive)
+        published = load_files(store, deliveries, ndjson.write_lines(archive, deliveries))
     return wide_tracks(published).select(
         "track_hash",
         "track_id",

@@ -15,13 +15,13 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linernotes.operators.relational import last_per_key, lookup
 from linernotes.plans.feed.records import credits_of
-from linernotes.plans.feed.staging import AUDIO_VALUES, TRACK_VALUES
-from linernotes.plans.ingest.ids import assign_ids, last_id_bookmark, last_used_id
+from linernotes.plans.feed.staging import AUDIO_VALUES, QUARANTINE, TRACK_VALUES
+from linernotes.plans.ingest.ids import KEY_MAPS, assign_ids, build_key_map, has_key_map, last_used_id, note_new_ids
 from linernotes.schemas import (
     ALBUM,
     ALBUM_ARTIST,
@@ -36,15 +36,30 @@ from linernotes.schemas import (
     TRACK_ARTIST,
     TRACK_LYRICS,
     TRACKS,
+    YEAR_COUNT,
     Entity,
     Table,
 )
 from linernotes.session import concurrently
-from linernotes.sources.store import Draft, Snapshot
+from linernotes.sources.store import SHA256, Draft, Snapshot, digest
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
-OVERWRITTEN_TABLES = (TRACK, TRACK_LYRICS, AUDIO_FEATURE)
+# The tables whose rows a feed overwrites, and the columns that it sets.
+FED_COLUMNS = {TRACK: (*TRACK_VALUES, "album_id"), TRACK_LYRICS: ("lyrics",), AUDIO_FEATURE: AUDIO_VALUES}
+OVERWRITTEN_TABLES = tuple(FED_COLUMNS)
+
+
+def prepare_catalog(draft: Draft, records: DataFrame) -> None:
+    """Lay the catalogue out so that batches like `records` read only the partitions of their own keys.
+
+    This costs one rewrite of each large folder, so it is for jobs with more batches to come.
+    """
+    keys = records.select("track_hash")
+    draft.prepare_for_batches(keys, *CATALOG_TABLES, YEAR_COUNT, QUARANTINE)
+    unmapped = [entity for entity in ENTITIES if draft.is_ranged(entity.table) and not has_key_map(draft, entity)]
+    concurrently(draft.spark, *(partial(build_key_map, draft, entity) for entity in unmapped))
+    draft.prepare_for_batches(keys, *KEY_MAPS.values())
 
 
 class FeedMerge:
@@ -52,6 +67,9 @@ class FeedMerge:
 
     Creating it settles the ids. Entities that the tables refer to are inserted where they are missing, so that
     no written id is left without its row, but not overwritten unless their own table is asked for.
+
+    With `stepwise`, a column that rises with the `position`, an overwritten row is offered once for each of that
+    column's values, as if these were loaded one after another.
     """
 
     def __init__(
@@ -60,7 +78,9 @@ class FeedMerge:
         stored: Snapshot,
         tables: Sequence[Table] = CATALOG_TABLES,
         position: Column | None = None,
+        stepwise: str | None = None,
     ):
+        self._steps = [stepwise] if stepwise else []
         self._records = records.withColumn("position", F.col("line_no") if position is None else position)
         self._stored = stored
         self._now = F.lit(datetime.now(timezone.utc))
@@ -73,7 +93,10 @@ class FeedMerge:
         self._ids = dict(zip(entities, concurrently(stored.spark, *(partial(assign, e) for e in entities))))
 
     def offered(self, table: Table) -> DataFrame:
-        """The table's rows as the feed would leave them, with their `mentions` and their `outcome`."""
+        """The table's rows as the feed would leave them, with their natural keys, `mentions` and `outcome`.
+
+        `position` is that of the record that decides a row. Overwritten rows have their content `before` and `after`.
+        """
         if table is ARTIST:
             return self._named(ARTISTS)
         if table is ALBUM:
@@ -83,16 +106,14 @@ class FeedMerge:
         if table is TRACK_ARTIST:
             return self._links(table, TRACKS)
         if table is TRACK:
-            latest = _latest(self._records, *TRACK_VALUES, "album_key")
-            latest = lookup(latest, self._key_ids(ALBUMS), "album_key", "left")
-            tracks = self._compared(table, latest, F.struct(*TRACK_VALUES, "album_id"), "created_at")
+            latest = self._latest(self._records, *TRACK_VALUES, "album_key")
+            tracks = self._compared(table, lookup(latest, self.key_ids(ALBUMS), "album_key", "left"), "created_at")
             return tracks.withColumn("created_at", F.coalesce("created_at", self._now))
         if table is AUDIO_FEATURE:
-            return self._compared(table, _latest(self._records, *AUDIO_VALUES), F.struct(*AUDIO_VALUES))
+            return self._compared(table, self._latest(self._records, *AUDIO_VALUES))
         if table is TRACK_LYRICS:
-            latest = _latest(self._records.dropna(subset="lyrics"), "lyrics")
-            # Comparing digests keeps the stored texts out of the shuffle.
-            return self._compared(table, latest, F.sha2("lyrics", 256))
+            latest = self._latest(self._records.dropna(subset="lyrics"), "lyrics")
+            return self._compared(table, latest.withColumn(SHA256, digest(table)))
         raise ValueError(f"a feed does not fill {table.name}")
 
     def new_keys(self, entity: Entity) -> DataFrame:
@@ -107,10 +128,16 @@ class FeedMerge:
             outcomes = [INSERTED, UPDATED] if table in self._asked_for else [INSERTED]
             write(table, self.offered(table).where(F.col("outcome").isin(outcomes)))
 
-        concurrently(draft.spark, *(partial(write_changes, table) for table in self.tables))
-        draft.progress.update({last_id_bookmark(entity): ids.last for entity, ids in self._ids.items()})
+        writes = (partial(write_changes, table) for table in self.tables)
+        concurrently(draft.spark, *writes, partial(self.note_ids, draft))
 
-    def _key_ids(self, entity: Entity, known_only: bool = False) -> DataFrame:
+    def note_ids(self, draft: Draft) -> None:
+        """Note the ids that this merge gives out."""
+        for entity, ids in self._ids.items():
+            note_new_ids(draft, entity, self.new_keys(entity), ids.last)
+
+    def key_ids(self, entity: Entity, known_only: bool = False) -> DataFrame:
+        """The feed's natural keys, or only the stored ones among them, with their ids."""
         ids = self._ids[entity].rows
         return (ids.where(~F.col("is_new")) if known_only else ids).select(entity.natural_key, entity.id)
 
@@ -120,32 +147,45 @@ class FeedMerge:
 
     def _links(self, table: Table, owner: Entity) -> DataFrame:
         key = owner.natural_key
-        credits = credits_of(self._records.dropna(subset=key), key)
-        pairs = credits.groupBy(key, "name_key").agg(F.count("*").alias("mentions"))
-        links = lookup(lookup(pairs, self._key_ids(owner), key), self._key_ids(ARTISTS), "name_key")
+        credits = credits_of(self._records.dropna(subset=key), key, "position")
+        first = F.min("position").alias("position")
+        pairs = credits.groupBy(key, "name_key").agg(F.count("*").alias("mentions"), first)
+        links = lookup(lookup(pairs, self.key_ids(owner), key), self.key_ids(ARTISTS), "name_key")
         if self._stored.has(ARTIST_REDIRECT):
             # Several keys can then lead to one artist.
-            links = links.groupBy(*table.key).agg(F.sum("mentions").alias("mentions"))
-        held = lookup(self._stored.read(table), self._key_ids(owner, known_only=True), owner.id, "left_semi")
+            name_key = F.min_by("name_key", F.struct("position", "name_key")).alias("name_key")
+            links = links.groupBy(*table.key, key).agg(F.sum("mentions").alias("mentions"), first, name_key)
+        owners = self.key_ids(owner, known_only=True)
+        held = lookup(self._stored.read_for(table, links), owners, owner.id, "left_semi")
         compared = links.join(held.distinct().withColumn("outcome", F.lit(UNCHANGED)), list(table.key), "left")
         return compared.fillna({"outcome": INSERTED})
 
-    def _compared(self, table: Table, latest: DataFrame, content: Column, *kept: str) -> DataFrame:
+    def _latest(self, records: DataFrame, *values: str) -> DataFrame:
+        key = ["track_hash", *self._steps]
+        return last_per_key(records.select(*key, "position", *values), key, "position", F.count("*").alias("mentions"))
+
+    def _compared(self, table: Table, latest: DataFrame, *kept: str) -> DataFrame:
         """The stored rows are brought to the feed's rows, so the feed's values are shuffled only once."""
-        held = self._stored.read(table).select("track_id", content.alias("_held"), F.lit(True).alias("_stored"), *kept)
-        held = held.join(self._key_ids(TRACKS, known_only=True), "track_id").drop("track_id")
-        outcome = (
-            F.when(F.col("_stored").isNull(), INSERTED)
-            .when(F.col("_held").eqNullSafe(content), UNCHANGED)
-            .otherwise(UPDATED)
-        )
-        compared = latest.join(self._key_ids(TRACKS), "track_hash").join(held, "track_hash", "left")
-        return compared.withColumn("outcome", outcome).drop("_held", "_stored")
-
-
-def _latest(records: DataFrame, *values: str) -> DataFrame:
-    narrow = records.select("track_hash", "position", *values)
-    return last_per_key(narrow, ["track_hash"], "position", F.count("*").alias("mentions"))
+        known = self.key_ids(TRACKS, known_only=True)
+        held = held_content(self._stored, table, known, *kept).join(known, "track_id").drop("track_id")
+        compared = latest.join(self.key_ids(TRACKS), "track_hash").join(held, "track_hash", "left")
+        compared = compared.withColumnRenamed("content", "before").withColumn("after", _content(table))
+        if self._steps:
+            earlier = F.lag("after").over(Window.partitionBy("track_hash").orderBy(*self._steps))
+            compared = compared.withColumn("before", F.coalesce(earlier, "before"))
+        same = F.col("before").eqNullSafe(F.col("after"))
+        outcome = F.when(F.isnull("before"), INSERTED).when(same, UNCHANGED).otherwise(UPDATED)
+        return compared.withColumn("outcome", outcome)
+
+
+def held_content(stored: Snapshot, table: Table, tracks: DataFrame, *kept: str) -> DataFrame:
+    """Per stored row, at least of the given tracks: its `content`, the values that a feed sets, lyrics as a digest."""
+    rows = stored.digests_for(table, tracks) if table.digested else stored.read_for(table, tracks)
+    return rows.select("track_id", _content(table).alias("content"), *kept)
+
+
+def _content(table: Table) -> Column:
+    return F.struct(*(F.col(SHA256 if name == table.digested else name).alias(name) for name in FED_COLUMNS[table]))
 
 
 def _with_parents(tables: Sequence[Table]) -> list[Table]:

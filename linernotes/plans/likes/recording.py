@@ -21,7 +21,7 @@ from linernotes.plans.requests.parameters import LIKE
 from linernotes.plans.requests.validation import OK, REFUSED_REQUEST, is_ok, with_status
 from linernotes.schemas import API_REQUEST, LIKE_COUNTER, LIKE_EVENT, Table
 from linernotes.session import concurrently, materialize
-from linernotes.sources.store import Draft, Snapshot, Store, on_days_of, open_tables, output_store
+from linernotes.sources.store import Draft, Snapshot, Store, in_minutes_of, open_tables, output_store
 
 ACCEPTED_LIKE = Table(
     "accepted_like",
@@ -49,13 +49,13 @@ class Ledger:
     def seen(self, tables: Snapshot, likes: DataFrame) -> DataFrame | None:
         """Request ids that include those of `likes` which were dealt with before, or None if there are none at all.
 
-        Copies of a request carry the same time, so only the days of these requests are searched, however
+        Copies of a request carry the same time, so only the times of these requests are searched, however
         late a copy comes and however long the history is.
         """
         if not (tables.has(self.accepted) or tables.has(self.refused)):
             return None
-        same_days = on_days_of(likes, "received_at")
-        return union_all(tables.read(t).where(same_days).select("request_id") for t in (self.accepted, self.refused))
+        near = in_minutes_of(likes, "received_at")
+        return union_all(tables.read(t).where(near(t)).select("request_id") for t in (self.accepted, self.refused))
 
     def unseen(self, draft: Draft, requests: DataFrame) -> DataFrame:
         """The like requests that were neither accepted nor refused before, with their `status`."""

@@ -81,7 +81,7 @@ def with_status(requests: DataFrame, tables: Snapshot, only: str | None = None)
         status = status.when(endpoint.isin(*_PAGED) & (F.col("cursor_state") == "bad"), "bad_cursor")
     for name, (entity, refusal) in _TARGETS.items():
         if only in (None, name):
-            targets = mentioned_in(tables.read(entity.table), delivered, entity.id)
+            targets = mentioned_in(tables.read_for(entity.table, delivered), delivered, entity.id)
             found = targets.select(entity.id, F.lit(True).alias(f"_{entity.name}_found"))
             requests = lookup(requests, found, entity.id, "left")
             status = status.when((endpoint == name) & F.col(f"_{entity.name}_found").isNull(), refusal)

@@ -17,7 +17,8 @@ class Table:
 
     `required` lists the columns besides the key that are never null. Files are divided by the column
     `divided_by`, or by `like_date`, the UTC date of the timestamp column `dated_by`. Rows are looked up by the
-    first column of the key, unless `found_by` names another.
+    first column of the key, unless `found_by` names another. The long text in the column `digested` is stored
+    with its SHA-256, so that it can be compared without being read.
     """
 
     name: str
@@ -27,6 +28,7 @@ class Table:
     divided_by: str | None = None
     dated_by: str | None = None
     found_by: str | None = None
+    digested: str | None = None
 
     @property
     def lookup_order(self) -> list[str]:
@@ -107,7 +109,7 @@ TRACK = Table(
 TRACK_ARTIST = Table(
     "track_artist", {"track_id": "bigint", "artist_id": "bigint"}, key=("track_id", "artist_id")
 )
-TRACK_LYRICS = Table("track_lyrics", {"track_id": "bigint", "lyrics": "string"}, key=("track_id",))
+TRACK_LYRICS = Table("track_lyrics", {"track_id": "bigint", "lyrics": "string"}, key=("track_id",), digested="lyrics")
 AUDIO_FEATURE = Table(
     "audio_feature",
     {
@@ -141,6 +143,7 @@ YEAR_COUNT = Table(
     key=("release_year", "artist_id"),
     required=("album_count",),
     divided_by="release_year",
+    found_by="artist_id",
 )
 API_REQUEST = Table(
     "api_request",

@@ -1,25 +1,28 @@
-"""NDJSON delivery files, read in parallel without losing the order of their lines."""
+"""NDJSON delivery files, read and written in parallel without losing the order of their lines.
+
+A delivery file may come in parts, so that many tasks can write it. The files below a folder named `file=NAME` count
+as one, in the order of their paths, and their lines are numbered through.
+"""
 
 from __future__ import annotations
 
-from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linernotes.operators.ordering import SLICE, aggregate_before, bigint_array, number_rows
-from linernotes.session import materialize, materialize_and_measure
+from linernotes.operators.ordering import SLICE, aggregate_before, slice_by_quantiles, slice_by_sorting
+from linernotes.session import materialize_and_measure
 from linernotes.sources.inbox import inbox_reader
 
 # Only a line feed ends a line; a carriage return is white space to JSON.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_PART = "^(.*/file=[^/]*)/.*$"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # So many splits cover 25 TB, and their offsets take about 40 MB.
 MAX_BROADCAST_SPLITS = 200_000
-_FILES_PER_SLICE = 10_000
 
 
 class NumberedLines(NamedTuple):
@@ -40,9 +43,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         raise
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like `read_lines`, for files that keep arriving in a folder. Each must appear whole."""
-    return _with_split(inbox_reader(spark, files_per_batch).options(**_TEXT_OPTIONS).text(folder))
+def stream_lines(spark: SparkSession, folder: str, **limits: int | None) -> DataFrame:
+    """Like `read_lines`, for files that keep arriving whole in a folder. `limits` are those of `inbox_reader`."""
+    return _with_split(inbox_reader(spark, **limits).options(**_TEXT_OPTIONS).text(folder))
 
 
 def mark_order(lines: DataFrame) -> DataFrame:
@@ -57,28 +60,21 @@ def number_lines(marked: DataFrame, after_line_no: int = 0, after_file_no: int =
     once, with whatever was derived from them after `mark_order`, because a second scan might split the
     files differently. Only one count per split is sorted and added up.
     """
-    lines = materialize(marked, "lines")
-    splits = lines.groupBy("file_path", "split_start").agg(F.min("_slot").alias("_first"), F.count("*").alias("size"))
-    earlier = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start")) - F.col("size")
-    splits = splits.withColumn("split", F.struct("split_start", (earlier + 1 - F.col("_first")).alias("_shift")))
-    files = splits.groupBy("file_path").agg(F.sum("size").alias("size"), F.collect_list("split").alias("splits"))
-    files, last_file_no = number_rows(files, [_natural_order("file_path"), "file_path"], "file_no", after_file_no)
-    sliced = files.withColumn(SLICE, F.floor(F.col("file_no") / _FILES_PER_SLICE))
-    files = aggregate_before(sliced, [], ["file_no"], F.col("size"), "_before").fillna(0, "_before")
-    totals = F.array(*(F.coalesce(F.sum(count), F.lit(0)) for count in (F.col("size"), F.size("splits"))))
-    files, (line_count, split_count) = materialize_and_measure(files, "files", totals)
-
-    shifts = files.select("file_path", "file_no", "_before", F.inline("splits"))
-    if split_count <= MAX_BROADCAST_SPLITS:
-        shifts = F.broadcast(shifts)
-    line_in_file = F.col("_slot") + F.col("_shift")
-    numbered = (
-        lines.join(shifts, ["file_path", "split_start"])
-        .withColumn("line_no", after_line_no + F.col("_before") + line_in_file)
-        .withColumn("origin", F.concat_ws(":", "file_path", line_in_file))
-        .drop("file_path", "split_start", "_slot", "_shift", "_before")
+    split = ["file_path", "split_start"]
+    lines, split_count = materialize_and_measure(marked, "lines", F.approx_count_distinct(F.xxhash64(*split)))
+    few = split_count <= MAX_BROADCAST_SPLITS
+    splits = lines.groupBy(*split).agg(F.min("_slot").alias("_first"), F.count("*").alias("_size"))
+    totals = F.array(*(F.coalesce(total, F.lit(0)) for total in (F.sum("_size"), F.max("_nth_file"))))
+    splits, (line_count, file_count) = materialize_and_measure(_with_offsets(splits, few), "splits", totals)
+
+    nth = F.col("_slot") - F.col("_first") + 1
+    numbered = lines.join(F.broadcast(splits) if few else splits, split).select(
+        *(name for name in lines.columns if name not in (*split, "_slot")),
+        (after_file_no + F.col("_nth_file")).alias("file_no"),
+        (after_line_no + F.col("_in_feed") + nth).alias("line_no"),
+        F.concat_ws(":", "_file", F.col("_in_file") + nth).alias("origin"),
     )
-    return NumberedLines(numbered, after_line_no + line_count, last_file_no)
+    return NumberedLines(numbered, after_line_no + line_count, after_file_no + file_count)
 
 
 def restored_line() -> Column:
@@ -91,30 +87,64 @@ def restored_line() -> Column:
     return F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(" "), line)).otherwise(line)
 
 
-def write_lines(feed: DataFrame, folder: str) -> None:
+def write_lines(feed: DataFrame, folder: str) -> DataFrame:
     """Restore a scan of an archived feed table as files whose paths and lines follow `line_no`.
 
-    An archive that was written as it arrived has its own run of lines in every split, and is then not shuffled.
+    An archive that was written as it arrived has an unbroken run of lines in every split, and is then not shuffled.
+    Returns what the files do not keep of each line: `line_no`, `file_no` and, only if it had to be altered, `raw_line`.
     """
-    split = F.spark_partition_id()
-    runs = sorted(feed.groupBy(split).agg(F.min("line_no"), F.max("line_no")).collect(), key=lambda run: run[1])
-    if any(earlier[2] >= later[1] for earlier, later in pairwise(runs)):
-        feed.orderBy("line_no").select(restored_line()).write.text(folder, lineSep="\n")
-        return
-    by_split = {split_no: (place, first, last) for place, (split_no, first, last) in enumerate(runs)}
-    listed = [by_split.get(split_no, (None,) * 3) for split_no in range(max(by_split, default=0) + 1)]
-    place, first, last = (F.get(bigint_array(values), split) for values in zip(*listed))
-    place = F.when(F.col("line_no").between(first, last), place).otherwise(F.raise_error("the feed's splits changed"))
-    placed = feed.withColumn("place", place).sortWithinPartitions("place", "line_no")
-    placed.select("place", restored_line()).write.partitionBy("place").text(folder, lineSep="\n")
+    split = F.spark_partition_id().alias("split")
+    extent = F.min("line_no").alias("place"), F.max("line_no").alias("last"), F.count("*").alias("size")
+    runs = feed.groupBy(split).agg(*extent)
+    unbroken = F.every(F.try_subtract("last", "place").eqNullSafe(F.col("size") - 1))
+    runs, in_order = materialize_and_measure(runs, "runs", unbroken & (F.count("*") <= MAX_BROADCAST_SPLITS))
+    if in_order:
+        inside = F.col("line_no").between(F.col("place"), F.col("last"))
+        place = F.when(inside, F.col("place")).otherwise(F.raise_error("the feed's splits changed"))
+        placed = feed.select("*", split).join(F.broadcast(runs), "split", "left").withColumn("place", _unsigned(place))
+    else:
+        placed = slice_by_quantiles(feed, "line_no").withColumnRenamed(SLICE, "place").repartition("place")
+
+    altered, seen = F.nullif("raw_line", restored_line()), Observation()
+    lines = placed.sortWithinPartitions("place", "line_no").observe(seen, F.count(altered).alias("altered"))
+    lines.select("place", restored_line()).write.partitionBy("place").text(folder, lineSep="\n")
+    kept_text = altered if seen.get["altered"] else F.lit(None).cast("string")
+    return feed.select("line_no", "file_no", kept_text.alias("raw_line"))
 
 
 def write_deliveries(feed: DataFrame, folder: str) -> None:
-    """Restore an archived feed table as it was delivered: one file per `file_no`, whose paths follow that order."""
-    # Natural order knows no sign, so the paths begin with a number that is never negative.
-    placed = feed.withColumn("place", F.col("file_no").cast("decimal(20, 0)") - F.lit(-(2**63)))
-    files = placed.repartition("file_no").sortWithinPartitions("place", "file_no", "line_no")
-    files.select("place", "file_no", restored_line()).write.partitionBy("place", "file_no").text(folder, lineSep="\n")
+    """Restore an archived feed table as it was delivered: one file per `file_no`, whose paths follow that order.
+
+    The lines are cut into slices whatever their file, so a large file is written in parts by many tasks.
+    """
+    parts = slice_by_quantiles(feed, "line_no").withColumnsRenamed({SLICE: "part", "file_no": "file"})
+    path = ["place", "file", "part"]
+    parts = parts.withColumn("place", _unsigned(F.col("file"))).repartition("file", "part")
+    lines = parts.sortWithinPartitions(*path, "line_no").select(*path, restored_line())
+    lines.write.partitionBy(*path).text(folder, lineSep="\n")
+
+
+def _with_offsets(splits: DataFrame, few: bool) -> DataFrame:
+    """Add each split's `_file`, which `_nth_file` that is, and the lines before it `_in_file` and `_in_feed`."""
+    size, opens_file = F.col("_size"), (F.col("_in_file") == 0).cast("bigint")
+    in_file = Window.partitionBy("_file").orderBy(_natural_order("file_path"), "file_path", "split_start")
+    splits = (splits.coalesce(1) if few else splits).withColumn("_file", F.regexp_replace("file_path", _PART, "$1"))
+    splits = splits.withColumn("_in_file", F.sum(size).over(in_file) - size)
+    order = [_natural_order("_file"), "_file", "_in_file"]
+    sums = {"_in_feed": size, "_nth_file": opens_file}
+    if few:
+        earlier = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        splits = splits.withColumns({name: F.sum(value).over(earlier) for name, value in sums.items()})
+    else:
+        splits = slice_by_sorting(splits, order)
+        for name, value in sums.items():
+            splits = aggregate_before(splits, [], order, value, name)
+    return splits.fillna(0, list(sums)).withColumn("_nth_file", F.col("_nth_file") + opens_file)
+
+
+def _unsigned(number: Column) -> Column:
+    """Natural order knows no sign, so paths hold a number that is never negative."""
+    return number.cast("decimal(20, 0)") - F.lit(-(2**63))
 
 
 def _with_split(text: DataFrame) -> DataFrame:

@@ -20,14 +20,16 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.functions.clock import DAY, period_no, utc_date
-from linernotes.operators.relational import last_per_key, union_all
+from linernotes.functions.clock import DAY, MINUTE, period_no, utc_date
+from linernotes.operators.relational import content_digest, union_all
 from linernotes.schemas import LIKE_DATE, PENDING_TABLES, STORED_TABLES, Table
 from linernotes.session import scratch_path, shuffle_partitions
+from linernotes.sources import ranges
 from linernotes.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -37,7 +39,11 @@ MANIFESTS = "_versions"
 DELIVERIES = "_deliveries"
 # A table with this many folders has its small ones merged before the next is added.
 MAX_FOLDERS = 12
+SHA256 = "sha256"
 _PATCH_COLUMNS = "_patch_no int, _removed boolean"
+# A range of a divided table has a file per year, so it takes this many times the usual rows.
+_DIVIDED_RANGE_FACTOR = 25
+_MAX_LISTED_MINUTES = 100
 
 
 class PublishConflict(RuntimeError):
@@ -49,7 +55,8 @@ class Folder:
     """Parquet files of one table. The rows of a `patch` take the place of earlier rows with their key.
 
     `size` is in bytes, and `latest` is a dated table's greatest time in microseconds, where they are known.
-    Its rows of the `replaced_days`, counted from the epoch, no longer belong to the table.
+    Its rows of the `replaced_days`, counted from the epoch, no longer belong to the table. A `ranged` folder is
+    partitioned by the table's lookup id, and a `digested` one has the column `SHA256`.
     """
 
     path: str
@@ -58,6 +65,10 @@ class Folder:
     size: int | None = None
     latest: int | None = None
     replaced_days: tuple[int, ...] = ()
+    rows: int | None = None
+    patch_no: int = 0
+    ranged: bool = False
+    digested: bool = False
 
     def entry(self, root: str) -> dict:
         """The folder in a manifest. A store's own paths are relative, so that it can be moved or copied."""
@@ -76,6 +87,7 @@ class Snapshot:
 
     `progress` holds the jobs' bookmarks, such as the last id given out, and `last_batches` those of the
     streams; both commit with the data. `rows_written` counts, per table, the rows written for this version.
+    `totals` holds the number of different keys of those tables whose last writer knew it.
     """
 
     spark: SparkSession
@@ -84,6 +96,7 @@ class Snapshot:
     progress: dict[str, int] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
     rows_written: dict[str, int] = field(default_factory=dict)
+    totals: dict[str, int] = field(default_factory=dict)
     _listed: dict[tuple, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def has(self, table: Table) -> bool:
@@ -96,25 +109,55 @@ class Snapshot:
             self._listed[key] = self._current_rows(table)
         return self._listed[key]
 
-    def _current_rows(self, table: Table) -> DataFrame:
+    def read_for(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """Rows of the table, among them all that agree with a row of `wanted` in the lookup id and any other key id.
+
+        If the table has been prepared for batches and the ids are few, only their partitions and pages are read.
+        """
+        if not self.is_ranged(table):
+            return self.read(table)
+        first, *others = table.lookup_order
+        shared = [name for name in others if name in wanted.columns and table.columns[name] == "bigint"]
+        return self.read_ids(table, ranges.listed_ids(wanted, [first, *shared]))
+
+    def read_ids(self, table: Table, ids: ranges.Ids | None) -> DataFrame:
+        """The rows with the listed ids, or without a list all rows."""
+        return self.read(table) if ids is None else self._current_rows(table, ids).where(ranges.among(ids))
+
+    def digests_for(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """Like `read_for`, but only the key and `SHA256`. Texts are read only if they came from outside a store."""
+        if all(folder.digested for folder in self.folders.get(table.name, [])):
+            columns = {**{name: table.columns[name] for name in table.key}, SHA256: "string"}
+            return self.read_for(replace(table, columns=columns), wanted)
+        return self.read_for(table, wanted).select(*table.key, digest(table))
+
+    def is_ranged(self, table: Table) -> bool:
+        return any(folder.ranged for folder in self.folders.get(table.name, []))
+
+    def _current_rows(self, table: Table, ids: ranges.Ids | None = None) -> DataFrame:
         folders = self.folders.get(table.name, [])
-        rows = self._scan(table, [folder for folder in folders if not folder.patch], table.ddl)
+        rows = self._scan(table, [folder for folder in folders if not folder.patch], table.ddl, ids)
         patches = [folder for folder in folders if folder.patch]
         if patches:
-            changes, newest = self._changes(table, patches)
+            changes, newest = self._changes(table, patches, ids)
             current = newest.where(~F.col("_removed")).drop("_patch_no", "_removed")
             rows = rows.join(changes, _dated_key(table), "left_anti").unionByName(current)
         return rows.select(*table.columns, *([LIKE_DATE] if table.dated_by else []))
 
-    def _changes(self, table: Table, patches: list[Folder]) -> tuple[DataFrame, DataFrame]:
+    def _changes(
+        self, table: Table, patches: list[Folder], ids: ranges.Ids | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """All rows of the patches, and the newest for each key."""
-        changes = self._scan(table, patches, f"{table.ddl}, {_PATCH_COLUMNS}")
-        return changes, changes if len(patches) == 1 else last_per_key(changes, _dated_key(table), "_patch_no")
+        changes = self._scan(table, patches, f"{table.ddl}, {_PATCH_COLUMNS}", ids)
+        # An aggregate per column lets readers of a few columns skip the others.
+        newest = (F.max_by(name, "_patch_no").alias(name) for name in changes.columns if name not in _dated_key(table))
+        return changes, changes if len(patches) == 1 else changes.groupBy(_dated_key(table)).agg(*newest)
 
-    def _scan(self, table: Table, folders: list[Folder], ddl: str) -> DataFrame:
-        alike, parts = defaultdict(list), []
+    def _scan(self, table: Table, folders: list[Folder], ddl: str, ids: ranges.Ids | None = None) -> DataFrame:
+        alike, parts, lookup_ids = defaultdict(list), [], ids and ids[table.lookup_order[0]]
         for folder in folders:
-            alike[folder.divided, folder.replaced_days].append(folder.path)
+            for path in ranges.partitions(self.spark, folder.path, lookup_ids) if folder.ranged else [folder.path]:
+                alike[folder.divided, folder.replaced_days].append(path)
         for (divided, replaced_days), paths in alike.items():
             if divided:
                 reader = self.spark.read.schema(f"{ddl}, {LIKE_DATE} date" if table.dated_by else ddl)
@@ -147,9 +190,36 @@ class Draft(Snapshot):
 
     def __init__(self, store: Store, base: Snapshot):
         super().__init__(base.spark, base.version + 1, dict(base.folders), dict(base.progress), dict(base.last_batches))
+        self.totals = dict(base.totals)
         self.store = store
         self.base = base
         self._last_written: dict[str, list[Folder]] = {}
+        self._prepared: set[Table] = set()
+
+    def prepare_for_batches(self, keys: DataFrame, *tables: Table) -> None:
+        """Make the tables cheap to look up for batches with about these `keys`. Call it before writing to them.
+
+        A folder that is far larger than the batch is partitioned by id ranges, and texts from outside get their
+        digests. Either happens once per folder, and changes no row.
+        """
+
+        @cache
+        def key_count() -> int:
+            return keys.distinct().limit(ranges.MAX_LISTED_IDS + 1).count()
+
+        def prepared(table: Table, folder: Folder) -> list[Folder]:
+            if folder.rows is None:
+                folder = replace(folder, rows=self._scan(table, [folder], table.ddl).count())
+            worth_ranging = not folder.ranged and ranges.pay_off(folder.rows, key_count)
+            if worth_ranging or (table.digested and not folder.digested):
+                return self._merge(table, [folder], folder.divided, worth_ranging)
+            return [folder]
+
+        for table in tables:
+            if self.has(table) and table not in self._prepared:
+                self._prepared.add(table)
+                self.folders[table.name] = [new for old in self.folders[table.name] for new in prepared(table, old)]
+                self.base = replace(self.base, folders=self.base.folders | {table.name: self.folders[table.name]})
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
@@ -187,14 +257,14 @@ class Draft(Snapshot):
             known = [name for name in table.columns if name in (*table.key, table.dated_by)]
             gone = removed.select(*known, F.lit(True).alias("_removed"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        changes = changes.withColumn("_patch_no", F.lit(len(self.folders[table.name])))
-        written = self._write(table, changes, divided=table.dated_by is not None, patch=True)
-        self.folders[table.name] = [*self.folders[table.name], *written]
+        earlier = self.folders[table.name]
+        patch_no = max((folder.patch_no for folder in earlier), default=1) + len(earlier)
+        self.folders[table.name] = [*earlier, *self._write(table, changes, table.dated_by is not None, patch_no)]
 
     def accumulate(self, table: Table, increments: DataFrame, **folds: Callable[[str], Column]) -> None:
         """Fold `increments` into the rows with the same key, each column by its aggregate, such as `F.sum`."""
         key = list(table.key)
-        held = self.read(table)
+        held = self.read_for(table, increments)
         if table.dated_by and self.has(table):
             held = held.where(on_days_of(increments, table.dated_by))
         touched = held.join(increments, key, "left_semi")
@@ -204,8 +274,11 @@ class Draft(Snapshot):
 
     def written(self, table: Table) -> DataFrame:
         """The rows of this draft's latest write to the table, read back from their files."""
-        folders = self._last_written.get(table.name, [])
-        return Snapshot(self.spark, self.version, {table.name: folders}).read(table)
+        return self.latest_writes().read(table)
+
+    def latest_writes(self) -> Snapshot:
+        """Tables that hold only what this draft last wrote to each."""
+        return Snapshot(self.spark, self.version, dict(self._last_written))
 
     def removed(self, table: Table) -> DataFrame:
         """The keys that this draft's latest write dropped from the table."""
@@ -214,64 +287,91 @@ class Draft(Snapshot):
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as one folder with the same rows."""
-        self.replace(table, self.read(table))
+        divided = table.partition is not None
+        range_count = self._range_count(self.folders[table.name], divided) if self.is_ranged(table) else 0
+        self.folders[table.name] = self._write(table, self.read(table), divided, range_count=range_count)
 
     def commit(self) -> Snapshot:
         """Switch readers to this version."""
         root = self.store.root
-        manifest = {
-            "folders": {name: [part.entry(root) for part in parts] for name, parts in self.folders.items()},
-            "progress": self.progress,
-            "last_batches": self.last_batches,
-            "rows_written": self.rows_written,
-        }
+        notes = {name: getattr(self, name) for name in ("progress", "last_batches", "rows_written", "totals")}
+        manifest = {"folders": {name: [part.entry(root) for part in parts] for name, parts in self.folders.items()}}
         try:
-            self.store.files.create_text(self.store.manifest_path(self.version), json.dumps(manifest))
+            self.store.files.create_text(self.store.manifest_path(self.version), json.dumps(manifest | notes))
         except FileExistsError as error:
             raise PublishConflict(f"version {self.version} of {root} already exists") from error
         log.info("published version %d of %s, rows written: %s", self.version, root, self.rows_written)
-        return Snapshot(self.spark, self.version, self.folders, self.progress, self.last_batches, self.rows_written)
+        return Snapshot(self.spark, self.version, self.folders, **notes)
 
     def _tidy(self, table: Table) -> None:
         """Keep a table cheap to read, at a cost per written row that hardly grows over time.
 
-        Patches that have come to outweigh the rest are folded into it. Of too many folders, the patches become
-        one, and so do the others, except those that are each larger than all smaller ones together.
+        Patches that have come to outweigh the rest are folded into it. Of too many folders, the newest patches become
+        one, and so do the smallest others. A folder stays if it is larger than all that would be merged with it.
         """
         folders, counted = self.folders.get(table.name, []), self.rows_written.get(table.name, 0)
         patches, plain = ([folder for folder in folders if folder.patch is patch] for patch in (True, False))
         if patches and self._bytes(*patches) > self._bytes(*plain):
             self.compact(table)
         elif len(folders) >= MAX_FOLDERS:
-            kept, dated = [], table.dated_by is not None
-            plain.sort(key=self._bytes)
-            while plain and len(kept) < MAX_FOLDERS // 2 and self._bytes(plain[-1]) > self._bytes(*plain[:-1]):
-                kept.append(plain.pop())
-            if plain:
-                kept += self._write(table, self._scan(table, plain, table.ddl), dated)
-            if patches:
-                newest = self._changes(table, patches)[1].withColumn("_patch_no", F.lit(0))
-                kept += self._write(table, newest, dated, patch=True)
-            self.folders[table.name] = kept
+            tidied = []
+            for rest in (sorted(plain, key=self._bytes, reverse=True), patches):
+                kept = []
+                while rest and len(kept) < MAX_FOLDERS // 3 and self._bytes(rest[0]) > self._bytes(*rest[1:]):
+                    kept.append(rest.pop(0))
+                ranged = any(folder.ranged for folder in rest)
+                tidied += kept + (self._merge(table, rest, table.dated_by is not None, ranged) if rest else [])
+            self.folders[table.name] = tidied
         self.rows_written[table.name] = counted
 
-    def _write(
-        self, table: Table, rows: DataFrame, divided: bool, patch: bool = False, max_file_rows: int | None = None
+    def _merge(self, table: Table, folders: list[Folder], divided: bool, ranged: bool) -> list[Folder]:
+        """Rewrite plain folders, or a run of patches, as one that has the same effect."""
+        range_count = self._range_count(folders, divided) if ranged else 0
+        if not folders[0].patch:
+            return self._new_folder(table, self._scan(table, folders, table.ddl), divided, range_count=range_count)
+        merged = self._new_folder(table, self._changes(table, folders)[1], divided, True, range_count)
+        return [replace(folder, patch_no=folders[-1].patch_no) for folder in merged]
+
+    def _write(self, table: Table, rows: DataFrame, divided: bool, patch_no: int = 0, **layout: int) -> list[Folder]:
+        rows = rows.withColumn("_patch_no", F.lit(patch_no)) if patch_no else rows
+        written = self._new_folder(table, rows, divided, patch_no > 0, **layout)
+        folders = self._last_written[table.name] = [replace(folder, patch_no=patch_no) for folder in written]
+        self.rows_written[table.name] = self.rows_written.get(table.name, 0) + sum(folder.rows for folder in folders)
+        self.totals.pop(table.name, None)
+        return folders
+
+    def _new_folder(
+        self,
+        table: Table,
+        rows: DataFrame,
+        divided: bool,
+        patch: bool = False,
+        range_count: int = 0,
+        max_file_rows: int = 0,
     ) -> list[Folder]:
+        """Write a folder, and return it unless it is empty."""
         path = f"{self.store.root}/{table.name}/{self.version:010d}-{uuid.uuid4().hex}"
-        rows = rows.select(*table.columns, *(["_patch_no", "_removed"] if patch else []))
-        rows = _laid_out(table, rows) if divided else rows.sortWithinPartitions(*table.lookup_order)
+        extras = [*(["_patch_no", "_removed"] if patch else []), *([digest(table)] if table.digested else [])]
+        rows, division = rows.select(*table.columns, *extras), [table.partition] if divided else []
+        options = {"maxRecordsPerFile": max_file_rows} if max_file_rows else {}
+        if range_count:
+            rows = ranges.with_range(rows, table.lookup_order[0], range_count).hint("rebalance", ranges.UP_TO_ID)
+            division, options = [ranges.UP_TO_ID, *division], {"parquet.page.row.count.limit": ranges.PAGE_ROWS}
+            rows = rows.sortWithinPartitions(*division, *table.lookup_order)
+        else:
+            rows = _laid_out(table, rows) if divided else rows.sortWithinPartitions(*table.lookup_order)
         written = Observation()
         latest = F.max(F.unix_micros(table.dated_by) if table.dated_by else F.lit(None).cast("bigint"))
         writer = rows.observe(written, F.count("*").alias("rows"), latest.alias("latest")).write
-        if max_file_rows:
-            writer = writer.option("maxRecordsPerFile", max_file_rows)
-        writer.parquet(path, partitionBy=table.partition if divided else None)
-        count = written.get["rows"]
-        self.rows_written[table.name] = self.rows_written.get(table.name, 0) + count
-        folders = [Folder(path, divided, patch, self.store.files.size(path), written.get["latest"])] if count else []
-        self._last_written[table.name] = folders
-        return folders
+        writer.options(**options).parquet(path, partitionBy=division or None)
+        if not written.get["rows"]:
+            return []
+        traits = {"ranged": range_count > 0, "digested": table.digested is not None, **written.get}
+        return [Folder(path, divided, patch, self.store.files.size(path), **traits)]
+
+    def _range_count(self, folders: list[Folder], divided: bool) -> int:
+        share = _DIVIDED_RANGE_FACTOR if divided else 1
+        return ranges.range_count(sum(folder.rows or 0 for folder in folders) // share, self._bytes(*folders) // share)
 
     def _bytes(self, *folders: Folder) -> int:
         return sum(folder.size or Files(self.spark, folder.path).size(folder.path) for folder in folders)
@@ -379,6 +479,30 @@ def on_days_of(rows: DataFrame, moment: str, margin_days: int = 0) -> Column:
     return on_days([day + shift for day in days_of(rows, moment) for shift in range(-margin_days, margin_days + 1)])
 
 
+def in_minutes_of(rows: DataFrame, moment: str) -> Callable[[Table], Column]:
+    """Gives a dated table's filter for the days of `rows` and, if those are few, for their minutes."""
+    listed = ranges.listed_ids(rows.select(period_no(moment, MINUTE).alias("minute")), ["minute"])
+    starts = [minute * MINUTE for minute in listed["minute"]] if listed else []
+    same_days = on_days([start // DAY for start in starts]) if listed else on_days_of(rows, moment)
+    if not 0 < len(starts) <= _MAX_LISTED_MINUTES:
+        return lambda _: same_days
+    spans = [f"BETWEEN timestamp_micros({start}) AND timestamp_micros({start + MINUTE})" for start in starts]
+    return lambda table: same_days & F.expr(" OR ".join(f"{table.dated_by} {span}" for span in spans))
+
+
+def digest(table: Table) -> Column:
+    """The digest of the table's long text, as it is stored."""
+    return F.sha2(table.digested, 256).alias(SHA256)
+
+
+def files_digest(tables: Snapshot, *read: Table) -> str:
+    """A short name for the tables' files, by which a restarted job recognises its input without reading it."""
+    folders = [folder for table in read for folder in tables.folders.get(table.name, [])]
+    reader = tables.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    listing = reader.load([folder.path for folder in folders]).select("path", "length", "modificationTime")
+    return content_digest(listing.withColumn("replaced", F.lit(str([folder.replaced_days for folder in folders]))))
+
+
 def _dated_key(table: Table) -> list[str]:
     """With the date in the key, a filter on it still skips folders on both sides of a join."""
     return [*table.key, LIKE_DATE] if table.dated_by else list(table.key)

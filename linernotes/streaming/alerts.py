@@ -43,7 +43,8 @@ def announce_milestones(draft: Draft, events: DataFrame) -> None:
     sliced = slice_by_quantiles(events, "event_id")
     through = F.sum("added").over(Window.partitionBy("track_id").orderBy(SLICE)) + F.coalesce("likes", F.lit(0))
     counts = sliced.groupBy("track_id", SLICE).agg(F.count("*").alias("added"))
-    so_far = mentioned_in(draft.read(RUNNING_COUNT), events, "track_id")
+    draft.prepare_for_batches(events.select("track_id"), RUNNING_COUNT)
+    so_far = mentioned_in(draft.read_for(RUNNING_COUNT, events), events, "track_id")
     counts = materialize(counts.join(so_far, "track_id", "left").withColumn("likes", through), "counts")
 
     before = F.col("likes") - F.col("added")

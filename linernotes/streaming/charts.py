@@ -9,7 +9,6 @@ from linernotes.functions.clock import HOUR, MINUTE, period_no, period_start
 from linernotes.operators.ordering import top_per_group
 from linernotes.operators.relational import lookup, mentioned_in
 from linernotes.plans.likes.charts import chart_order
-from linernotes.plans.likes.events import of_existing_tracks
 from linernotes.plans.requests.parameters import TOP_LIMIT
 from linernotes.schemas import ARTIST, LIKE_DATE, TRACK, TRACK_ARTIST, Table
 from linernotes.session import materialize
@@ -56,9 +55,11 @@ def update_rolling_chart(draft: Draft, events: DataFrame) -> None:
     counts = events.groupBy(period_start("created_at", SLIDE).alias("slot_start"), "track_id").agg(
         F.lit(draft.version).cast("bigint").alias("version"), F.count("*").alias("likes")
     )
-    draft.append(SLOT_LIKES, of_existing_tracks(counts, draft))
+    draft.prepare_for_batches(events.select("track_id"), TRACK)
+    tracks = draft.read_for(TRACK, events).select("track_id", "title")
+    draft.append(SLOT_LIKES, counts.join(tracks, "track_id"))
     fresh = draft.written(SLOT_LIKES)
-    tracks = mentioned_in(draft.read(TRACK), fresh, "track_id").select("track_id", "title")
+    tracks = mentioned_in(tracks, fresh, "track_id")
 
     on_days = on_days_of(fresh, "slot_start", margin_days=1)
     recounted = _recount(fresh, draft.base.read(SLOT_LIKES).where(on_days))
@@ -76,12 +77,13 @@ def update_artist_hours(draft: Draft, events: DataFrame) -> None:
     per_track = events.groupBy(period_start("created_at", HOUR).alias("hour_start"), "track_id").agg(
         F.count("*").alias("likes"), F.max("created_at").alias("last_like_at")
     )
-    per_track = materialize(of_existing_tracks(per_track, draft), "tracks")
+    draft.prepare_for_batches(events.select("track_id"), TRACK, TRACK_ARTIST, ARTIST)
+    per_track = materialize(per_track.join(draft.read_for(TRACK, events).select("track_id"), "track_id"), "tracks")
+    credited = lookup(draft.read_for(TRACK_ARTIST, per_track), per_track, "track_id")
     per_artist = (
-        lookup(draft.read(TRACK_ARTIST), per_track, "track_id")
-        .groupBy(*ARTIST_HOUR.key)
+        credited.groupBy(*ARTIST_HOUR.key)
         .agg(F.sum("likes").alias("likes"), F.max("last_like_at").alias("last_like_at"))
-        .join(draft.read(ARTIST).select("artist_id", "artist_name"), "artist_id")
+        .join(draft.read_for(ARTIST, credited).select("artist_id", "artist_name"), "artist_id")
     )
     draft.accumulate(ARTIST_HOUR, materialize(per_artist, "hours"), artist_name=F.max, likes=F.sum, last_like_at=F.max)
 

@@ -10,7 +10,9 @@ from linernotes.plans.albums.counts import rebuild_year_counts, refresh_year_cou
 from linernotes.plans.catalog.tracks import wide_tracks
 from linernotes.plans.feed.records import credits_of, keyed_records
 from linernotes.plans.feed.staging import stage_files
+from linernotes.plans.ingest.changes import log_deliveries
 from linernotes.plans.ingest.loads import merge_feed
+from linernotes.plans.ingest.merge import prepare_catalog
 from linernotes.schemas import ALBUM_ARTIST, YEAR_COUNT, Table
 from linernotes.session import materialize
 from linernotes.sources.store import Draft
@@ -30,14 +32,24 @@ NAME_YEAR_COUNT = Table(
 
 
 def load_lines(draft: Draft, lines: DataFrame) -> None:
-    """Load a batch of feed lines into the catalogue and keep the yearly counts in step."""
-    merge_feed(draft, stage_files(lines, draft))
+    """Load a batch of feed lines into the catalogue and keep the yearly counts in step.
+
+    A small batch reads only the partitions of its own keys, and no stored lyrics.
+    """
+    feed = stage_files(lines, draft)
+    prepare_catalog(draft, feed.records)
+    merge_feed(draft, feed)
     if draft.base.has(ALBUM_ARTIST) and not draft.has(YEAR_COUNT):
         rebuild_year_counts(draft)
     else:
         refresh_year_counts(draft)
 
 
+def log_lines(draft: Draft, lines: DataFrame) -> None:
+    """Like `load_lines`, and log what each file changes, for copies of the catalogue to follow."""
+    log_deliveries(draft, stage_files(lines, draft))
+
+
 def count_album_credits(draft: Draft, lines: DataFrame) -> None:
     """Add a batch of feed lines to the album counts per year and artist key, with no need for a catalogue."""
     dated = keyed_records(lines).dropna(subset=["album_key", "release_year"])

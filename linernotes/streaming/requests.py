@@ -1,4 +1,7 @@
-"""Streams over arriving like requests, which are delivered at least once and in no particular order."""
+"""Streams over arriving like requests, which are delivered at least once and in no particular order.
+
+A batch reads only the id ranges of its own tracks, however many tracks and counters are stored.
+"""
 
 from __future__ import annotations
 
@@ -7,26 +10,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from linernotes.plans.likes.recording import COUNTED, LOGGED, apply_likes
-from linernotes.schemas import LIKE_COUNTER, LIKE_EVENT
+from linernotes.schemas import ARTIST, LIKE_COUNTER, LIKE_EVENT, TRACK, TRACK_ARTIST
 from linernotes.session import concurrently
 from linernotes.sources.store import Draft
-from linernotes.streaming.alerts import announce_milestones, detect_bursts
+from linernotes.streaming.alerts import RUNNING_COUNT, announce_milestones, detect_bursts
 from linernotes.streaming.backfill import DEFAULT_BATCHES, backfill_requests
 from linernotes.streaming.charts import update_artist_hours, update_rolling_chart
 
 
 def log_requests(draft: Draft, requests: DataFrame) -> None:
     """Append a batch's new likes to the log of accepted likes, and set the refused ones aside. Nothing is counted."""
+    draft.prepare_for_batches(requests.select("track_id"), TRACK)
     LOGGED.note(draft, LOGGED.unseen(draft, requests))
 
 
 def count_requests(draft: Draft, requests: DataFrame) -> None:
     """Append an event and raise the counter for each of a batch's likes that has not been counted before."""
+    draft.prepare_for_batches(requests.select("track_id"), TRACK, LIKE_COUNTER)
     apply_likes(draft, COUNTED.unseen(draft, requests))
 
 
 def count_and_chart_requests(draft: Draft, requests: DataFrame) -> None:
     """Like `count_requests`, and pass the new events on to the charts and alerts, all in one version."""
+    draft.prepare_for_batches(requests.select("track_id"), TRACK, LIKE_COUNTER, TRACK_ARTIST, ARTIST, RUNNING_COUNT)
     events = apply_likes(draft, COUNTED.unseen(draft, requests)).select(*LIKE_EVENT.columns)
     steps = (update_rolling_chart, update_artist_hours, announce_milestones, detect_bursts)
     concurrently(draft.spark, *(partial(step, draft, events) for step in steps))

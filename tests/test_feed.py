@@ -14,7 +14,7 @@ from linernotes.sources import ndjson
 from linernotes.sources.store import open_tables
 from tests.brute_force import decode_line
 from tests.odd_tables import feed, line
-from tests.support import tuples, write_table, write_tables
+from tests.support import frame, tuples, write_table, write_tables
 
 NUMBERS = ["7", "-0", "7.9", "-7.9", "1e2", "1E+999", "1e-999"]
 NUMBERS += ["2147483647.99999999999999999", "2147483648", "-2147483648.5"]
@@ -90,7 +90,9 @@ def numbered(spark, path):
     return ndjson.number_lines(ndjson.mark_order(ndjson.read_lines(spark, str(path))))
 
 
-def test_lines_keep_their_order_across_splits_and_files(spark, configure, tmp_path):
+@pytest.mark.parametrize("few_splits", [0, 1000])
+def test_lines_keep_their_order_across_splits_and_files(spark, configure, scattered, tmp_path, monkeypatch, few_splits):
+    monkeypatch.setattr(ndjson, "MAX_BROADCAST_SPLITS", few_splits)
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "10"})
     texts = [f"line {number} é" if number % 50 else "" for number in range(600)]
     (tmp_path / "feed-2").write_text("\n".join(texts[:400]) + "\n", encoding="utf-8")
@@ -110,11 +112,24 @@ def test_restored_files_hold_one_line_per_row(spark, scattered, tmp_path, splits
         share = rows[part::3] if splits_interleave else rows[10 * part : 10 * part + 10]
         write_table(tmp_path / f"archive/{part}.parquet", TRACK_FEED, share)
     ndjson.write_lines(spark.read.parquet(f"{tmp_path}/archive"), f"{tmp_path}/f")
-    assert (tmp_path / "f/place=2").exists() != splits_interleave
+    assert (tmp_path / f"f/place={2**63 + 6}").exists() != splits_interleave
     verdicts = tuples(decode(numbered(spark, tmp_path / "f").lines), "line_no", "verdict")
     assert verdicts == [(line_no, decode_line(text)[0]) for line_no, text in enumerate(texts, 1)]
 
 
+def test_a_file_with_a_third_of_the_feed_is_written_in_parts_and_keeps_its_line_numbers(spark, scattered, tmp_path):
+    files = {-7: 300, 2: 1, 10: 299, 11: 300}
+    rows = [(file_no, nth) for file_no, size in files.items() for nth in range(1, size + 1)]
+    archive = [(3 * place, file_no, f"{file_no}:{nth}") for place, (file_no, nth) in enumerate(rows)]
+    ndjson.write_deliveries(frame(spark, TRACK_FEED, archive[::-1]), f"{tmp_path}/f")
+    parts = list(tmp_path.glob("f/*/file=-7/*/part-*"))
+    assert len({part.name[:10] for part in parts}) > 3 and max(part.read_text().count("\n") for part in parts) < 40
+    lines, last_line_no, last_file_no = numbered(spark, tmp_path / "f")
+    read = tuples(lines, "line_no", "raw_line", "origin")
+    assert (last_line_no, last_file_no) == (900, 4) and [row[1] for row in read] == [row[2] for row in archive]
+    assert all(origin.endswith(f"/file={text}") for _, text, origin in read)
+
+
 def test_bytes_that_are_not_utf8_are_malformed(spark, tmp_path):
     (tmp_path / "feed").write_bytes(b'{"song":"caf\xe9"}\n')
     assert tuples(decode(ndjson.read_lines(spark, str(tmp_path))).select("verdict")) == [("bad_json",)]

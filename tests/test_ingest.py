@@ -6,7 +6,8 @@ import pytest
 
 from linernotes.plans.catalog.tracks import wide_tracks
 from linernotes.plans.feed.staging import QUARANTINE
-from linernotes.plans.ingest.batches import ingest_successive_feeds, load_in_batches
+from linernotes.plans.ingest.batches import ingest_successive_feeds, load_files_in_batches, load_in_batches
+from linernotes.plans.ingest.ledger import LOAD_LEDGER
 from linernotes.plans.ingest.loads import FILE_REPORT, ingest_catalog, load_files, load_files_strictly, load_table
 from linernotes.plans.ingest.partial import merge_lyrics
 from linernotes.schemas import (
@@ -22,6 +23,7 @@ from linernotes.schemas import (
     YEAR_COUNT,
 )
 from linernotes.sources.store import Draft, Store, open_tables
+from tests.event_log import measured
 from tests.odd_tables import digest, feed, line
 from tests.support import frame, tuples, write_tables
 
@@ -137,6 +139,26 @@ def test_successive_feeds_keep_a_ledger_that_a_stop_does_not_change(spark, tmp_p
     }
     ledger = sorted((load_no, name, *counts) for name in expected for load_no, counts in enumerate(expected[name], 1))
     assert tuples(ingest_successive_feeds(spark, data_dir, str(tmp_path / "out"))) == ledger
+    published = open_tables(spark, str(tmp_path / "out"))
+    places = tuples(published.read(QUARANTINE), "origin", "file_line_no")
+    assert [(origin.split("/")[-1], nth) for origin, nth in places] == [("file=-2:2", 2), ("file=10:2", 2)]
+    assert not any(name.startswith(("loaded_", "load_notes")) for name in (*published.progress, *published.folders))
+
+
+def test_the_ledger_hands_totals_on_and_recounts_only_what_another_job_changed(spark, store, tmp_path):
+    def load(name, *lines):
+        (tmp_path / name).write_text("\n".join(lines), encoding="utf-8")
+        with measured(spark, tmp_path) as reading:
+            ledger = load_files_in_batches(store, str(tmp_path / name), batches=1).read(LOAD_LEDGER)
+        counted = {columns for location, columns in reading.scans if "/feed_quarantine/" in location}
+        return tuples(ledger.where("table_name = 'artist'"))[-1], counted
+
+    assert load("first", line("Dawn", "Ada, Bo, Cy"), "{cut")[0] == (1, "artist", 3, 0, 3)
+    draft = store.begin()
+    draft.replace(ARTIST, draft.read(ARTIST).where("name_key != 'bo'"))
+    assert ARTIST.name not in draft.commit().totals and store.snapshot().totals[QUARANTINE.name] == 1
+    entry, quarantine_columns = load("second", line("Noon", "Di"))
+    assert entry == (2, "artist", 1, 0, 3) and "struct<line_no:bigint,line_key:bigint>" not in quarantine_columns
 
 
 def test_merging_lyrics_adds_missing_tracks_but_leaves_stored_ones_alone(spark, tmp_path):

@@ -1,3 +1,6 @@
+import os
+import random
+from collections import Counter
 from contextlib import nullcontext
 from itertools import permutations
 
@@ -17,7 +20,7 @@ from linernotes.streaming.requests import (
     stream_like_counters,
     stream_like_log,
 )
-from linernotes.streaming.runner import apply_once, start_stream
+from linernotes.streaming.runner import apply_once, keep_progress, run_stream, start_stream, stream_progress
 from tests.support import at, frame, tuples, write_table, write_tables
 from tests.test_ingest import LINES, assert_holds_all_lines
 
@@ -136,7 +139,7 @@ def test_an_hour_settles_once_after_the_wait_even_if_the_stream_dies_right_after
     def deliver(name, *events):
         write_table(tmp_path / "inbox" / name, LIKE_EVENT, [(0, track, at(minutes=minute)) for track, minute in events])
         hours = settled.settled_hours(stream_table(spark, LIKE_EVENT, str(tmp_path / "inbox")), wait_minutes=30)
-        start_stream(hours, store, "settled", settled.publish_settled_hours).awaitTermination()
+        run_stream(hours, store, "settled", settled.publish_settled_hours)
         return tuples(store.snapshot().read(settled.SETTLED_CHART), "hour_start", "track_id", "inc_count")
 
     def commit_and_die(draft, commit=Draft.commit):
@@ -148,6 +151,69 @@ def test_an_hour_settles_once_after_the_wait_even_if_the_stream_dies_right_after
         deliver("first", (1, 10), (2, 89))
     assert deliver("in time", (1, 20), (2, 90)) == [(at(), 1, 2)]
     assert deliver("too late", (1, 30), (3, 150)) == [(at(), 1, 2), (at(hours=1), 2, 2)]
+    assert tuples(store.snapshot().read(settled.LATE_LIKE), "track_id", "created_at") == [(1, at(minutes=30))]
+    assert sum(dropped for (dropped,) in tuples(stream_progress(store), "dropped_late_rows")) == 1
+
+
+def test_a_live_stream_reports_a_late_event_and_sets_it_aside(spark, store, tmp_path, caplog):
+    inbox = tmp_path / "inbox"
+    write_table(inbox / "0", LIKE_EVENT, [(1, 1, at(minutes=10)), (2, 1, at(minutes=90))])
+    hours = settled.settled_hours(stream_table(spark, LIKE_EVENT, str(inbox)), wait_minutes=30)
+    assert stream_progress(store).count() == 0
+    query = start_stream(hours, store, "settled", settled.publish_settled_hours, "200 milliseconds")
+    try:
+        query.processAllAvailable()
+        write_table(tmp_path / "late", LIKE_EVENT, [(3, 1, at(minutes=59)), (4, 1, at(minutes=60))])
+        os.link(tmp_path / "late", inbox / "1")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    keep_progress(store, "settled", query)
+    late = stream_progress(store).where("dropped_late_rows > 0")
+    assert tuples(late, "stream", "watermark", "dropped_late_rows") == [("settled", at(minutes=60), 1)]
+    assert tuples(store.snapshot().read(settled.LATE_LIKE), "event_id") == [(3,)]
+    assert "dropped 1 rows" in caplog.text
+
+
+def test_every_like_is_either_counted_in_its_hour_or_set_aside_as_late(spark, tmp_path):
+    chance = random.Random(3)
+    minutes = [20 * (number // 4 - chance.choice([0, 0, 1, 3, 12, 25])) for number in range(200)]
+    events = [(nth, nth, at(minutes=minute, microseconds=-(nth % 2))) for nth, minute in enumerate(minutes)]
+    data_dir, out = write_tables(tmp_path / "in", track_like_event=events), str(tmp_path / "out")
+    hours = tuples(settled.stream_late_likes(spark, data_dir, out, batches=5, wait_minutes=40))
+    likes = Counter(moment.replace(minute=0, second=0, microsecond=0) for _, _, moment in events)
+    assert {hour: counted + late for hour, counted, late in hours} == likes
+    dropped = tuples(stream_progress(Store(spark, out)), "dropped_late_rows")
+    assert sum(late for _, _, late in hours) == sum(count for (count,) in dropped) > 20
+
+
+def test_likes_are_late_only_once_their_hour_is_settled_even_in_a_backlog(spark, store, tmp_path):
+    for nth, minute in enumerate([10, 90, 20, 30]):
+        write_table(tmp_path / f"inbox/{nth}", LIKE_EVENT, [(nth, 1, at(minutes=minute))])
+        os.utime(tmp_path / f"inbox/{nth}", (10**9 + nth,) * 2)
+    events = stream_table(spark, LIKE_EVENT, str(tmp_path / "inbox"), files_per_batch=1)
+    run_stream(settled.settled_hours(events, wait_minutes=30), store, "settled", settled.publish_settled_hours)
+    assert tuples(store.snapshot().read(settled.SETTLED_HOUR), "inc_count") == [(2,)]
+    assert tuples(store.snapshot().read(settled.LATE_LIKE), "event_id") == [(3,)]
+
+
+def test_a_backlog_of_uneven_files_drains_in_batches_of_bounded_bytes(spark, store, tmp_path):
+    inbox, batches, counts = tmp_path / "inbox", [], [5, 5, 5, 9000, 5, 600, 600]
+    for nth, count in enumerate(counts):
+        write_table(inbox / str(nth), API_REQUEST, [(10**5 * nth + n, at(seconds=n), "like", 1) for n in range(count)])
+        os.utime(inbox / str(nth), (10**9 + nth,) * 2)
+    limit = sum((inbox / name).stat().st_size for name in "45") + 100
+
+    def step(draft, requests):
+        batches.append(sorted({request_id // 10**5 for (request_id,) in tuples(requests, "request_id")}))
+        count_requests(draft, requests)
+
+    run_stream(stream_table(spark, API_REQUEST, str(inbox), bytes_per_batch=limit), store, "likes", step)
+    assert batches == [[0, 1, 2], [3], [4, 5], [6]]
+    assert tuples(store.snapshot().read(LIKE_COUNTER)) == [(1, sum(counts), at(seconds=8999))]
+    assert tuples(stream_progress(store), "batch_id") == [(0,), (1,), (2,), (3,)]
+    with pytest.raises(ValueError, match="either files or bytes"):
+        stream_table(spark, API_REQUEST, str(inbox), files_per_batch=1, bytes_per_batch=limit)
 
 
 def test_a_backfill_refuses_to_count_on_top_of_a_live_stream(spark, store):
