@@ -5,13 +5,14 @@ Items and documents are joined on their seeds, and each hit is verified on the t
 
 Tokens are runs of letters, marks and digits in lower case; an ideograph or kana is a token of its own. An
 *overlap* is 12 equal tokens among 16 aligned ones, which includes any 12 in a row. A shorter item is
-allowed one substitution for every two tokens beyond eight.
+allowed one substitution for every two tokens beyond eight. One of fewer tokens must occur whole, and has a mask
+that selects them all.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -25,7 +26,7 @@ from linernotes.operators.relational import compute_once, lookup
 from linernotes.session import materialize, materialize_and_measure
 
 WINDOW = 16
-MIN_ITEM_TOKENS = 8
+EXACT_TOKENS = 8
 # A 1 selects a token. Wherever an overlap's substitutions fall, one of these masks fits between them.
 MASKS = ("11110011", "1100101011", "1101010011", "110000011011", "110100000111", "1101010000101")
 
@@ -53,8 +54,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     There is one row for each alignment of a document with an item that has an overlap; the span, in code
     points, runs from its first overlap to its last. Texts of any length are read whole, and never shuffled.
 
-    Null and empty texts, and items of under `MIN_ITEM_TOKENS` tokens, overlap nothing. Null ids are reported
-    as null, and repeated rows of either table once. Other columns are ignored. No rows give no rows.
+    Texts without tokens, null among them, overlap nothing. Every other item counts however short it is, so leave
+    bare answers such as "yes" out of the benchmark. Null ids are reported as null, and repeated rows of either
+    table once. Other columns are ignored. No rows give no rows.
     """
     passages, matches = _match_passages(docs, benchmark)
     placed = lookup(passages, matches, "wording")
@@ -96,11 +98,14 @@ def _match_passages(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, D
     """
     seeded = in_batches(_seed_items, f"struct<tokens array<long>, {_SEEDS}>", text_of("text"))
     items = benchmark.select("item_id", seeded.alias("item")).select("item_id", "item.*", _row_no("item_no"))
-    items, seed_count = materialize_and_measure(items, "items", F.coalesce(F.sum(F.size("seeds")), F.lit(0)))
+    lengths = F.collect_set(F.least(F.size("tokens"), F.lit(EXACT_TOKENS)))
+    summary = F.array_prepend(lengths.cast("array<long>"), F.coalesce(F.sum(F.size("seeds")), F.lit(0)))
+    items, (seed_count, *lengths) = materialize_and_measure(items, "items", summary)
+    masks = [*MASKS, *("1" * length for length in sorted(lengths) if 0 < length < EXACT_TOKENS)]
     index = items.select("item_no", _each_seed()).toDF("item_no", "seed", "item_place")
 
     passage = f"struct<first int, tokens array<long>, starts array<int>, ends array<int>, {_SEEDS}>"
-    suspect = partial(_suspect_passages, seed_filter=_build_filter(index, seed_count))
+    suspect = partial(_suspect_passages, masks=masks, seed_filter=_build_filter(index, seed_count))
     found = in_batches(suspect, f"array<{passage}>", text_of("text")).alias("found")
     scanned = docs.select("doc_id", document_key().alias("document_key"), found)
     wording = content_key("tokens", "places").alias("wording")
@@ -121,7 +126,8 @@ def _verify(aligned: DataFrame) -> DataFrame:
     """Keep the alignments of a passage and an item that have an overlap, and add its outermost token places."""
     places = F.sequence(F.lit(0), F.size("tokens") - 1)
     equal = F.filter(places, lambda place: F.get("tokens", place) == F.get("item_tokens", place + F.col("shift")))
-    needed = F.ceil((F.least(F.size("item_tokens"), F.lit(WINDOW)) + MIN_ITEM_TOKENS) / 2).cast("int")
+    length = F.least(F.size("item_tokens"), F.lit(WINDOW))
+    needed = F.least(length, F.ceil((length + EXACT_TOKENS) / 2).cast("int"))
     runs = F.transform("equal", lambda first, nth: F.array(first, F.get("equal", nth + needed - 1)))
     overlaps = F.filter(runs, lambda run: run[1] - run[0] < WINDOW)
     verified = compute_once(compute_once(aligned, equal=equal), overlaps=overlaps).where(F.size("overlaps") > 0)
@@ -164,18 +170,21 @@ def _pass_filter(seeds: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 def _seed_items(texts: list[str]) -> list[tuple]:
     tokens = _tokenize(texts)
-    seeds, places = _seeds(tokens)
-    cuts = np.searchsorted(places, tokens.firsts)
-    return [
-        (tokens.hashes[first:last], seeds[low:high], (places[low:high] - first).astype(np.int32))
-        for first, last, low, high in zip(tokens.firsts, tokens.firsts[1:], cuts, cuts[1:])
-    ]
-
-
-def _suspect_passages(texts: list[str], seed_filter: np.ndarray) -> list[list[tuple]]:
+    seeds, places = _seeds(tokens, MASKS)
+    cuts, items = np.searchsorted(places, tokens.firsts), []
+    for first, last, low, high in zip(tokens.firsts, tokens.firsts[1:], cuts, cuts[1:]):
+        own = tokens.hashes[first:last]
+        if 0 < len(own) < EXACT_TOKENS:
+            items.append((own, *_masked_hashes(own, ["1" * len(own)]), np.zeros(1, np.int32)))
+        else:
+            items.append((own, seeds[low:high], (places[low:high] - first).astype(np.int32)))
+    return items
+
+
+def _suspect_passages(texts: list[str], masks: Sequence[str], seed_filter: np.ndarray) -> list[list[tuple]]:
     """Per text, the seeds that pass the filter, each run of them with a window of tokens to either side."""
     tokens = _tokenize(texts)
-    seeds, places = _seeds(tokens, seed_filter)
+    seeds, places = _seeds(tokens, masks, seed_filter)
     owners = tokens.texts[places]
     tiles = places - (places - tokens.firsts[owners]) % _PASSAGE_SEEDS
     cuts = [*np.flatnonzero(np.diff(tiles, prepend=-1)), len(places)]
@@ -189,10 +198,10 @@ def _suspect_passages(texts: list[str], seed_filter: np.ndarray) -> list[list[tu
     return found
 
 
-def _seeds(tokens: _Tokens, seed_filter: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _seeds(tokens: _Tokens, masks: Sequence[str], seed_filter: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
     """The seeds that lie within one text, and pass the filter if there is one, and their rising positions."""
     kept_seeds, kept_places = [], []
-    for mask, seeds in zip(MASKS, _masked_hashes(tokens.hashes)):
+    for mask, seeds in zip(masks, _masked_hashes(tokens.hashes, masks)):
         places = np.arange(len(seeds)) if seed_filter is None else _pass_filter(seeds, seed_filter)
         places = places[tokens.texts[places] == tokens.texts[places + len(mask) - 1]]
         kept_seeds.append(seeds[places])
@@ -201,12 +210,12 @@ def _seeds(tokens: _Tokens, seed_filter: np.ndarray | None = None) -> tuple[np.n
     return np.concatenate(kept_seeds)[order], np.concatenate(kept_places)[order]
 
 
-def _masked_hashes(hashes: np.ndarray) -> Iterator[np.ndarray]:
+def _masked_hashes(hashes: np.ndarray, masks: Sequence[str]) -> Iterator[np.ndarray]:
     """For each mask, its seed at every position."""
     slots = [hashes]
-    while len(slots) < max(mask.count("1") for mask in MASKS):
+    while len(slots) < max(mask.count("1") for mask in masks):
         slots.append(_scramble(slots[-1]))
-    for mask in MASKS:
+    for mask in masks:
         seeds = np.full(max(len(hashes) - len(mask) + 1, 0), int(mask, 2), np.int64)
         for slot, offset in zip(slots, (offset for offset, mark in enumerate(mask) if mark == "1")):
             seeds += slot[offset : offset + len(seeds)]

@@ -18,7 +18,7 @@ ITEMS = "item_id long, text string"
 def overlaps_by_sliding(text, item):
     """The span of every alignment that has an overlap."""
     words, wanted = list(re.finditer(r"[^\W_]+", text.lower())), re.findall(r"[^\W_]+", item.lower())
-    needed = min(len(wanted), 16) - (min(len(wanted), 16) - 8) // 2
+    needed = min(len(wanted), 16) - max(min(len(wanted), 16) - 8, 0) // 2
     for shift in range(-len(wanted), len(words)):
         equal = [at for at, word in enumerate(wanted, shift) if 0 <= at < len(words) and words[at][0] == word]
         runs = [(first, last) for first, last in zip(equal, equal[needed - 1 :]) if last - first < 16]
@@ -39,7 +39,7 @@ def test_against_sliding_every_item_along_every_document(spark, scattered, monke
         monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", 64)
         monkeypatch.setattr(tables, "MAX_BROADCAST_ROWS", 0)
     chance = random.Random(0)
-    items = [(length, prose(length, length)) for length in (3, 7, 8, 9, 10, 12, 13, 15, 16, 30, 150)]
+    items = [(length, prose(length, length)) for length in (1, 3, 7, 8, 9, 10, 12, 13, 15, 16, 30, 150)]
 
     def corrupted(words):
         rate = chance.choice([0, 0.1, 0.2, 0.3])
@@ -104,6 +104,13 @@ def test_odd_rows(spark):
     assert tuples(kept, "doc_id", "text") == [*rows[:4], *rows[-2:]]
 
 
+def test_a_short_item_must_occur_whole(spark):
+    question = "Who wrote the novel Pride and Prejudice?"
+    texts = [question, f"Quiz: {question.upper()} Austen.", "Who wrote the novel Emma and Prejudice?", "Who wrote"]
+    found = find_overlaps(table(spark, DOCUMENTS, list(enumerate(texts))), table(spark, ITEMS, [(1, question)]))
+    assert tuples(found, "doc_id", "start", "end") == [(0, 0, 39), (1, 6, 45)]
+
+
 def test_no_rows(spark):
     some = [(1, prose(20, 1))]
     assert tuples(drop_contaminated(table(spark, DOCUMENTS, some), table(spark, ITEMS, []))) == some
