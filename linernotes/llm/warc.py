@@ -44,7 +44,7 @@ MAX_ARCHIVE_BYTES = 1 << 30
 _DICTIONARY_MAGIC = 0x184D2A5D
 _FRAME_HEAD = "<II"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-# Larger records gain little from a dictionary, and are not used to train it.
+# A larger record lends the dictionary its two ends, where pages repeat each other most.
 _MAX_SAMPLE_BYTES = 1 << 16
 _MIN_SAMPLES = 32
 _LEVEL = 6
@@ -117,8 +117,14 @@ def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _train_dictionary(captures: DataFrame, limit: int) -> bytes:
-    small = captures.where(F.length("payload") + F.length("capture.url") <= _MAX_SAMPLE_BYTES)
-    sample = bounded_sample(small, limit, total=captures.count()).toArrow().to_pylist()
+    def ends(value: str) -> Column:
+        half = _MAX_SAMPLE_BYTES // 2
+        both = F.concat(F.substring(value, 1, half), F.substring(value, -half, half))
+        return F.when(F.length(value) > _MAX_SAMPLE_BYTES, both).otherwise(F.col(value))
+
+    capture = F.col("capture").withField("url", ends("capture.url"))
+    excerpts = captures.withColumns({"capture": capture, "payload": ends("payload")})
+    sample = bounded_sample(excerpts, limit).toArrow().to_pylist()
     records = [_info_record(""), *(_page_record(**row) for row in sample)]
     # The trainer refuses very few samples.
     records *= 1 + _MIN_SAMPLES // len(records)

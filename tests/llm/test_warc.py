@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import random
 import struct
 
 import pytest
@@ -47,6 +48,29 @@ def test_pages_come_back_exactly_from_single_frames_that_the_dictionary_shrinks(
     assert sum(size for _, size in frames) < 0.8 * sum(len(zstandard.compress(record, 6)) for record, _ in frames)
 
 
+def test_large_pages_get_a_dictionary_from_their_own_records(spark, tmp_path):
+    menu, footer = prose(300, "menu"), prose(300, "footer")
+    pages = [(n, None, f"<nav>{menu}</nav>{prose(20_000, n)}<footer>{footer}</footer>") for n in range(20)]
+    entry = write_archives(table(spark, PAGES, pages), str(tmp_path / "out")).first()
+    data = (tmp_path / "out" / entry.name).read_bytes()
+    dictionary = zstandard.decompress(data[8 : 8 + struct.unpack("<I", data[4:8])[0]])
+    for shared in (menu, footer):
+        assert any(shared[start : start + 60].encode() in dictionary for start in range(0, 1500, 60))
+
+
+def test_responses_and_revisits_agree_with_a_dictionary_of_payloads(spark, scattered, tmp_path):
+    chance = random.Random(0)
+    pages = [(n, f"http://h/{n}", chance.choice([None, "", prose(9, n % 40), prose(9, n)])) for n in range(300, 0, -1)]
+    table(spark, PAGES, pages).write.parquet(str(tmp_path / "pages.parquet"))
+    first = {html or "": page_id for page_id, _, html in pages}
+    expected = [
+        (n, len(html or ""), digest(html), *(("response", None) if original == n else ("revisit", original)))
+        for n, _, html in pages[::-1]
+        for original in [first[html or ""]]
+    ]
+    assert tuples(warc_round_trip(spark, str(tmp_path))) == expected
+
+
 def test_odd_rows(spark, scattered, tmp_path):
     # The URL and the page that imitate WARC syntax are made up for the test.
     forged, long = "\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\né", prose(400_000, 0)
