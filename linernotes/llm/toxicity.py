@@ -106,7 +106,11 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame
     chosen = union_all(bounded_sample(known.where(F.col("toxic") == label), limit) for label in (0, 1))
     joined = docs.select("doc_id", "text").join(F.broadcast(materialize(chosen, "chosen")), "doc_id")
     one_per_id = joined.groupBy("doc_id", "toxic").agg(F.max(text_of("text")).alias("text"))
-    return one_per_id.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    one_per_id = materialize(one_per_id.withColumn("digest", F.sha2("text", 256)), "texts")
+    # Copies are settled on their digests, of which there are at most twice `limit`, so no text moves again.
+    copies = one_per_id.coalesce(1).groupBy("digest")
+    firsts = copies.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    return one_per_id.drop("toxic").join(F.broadcast(firsts.drop("digest")), "doc_id").select("text", "toxic")
 
 
 def _log_count_ratios(texts: DataFrame, clean: int, toxic: int) -> DataFrame:

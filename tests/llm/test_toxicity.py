@@ -1,6 +1,10 @@
 """The insults are nonsense words made up for the tests."""
 
+import math
+import re
 import zlib
+from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
@@ -93,3 +97,25 @@ def test_without_toxic_examples_nothing_is_rejected(spark, docs, labels):
 def test_without_any_telling_n_gram_nothing_is_rejected(spark):
     docs = table(spark, DOCUMENTS, [(1, "one"), (2, "two"), (3, "three")])
     assert drop_toxic(docs, train_toxicity(docs, table(spark, LABELS, [(1, 0), (2, 1), (3, 1)]))).count() == 3
+
+
+def test_scores_agree_with_counting_the_n_grams_of_each_window_in_plain_python(spark):
+    def hashed(gram):
+        rolling = reduce(lambda so_far, code: so_far * 0x01000193 + code, map(ord, gram))
+        return rolling * 0x9E3779B1 % 2**32 >> 10
+
+    def grams_of(text):
+        words = f" {' '.join(re.findall('[a-z0-9é]+', text.lower()))} ".replace("  ", " ")
+        return len(words), Counter(hashed(words[at : at + n]) for n in (3, 4, 5, 6) for at in range(len(words) - n + 1))
+
+    def score(text):
+        last, logits = max(len(text) - 4000, 0), []
+        for length, counts in (grams_of(text[start : start + 4000]) for start in (*range(0, last, 3000), last)):
+            logits.append(sum(weights[gram] * math.log1p(1000 * counts[gram] / (length + 500)) for gram in weights))
+        return 1 / (1 + math.exp(3 - max(logits)))
+
+    weights = {gram: 0.01 * (gram % 7) for gram in sorted(grams_of("zurbuk é gwyxxy rate")[1])}
+    model = toxicity.ToxicityModel(np.array(list(weights)), np.array(list(weights.values())), -3.0)
+    texts = ["", "?", "ZURBUK, É -- gwyxxy!", f"{prose(2000, 0)} zurbuk {prose(900, 1)}", *map(made_up, range(20))]
+    scores = values_of(table(spark, DOCUMENTS, list(enumerate(texts))), model.score("text"))
+    assert scores == pytest.approx(list(map(score, texts)))
