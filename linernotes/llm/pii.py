@@ -1,12 +1,13 @@
 """Finding and redacting personal data.
 
 Patterns find what is beyond doubt. A character-level BiLSTM-CRF reads every text too, and adds what they miss:
-spelled-out addresses, local phone formats, account numbers without a valid checksum, and credentials.
+spelled-out addresses, local phone formats, numbers that are called a card or an account, and credentials.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +19,13 @@ from linernotes.llm.pii_patterns import pattern_spans
 from linernotes.llm.span_tagger import Span, SpanTagger, fit_tagger
 from linernotes.llm.tables import text_of
 
-# Nothing shorter identifies anybody, so a shorter span from the tagger is noise.
-MIN_TAGGED_CHARACTERS = 7
 # What every value of a planted kind holds. Over billions of words, the tagger does take a few odd ones for values.
-_HALLMARKS = {"contact": r"(?i)\w(@| ?[(\[]at[)\]] ?)\w", "number": r"\d", "secret": r"\d|[a-z][A-Z]|[A-Z]{20}"}
+_HALLMARKS = {
+    "contact": r"(?i)\w(@| ?[(\[]at[)\]] ?)\w",
+    # A lone check digit at the end marks a book number.
+    "number": r"\d.*(?<!-[\dX])$",
+    "secret": r"\d|[a-z][A-Z]|[A-Z]{20}",
+}
 
 
 def train_pii_tagger(docs: DataFrame, annotated: DataFrame | None = None, seed: int = 0) -> SpanTagger:
@@ -46,13 +50,15 @@ def personal_spans(text: Column | str, tagger: SpanTagger) -> Column:
     return in_batches(partial(_find, tagger=tagger), returns, text_of(text))
 
 
-def redact_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
+def redact_personal_data(docs: DataFrame, tagger: SpanTagger, kinds: Collection[str] | None = None) -> DataFrame:
     """Replace each of the `personal_spans` in `text` by its kind, as in `[EMAIL]`; overlapping ones share one mark.
 
+    If `kinds` are given, spans of other kinds are left as they are.
+
     Every row stays, repeats included, and nothing is shuffled. Texts without spans, null among them, and all
     other columns are unchanged, except that `n_chars`, if there is one, follows a changed text.
     """
-    changed = in_batches(partial(_redact, tagger=tagger), "string", text_of("text"))
+    changed = in_batches(partial(_redact, tagger=tagger, kinds=kinds), "string", text_of("text"))
     rows = docs.select(F.struct("*").alias("row"), changed.alias("changed"))
     row = F.col("row").withField("text", F.coalesce("changed", "row.text"))
     if "n_chars" in docs.columns:
@@ -61,16 +67,18 @@ def redact_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def _find(texts: list[str], tagger: SpanTagger) -> list[list[tuple]]:
+def _find(texts: list[str], tagger: SpanTagger, kinds: Collection[str] | None = None) -> list[list[tuple]]:
+    def wanted(spans: list[Span]) -> list[Span]:
+        return [span for span in spans if kinds is None or span.kind in kinds]
+
     return [
-        _combine(pattern_spans(text), [span for span in tagged if _is_plausible(span, text)])
+        _combine(wanted(pattern_spans(text)), [span for span in wanted(tagged) if _is_plausible(span, text)])
         for text, tagged in zip(texts, tagger.find(texts))
     ]
 
 
 def _is_plausible(span: Span, text: str) -> bool:
-    value = text[span.start : span.end]
-    return len(value) >= MIN_TAGGED_CHARACTERS and bool(re.search(_HALLMARKS.get(span.kind, ""), value))
+    return bool(re.search(_HALLMARKS.get(span.kind, ""), text[span.start : span.end]))
 
 
 def _combine(certain: list[Span], tagged: list[Span]) -> list[tuple]:
@@ -83,10 +91,10 @@ def _combine(certain: list[Span], tagged: list[Span]) -> list[tuple]:
     return spans
 
 
-def _redact(texts: list[str], tagger: SpanTagger) -> list[str | None]:
+def _redact(texts: list[str], tagger: SpanTagger, kinds: Collection[str] | None) -> list[str | None]:
     """None for a text that stays as it is, which then need not travel back."""
     redacted = []
-    for text, spans in zip(texts, _find(texts, tagger)):
+    for text, spans in zip(texts, _find(texts, tagger, kinds)):
         parts, done = [], 0
         for kind, start, end, _ in spans:
             if start >= done:

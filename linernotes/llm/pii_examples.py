@@ -20,27 +20,42 @@ from linernotes.llm.tables import bounded_sample, draw, text_of
 MAX_EXCERPTS = 2000
 MAX_ANNOTATED_ROWS = 5000
 
-# Formats of values. # is a digit, ~ one to three digits, ^ a capital, * a word, {hex} and {key} random strings.
+# Formats of values. # is a digit, ~ one to three digits, ^ a capital, * a word and {name} a random string.
 _PERSONAL = {
     "contact": (
         *("*@*.{tld}", "*.*@*.{tld}", "*~@*.{tld}", "*.~@*#.*.{tld}", "*_*@*-*.{tld}", "*+*@*.*.{tld}"),
         *("* [at] * [dot] {tld}", "*(at)*.{tld}", "*.*[at]*.{tld}", "* (at) * (dot) {tld}"),
     ),
     "number": (
-        *("#" * 13, "#" * 15, "#" * 16, "#" * 19, "#### #### #### ####", "####-####-####-####", "#### ###### #####"),
         *("+# (###) ###-####", "+~ ## #### ####", "+~-###-###-####", "+###########", "+## # ## ## ## ##"),
         *("(###) ###-####", "###-###-####", "###.###.####", "###-##-####"),
         *("~.~.~.~", "###.~.###.~", "^^## #### #### #### #### ##"),
     ),
-    "secret": ("{hex}", "{hex}", "{key}", "sk_{key}", "^^^^^^#^^#^^^#^#^^^^"),
+    "secret": ("{hex}", "{hex}", "{key}", "sk_{key}", "{short}", "{short}"),
 }
-_SECRET_CUES = (('token = "', '"'), ('api_key = "', '"'), ("secret: ", ""), ("password='", "'"), ("Bearer ", ""))
+_SECRET_CUES = (
+    *(('token = "', '"'), ('api_key = "', '"'), ("secret: ", ""), ("Bearer ", "")),
+    *(("password='", "'"), ("password=", ""), ('password = "', '"')),
+)
+# Keys that are known by their form alone.
+_BARE_SECRETS = ("AKIA{caps}", "AKIA" + "^" * 16, "^^^^{caps}", "sk_{key}", "ghp_{key}")
+# A card number with a valid checksum is found by its pattern. Other long numbers are personal only after a cue.
+_LONG_NUMBERS = ("#" * 13, "#" * 15, "#" * 16, "#" * 16, "#" * 19, "#### #### #### ####", "####-####-####-####")
+_NUMBER_CUES = ("card ", "card: ", "account ", "account: ")
 _HARMLESS = (
     *("~", "~", "####", "#####", "######", "~,###", "~,###,###", "~.#", "~.##", "$~.##", "~%", "(~)", "[~]", "~th"),
     *("~, ~, ~", "~ ~", "~-~", "####-####", "(####)", "####-##-##", "##.##.####", "#/##/####", "##:##", "##:##:##"),
     *("version #.#.", "v#.~.#", "^^ ^^-^^ #.#.", "^^^-#.#", "*#", "*-~", "* @ ~", "* at *", "+~", "~ + ~ = ~"),
     *("*.{tld}", "www.*.{tld}", "https://*.*.{tld}/*/####", "*.*", "*_*", "*-*", "****", '* = "*"', "* [*]", "(*)"),
+    *("####-##-##T##:##:##Z", "####-##-##T##:##:##.###+##:##", "####-##-## ##:##:##", "########T######Z"),
+    *("#.##############", "~.######", "#.####################", "-~.####, ~.####", "#.###e-##"),
+    *("#### ####", "#### #### ####", "#### #### #### #### #### ####", "####, ####, ####"),
+    *("^^#", "^###", "^#^", "^^v#", "#^", "{letters}##_##", "{letters}_~", "{letters}~", "{short}", "*='{short}'"),
+    *("{letters}=~", "*=~", "* = ~", "*: ~", "{letters}='{letters}#'", '{letters} = "*#"'),
 )
+# These differ from personal numbers so little that many examples are needed to tell them apart.
+_LOOK_ALIKES = ("###-#-##-######-#", "###-#-###-#####-#", "#-###-#####-#", "#-##-######-#", "#-####-####-X")
+_HARMLESS_CUES = ("", "", "* ", "*: ", "ISBN ", "ISBN ", "order ", "Order ", "id ", "No. ")
 _ENDINGS = ("com", "org", "net", "edu", "de", "fr", "io", "co.uk")
 _EXCERPT_CHARACTERS = 600
 
@@ -78,11 +93,18 @@ def _example(words: list[str], random: Random) -> Example:
     before, after = _prose(words, random), _prose(words, random)
     length = random.choice([TRAINING_WINDOW] * 4 + [random.randrange(TRAINING_WINDOW)])
     if random.random() < 0.5:
+        if random.random() < 0.4:
+            look_alike = random.choice(_HARMLESS_CUES) + random.choice(_LOOK_ALIKES + _LONG_NUMBERS)
+            before = f"{before[: random.randrange(TRAINING_WINDOW // 2)]} {_fill(look_alike, words, random)}"
         text, spans = (before + " " + after)[:length], []
     else:
         kind = random.choice(list(_PERSONAL))
-        value = _fill(random.choice(_PERSONAL[kind]), words, random)
-        opening, closing = random.choice(_SECRET_CUES if kind == "secret" else [("", "")] * 8 + ["<>", "()", '""'])
+        layouts, cues = _PERSONAL[kind], [("", "")] * 8 + ["<>", "()", '""']
+        if kind == "secret":
+            layouts, cues = (_BARE_SECRETS, cues) if random.random() < 0.25 else (layouts, _SECRET_CUES)
+        elif kind == "number" and random.random() < 0.2:
+            layouts, cues = _LONG_NUMBERS, [(cue, "") for cue in _NUMBER_CUES]
+        value, (opening, closing) = _fill(random.choice(layouts), words, random), random.choice(cues)
         closing += random.choice(["", "", "", ".", ",", random.choice(string.punctuation) * random.randint(1, 3)])
         room = max(length - len(value), 0)
         lead = f"{before} {opening}"[::-1][: random.randint(min(len(opening), room), room)][::-1]
@@ -95,7 +117,7 @@ def _example(words: list[str], random: Random) -> Example:
 def _prose(words: list[str], random: Random) -> str:
     start = random.randrange(len(words))
     run = (words[start:] + words[:start])[:16]
-    for _ in range(random.choice([0, 0, 1, 3])):
+    for _ in range(random.choice([0, 1, 3, 6])):
         run.insert(random.randint(0, len(run)), _fill(random.choice(_HARMLESS), words, random))
     return " ".join(run)
 
@@ -110,7 +132,10 @@ def _fill(layout: str, words: list[str], random: Random) -> str:
         "^": lambda: some(string.ascii_uppercase, 1),
         "*": lambda: re.sub(r"\W", "", random.choice(words))[:14].lower() or some(string.ascii_lowercase, 3, 5, 7),
         "{tld}": lambda: random.choice(_ENDINGS),
-        "{hex}": lambda: some("0123456789abcdef", 24, 32, 40, 48),
+        "{hex}": lambda: some("0123456789abcdef", 16, 24, 32, 40, 48),
+        "{short}": lambda: some("0123456789abcdef", 4, 6, 8) + some(string.digits, 1),
+        "{letters}": lambda: some(string.ascii_lowercase, 1, 1, 2, 3),
+        "{caps}": lambda: some(string.ascii_uppercase + "234567", 16),
         "{key}": lambda: some(string.ascii_letters + string.digits, 20, 28, 36),
     }
     return re.sub(r"[#~^*]|\{\w+\}", lambda slot: makers[slot[0]](), layout)

@@ -21,7 +21,7 @@ from linernotes.llm.lstm import BiLstm
 STRIDE, MARGIN = 336, 24
 TRAINING_WINDOW = 96
 
-_EMBEDDING_WIDTH, _HIDDEN = 5, 10
+_EMBEDDING_WIDTH, _HIDDEN = 5, 14
 _WINDOWS_AT_ONCE, _WINDOWS_PER_STEP = 512, 48
 _RATE, _MAX_GRADIENT_NORM = 0.02, 5.0
 # ASCII characters are symbols of their own, but all digits share one. Other characters go by their class.
@@ -74,7 +74,7 @@ class SpanTagger:
         return [Span(self.kinds[kinds[start] - 1], start, end) for start, end in zip(cuts, cuts[1:]) if kinds[start]]
 
 
-def fit_tagger(examples: Sequence[Example], steps: int = 600, seed: int = 0) -> SpanTagger:
+def fit_tagger(examples: Sequence[Example], steps: int = 1200, seed: int = 0) -> SpanTagger:
     """Train network and transitions together on the likelihood of the examples' tags."""
     random = np.random.default_rng(seed)
     kinds = tuple(sorted({span.kind for example in examples for span in example.spans}))

@@ -131,7 +131,7 @@ def test_the_report_keeps_all_pattern_spans_adds_what_they_miss_and_leaves_prose
         assert digest == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert [span for span in spans.split(",") if span.startswith(KINDS)] == base
         assert spans == "" or re.search(r"\d\d", texts[doc_id])
-        values = re.finditer(r"\b(\d{16}|[0-9a-f]{40})\b", texts[doc_id])
+        values = re.finditer(r"\b[0-9a-f]{40}\b", texts[doc_id])
         beyond_patterns += [f":{value.start()}:{value.end()}" in spans for value in values]
     assert np.mean(beyond_patterns) >= 0.95
 
@@ -140,7 +140,28 @@ def test_a_tagged_word_that_no_value_could_be_is_dropped():
     text = "Unremarkable 1234 ann (at) host"
     guesses = [Span("secret", 0, 12), Span("contact", 0, 12), Span("number", 13, 17), Span("contact", 18, 31)]
     eager = SimpleNamespace(find=lambda texts: [[*guesses, Span("name", 0, 12)]])
-    assert pii._find([text], eager) == [[("name", 0, 12, False), ("contact", 18, 31, False)]]
+    assert pii._find([text], eager) == [[("name", 0, 12, False), ("number", 13, 17, False), ("contact", 18, 31, False)]]
+
+
+def test_dates_decimals_book_numbers_and_years_stay_while_short_secrets_and_named_accounts_go(spark, tagger):
+    clean = [f"The job ran at 2024-{n % 12 + 1:02}-05T12:{n % 60:02}:45Z and took a minute." for n in range(100)]
+    clean += [
+        "Pi is about 3.14159265358979323 and the site lies at 48.8584, 2.2945 in Paris.",
+        "See ISBN 978-3-16-148410-0 for the proof, or ISBN 0-306-40615-2.",
+        "They won in 1990 1991 1992 1993 and again in 2001, 2002, 2005.",
+        "Order 4041894974608796 was shipped on 2023-11-30 08:15:00.",
+    ]
+    personal = {
+        "Log in with password='a9f3c1' today.": "Log in with password='[SECRET]' today.",
+        "Pay from account 4041894974608796 by Friday.": "Pay from account [NUMBER] by Friday.",
+    }
+    docs = table(spark, DOCUMENTS, list(enumerate([*clean, *personal])))
+    assert values_of(redact_personal_data(docs, tagger), "text") == [*clean, *personal.values()]
+
+
+def test_only_the_chosen_kinds_are_redacted(spark, tagger):
+    docs = table(spark, DOCUMENTS, [(1, "mail ann@host.example from 10.0.0.1")])
+    assert values_of(redact_personal_data(docs, tagger, kinds={"email"}), "text") == ["mail [EMAIL] from 10.0.0.1"]
 
 
 def test_odd_rows(spark, tagger):
