@@ -11,6 +11,7 @@ import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import cycle
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,7 @@ TURNS = "array<struct<role string, text string>>"
 class Turn:
     """One turn of a fixed role. Its text is the non-empty values at `paths`, with a blank line between.
 
-    A layout needs the first path, unless the turn is `optional`; then it is left out if that has no value.
+    A layout needs the first path, unless the turn is `optional`; then it is left out if no path has a value.
     """
 
     role: str
@@ -36,8 +37,11 @@ class Turn:
     def needs(self) -> list[str]:
         return [] if self.optional else [self.paths[0]]
 
+    def uses(self) -> list[str]:
+        return list(self.paths)
+
     def read(self, record: dict) -> Iterator[tuple[str, str]]:
-        if not self.optional or _values(record, self.paths[0]):
+        if not self.optional or any(_values(record, path) for path in self.paths):
             yield self.role, "\n\n".join(filter(None, (_text(record, path) for path in self.paths)))
 
 
@@ -53,6 +57,9 @@ class EachMessage:
     def needs(self) -> list[str]:
         return [f"{self.path}.{self.role}", f"{self.path}.{self.text}"]
 
+    def uses(self) -> list[str]:
+        return self.needs()
+
     def read(self, record: dict) -> Iterator[tuple[str, str]]:
         for message in _values(record, self.path):
             role = _text(message, self.role)
@@ -69,80 +76,136 @@ class EachExchange:
     def needs(self) -> list[str]:
         return [f"{self.path}.{path}" for turn in self.turns for path in turn.needs()]
 
+    def uses(self) -> list[str]:
+        return [f"{self.path}.{path}" for turn in self.turns for path in turn.uses()]
+
     def read(self, record: dict) -> Iterator[tuple[str, str]]:
         return (found for item in _values(record, self.path) for turn in self.turns for found in turn.read(item))
 
 
-Layouts = Mapping[str, Sequence[Turn | EachMessage | EachExchange]]
+@dataclass(frozen=True)
+class EachPair:
+    """User and assistant turns by turns, for every list of texts in the list at `path`. That list may be missing."""
+
+    path: str
+
+    def needs(self) -> list[str]:
+        return []
+
+    def uses(self) -> list[str]:
+        return [f"{self.path}[]"]
+
+    def read(self, record: dict) -> Iterator[tuple[str, str]]:
+        for pair in _values(record, self.path):
+            for role, text in zip(cycle(("user", "assistant")), pair if isinstance(pair, list) else []):
+                yield role, _text({"text": text}, "text")
+
+
+Layouts = Mapping[str, Sequence[Turn | EachMessage | EachExchange | EachPair]]
 
-_SYSTEM = Turn("system", ("system",), optional=True)
-_PROMPT_AND_RESPONSE = Turn("user", ("prompt",)), Turn("assistant", ("response",))
+_SYSTEM = Turn("system", ("system", "system_prompt"), optional=True)
+# Marks the path of a list without elements.
+_EMPTY = "[empty]"
+
+
+def _exchange(asked: str, answered: str) -> tuple[Turn, Turn]:
+    return Turn("user", (asked, "context", "input")), Turn("assistant", (answered,))
+
+
+def _after_any_history(asked: str, answered: str) -> tuple[Turn | EachPair, ...]:
+    return _SYSTEM, EachPair("history[]"), *_exchange(asked, answered)
+
+
+_PROMPT_AND_RESPONSE = _exchange("prompt", "response")
 
 LAYOUTS: Layouts = {
     "messages": (_SYSTEM, EachMessage("messages[]", "role", "content")),
     "speakers": (_SYSTEM, EachMessage("conversations[]", "from", "value", {"human": "user", "gpt": "assistant"})),
     "parts": (_SYSTEM, EachMessage("contents[]", "role", "parts[].text", {"model": "assistant"})),
-    "instruction": (_SYSTEM, Turn("user", ("instruction", "input")), Turn("assistant", ("output",))),
-    "context": (_SYSTEM, Turn("user", ("instruction", "context")), Turn("assistant", ("response",))),
-    "completion": (_SYSTEM, Turn("user", ("prompt",)), Turn("assistant", ("completion",))),
-    "response": (_SYSTEM, *_PROMPT_AND_RESPONSE),
+    "instruction": _after_any_history("instruction", "output"),
+    "context": _after_any_history("instruction", "response"),
+    "completion": _after_any_history("prompt", "completion"),
+    "response": _after_any_history("prompt", "response"),
     "history": (_SYSTEM, EachExchange("history[]", _PROMPT_AND_RESPONSE), *_PROMPT_AND_RESPONSE),
-    "question": (_SYSTEM, Turn("user", ("question",)), Turn("assistant", ("answer",))),
+    "question": _after_any_history("question", "answer"),
 }
 
 
 def canonical_chat(record: Column | str, layouts: Layouts = LAYOUTS) -> Column:
-    """A JSON record's (fingerprint, layout, turns).
+    """A JSON record's (fingerprint, layout, turns, unused).
 
     Of the layouts whose paths it has, that with the most wins, and then the first declared. Other fields, the
     order of fields and the length of lists do not matter. A null role or text is empty, a list of text parts is
     joined, and any other value is its JSON. A record that fits no layout keeps its fingerprint and has null
-    turns; one that is null or not JSON has no fingerprint either.
+    turns; one that is null or not JSON has no fingerprint either. An empty list of messages gives no turns.
+    `unused` lists the paths that hold text which the layout did not take, so that nothing is lost unseen.
 
     Each row is handled alone and whole, so repeats get equal results, other columns do not matter, and no rows
     give no rows.
     """
-    returns = f"struct<fingerprint string, layout string, turns {TURNS}>"
+    returns = f"struct<fingerprint string, layout string, turns {TURNS}, unused array<string>>"
     return in_batches(partial(_convert, layouts=layouts), returns, text_of(record))
 
 
+def conversation_turns(conversations: DataFrame) -> DataFrame:
+    """(conv_id, turns) from rows of (conv_id, turn, role, text), by turn with nulls last, then by role and text.
+
+    A null role or text is empty, and a repeated row is a further turn. A conversation becomes one value, as it will
+    be one training example.
+    """
+    turn = F.struct(F.isnull("turn"), "turn", text_of("role").alias("role"), text_of("text").alias("text"))
+    turns = F.transform(F.sort_array(F.collect_list(turn)), lambda row: F.struct(row.role, row.text))
+    return conversations.groupBy("conv_id").agg(turns.cast(TURNS).alias("turns"))
+
+
 def layout_census(records: DataFrame, column: str = "record", layouts: Layouts = LAYOUTS) -> DataFrame:
-    """Per fingerprint: its `layout`, if any, its number of `records` and an `example`, to declare new layouts by."""
+    """Per fingerprint: its `layout`, if any, its number of `records`, an `example` and all `unused` paths."""
     chats = records.select(canonical_chat(column, layouts).alias("chat"), F.col(column).alias("record"))
     by_shape = chats.groupBy("chat.fingerprint", "chat.layout")
-    return by_shape.agg(F.count("*").alias("records"), F.min("record").alias("example"))
+    unused = F.array_sort(F.array_distinct(F.flatten(F.collect_set("chat.unused")))).alias("unused")
+    return by_shape.agg(F.count("*").alias("records"), F.min("record").alias("example"), unused)
 
 
 def _convert(lines: list[str], layouts: Layouts) -> list[tuple]:
-    layout_of, converted = {}, []
+    selected, converted = {}, []
     for line in lines:
         try:
             record = json.loads(line)
-            paths = set(_paths(record, ""))
+            fields = list(_fields(record, ""))
         except (ValueError, RecursionError):
-            converted.append((None, None, None))
+            converted.append((None, None, None, None))
             continue
+        paths = {path for path, _ in fields}
         fingerprint = hashlib.sha256(json.dumps(sorted(paths)).encode()).hexdigest()[:16]
-        if fingerprint not in layout_of:
-            layout_of[fingerprint] = _select(paths, layouts)
-        name = layout_of[fingerprint]
-        converted.append((fingerprint, name, name and [turn for rule in layouts[name] for turn in rule.read(record)]))
+        if fingerprint not in selected:
+            selected[fingerprint] = _select(paths, layouts)
+        name, ignored = selected[fingerprint]
+        unused = {path for path, value in fields if path in ignored and isinstance(value, str) and value}
+        turns = name and [turn for rule in layouts[name] for turn in rule.read(record)]
+        converted.append((fingerprint, name, turns, sorted(map(_encodable, unused))))
     return converted
 
 
-def _select(paths: set[str], layouts: Layouts) -> str | None:
+def _select(paths: set[str], layouts: Layouts) -> tuple[str | None, set[str]]:
+    """The layout for these paths, and those of them that it does not read."""
+    in_empty_list = tuple(f"{path.removesuffix(_EMPTY)}[]" for path in paths if path.endswith(_EMPTY))
     needs = {name: {path for rule in rules for path in rule.needs()} for name, rules in layouts.items()}
-    return max((name for name in needs if needs[name] <= paths), key=lambda name: len(needs[name]), default=None)
+    fitting = (name for name in needs if all(path.startswith(in_empty_list) for path in needs[name] - paths))
+    name = max(fitting, key=lambda name: len(needs[name] & paths), default=None)
+    used = tuple(path + below for rule in layouts.get(name, ()) for path in rule.uses() for below in ".[")
+    return name, {path for path in paths if not f"{path}.".startswith(used)}
 
 
-def _paths(value: Any, path: str) -> Iterator[str]:
-    yield path
+def _fields(value: Any, path: str) -> Iterator[tuple[str, Any]]:
+    yield path, value
     if isinstance(value, dict):
         for name, inner in value.items():
-            yield from _paths(inner, f"{path}.{name}" if path else name)
+            yield from _fields(inner, f"{path}.{name}" if path else name)
+    elif value == []:
+        yield path + _EMPTY, None
     elif isinstance(value, list):
         for inner in value:
-            yield from _paths(inner, f"{path}[]")
+            yield from _fields(inner, f"{path}[]")
 
 
 def _values(record: Any, path: str) -> list:
@@ -156,8 +219,12 @@ def _values(record: Any, path: str) -> list:
 
 
 def _text(record: Any, path: str) -> str:
-    # JSON can spell halves of surrogate pairs, which UTF-8 cannot hold.
-    return "".join(map(_as_text, _values(record, path))).encode(errors="replace").decode()
+    return _encodable("".join(map(_as_text, _values(record, path))))
+
+
+def _encodable(text: str) -> str:
+    """JSON can spell halves of surrogate pairs, which UTF-8 cannot hold."""
+    return text.encode(errors="replace").decode()
 
 
 def _as_text(value: Any) -> str:
