@@ -3,15 +3,16 @@
 A node is a *frame* around the article, *content*, or *noise*. Potentials between parent and child depend on
 the child's features, so evidence moves both ways: an article makes frames of the anonymous elements around it,
 and a comment section makes noise of the fine paragraphs inside it.
-Text is kept if it is at least half as likely to be content as the likeliest text of its page.
+Text is kept if it is at least half as likely to be content as the likeliest text of its page. For this, a node that
+likelier than not belongs to its parent counts as sure to, so that small doubts do not add up in deep nests.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -19,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from linernotes.llm.adam import Adam
 from linernotes.llm.batches import in_batches
 from linernotes.llm.html_features import LAYOUT_FEATURES, Forest
-from linernotes.llm.html_tree import parse_page
+from linernotes.llm.html_tree import NEW_BLOCK, join_runs, parse_page
 from linernotes.llm.tables import bounded_sample, text_of
-from linernotes.llm.tree_crf import BEGIN, KEEP, edge_marginals
+from linernotes.llm.tree_crf import BEGIN, DROP, KEEP, edge_marginals
 
 MAX_TRAINING_PAGES = 5000
 
@@ -51,7 +52,7 @@ class ContentModel:
         return in_batches(self._main_texts, "string", text_of(html))
 
     def blocks(self, html: Column | str) -> Column:
-        """All of a page's blocks of text in order, each with the marginal probability that it is content."""
+        """A page's blocks, or their parts, in order, each with the marginal probability that it is content."""
         return in_batches(self._blocks, "array<struct<text string, content double>>", text_of(html))
 
     def _potentials(self, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
@@ -74,22 +75,25 @@ class ContentModel:
         slopes = np.repeat([*by_role, sum(by_role), keep * forest.shares], counts, axis=1)
         return np.stack([np.bincount(forest.features, slope, self.weights.shape[1]) for slope in slopes])
 
-    def _marginals(self, pages: list[str]) -> Iterator[tuple[float, list[tuple[str, float]]]]:
-        """Per page, the probability that it has any content, and its blocks with theirs."""
+    def _marginals(self, pages: list[str]) -> tuple[Forest, np.ndarray]:
         forest = Forest([parse_page(page) for page in pages], self.names.get)
-        edges = edge_marginals(forest.parents, forest.levels, self._potentials(forest)[0])
-        nodes = list(zip(forest.texts, (edges[BEGIN] + edges[KEEP]).tolist()))
-        for root, end in zip(forest.starts, forest.starts[1:]):
-            yield edges[:, root].sum(), [node for node in nodes[root:end] if node[0]]
+        return forest, edge_marginals(forest.parents, forest.levels, self._potentials(forest)[0])
 
     def _blocks(self, pages: list[str]) -> list[list[tuple[str, float]]]:
-        return [blocks for _, blocks in self._marginals(pages)]
+        forest, edges = self._marginals(pages)
+        nodes = list(zip(forest.texts, (edges[BEGIN] + edges[KEEP]).tolist()))
+        return [[node for node in nodes[root:end] if node[0]] for root, end in pairwise(forest.starts)]
 
     def _main_texts(self, pages: list[str]) -> list[str]:
-        texts = []
-        for any_content, blocks in self._marginals(pages):
-            bar = max((content for _, content in blocks), default=0) / 2
-            texts.append(" ".join(text for text, content in blocks if content >= bar) if any_content >= 0.5 else "")
+        forest, edges = self._marginals(pages)
+        content, belongs, texts = edges[BEGIN].copy(), edges[KEEP] >= edges[DROP], []
+        for level in forest.levels[1:]:
+            content[level] += content[forest.parents[level]] * belongs[level]
+        nodes = list(zip(forest.texts, forest.joints, content.tolist()))
+        for root, end in pairwise(forest.starts):
+            runs = [node for node in nodes[root:end] if node[0]] if edges[:, root].sum() >= 0.5 else []
+            bar = max((chance for _, _, chance in runs), default=0) / 2
+            texts.append(join_runs((text * (chance >= bar), joint) for text, joint, chance in runs))
         return texts
 
 
@@ -121,11 +125,30 @@ def _with_true_edges(
     """Content begins at the lowest container that holds all main text. Nodes with none of it are noise."""
     forest, is_main = Forest([parse_page(page) for page in pages], number_of), []
     for main_text, start, end in zip(main_texts, forest.starts, forest.starts[1:]):
-        wanted = {" ".join(line.split()) for line in main_text.splitlines()} - {""}
-        is_main += [text in wanted for text in forest.texts[start:end]]
+        wanted = {"".join(line.split()) for line in main_text.splitlines()} - {""}
+        is_main += _main_runs(forest.texts[start:end], forest.joints[start:end], wanted)
     held, is_root = forest.subtree_sums(np.array(is_main)), forest.depths == 0
-    holds_all = (held > 0) & (held == held[forest.roots]) & ~(is_root | forest.is_prose | is_main)
+    holds_all = (held > 0) & (held == held[forest.roots]) & ~(is_root | forest.is_prose | forest.is_inline | is_main)
     frame = np.bincount(forest.parents[holds_all], minlength=len(held)) > 0
     content = (held > 0) & ~frame
     in_content = content[forest.parents] & ~is_root
     return forest, np.stack([frame, content & ~in_content, content & in_content, ~content & in_content])
+
+
+def _main_runs(texts: Sequence[str], joints: Sequence[int], wanted: set[str]) -> list[bool]:
+    """For each node, whether it is among runs of one block that spell a `wanted` line, spaces aside."""
+    blocks, main = [], set()
+    for node, (text, joint) in enumerate(zip(texts, joints)):
+        if text:
+            blocks += [[]] if joint == NEW_BLOCK else []
+            blocks[-1].append((node, text.replace(" ", "")))
+    for block in blocks:
+        whole = "".join(text for _, text in block)
+        for line in [whole] if whole in wanted else wanted if len(block) > 1 else []:
+            spelled, used = 0, []
+            for node, text in block:
+                if line.startswith(text, spelled):
+                    spelled += len(text)
+                    used.append(node)
+            main.update(used if spelled == len(line) else [])
+    return [node in main for node in range(len(texts))]

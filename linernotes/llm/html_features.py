@@ -8,10 +8,10 @@ from itertools import chain
 
 import numpy as np
 
-from linernotes.llm.html_tree import TEXT, Node, attribute_values, is_hidden
+from linernotes.llm.html_tree import INLINE, NEW_BLOCK, TEXT, Node, attribute_values, is_hidden
 
 # Features below this number describe a node's place in the page; the others are names.
-LAYOUT_FEATURES = 1536
+LAYOUT_FEATURES = 2048
 
 _NAMING_ATTRIBUTES = ("id", "class", "role", "itemprop", "aria-label")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -32,7 +32,7 @@ class Forest:
 
     def __init__(self, pages: Sequence[list[Node]], number_of: Callable[[str], int | None]):
         sizes = [len(nodes) for nodes in pages]
-        parents, depths, tags, attributes, self.texts, linked = zip(*chain.from_iterable(pages))
+        parents, depths, tags, attributes, self.texts, linked, self.joints = zip(*chain.from_iterable(pages))
         self.starts = np.cumsum([0, *sizes])
         self.roots = np.repeat(self.starts[:-1], sizes)
         self.parents, self.depths = self.roots + np.maximum(parents, 0), np.array(depths)
@@ -41,11 +41,15 @@ class Forest:
         self.damping = np.minimum(_WRAPPERS_COUNTED / self._nest_sizes(), 1)
         self.shares = self._of_page(self.subtree_sums(self._lengths)) * self.damping
 
-        numbers: dict[tuple[str, str], int] = {}
-        kinds = np.array([numbers.setdefault(name, len(numbers)) for name in zip(tags, attributes)])
+        # An inline element that wraps blocks is a container like any other.
+        is_block = np.fromiter((tag != TEXT and tag not in INLINE for tag in tags), bool, len(tags))
+        self.is_inline = (self.subtree_sums(is_block) == 0) & (self._lengths == 0)
+        numbers: dict[tuple[str, str, bool], int] = {}
+        elements = zip(tags, attributes, self.is_inline.tolist())
+        kinds = np.array([numbers.setdefault(element, len(numbers)) for element in elements])
         names = [list(filter(None, map(number_of, _names(*element)))) for element in numbers]
-        self.is_prose = np.array([tag in _PROSE for tag, _ in numbers])[kinds]
-        layout = self._layout_features(np.array([tag for tag, _ in numbers], object), kinds, np.array(linked))
+        self.is_prose = np.array([tag in _PROSE for tag, *_ in numbers])[kinds]
+        layout = self._layout_features(np.array([tag for tag, *_ in numbers], object), kinds, np.array(linked))
         counts = np.array([len(features) for features in names])[kinds] + layout.shape[1]
         self.feature_starts = np.cumsum(counts) - counts
         self.features = np.full(counts.sum(), -1)
@@ -64,17 +68,27 @@ class Forest:
         nests = np.cumsum((self.depths == 0) | (children[self.parents] > 1))
         return np.bincount(nests)[nests]
 
+    def _chain_lengths(self, goes_on: np.ndarray) -> np.ndarray:
+        """For each node that goes on with its parent's text, as unclosed elements do, the length of that chain."""
+        tops = np.where(goes_on, self.parents, np.arange(len(goes_on)))
+        while not np.array_equal(higher := tops[tops], tops):
+            tops = higher
+        return np.bincount(tops, goes_on)[tops] * goes_on * (self.depths > 0)
+
     def _of_page(self, sums: np.ndarray) -> np.ndarray:
         return sums / np.maximum(sums[self.roots], 1)
 
     def _layout_features(self, tags: np.ndarray, kinds: np.ndarray, linked: np.ndarray) -> np.ndarray:
-        """A column per measure. Its few values are told apart for runs of text, prose elements and containers."""
+        """A column per measure. Its few values are told apart for texts, prose, containers and parts of a block."""
         count, lengths = len(kinds), self._lengths
         is_text, is_title, is_prose = (tags == TEXT)[kinds], (tags == "h1")[kinds], self.is_prose
         size, plain = self.subtree_sums(lengths), self.subtree_sums(lengths - linked)
 
         # A container's flow is the plain text that it holds directly or in its own paragraphs.
-        holder = np.where(is_prose[self.parents], self.parents[self.parents], self.parents)
+        blocks = self.parents
+        while (inside := self.is_inline[blocks]).any():
+            blocks = np.where(inside, blocks[blocks], blocks)
+        holder = np.where(is_prose[blocks], blocks[blocks], blocks)
         flow = np.bincount(holder, lengths - linked, count)
         flow /= np.maximum(np.repeat(np.maximum.reduceat(flow, self.starts[:-1]), np.diff(self.starts)), 1)
 
@@ -87,14 +101,14 @@ class Forest:
         article = place_of(((tags == "article") | (tags == "main"))[kinds])
         leads_to_densest = self.subtree_sums(flow == 1) > 0
         beside = np.select([leads_to_densest, flow[self.parents] == 1, leads_to_densest[self.parents]], [0, 1, 2], 3)
-        titles = self.subtree_sums(is_title)
+        titles, opens_block = self.subtree_sums(is_title), is_text & (np.array(self.joints) == NEW_BLOCK)
         _, siblings, alike = np.unique(self.parents * len(tags) + kinds, return_inverse=True, return_counts=True)
         measures = (
             np.digitize(size, (15, 40, 100, 300, 1000)),
             np.digitize(1 - plain / np.maximum(size, 1), _SHARES),
             np.digitize(self._of_page(plain), _SHARES),
             np.digitize(flow, _SHARES),
-            np.digitize(self.subtree_sums(is_text), (2, 3, 6)),
+            np.digitize(self.subtree_sums(opens_block), (2, 3, 6)),
             np.digitize(alike[siblings], (2, 3)),
             title + 5 * (np.bincount(self.parents, is_title, count) > 0),
             densest,
@@ -104,14 +118,20 @@ class Forest:
             5 * beside + title,
             5 * beside + article,
             2 * np.minimum(titles[self.roots], 2).astype(int) + (titles > 0) + 6 * beside,
-            np.digitize(self.subtree_sums(is_text & is_prose[self.parents]), (1, 2, 4)) + 4 * beside,
+            np.digitize(self.subtree_sums(opens_block & is_prose[blocks]), (1, 2, 4)) + 4 * beside,
+            np.digitize(self._chain_lengths((kinds == kinds[self.parents]) & (flow[self.parents] > 0)), (1, 2, 4, 8)),
         )
-        role = np.select([is_text, is_prose], [0, 1], 2)
-        return np.stack([(place * 3 + role) * 32 + value for place, value in enumerate(measures)], axis=1)
+        # Where a few words stand says nothing about them, so the parts of a block go by their names alone.
+        runs, is_part = np.flatnonzero(is_text), self.is_inline | self.is_inline[self.parents]
+        is_part[runs] |= ~(opens_block[runs] & np.roll(opens_block[runs], -1))
+        role = np.select([is_part, is_text, is_prose], [3, 0, 1], 2)
+        values = (np.where(is_part, is_text, value) for value in measures)
+        return np.stack([(place * 4 + role) * 32 + value for place, value in enumerate(values)], axis=1)
 
 
-def _names(tag: str, attributes: str) -> list[str]:
-    """The tag, and the words of the element's names both whole and by their first letters."""
+def _names(tag: str, attributes: str, is_inline: bool) -> list[str]:
+    """The tag, and the whole words of the element's names. Within a sentence, a word such as "tag" means much less."""
     values = attribute_values(attributes)
     words = {word.lower() for name in _NAMING_ATTRIBUTES for word in _NAME_WORD.findall(values.get(name, ""))}
-    return sorted({f"<{tag}>", *words, *(f"{word[:4]}-" for word in words), *["[hidden]"] * is_hidden(attributes)})
+    names = {"inline " * is_inline + name for name in (f"<{tag}>", *words)}
+    return sorted(names | {"[hidden]"} if is_hidden(attributes) else names)

@@ -1,18 +1,29 @@
-"""A page's block elements and the runs of text in them, as a tree. Broken markup is repaired as browsers do."""
+"""A page's elements and the runs of text in them, as a tree. Broken markup is repaired as browsers do.
+
+Inline elements become nodes only if they may hold something other than prose: if they are named, hidden or a widget.
+They then cut their block into several runs, which remember how they were joined.
+"""
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from typing import NamedTuple
 
 ROOT, TEXT = "#root", "#text"
 
+# How a run of text follows the one before it.
+NEW_BLOCK, AFTER_SPACE, ADJOINING = range(3)
+
 # Classes of HTML elements.
-_INLINE = frozenset(
+_WIDGETS = frozenset("button datalist label optgroup option select svg".split())
+INLINE = _WIDGETS | frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q rb ruby s samp small span "
-    "strike strong sub sup time tt u var".split()
+    "strike strong sub sup time tt u var "
+    "circle clippath defs desc ellipse g line lineargradient mask metadata path polygon polyline rect stop symbol "
+    "text tspan use".split()
 )
 _WITHOUT_CONTENT = frozenset("area base col embed head html img input link meta param source track wbr".split())
 _NEVER_SHOWN = "iframe noembed noframes noscript script style template textarea title".split()
@@ -24,7 +35,6 @@ _ENDS = {
     "td": ("p", "td", "th"),
     "th": ("p", "td", "th"),
     "tr": ("p", "td", "th", "tr"),
-    "option": ("option",),
 }
 
 _MARKUP = re.compile(
@@ -35,6 +45,7 @@ _END_OF = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?", re.IGNORECASE) for tag
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Eight digits are beyond Unicode already, and Python refuses to read a number of thousands.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_NAMED = re.compile(r"(?:^|\s)(?:id|class|role|itemprop|aria-label)\s*=", re.IGNORECASE)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -47,10 +58,11 @@ class Node(NamedTuple):
     attributes: str = ""
     text: str = ""
     linked_characters: int = 0
+    joint: int = NEW_BLOCK
 
 
 def parse_page(page: str) -> list[Node]:
-    """The root and every block element and run of text below it, less elements without text."""
+    """The root and every element and run of text below it, less elements without text."""
     tree, at = _TreeBuilder(), 0
     while markup := _MARKUP.search(page, at):
         if markup.start() > at:
@@ -69,6 +81,17 @@ def parse_page(page: str) -> list[Node]:
     return tree.finish()
 
 
+def join_runs(runs: Iterable[tuple[str, int]]) -> str:
+    """The (text, joint) runs as one line. A run that is left out is given with an empty text."""
+    parts, apart = [], False
+    for text, joint in runs:
+        apart |= joint != ADJOINING
+        if text:
+            parts += [" ", text] if apart and parts else [text]
+            apart = False
+    return "".join(parts)
+
+
 def attribute_values(attributes: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
 
@@ -80,10 +103,18 @@ def is_hidden(attributes: str) -> bool:
     return "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
 
 
+class _Open(NamedTuple):
+    """An element that has not ended: its tag, the node that takes its text, and the innermost open block's place."""
+
+    tag: str
+    node: int
+    block: int
+
+
 class _TreeBuilder:
     def __init__(self):
-        self._nodes, self._open, self._open_tags = [Node(-1, 0, ROOT)], [0], Counter()
-        self._run, self._linked, self._link_depth = [], 0, 0
+        self._nodes, self._open, self._open_tags = [Node(-1, 0, ROOT)], [_Open(ROOT, 0, 0)], defaultdict(list)
+        self._run, self._joint, self._linked, self._link_depth = [], NEW_BLOCK, 0, 0
 
     def add_text(self, text: str) -> None:
         self._run.append(html.unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
@@ -91,49 +122,67 @@ class _TreeBuilder:
             self._linked += len(self._run[-1].strip())
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag in _INLINE and not is_hidden(attributes):
-            if tag == "a":
-                self._link_depth = len(self._open) if "href" in attributes.lower() else 0
+        if tag not in INLINE:
+            self._end_run(ends_block=True)
+            while (block := self._open[self._open[-1].block]).tag in _ENDS.get(tag, ("p",)):
+                self._close_from(block.block)
+            if tag != "hr":
+                self._push(tag, self._add(tag, attributes), len(self._open))
             return
-        self._end_run()
-        while tag not in _INLINE and self._nodes[self._open[-1]].tag in _ENDS.get(tag, ("p",)):
-            self._pop()
-        if tag != "hr":
-            self._open_tags[tag] += 1
-            self._add(tag, attributes)
-            self._open.append(len(self._nodes) - 1)
+        if tag in ("a", "option"):
+            self.close(tag, "")
+        _, node, block = self._open[-1]
+        if tag in _WIDGETS or _NAMED.search(attributes) or is_hidden(attributes):
+            if attributes.endswith("/") and tag != "a":
+                return
+            self._end_run()
+            node = self._add(tag, attributes)
+        self._push(tag, node, block)
+        if tag == "a" and "href" in attributes.lower():
+            self._link_depth = len(self._open)
 
     def close(self, tag: str, _attributes: str) -> None:
         if tag == "a":
             self._link_depth = 0
-        if self._open_tags[tag]:
-            self._end_run()
-            while self._pop() != tag:
-                pass
+        places = self._open_tags[tag]
+        # The end of an inline element does not end a block that is still open inside it.
+        if places and (tag not in INLINE or places[-1] > self._open[-1].block):
+            self._close_from(places[-1])
         elif tag == "p":
-            self._end_run()
+            self._end_run(ends_block=True)
 
     def finish(self) -> list[Node]:
         self._end_run()
-        while len(self._open) > 1:
-            self._pop()
+        self._close_from(1)
         return self._nodes
 
-    def _add(self, *fields) -> None:
-        self._nodes.append(Node(self._open[-1], len(self._open), *fields))
-
-    def _end_run(self) -> None:
-        if self._run:
-            if text := " ".join("".join(self._run).split()):
-                self._add(TEXT, "", text, min(self._linked, len(text)))
+    def _add(self, *fields) -> int:
+        parent = self._open[-1].node
+        self._nodes.append(Node(parent, self._nodes[parent].depth + 1, *fields))
+        return len(self._nodes) - 1
+
+    def _push(self, tag: str, node: int, block: int) -> None:
+        self._open_tags[tag].append(len(self._open))
+        self._open.append(_Open(tag, node, block))
+
+    def _end_run(self, ends_block: bool = False) -> None:
+        if run := "".join(self._run):
+            if run[0].isspace():
+                self._joint = min(self._joint, AFTER_SPACE)
+            if text := " ".join(run.split()):
+                self._add(TEXT, "", text, min(self._linked, len(text)), self._joint)
+                self._joint = AFTER_SPACE if run[-1].isspace() else ADJOINING
             self._run, self._linked = [], 0
-
-    def _pop(self) -> str:
-        place = self._open.pop()
-        tag = self._nodes[place].tag
-        self._open_tags[tag] -= 1
-        if place == len(self._nodes) - 1:
-            self._nodes.pop()
+        if ends_block:
+            self._joint = NEW_BLOCK
+
+    def _close_from(self, place: int) -> None:
+        while len(self._open) > place:
+            tag, node, _ = self._open[-1]
+            if node != self._open[-2].node:
+                self._end_run(ends_block=tag not in INLINE)
+                if node == len(self._nodes) - 1:
+                    self._nodes.pop()
+            self._open_tags[self._open.pop().tag].pop()
         if self._link_depth > len(self._open):
             self._link_depth = 0
-        return tag

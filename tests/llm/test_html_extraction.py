@@ -8,7 +8,7 @@ import pytest
 
 from linernotes.llm.html_extraction import ContentModel, _with_true_edges, train_content_model
 from linernotes.llm.html_features import LAYOUT_FEATURES
-from linernotes.llm.html_tree import parse_page
+from linernotes.llm.html_tree import join_runs, parse_page
 from linernotes.llm.tree_crf import BEGIN, DROP, KEEP, NARROW, edge_marginals
 from tests.llm.support import cluttered, prose, table, values_of
 
@@ -26,7 +26,8 @@ def labelled_page(seed):
         return layout.format("".join(f"<p>{text}</p>" for text in paragraphs(most))) * (chance.random() < 0.6)
 
     title, main = prose(4, seed), paragraphs(8)
-    article = f"<article><h1>{title}</h1>{part('<div class=ad>{}</div>')}<p>{'<p>'.join(main)}</article>"
+    opening = chance.choice(["<p>", "<p>", "<blockquote><p>"])
+    article = f"<article><h1>{title}</h1>{part('<div class=ad>{}</div>')}<p>{opening.join(main)}</article>"
     centre = "<div>" * chance.randrange(3) + article + part("<div id=comments>{}</div>", 12)
     page = f"<body>{part('<nav><a href=/>{}</a></nav>')}{centre}{part('<footer>{}</footer>')}"
     return page, "\n".join([title, *main])
@@ -82,6 +83,14 @@ def test_blocks_and_their_parents(page, blocks):
     assert [(nodes[node.parent].tag, node.text) for node in nodes if node.text] == blocks
 
 
+def test_named_inline_elements_are_nodes_but_add_no_space():
+    nodes = parse_page("<p>un<b class=x>bro<i id=y></i>k</b>en <a class=z> line</a>.<p><em class=x>next<p>last</em>!")
+    runs = [(node.text, node.joint) for node in nodes if node.text]
+    assert [nodes[node.parent].tag for node in nodes if node.text] == ["p", "b", "b", "p", "a", "p", "em", "p"]
+    assert join_runs(runs) == "unbroken line. next last!"
+    assert join_runs((text * (text not in ("bro", "line")), joint) for text, joint in runs) == "unken . next last!"
+
+
 def test_references_of_any_length_are_decoded():
     zeros = "0" * 5000
     nodes = parse_page(f"<p>&#{zeros}65;&#x{zeros}42; &#1{zeros};&#{zeros};&#001114112;")
@@ -116,10 +125,11 @@ def test_odd_rows(spark, model):
     long = [prose(20, seed) for seed in range(20_000)]
     pages = [None, "", "<", "<div><p> </p></div>", "<a " * 100_000, "<!--" * 100_000, page, page]
     pages += ["<div><section>" * 5000 + page]
-    pages += [f"<body><article><h1>T</h1><p>{'<p>'.join(long)}</article><footer>f</footer>", "<div>x" * 20_000]
-    *found, deep = main_texts(spark, model, pages)
-    assert found[:2] == [""] * 2 and found[3:6] == [""] * 3 and found[2] in ("", "<") and set(deep) <= set("x ")
-    assert found[6:] == [*[text.replace("\n", " ")] * 3, " ".join(["T", *long])]
+    pages += [f"<body><article><h1>T</h1><p>{'<p>'.join(long)}</article><footer>f</footer>"]
+    pages += [f"<body><article><h1>T</h1><p>{'<blockquote><p>'.join(long)}</article><footer>f</footer>"]
+    found = main_texts(spark, model, pages)
+    assert found[:2] == [""] * 2 and found[3:6] == [""] * 3 and found[2] in ("", "<")
+    assert found[6:] == [text.replace("\n", " ")] * 3 + [" ".join(["T", *long])] * 2
     assert main_texts(spark, model, []) == []
 
 
