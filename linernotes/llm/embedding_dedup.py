@@ -3,7 +3,8 @@
 1. Equal vectors become one node. Each node is a member of its own cluster and of the next one, and a cluster
    with too many members is split into several shards.
 2. Every shard builds a robust-pruned graph, and the adjacency lists that a node has in its shards are united.
-3. Each node visits all shards of the clusters near it, and searches the united graph there from the medoid.
+3. Each node searches the united graph from the medoids of its few nearest clusters. Where a neighbour within range
+   has edges into a further cluster, the search goes on there.
 4. Pairs are verified in double precision. A task passes on counts and a spanning forest, never the pairs.
 5. Recall is audited against brute force, and the search is widened and repeated while it is too low.
 """
@@ -22,28 +23,33 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from linernotes.llm.batches import in_batches, pieces
 from linernotes.llm.components import label_components, lowest_reachable
 from linernotes.llm.tables import bounded_sample, content_key
 from linernotes.llm.vector_clusters import SAMPLE_PER_CENTRE, Clusters, unit_rows
 from linernotes.llm.vector_graph import SearchGraph, pair_cosines, robust_prune
-from linernotes.operators.ordering import bigint_array
-from linernotes.operators.relational import lookup
+from linernotes.operators.relational import lookup, union_all
 from linernotes.session import materialize, materialize_and_measure, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
 # The search runs in single precision, so it looks a little beyond the threshold.
 _SEARCH_SLACK = 0.005
+_MEMBERSHIPS = 2
+_FOUND = pa.schema(dict.fromkeys(("node", "root", "linked_nodes", "linked_rows"), pa.int64()))
+# The audit's queries travel with its tasks in blocks of so many components, and are compared so many at a time.
+_AUDIT_BLOCK_VALUES, _AUDIT_QUERIES_AT_ONCE = 1 << 22, 512
 
 
 @dataclass(frozen=True)
 class GraphSettings:
     """A task holds about `shard_size` members and `visitors_per_task` visitors at most, whatever the data.
 
-    A node visits the clusters within `reach` times the usual gap, along any one direction, of a pair at the
-    threshold. The audit takes at most `audit_queries` nodes against all others.
+    A node starts with its `probes` nearest clusters, however many there are. The audit takes every row whose id is
+    divisible by `audit_every` against all rows, so that number should grow with the table. With `min_recall=1` and
+    `audit_every=1`, the result is exact.
     """
 
     threshold: float = 0.95
@@ -52,16 +58,28 @@ class GraphSettings:
     degree: int = 20
     alpha: float = 1.2
     beam: int = 12
-    reach: float = 1.5
-    audit_queries: int = 1000
-    min_recall: float = 0.9
+    probes: int = 5
+    audit_every: int = 20
+    min_recall: float = 0.95
 
 
 class EmbeddingGroups(NamedTuple):
-    """`recall` is the share of the audited nodes' true links that was found, or 1 if they have none."""
+    """`links` counts the audited vectors' true links to different vectors, and `recall` is None without any.
+
+    It is the share found of all these links or the mean share per vector, whichever is less, so that one dense
+    group cannot hide that the lone pairs are missed.
+    """
 
     rows: DataFrame
-    recall: float
+    recall: float | None
+    links: int
+
+
+class _Graph(NamedTuple):
+    """The nodes with their `neighbours` from all their shards, and the `parts` into which each cluster is split."""
+
+    nodes: DataFrame
+    parts: DataFrame
 
 
 def embedding_groups(embeddings: DataFrame, settings: GraphSettings = GraphSettings()) -> EmbeddingGroups:
@@ -75,20 +93,21 @@ def embedding_groups(embeddings: DataFrame, settings: GraphSettings = GraphSetti
     but names no component and is never kept. Other columns are ignored, and no rows give no rows.
     """
     usable, key = embeddings.where(_is_usable()).groupBy("embedding"), content_key("embedding")
-    nodes = usable.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    audited = F.bool_or((F.col("vec_id") % settings.audit_every).eqNullSafe(0)).alias("audited")
+    nodes = usable.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), audited)
     nodes = nodes.withColumns({"key": key, "node": F.monotonically_increasing_id()})
     extent = F.array(F.count("*"), F.greatest(F.max(F.size("embedding")), F.lit(2)))
     nodes, (count, width) = materialize_and_measure(nodes, "nodes", extent)
-    found, recall = nodes.selectExpr("node", "node AS root", "0L AS linked_nodes", "0L AS linked_rows"), 1.0
+    found, audit = nodes.selectExpr("node", "node AS root", "0L AS linked_nodes", "0L AS linked_rows"), (None, 0)
     if count:
-        found, recall = _search_until_audit_passes(nodes, count, width, settings)
+        found, *audit = _search_until_audit_passes(nodes, count, width, settings)
 
     labelled = label_components(nodes.drop("embedding"), found.select("node", "root"))
     labelled = labelled.join(found.groupBy("node").agg(F.sum("linked_rows").alias("linked")), "node", "left")
     rows = lookup(embeddings.select("vec_id", F.when(_is_usable(), key).alias("key")), labelled, "key", "left")
     links = F.coalesce("linked", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
     rows = rows.select("vec_id", links.alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
-    return EmbeddingGroups(rows.withColumn("kept", (F.col("vec_id") == F.col("component_id")).eqNullSafe(True)), recall)
+    return EmbeddingGroups(rows.withColumn("kept", (F.col("vec_id") == F.col("component_id")).eqNullSafe(True)), *audit)
 
 
 def _is_usable() -> Column:
@@ -98,80 +117,93 @@ def _is_usable() -> Column:
 
 def _search_until_audit_passes(
     nodes: DataFrame, count: int, width: int, settings: GraphSettings
-) -> tuple[DataFrame, float]:
+) -> tuple[DataFrame, float | None, int]:
     # With two memberships per node, shards are half full on average.
     centres = Clusters.centres_for(4 * count / settings.shard_size)
-    clusters = Clusters.fit(_vectors(_sample(nodes, count, SAMPLE_PER_CENTRE * centres, seed=0), width), centres)
-    audited = _sample(nodes, count, settings.audit_queries, seed=1)
-    true_links = _count_true_links(nodes, audited, width, settings.threshold)
-    is_audited = F.array_contains(bigint_array(audited["node"].to_pylist()), F.col("node"))
-    links = F.sum(F.when(is_audited, F.col("linked_nodes")))
+    clusters = Clusters.fit(_vectors(_sample(nodes, count, SAMPLE_PER_CENTRE * centres), width), centres)
+    truth = _true_links(nodes, width, settings.threshold)
     while True:
         placed = _place(nodes, clusters, width, settings)
-        members = _build_graph(placed, width, settings)
-        found, found_links = materialize_and_measure(_search(members, placed, width, settings), "found", links)
-        recall = (found_links or 0) / true_links if true_links else 1.0
-        log.info("recall %.4f on %d audited links, with a beam of %d", recall, true_links, settings.beam)
-        if recall >= settings.min_recall:
-            return found, recall
-        if settings.beam >= settings.shard_size and settings.reach**2 >= width:
+        found = materialize(_search(_build_graph(placed, width, settings), width, settings), "found")
+        recall, links = _audit(found, truth)
+        log.info("recall %s on %d audited links, with %d probes", recall, links, settings.probes)
+        if recall is None or recall >= settings.min_recall:
+            return found, recall, links
+        if settings.beam >= settings.shard_size and settings.probes >= clusters.count:
             raise RuntimeError(f"even the widest search has a recall of only {recall:.3f}")
-        settings = replace(settings, degree=settings.degree + 8, beam=2 * settings.beam, reach=2 * settings.reach + 1)
+        probes = min(2 * settings.probes, clusters.count)
+        settings = replace(settings, degree=settings.degree + 8, beam=2 * settings.beam, probes=probes)
+
 
+def _audit(found: DataFrame, truth: DataFrame) -> tuple[float | None, int]:
+    counted = found.groupBy("node").agg(F.sum("linked_nodes").alias("found"))
+    both = truth.join(counted, "node", "left").fillna(0)
+    recall = F.least(F.sum("found") / F.sum("links"), F.avg(F.col("found") / F.col("links")))
+    return tuple(both.agg(recall, F.coalesce(F.sum("links"), F.lit(0))).first())
 
-def _sample(nodes: DataFrame, count: int, limit: int, seed: int) -> pa.Table:
-    keys = bounded_sample(nodes.select("key"), limit, seed, count)
+
+def _sample(nodes: DataFrame, count: int, limit: int) -> pa.Table:
+    keys = bounded_sample(nodes.select("key"), limit, total=count)
     return nodes.join(F.broadcast(keys), "key").toArrow().sort_by("key")
 
 
 def _place(nodes: DataFrame, clusters: Clusters, width: int, settings: GraphSettings) -> DataFrame:
     """Add the `clusters` that each node visits, beginning with those of which it is a member."""
     radius = math.sqrt(2 - 2 * settings.threshold)
-    find = partial(clusters.near, margin=settings.reach * radius / math.sqrt(width), radius=radius)
+    find = partial(clusters.near, probes=max(settings.probes, _MEMBERSHIPS), radius=radius)
     near = in_batches(lambda vectors: find(unit_rows(vectors, width)), "array<int>", F.col("embedding"))
     return materialize(nodes.select("node", "key", "copies", "embedding", near.alias("clusters")), "placed")
 
 
-def _build_graph(placed: DataFrame, width: int, settings: GraphSettings) -> DataFrame:
-    """A row per node and shard (cluster, part), with the node's `neighbours` from all its shards."""
-    members = placed.withColumn("cluster", F.explode(F.slice("clusters", 1, 2)))
-    members = lookup(members, _divisions(members, settings.shard_size, "parts"), "cluster")
-    members = members.withColumn("part", F.pmod(F.xxhash64("key"), "parts"))
+def _build_graph(placed: DataFrame, width: int, settings: GraphSettings) -> _Graph:
+    members = placed.withColumn("clusters", F.slice("clusters", 1, _MEMBERSHIPS))
+    members = members.withColumn("cluster", F.explode("clusters"))
+    parts = materialize(_divisions(members, settings.shard_size, "parts"), "parts")
+    members = lookup(members, parts, "cluster").withColumn("part", _share_of("parts"))
 
     def prune(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("key")
-        ids = shard["node"].to_numpy()
-        rows = robust_prune(_vectors(shard, width).astype(np.float32), settings.degree, settings.alpha)
+        ids, vectors = shard["node"].to_numpy(), _vectors(shard, width).astype(np.float32)
+        rows = robust_prune(vectors, settings.degree, settings.alpha)
+        in_range = (vectors @ vectors.T)[np.arange(len(ids))[:, None], rows] >= settings.threshold - _SEARCH_SLACK
+        elsewhere = _memberships(shard).sum(axis=0) - shard["cluster"].to_numpy()
         neighbours = pa.array([ids[row[row >= 0]] for row in rows], pa.list_(pa.int64()))
-        return pa.table({"node": ids, "neighbours": neighbours})
+        beyond = [elsewhere[row[near]].tolist() for row, near in zip(rows, in_range & (rows >= 0))]
+        return pa.table({"node": ids, "neighbours": neighbours, "beyond": pa.array(beyond, pa.list_(pa.int32()))})
 
-    shards = _deal(members.select("cluster", "part", "node", "key", "embedding"), "cluster", "part")
-    lists = shards.applyInArrow(prune, "node long, neighbours array<long>")
-    united = F.array_distinct(F.flatten(F.array_sort(F.collect_list("neighbours")))).alias("neighbours")
-    return materialize(members.join(lists.groupBy("node").agg(united), "node"), "graph")
+    shards = _deal(members.select("cluster", "part", "node", "key", "embedding", "clusters"), "cluster", "part")
+    lists = shards.applyInArrow(prune, "node long, neighbours array<long>, beyond array<int>")
+    united = (F.array_distinct(F.flatten(F.array_sort(F.collect_list(name)))).alias(name) for name in lists.columns[1:])
+    nodes = placed.join(materialize(lists.groupBy("node").agg(*united), "graph"), "node")
+    return _Graph(nodes.withColumn("clusters", F.array_union("clusters", "beyond")).drop("beyond"), parts)
 
 
-def _search(members: DataFrame, placed: DataFrame, width: int, settings: GraphSettings) -> DataFrame:
+def _search(graph: _Graph, width: int, settings: GraphSettings) -> DataFrame:
     """Bring every block of a cluster's visitors together with every one of its shards."""
-    visitors = placed.withColumn("cluster", F.explode("clusters"))
-    blocks = _divisions(visitors, settings.visitors_per_task, "blocks")
-    grid = materialize(members.select("cluster", "parts").distinct().join(blocks, "cluster"), "grid")
-    visitors = lookup(visitors, grid, "cluster").withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
-    visitors = visitors.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    members = lookup(members.drop("parts"), grid, "cluster")
-    members = members.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    meetings = _deal(members.unionByName(visitors, allowMissingColumns=True), "cluster", "part", "block")
+    visitors = graph.nodes.select("*", F.posexplode("clusters").alias("nth", "cluster"))
+    grid = materialize(graph.parts.join(_divisions(visitors, settings.visitors_per_task, "blocks"), "cluster"), "grid")
+    placed = lookup(visitors, grid, "cluster")
+    own_part, own_block = F.when(F.col("nth") < _MEMBERSHIPS, _share_of("parts")), _share_of("blocks")
+    placed = placed.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    is_member = F.col("part") == own_part
+    blocks = F.when(is_member, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own_block))
+    roles = {"neighbours": F.when(is_member, F.col("neighbours")), "searches": F.col("block") == own_block}
+    meetings = placed.withColumn("block", F.explode(blocks)).withColumns(roles).drop("nth", "parts", "blocks")
 
     def search(rows: pa.Table) -> pa.Table:
         return _search_shard(rows.sort_by("key"), width, settings)
 
-    return meetings.applyInArrow(search, "node long, root long, linked_nodes long, linked_rows long")
+    return _deal(meetings, "cluster", "part", "block").applyInArrow(search, from_arrow_schema(_FOUND))
 
 
 def _divisions(rows: DataFrame, size: int, name: str) -> DataFrame:
     return rows.groupBy("cluster").agg(F.ceil(F.count("*") / size).alias(name))
 
 
+def _share_of(divisions: str) -> Column:
+    return F.pmod(F.xxhash64("key"), divisions)
+
+
 def _deal(rows: DataFrame, *key: str) -> GroupedData:
     """Group with a fixed number of partitions: these rows are few in bytes but costly, so none must be merged."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *key).groupBy(*key)
@@ -181,7 +213,9 @@ def _search_shard(rows: pa.Table, width: int, settings: GraphSettings) -> pa.Tab
     """For each linked member or visitor: how many nodes and rows it links to here, and a node of its group."""
     exact, ids, copies = _vectors(rows, width), rows["node"].to_numpy(), rows["copies"].to_numpy()
     is_member = rows["neighbours"].is_valid().to_numpy()
-    members, visitors = np.flatnonzero(is_member), np.flatnonzero(~is_member)
+    members, visitors = np.flatnonzero(is_member), np.flatnonzero(rows["searches"].to_numpy())
+    if not (len(members) and len(visitors)):
+        return _FOUND.empty_table()
     lists = rows["neighbours"].take(members).combine_chunks()
 
     def member_rows(nodes: pa.Array, missing: int) -> np.ndarray:
@@ -207,36 +241,56 @@ def _search_shard(rows: pa.Table, width: int, settings: GraphSettings) -> pa.Tab
 def _searcher_rule(rows: pa.Table) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     """A test of (visitor rows, member rows) that lets exactly one search anywhere count each pair.
 
-    A pair counts only in the member's own cluster. If either node visits the other's, the lower key searches.
+    A pair can meet in either node's own cluster and in either node's second one. It counts in the first of these
+    in which it does meet, and where that leaves a choice, the lower key searches.
     """
-    clusters = rows["clusters"].combine_chunks()
-    homes, ids = pc.list_element(clusters, 0).to_numpy(), rows["node"].to_numpy()
-    at_home = homes == rows["cluster"].to_numpy()
-    # Which rows visit the home of which, for the homes that occur here.
-    known_homes, home_nos = np.unique(homes, return_inverse=True)
-    visits = np.zeros((len(rows), len(known_homes) + 1), bool)
-    visited = pc.index_in(clusters.flatten(), pa.array(known_homes)).fill_null(len(known_homes))
+    clusters, ids, memberships = rows["clusters"].combine_chunks(), rows["node"].to_numpy(), _memberships(rows)
+    at_home = memberships[0] == rows["cluster"].to_numpy()
+    # Which rows visit which of the clusters that have members here.
+    known, numbers = np.unique(memberships, return_inverse=True)
+    homes, seconds = numbers.reshape(memberships.shape)
+    visits = np.zeros((len(rows), len(known) + 1), bool)
+    visited = pc.index_in(clusters.flatten(), pa.array(known)).fill_null(len(known))
     visits[clusters.value_parent_indices().to_numpy(), visited.to_numpy()] = True
 
     def is_searcher(visitor: np.ndarray, member: np.ndarray) -> np.ndarray:
-        is_mutual = visits[member, home_nos[visitor]]
-        return at_home[member] & (ids[visitor] != ids[member]) & (~is_mutual | (visitor < member))
+        visited_at_home = visits[member, homes[visitor]]
+        is_mutual = np.where(at_home[member], visited_at_home, visits[member, seconds[visitor]])
+        is_first = at_home[member] | ~(visited_at_home | visits[visitor, homes[member]])
+        return is_first & (ids[visitor] != ids[member]) & (~is_mutual | (visitor < member))
 
     return is_searcher
 
 
-def _count_true_links(nodes: DataFrame, audited: pa.Table, width: int, threshold: float) -> int:
-    """By brute force, in blocks: the links from the audited nodes to all other nodes."""
-    queries, ids = _vectors(audited, width), audited["node"].to_numpy()
+def _memberships(rows: pa.Table) -> np.ndarray:
+    """The rows' own clusters and their second ones, which are the same if there is only one."""
+    clusters = rows["clusters"].combine_chunks()
+    offsets = clusters.offsets.to_numpy()
+    return clusters.values.to_numpy()[np.stack([offsets[:-1], np.minimum(offsets[:-1] + 1, offsets[1:] - 1)])]
+
+
+def _true_links(nodes: DataFrame, width: int, threshold: float) -> DataFrame:
+    """By brute force, a block of them at a time: the `links` from each audited node to all others, if it has any."""
+    audited = nodes.where("audited").select("node", "embedding")
+    blocks = 1 + audited.count() * width // _AUDIT_BLOCK_VALUES
+
+    def links_of(block_no: int) -> DataFrame:
+        block = audited.where(F.pmod(F.xxhash64("node"), F.lit(blocks)) == block_no).toArrow()
+        queries, ids = _vectors(block, width), block["node"].to_numpy()
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            links = np.zeros(len(ids), np.int64)
+            for piece in (piece for batch in batches for piece in pieces(batch)):
+                vectors, others = _vectors(piece, width), piece["node"].to_numpy()
+                for start in range(0, len(ids), _AUDIT_QUERIES_AT_ONCE):
+                    run = slice(start, start + _AUDIT_QUERIES_AT_ONCE)
+                    links[run] += ((queries[run] @ vectors.T >= threshold) & (ids[run, None] != others)).sum(axis=1)
+            yield pa.record_batch({"node": ids[links > 0], "links": links[links > 0]})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = 0
-        for block in (piece for batch in batches for piece in pieces(batch)):
-            near = _vectors(block, width) @ queries.T >= threshold
-            links += int((near & (block["node"].to_numpy()[:, None] != ids)).sum())
-        yield pa.record_batch({"links": [links]})
+        counts = nodes.select("node", "embedding").mapInArrow(count, "node long, links long")
+        return materialize(counts.groupBy("node").agg(F.sum("links").alias("links")), "truth")
 
-    return nodes.select("node", "embedding").mapInArrow(count, "links long").agg(F.sum("links")).first()[0]
+    return union_all(map(links_of, range(blocks)))
 
 
 def _vectors(rows: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:

@@ -20,7 +20,10 @@ _PASSES, _ROWS_AT_ONCE = 10, 1024
 
 @dataclass(frozen=True)
 class Clusters:
+    """Per half: the centres, and the mean squared distance of each one's points from it."""
+
     centres: tuple[np.ndarray, ...]
+    spreads: tuple[np.ndarray, ...]
 
     @staticmethod
     def centres_for(clusters: float) -> int:
@@ -28,19 +31,32 @@ class Clusters:
 
     @classmethod
     def fit(cls, shuffled_sample: np.ndarray, centres: int) -> Clusters:
-        return cls(tuple(_k_means(half, centres) for half in np.array_split(shuffled_sample, 2, axis=1)))
+        return cls(*zip(*(_k_means(half, centres) for half in np.array_split(shuffled_sample, 2, axis=1))))
+
+    @property
+    def count(self) -> int:
+        return math.prod(map(len, self.centres))
 
-    def near(self, vectors: np.ndarray, margin: float, radius: float) -> list[list[int]]:
-        """Per vector, its own cluster, that across the nearest border, and then all other near ones.
+    def near(self, vectors: np.ndarray, probes: int, radius: float) -> list[list[int]]:
+        """Per vector, its own cluster, those across its nearest borders up to `probes` in all, and all in its range.
 
-        A cluster is near if, in either half, its border is within `margin` or its centre within `radius`.
+        A cluster is in range if its average member lies within `radius`, so there are many only where links are.
         """
-        halves = zip(np.array_split(vectors, 2, axis=1), self.centres)
-        firsts, seconds = (_near_centres(half, centres, margin, radius) for half, centres in halves)
-        listed = []
-        for first, second in zip(firsts, seconds):
-            gaps = sorted((max(x, y), x + y, one * MAX_CENTRES + other) for x, one in first for y, other in second)
-            listed.append([cluster for place, (gap, _, cluster) in enumerate(gaps) if place < 2 or gap <= margin])
+        size = max(1, _ROWS_AT_ONCE * 64 // max(probes**2, 64))
+        runs = (vectors[start : start + size] for start in range(0, len(vectors), size))
+        return [listed for run in runs for listed in self._near(run, probes, radius)]
+
+    def _near(self, vectors: np.ndarray, probes: int, radius: float) -> list[list[int]]:
+        distances = list(map(_squared_distances, np.array_split(vectors, 2, axis=1), self.centres))
+        (firsts, x), (seconds, y) = (_nearest_borders(*half, probes) for half in zip(distances, self.centres))
+        numbers = (firsts[:, :, None] * MAX_CENTRES + seconds[:, None]).reshape(len(vectors), -1)
+        order = (x[:, :, None] + y[:, None]).reshape(len(vectors), -1).argsort(axis=1, kind="stable")
+        listed = np.take_along_axis(numbers, order[:, :probes], axis=1).tolist()
+        x, y = (half + spreads for half, spreads in zip(distances, self.spreads))
+        for row in np.flatnonzero(x.min(axis=1) + y.min(axis=1) <= radius**2):
+            firsts = np.flatnonzero(x[row] + y[row].min() <= radius**2)
+            places, seconds = np.nonzero(x[row, firsts, None] + y[row] <= radius**2)
+            listed[row] = list(dict.fromkeys(listed[row] + (firsts[places] * MAX_CENTRES + seconds).tolist()))
         return listed
 
 
@@ -54,30 +70,23 @@ def unit_rows(vectors: Sequence[Sequence[float]], width: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _k_means(points: np.ndarray, count: int) -> np.ndarray:
+def _k_means(points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     centres = np.unique(points[:count], axis=0)
     for _ in range(_PASSES):
         homes = np.concatenate([_squared_distances(run, centres).argmin(axis=1) for run in _runs(points)])
         sums, sizes = np.zeros_like(centres), np.bincount(homes, minlength=len(centres))
         np.add.at(sums, homes, points)
         centres = sums[sizes > 0] / sizes[sizes > 0, None]
-    return centres
-
-
-def _near_centres(points: np.ndarray, centres: np.ndarray, margin: float, radius: float) -> list[list[tuple]]:
-    """Per point, (gap, centre) for its own, the next and all near ones. A gap is the distance to the border."""
-    listed = []
-    for run in _runs(points):
-        distances = _squared_distances(run, centres)
-        homes = distances.argmin(axis=1)
-        apart = np.sqrt(_squared_distances(centres[homes], centres).clip(1e-12))
-        gaps = (distances - distances.min(axis=1, keepdims=True)) / (2 * apart)
-        np.minimum(gaps, margin, out=gaps, where=distances <= radius**2)
-        gaps[np.arange(len(run)), homes] = np.inf
-        reach = gaps.min(axis=1).clip(margin)
-        gaps[np.arange(len(run)), homes] = -1
-        listed += [[(row[at], at) for at in np.flatnonzero(row <= most).tolist()] for row, most in zip(gaps, reach)]
-    return listed
+    squares = np.bincount(homes, np.square(points).sum(axis=1), len(sizes))
+    return centres, squares[sizes > 0] / sizes[sizes > 0] - np.square(centres).sum(axis=1)
+
+
+def _nearest_borders(distances: np.ndarray, centres: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per point, its own centre and then the others by the distance to their borders, with those distances."""
+    apart = np.sqrt(_squared_distances(centres[distances.argmin(axis=1)], centres).clip(1e-12))
+    gaps = (distances - distances.min(axis=1, keepdims=True)) / (2 * apart)
+    nearest = gaps.argsort(axis=1, kind="stable")[:, :count]
+    return nearest, np.take_along_axis(gaps, nearest, axis=1)
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
