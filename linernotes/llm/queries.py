@@ -7,10 +7,14 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linernotes.llm.chat_layouts import canonical_chat
+from linernotes.llm.chat_template import format_chat, parse_chat
 from linernotes.llm.conversation_repair import COUNTS, repair_conversations, summed_up
 from linernotes.llm.decontamination import contamination
 from linernotes.llm.embedding_dedup import embedding_groups
 from linernotes.llm.exact_dedup import exact_groups
+from linernotes.llm.html_examples import composed_pages
+from linernotes.llm.html_extraction import MAX_TRAINING_PAGES, train_content_model
 from linernotes.llm.mixing import Mix, cyclic_weights, mix_sources
 from linernotes.llm.pii import personal_spans, train_pii_tagger
 from linernotes.llm.pii_patterns import KINDS
@@ -19,6 +23,7 @@ from linernotes.llm.simhash import simhash_groups
 from linernotes.llm.tables import read_table
 from linernotes.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity
 from linernotes.llm.turn_chunks import joined_sha256
+from linernotes.llm.url_lists import judge_captures
 from linernotes.llm.warc import read_archives, write_archives
 from linernotes.operators.relational import lookup, use_all_cores
 from linernotes.session import materialize, scratch_path
@@ -52,7 +57,38 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links at a cosine of 0.95, its group, and the recall that the search's audit measured."""
     groups = embedding_groups(read_table(spark, data_dir, "embeddings"))
-    return groups.rows.withColumn("audited_recall", F.lit(groups.recall))
+    audit = {"audited_recall": F.lit(groups.recall).cast("double"), "audited_links": F.lit(groups.links).cast("long")}
+    return groups.rows.withColumns(audit)
+
+
+def chat_report(records: DataFrame) -> DataFrame:
+    """Per (conv_id, record) row: digests of its turns and its loss text, as read back from the formatted text."""
+    chats = records.select("conv_id", canonical_chat("record").alias("chat"))
+    chats = chats.select("conv_id", "chat.layout", format_chat(F.col("chat.turns")).alias("formatted"))
+    chats = chats.withColumn("parsed", parse_chat(F.col("formatted")))
+    lines = F.transform("parsed.turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    return chats.select(
+        "conv_id",
+        F.size("parsed.turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("parsed.loss_text").cast("long").alias("loss_chars"),
+        F.sha2("parsed.loss_text", 256).alias("loss_sha256"),
+        F.length("formatted.text").cast("long").alias("formatted_chars"),
+        "layout",
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by a model that has learned from composed pages."""
+    text = train_content_model(materialize(composed_pages(spark, MAX_TRAINING_PAGES), "labelled")).main_text("html")
+    pages = use_all_cores(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def capture_report(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """Every capture's verdict at its fetch time, with the list entry that decided it."""
+    judged = judge_captures(captures, entries)
+    return judged.select("page_id", "url", "fetched_at", "verdict.blocked", "verdict.n_active", "verdict.entry.*")
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,21 @@
 import logging
 import math
+from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from linernotes.llm import embedding_dedup
 from linernotes.llm.embedding_dedup import GraphSettings, embedding_groups
-from linernotes.llm.vector_clusters import unit_rows
+from linernotes.llm.queries import embedding_components
+from linernotes.llm.vector_clusters import Clusters, unit_rows
 from linernotes.llm.vector_graph import SearchGraph, robust_prune
-from tests.llm.support import cluttered, groups_of, table
+from tests.llm.support import cluttered, groups_of, stored_rows, table
 from tests.support import tuples
 
 EMBEDDINGS = "vec_id long, embedding array<float>"
+EXACT = {"audit_every": 1, "min_recall": 1}
 
 
 def at_cosine(vectors, cosine, random):
@@ -58,9 +63,39 @@ def test_a_third_of_all_rows_in_one_clump_is_split_over_tasks_and_loses_no_link(
 
 def test_a_failed_audit_widens_the_search(spark, caplog):
     with caplog.at_level(logging.INFO, "linernotes.llm.embedding_dedup"):
-        rows, audited, links = search(spark, planted(64, 400), shard_size=60, beam=1, reach=0, min_recall=0.99)
+        rows, audited, links = search(spark, planted(64, 400), shard_size=60, beam=1, probes=2, **EXACT)
     assert len(caplog.records) > 1
-    assert audited == sum(row[1] for row in rows) / links.sum() >= 0.99
+    assert audited == sum(row[1] for row in rows) / links.sum() == 1
+
+
+def test_the_query_measures_recall_on_every_twentieth_id_against_all_rows(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_AUDIT_BLOCK_VALUES", 2000)
+    stored = np.array([vector for (vector,) in stored_rows(sample, "embeddings", "embedding")])
+    vectors = np.vstack([stored, planted(stored.shape[1], 400)]).astype(np.float32)
+    table(spark, EMBEDDINGS, list(enumerate(vectors))).write.parquet(str(tmp_path / "embeddings.parquet"))
+    exact = unit_rows(vectors, vectors.shape[1])
+    links = (exact @ exact.T >= 0.95) & ~np.eye(len(exact), dtype=bool)
+    groups, audit = groups_of(len(vectors), lambda one, other: links[one, other]), (1, links[::20].sum())
+    expected = [(n, links[n].sum(), min(group), n == min(group), *audit) for n, group in enumerate(groups)]
+    assert tuples(embedding_components(spark, str(tmp_path))) == expected
+
+
+def test_vectors_with_a_common_direction_visit_no_more_clusters_in_a_hundred_times_the_table():
+    random, settings = np.random.default_rng(2), GraphSettings()
+    vectors = at_cosine(np.repeat(np.eye(1, 384), 5000, axis=0), math.sqrt(0.85), random)
+    for rows in (50_000, 5_000_000):
+        clusters = Clusters.fit(vectors[30:], Clusters.centres_for(4 * rows / settings.shard_size))
+        assert set(map(len, clusters.near(vectors[:30], settings.probes, math.sqrt(0.1)))) == {settings.probes}
+
+
+def test_a_pair_counts_once_in_whichever_clusters_it_meets():
+    for other in permutations(range(5), 3):
+        visits, counted = [[0, 1, 2], list(other)], []
+        for visitor, member in ((0, 1), (1, 0)):
+            for cluster in set(visits[visitor]) & set(visits[member][:2]):
+                rows = pa.table({"node": [7, 8], "clusters": visits, "cluster": [cluster] * 2})
+                counted += embedding_dedup._searcher_rule(rows)(np.array([visitor]), np.array([member])).tolist()
+        assert sum(counted) == bool(counted)
 
 
 def test_the_walk_from_the_medoid_alone_finds_near_copies_in_a_full_shard():
@@ -93,4 +128,4 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [2.0, 1.0])]])
 def test_no_or_one_usable_vector(spark, rows):
     groups = embedding_groups(table(spark, EMBEDDINGS, rows))
-    assert (tuples(groups.rows), groups.recall) == ([(1, 0, 1, True)] * len(rows), 1)
+    assert (tuples(groups.rows), groups.recall, groups.links) == ([(1, 0, 1, True)] * len(rows), None, 0)

@@ -35,7 +35,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert gone == [list(range(0, 120, 4)), [2, 201, 202, 204], [205], [206]]
     assert tuples(rows.where("doc_id = 206"), "text", "n_chars") == [("write to [EMAIL] today", 22)]
 
-    mixed = corpus_pipeline.STAGES[-1][1](spark, rows, data_dir)
+    mixed = corpus_pipeline.STAGES[-1][1](spark, rows.selectExpr("*", "'earlier' AS epoch"), data_dir)
+    assert mixed.columns == [*rows.columns, "epoch"] and set(tuples(mixed, "epoch")) == {(0,), (1,)}
     assert mixed.drop("epoch").subtract(rows).count() == 0
     assert mixed.where("source IS NULL").count() == 2 * rows.where("source IS NULL").count()
 

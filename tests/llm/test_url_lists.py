@@ -2,6 +2,7 @@
 
 import random
 
+from linernotes.llm.queries import capture_report
 from linernotes.llm.url_lists import _time_cells, judge_captures, validity_intervals
 from tests.llm.support import cluttered, table
 from tests.support import at, executed_plan, tuples
@@ -12,9 +13,9 @@ CAPTURES = "page_id long, url string, fetched_at timestamp"
 
 def verdicts(spark, captures, entries):
     rows = cluttered(table(spark, CAPTURES, captures))
-    judged = judge_captures(rows, cluttered(table(spark, ENTRIES, entries)))
-    assert judged.columns == [*rows.columns, "verdict"]
-    return tuples(judged.select("page_id", "verdict.blocked", "verdict.n_active", "verdict.entry.pattern"))
+    listed = cluttered(table(spark, ENTRIES, entries))
+    assert judge_captures(rows, listed).columns == [*rows.columns, "verdict"]
+    return tuples(capture_report(rows, listed).select("page_id", "blocked", "n_active", "pattern"))
 
 
 def test_entries_become_intervals(spark):
