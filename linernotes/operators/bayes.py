@@ -5,7 +5,7 @@ Fitting is an aggregate, and scoring a join and an aggregate. Examples have an `
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,8 @@ from linernotes.session import materialize
 
 Model = dict[str, DataFrame]
 
+LABELS_PER_BLOCK = 1000
+
 
 @dataclass(frozen=True)
 class GaussianBayes:
@@ -35,11 +37,14 @@ class GaussianBayes:
         return {"labels": number_rows(training.groupBy("label").agg(*statistics), ["label"], "label_no").rows}
 
     def predict(self, examples: DataFrame, model: Model) -> DataFrame:
-        score = F.col("prior")
-        for name in self.measures:
-            variance, gap = F.col(f"{name}_variance"), F.col(name) - F.col(f"{name}_mean")
-            score -= (F.log(variance) + gap * gap / variance) / 2
-        return _best(_with_every_label(examples.select("id", *self.measures), model["labels"]), "id", score)
+        def score(label: Column) -> Column:
+            total = label.prior
+            for name in self.measures:
+                variance, gap = label[f"{name}_variance"], F.col(name) - label[f"{name}_mean"]
+                total -= (F.log(variance) + gap * gap / variance) / 2
+            return total
+
+        return _best_of_all_labels(examples.select("id", *self.measures), "id", model["labels"], score)
 
 
 @dataclass(frozen=True)
@@ -78,23 +83,31 @@ class WordBayes:
         known = materialize(lookup(used, model["words"].select("word").distinct(), "word"), "known")
         lengths = examples.select("id").join(known.groupBy("id").count(), "id", "left").fillna(0, "count")
         lengths = materialize(lengths, "lengths")
-        unsupported = F.col("prior") - F.col("count") * F.col("cost_per_word")
-        fallbacks = _best(_with_every_label(lengths.select("count").distinct(), model["labels"]), "count", unsupported)
 
+        def unsupported(label: Column | DataFrame) -> Column:
+            return label["prior"] - F.col("count") * label["cost_per_word"]
+
+        fallbacks = _best_of_all_labels(lengths.select("count").distinct(), "count", model["labels"], unsupported)
         evidence = lookup(known, model["words"], "word").groupBy("id", "label_no").agg(F.sum("evidence").alias("sum"))
         supported = lookup(evidence, model["labels"], "label_no").join(lengths, "id")
-        scored = supported.select("id", "label", (unsupported + F.col("sum")).alias("score"))
-        return _best(scored.unionByName(lookup(lengths, fallbacks, "count").drop("count")), "id", F.col("score"))
+        scored = supported.select("id", "label", (unsupported(supported) + F.col("sum")).alias("score"))
+        return _best(scored.unionByName(lookup(lengths, fallbacks, "count").drop("count")), "id")
 
 
-def _with_every_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    numbers = F.explode(F.sequence(F.lit(1).cast("long"), F.lit(labels.count())))
-    return rows.withColumn("label_no", numbers).join(labels, "label_no")
+def _best_of_all_labels(rows: DataFrame, key: str, labels: DataFrame, score: Callable[[Column], Column]) -> DataFrame:
+    """Labels are held in blocks as arrays, and a row keeps only the best of each, so no label makes a row."""
+    last_block = (labels.count() - 1) // LABELS_PER_BLOCK
+    block_no = F.floor((F.col("label_no") - 1) / LABELS_PER_BLOCK).cast("int").alias("block_no")
+    blocks = materialize(labels.groupBy(block_no).agg(F.collect_list(F.struct("*")).alias("block")), "blocks")
+    met = lookup(rows.withColumn("block_no", F.explode(F.sequence(F.lit(0), F.lit(last_block)))), blocks, "block_no")
+    scored = F.transform("block", lambda label: F.struct(score(label).alias("score"), label["label"].alias("label")))
+    winners = met.select(key, F.inline(F.array(F.array_max(scored))))
+    return _best(winners, key) if last_block else winners
 
 
-def _best(scored: DataFrame, key: str, score: Column) -> DataFrame:
+def _best(scored: DataFrame, key: str) -> DataFrame:
     """Per key, the highest `score` and its `label`."""
-    return scored.groupBy(key).agg(F.max(F.struct(score.alias("score"), "label")).alias("best")).select(key, "best.*")
+    return scored.groupBy(key).agg(F.max(F.struct("score", "label")).alias("best")).select(key, "best.*")
 
 
 def _log(value: Column) -> Column:

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from linernotes.operators import bayes
 from linernotes.plans.models import suggestions
 from linernotes.plans.models.forecast import forecast_daily_likes
 from linernotes.plans.models.sound import approx_similar_tracks, cluster_tracks_by_sound
@@ -95,7 +96,9 @@ def test_popularity_beats_the_mean_and_a_saved_model_scores_alike(spark, sample,
 
 
 @pytest.mark.parametrize("query", PREDICTORS[:2])
-def test_each_of_300_tags_and_of_21000_telling_words_is_learned(spark, tmp_path, query):
+def test_each_of_300_tags_and_of_21000_telling_words_is_learned(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(bayes, "LABELS_PER_BLOCK", 128)
+
     def words(tag):
         return [f"w{tag}x{number}" for number in range(70)]
 
