@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linernotes.operators.ordering import SLICE, aggregate_before, slice_by_quantiles, slice_by_sorting
-from linernotes.session import materialize_and_measure
+from linernotes.session import materialize_and_measure, shuffle_partitions
 from linernotes.sources.inbox import inbox_reader
 
 # Only a line feed ends a line; a carriage return is white space to JSON.
@@ -103,7 +103,7 @@ def write_lines(feed: DataFrame, folder: str) -> DataFrame:
         place = F.when(inside, F.col("place")).otherwise(F.raise_error("the feed's splits changed"))
         placed = feed.select("*", split).join(F.broadcast(runs), "split", "left").withColumn("place", _unsigned(place))
     else:
-        placed = slice_by_quantiles(feed, "line_no").withColumnRenamed(SLICE, "place").repartition("place")
+        placed = _dealt_in_slices(feed).withColumnRenamed(SLICE, "place")
 
     altered, seen = F.nullif("raw_line", restored_line()), Observation()
     lines = placed.sortWithinPartitions("place", "line_no").observe(seen, F.count(altered).alias("altered"))
@@ -117,11 +117,14 @@ def write_deliveries(feed: DataFrame, folder: str) -> None:
 
     The lines are cut into slices whatever their file, so a large file is written in parts by many tasks.
     """
-    parts = slice_by_quantiles(feed, "line_no").withColumnsRenamed({SLICE: "part", "file_no": "file"})
-    path = ["place", "file", "part"]
-    parts = parts.withColumn("place", _unsigned(F.col("file"))).repartition("file", "part")
-    lines = parts.sortWithinPartitions(*path, "line_no").select(*path, restored_line())
-    lines.write.partitionBy(*path).text(folder, lineSep="\n")
+    path = {"place": _unsigned(F.col("file_no")), "file": F.col("file_no"), "part": F.col(SLICE)}
+    lines = _dealt_in_slices(feed).withColumns(path).sortWithinPartitions(*path, "line_no")
+    lines.select(*path, restored_line()).write.partitionBy(*path).text(folder, lineSep="\n")
+
+
+def _dealt_in_slices(feed: DataFrame) -> DataFrame:
+    """Equal runs of lines, dealt to the tasks in turn."""
+    return slice_by_quantiles(feed, "line_no").repartitionById(shuffle_partitions(feed.sparkSession), SLICE)
 
 
 def _with_offsets(splits: DataFrame, few: bool) -> DataFrame:
