@@ -31,27 +31,43 @@ INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the folder's labels rejects. Null and empty texts and repeats stay."""
+    """Drop what a classifier trained on the folder's labels rejects. Null and empty texts and repeats stay.
+
+    A very long text is read whole, and goes if any window of it is toxic.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each SimHash group. Texts without words are one group."""
+    """Keep one row, that with the smallest id, of each SimHash group. Texts without words are one group.
+
+    Those include null texts. Of repeated rows one stays, and a very long text counts with all its words.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark. Null and empty texts and repeats stay."""
+    """Drop the documents that hold a passage of the folder's benchmark, anywhere in a text of any length.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as `[EMAIL]`. Every row stays, and null texts stay null."""
+    """Replace personal data by marks such as `[EMAIL]`, anywhere in a text of any length.
+
+    Every row stays, repeats included, and null and empty texts stay as they are.
+    """
     return redact_personal_data(docs, train_pii_tagger(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents, at most twice, until sources have their weights; `epoch` numbers the repetitions."""
+    """Repeat documents, at most twice, until sources have their weights; `epoch` numbers the repetitions.
+
+    It replaces any column of that name. A null source is a source of its own, a null or empty text has no words,
+    and repeated rows each count. A text is taken whole or not at all, however long.
+    """
     return standard_mix(docs).rows()
 
 
@@ -65,7 +81,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Extra columns pass through, and no rows give no rows."""
+    """Apply all stages to the folder's documents. Extra columns but `epoch` pass through; no rows give no rows."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
