@@ -23,6 +23,8 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # So many splits cover 25 TB, and their offsets take about 40 MB.
 MAX_BROADCAST_SPLITS = 200_000
+# Three numbers for each split of 125 TB.
+_MAX_BROADCAST_RUNS = 1_000_000
 
 
 class NumberedLines(NamedTuple):
@@ -90,14 +92,14 @@ def restored_line() -> Column:
 def write_lines(feed: DataFrame, folder: str) -> DataFrame:
     """Restore a scan of an archived feed table as files whose paths and lines follow `line_no`.
 
-    An archive that was written as it arrived has an unbroken run of lines in every split, and is then not shuffled.
+    An archive that was written as it arrived has its own run of lines in every split, and is then not shuffled.
     Returns what the files do not keep of each line: `line_no`, `file_no` and, only if it had to be altered, `raw_line`.
     """
     split = F.spark_partition_id().alias("split")
-    extent = F.min("line_no").alias("place"), F.max("line_no").alias("last"), F.count("*").alias("size")
-    runs = feed.groupBy(split).agg(*extent)
-    unbroken = F.every(F.try_subtract("last", "place").eqNullSafe(F.col("size") - 1))
-    runs, in_order = materialize_and_measure(runs, "runs", unbroken & (F.count("*") <= MAX_BROADCAST_SPLITS))
+    runs = feed.groupBy(split).agg(F.min("line_no").alias("place"), F.max("line_no").alias("last")).coalesce(1)
+    runs = runs.withColumn("overlaps", F.lag("last").over(Window.orderBy("place")) >= F.col("place"))
+    few_and_apart = F.count("*").between(1, _MAX_BROADCAST_RUNS) & (F.count_if("overlaps") == 0)
+    runs, in_order = materialize_and_measure(runs, "runs", few_and_apart)
     if in_order:
         inside = F.col("line_no").between(F.col("place"), F.col("last"))
         place = F.when(inside, F.col("place")).otherwise(F.raise_error("the feed's splits changed"))
@@ -105,11 +107,12 @@ def write_lines(feed: DataFrame, folder: str) -> DataFrame:
     else:
         placed = _dealt_in_slices(feed).withColumnRenamed(SLICE, "place")
 
-    altered, seen = F.nullif("raw_line", restored_line()), Observation()
-    lines = placed.sortWithinPartitions("place", "line_no").observe(seen, F.count(altered).alias("altered"))
+    text, seen = F.col("raw_line"), Observation()
+    altered = text.contains("\n") | text.startswith(_BYTE_ORDER_MARK)
+    lines = placed.sortWithinPartitions("place", "line_no").observe(seen, F.count_if(altered).alias("altered"))
     lines.select("place", restored_line()).write.partitionBy("place").text(folder, lineSep="\n")
-    kept_text = altered if seen.get["altered"] else F.lit(None).cast("string")
-    return feed.select("line_no", "file_no", kept_text.alias("raw_line"))
+    # Unless a line was altered, the optimizer sees that the texts need not be read again.
+    return feed.select("line_no", "file_no", F.when(altered & (seen.get["altered"] > 0), text).alias("raw_line"))
 
 
 def write_deliveries(feed: DataFrame, folder: str) -> None:
