@@ -178,6 +178,7 @@ def test_a_live_stream_reports_a_late_event_and_sets_it_aside(spark, store, tmp_
 def test_every_like_is_either_counted_in_its_hour_or_set_aside_as_late(spark, tmp_path):
     chance = random.Random(3)
     minutes = [20 * (number // 4 - chance.choice([0, 0, 1, 3, 12, 25])) for number in range(200)]
+    minutes[0] = minutes[150] = -60 * 24 * 365 * 60
     events = [(nth, nth, at(minutes=minute, microseconds=-(nth % 2))) for nth, minute in enumerate(minutes)]
     data_dir, out = write_tables(tmp_path / "in", track_like_event=events), str(tmp_path / "out")
     hours = tuples(settled.stream_late_likes(spark, data_dir, out, batches=5, wait_minutes=40))
