@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,9 +39,15 @@ RECORD, BLANK, BAD_JSON, BAD_VALUE = "record", "blank", "bad_json", "bad_value"
 
 def decode(lines: DataFrame) -> DataFrame:
     """Add each line's `verdict` and the typed fields, which mean something only where it is `RECORD`."""
+    parsed, fields = _decoding()
+    return compute_once(use_all_cores(lines), _parsed=parsed).withColumns(fields).drop("_parsed")
+
+
+@cache
+def _decoding() -> tuple[Column, dict[str, Column]]:
+    """Building these takes thousands of calls to the JVM, which a stream should not repeat for every batch."""
     line = F.col("raw_line")
     parsed = parse_object(quote_numbers(line), dict.fromkeys(FIELDS.values(), "string"))
-    lines = compute_once(use_all_cores(lines), _parsed=F.when(F.is_valid_utf8(line), parsed))
     sent = {name: F.col(f"_parsed.`{field}`") for name, field in FIELDS.items()}
     whole = {name: parsing.parse_whole(sent[name]) for name in INTEGER_FIELDS}
 
@@ -60,7 +66,7 @@ def decode(lines: DataFrame) -> DataFrame:
         **{name: parsing.parse_double(sent[name]) for name in FLOAT_FIELDS},
         **{name: value.try_cast("int") for name, value in whole.items()},
     }
-    return lines.withColumns({"verdict": verdict, **fields}).drop("_parsed")
+    return F.when(F.is_valid_utf8(line), parsed), {"verdict": verdict, **fields}
 
 
 def normalize(decoded: DataFrame) -> DataFrame:
