@@ -18,11 +18,12 @@ from linernotes.llm.batches import encode_characters
 from linernotes.llm.chain_crf import best_path, could_be_inside, likelihood_gradients
 from linernotes.llm.lstm import BiLstm
 
-STRIDE, MARGIN = 336, 24
+# The margin lets the end of a long key still see the word that announced it.
+STRIDE, MARGIN = 504, 56
 TRAINING_WINDOW = 96
 
 _EMBEDDING_WIDTH, _HIDDEN = 5, 14
-_WINDOWS_AT_ONCE, _WINDOWS_PER_STEP = 512, 48
+_WINDOWS_AT_ONCE, _WINDOWS_PER_STEP = 256, 48
 _RATE, _MAX_GRADIENT_NORM = 0.02, 5.0
 # ASCII characters are symbols of their own, but all digits share one. Other characters go by their class.
 _BEYOND_TEXT = "\0"
