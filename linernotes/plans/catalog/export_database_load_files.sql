@@ -9,10 +9,12 @@ WITH artists AS (
     FROM merge_tracks
 ), album_links AS (
     SELECT album_id, artist_id FROM album_artist
-    UNION SELECT album_id, artist_id FROM merge_album_artists JOIN albums USING (album_key) JOIN artists USING (name_key)
+    UNION
+    SELECT album_id, artist_id FROM merge_album_artists JOIN albums USING (album_key) JOIN artists USING (name_key)
 ), track_links AS (
     SELECT track_id, artist_id FROM track_artist
-    UNION SELECT track_id, artist_id FROM merge_track_artists JOIN tracks USING (track_hash) JOIN artists USING (name_key)
+    UNION
+    SELECT track_id, artist_id FROM merge_track_artists JOIN tracks USING (track_hash) JOIN artists USING (name_key)
 ), texts AS (
     SELECT track_id, lyrics FROM merge_lyrics JOIN tracks USING (track_hash)
     UNION ALL SELECT track_id, lyrics FROM track_lyrics ANTI JOIN track USING (track_id)
@@ -28,7 +30,8 @@ WITH artists AS (
     FROM album_links LEFT JOIN albums USING (album_id) LEFT JOIN artists USING (artist_id)
     UNION ALL
     SELECT 'track', t.fit, true,
-           5 - list_count([duration_ms, popularity]) - list_count([duration_str, genre, emotion]) + (a.fit IS NOT TRUE)::INT,
+           5 - list_count([duration_ms, popularity]) - list_count([duration_str, genre, emotion])
+           + (a.fit IS NOT TRUE)::INT,
            length(concat(track_hash, title, duration_str, genre, emotion))
     FROM tracks t LEFT JOIN albums a USING (album_key)
     UNION ALL
@@ -41,9 +44,8 @@ WITH artists AS (
            (length(musical_key) > 16 OR length(time_signature) > 8 OR NOT isfinite(tempo) OR NOT isfinite(loudness))
            IS NOT TRUE,
            fit,
-           11 - list_count([musical_key, time_signature]) - list_count([
-               tempo, loudness, energy, danceability, positiveness, speechiness, liveness, acousticness, instrumentalness
-           ]),
+           11 - list_count([musical_key, time_signature]) - list_count([tempo, loudness])
+           - list_count([energy, danceability, positiveness, speechiness, liveness, acousticness, instrumentalness]),
            length(concat(musical_key, time_signature))
     FROM audio LEFT JOIN tracks USING (track_id)
     UNION ALL

@@ -112,7 +112,7 @@ def test_copies_are_looked_for_only_in_their_own_minutes(spark, tmp_path):
     assert reading.rows < 50_000
 
 
-@pytest.mark.parametrize("step", [load_lines, log_lines])
+@pytest.mark.parametrize("step", [load_lines, pytest.param(log_lines, marks=pytest.mark.exhaustive)])
 def test_a_small_delivery_reads_only_the_partitions_of_its_keys_and_no_lyrics(spark, tmp_path, monkeypatch, step):
     monkeypatch.setattr(ranges, "RANGE_ROWS", 20_000)
     store = filled_store(spark, tmp_path / "store", 300_000, CATALOG)
