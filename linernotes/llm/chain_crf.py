@@ -28,17 +28,19 @@ def likelihood_gradients(scores: np.ndarray, transitions: np.ndarray, tags: np.n
 def could_be_inside(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Per position, false if the best path is certainly outside all spans there, as it is nearly everywhere.
 
-    A run inside spans is on the best path only if what its positions can gain at most over staying outside
-    pays for the cheapest step out. Scores are (time, tag), or (time, tag, window) for consecutive windows.
+    A run inside spans is on the best path only if what its positions can gain at most over staying outside, the
+    first by a step in and the others by a step within, pays for the cheapest step out. Scores are (time, tag), or
+    (time, tag, window) for consecutive windows.
     """
     stay = transitions[0, 0]
-    best_entries = enumerate(transitions[:, 1:].max(axis=0) - stay, 1)
-    gains = reduce(np.maximum, (scores[:, tag] + entry for tag, entry in best_entries)) - scores[:, 0]
-    sums = np.zeros(gains.size + 1)
-    sums[1:] = gains.T.ravel()
-    np.cumsum(sums, out=sums)
-    best_run = np.maximum.accumulate(sums[:0:-1])[::-1]
-    best_run -= np.minimum.accumulate(sums, out=sums)[:-1]
+
+    def gains(steps: np.ndarray) -> np.ndarray:
+        best = reduce(np.maximum, (scores[:, tag] + step for tag, step in enumerate(steps - stay, 1)))
+        return (best - scores[:, 0]).T.ravel()
+
+    sums = np.cumsum(gains(transitions[1:, 1:].max(axis=0)), dtype=float)
+    best_run = np.maximum.accumulate(sums[::-1])[::-1]
+    best_run += np.maximum.accumulate(np.subtract(gains(transitions[0, 1:]), sums, out=sums), out=sums)
     return best_run >= stay - transitions[1:, 0].max()
 
 

@@ -34,16 +34,20 @@ class BiLstm:
     def parameters(self) -> list[np.ndarray]:
         return [self.embedding, self.gates, self.output, self.bias]
 
-    def scores(self, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
-        """(time, tag, sequence) scores of (time, sequence) symbols. A `tape` records what `gradients` needs."""
+    def scores(self, symbols: np.ndarray, tape: list | None = None, margin: int = 0) -> np.ndarray:
+        """(time, tag, sequence) scores of (time, sequence) symbols. A `tape` records what `gradients` needs.
+
+        The `margin` at either end is only context. It gets no scores, so each direction stops short of the far one.
+        """
         (steps, count), size, dtype = symbols.shape, self.output.shape[2], self.gates.dtype
         embedded = self.embedding.take(symbols, axis=1)
         inputs = np.ones((2, self.gates.shape[2], count), dtype)
         gates, (cell, added) = np.empty((2, 4 * size, count), dtype), np.zeros((2, 2, size, count), dtype)
         hidden, (admit, keep, show, update) = inputs[:, :size], np.split(gates, 4, axis=1)
-        doors, outputs = gates[:, : 3 * size], np.empty((steps, 2, len(self.bias), count), dtype)
-        hidden[:] = 0
-        for step in range(steps):
+        doors, outputs = gates[:, : 3 * size], np.empty((2, len(self.bias), count), dtype)
+        scores = np.empty((steps - 2 * margin, len(self.bias), count), dtype)
+        hidden[:], scores[:] = 0, self.bias[:, None]
+        for step in range(steps - margin):
             inputs[0, size:-1], inputs[1, size:-1] = embedded[:, step], embedded[:, -1 - step]
             np.matmul(self.gates, inputs, out=gates)
             doors.clip(_ZERO, _ONE, out=doors)
@@ -54,8 +58,11 @@ class BiLstm:
             if tape is not None:
                 tape.append((inputs.copy(), gates.copy(), cell.copy()))
             np.multiply(show, cell, out=hidden)
-            np.matmul(self.output, hidden, out=outputs[step])
-        return outputs[:, 0] + outputs[::-1, 1] + self.bias[:, None]
+            if step >= margin:
+                np.matmul(self.output, hidden, out=outputs)
+                scores[step - margin] += outputs[0]
+                scores[margin - 1 - step] += outputs[1]
+        return scores
 
     def gradients(self, symbols: np.ndarray, tape: list, slopes: np.ndarray) -> list[np.ndarray]:
         """Backpropagation through time: a loss's gradients by `parameters`, given its `slopes` by the scores."""

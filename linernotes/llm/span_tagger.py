@@ -23,7 +23,7 @@ STRIDE, MARGIN = 504, 56
 TRAINING_WINDOW = 96
 
 _EMBEDDING_WIDTH, _HIDDEN = 5, 14
-_WINDOWS_AT_ONCE, _WINDOWS_PER_STEP = 256, 48
+_WINDOWS_AT_ONCE, _WINDOWS_PER_STEP = 768, 48
 _RATE, _MAX_GRADIENT_NORM = 0.02, 5.0
 # ASCII characters are symbols of their own, but all digits share one. Other characters go by their class.
 _BEYOND_TEXT = "\0"
@@ -61,7 +61,7 @@ class SpanTagger:
         starts = STRIDE * np.arange(counts.sum()) + 2 * MARGIN * np.repeat(np.arange(len(texts)), counts)
         scores = np.empty((STRIDE, len(self.transitions), len(starts)), np.float32)
         for run in np.array_split(np.arange(len(starts)), 1 + len(starts) // _WINDOWS_AT_ONCE):
-            scores[:, :, run[0] : run[-1] + 1] = self.network.scores(windows[starts[run]].T)[MARGIN:-MARGIN]
+            scores[:, :, run[0] : run[-1] + 1] = self.network.scores(windows[starts[run]].T, margin=MARGIN)
 
         found = [[] for _ in texts]
         for at in np.flatnonzero(np.logical_or.reduceat(could_be_inside(scores, self.transitions), firsts * STRIDE)):
