@@ -62,8 +62,10 @@ def has_key_map(stored: Snapshot, entity: Entity) -> bool:
 
 
 def build_key_map(draft: Draft, entity: Entity) -> None:
-    """Map all of the entity's stored keys."""
-    draft.replace(KEY_MAPS[entity], _hashed(draft.read(entity.table), entity))
+    """Map all of the entity's stored keys. That of a merged artist keeps its former id, which names its redirect."""
+    tables = (entity.table, ARTIST_REDIRECT) if entity is ARTISTS else (entity.table,)
+    keys = union_all(draft.read(table).select(entity.natural_key, entity.id) for table in tables)
+    draft.replace(KEY_MAPS[entity], _hashed(keys, entity))
     draft.progress |= dict.fromkeys((last_id_bookmark(entity), _mapped_bookmark(entity)), last_used_id(draft, entity))
 
 
@@ -166,19 +168,20 @@ def _staged_keys(stored: Snapshot) -> DataFrame:
 
 def _known_keys(stored: Snapshot, entity: Entity, wanted: DataFrame | None = None) -> DataFrame:
     """Stored keys with their ids, at least the `wanted` ones. A merged artist's key leads to the survivor."""
-    redirects = None
-    if entity is ARTISTS and stored.has(ARTIST_REDIRECT):
-        redirects = stored.read(ARTIST_REDIRECT).select("name_key", F.col("survivor_id").alias("artist_id"))
     use_map = wanted is not None and has_key_map(stored, entity)
-    if use_map and (hashes := listed_ids(_hashed(wanted, entity), ["key_hash"])):
+    hashes = listed_ids(_hashed(wanted, entity), ["key_hash"]) if use_map else None
+
+    def read(table: Table, *further_ids: DataFrame) -> DataFrame:
+        if hashes is None:
+            return stored.read(table)
         ids = stored.read_ids(KEY_MAPS[entity], hashes).select(entity.id)
-        if redirects is not None:
-            ids = ids.union(mentioned_in(redirects, wanted, "name_key").select(entity.id))
-        rows = stored.read_for(entity.table, ids)
-    else:
-        rows = stored.read(entity.table)
-    keys = rows.select(entity.natural_key, entity.id)
-    return keys if redirects is None else keys.unionByName(redirects.join(keys.select(entity.id), entity.id))
+        return stored.read_for(table, union_all([ids, *further_ids]))
+
+    if entity is not ARTISTS or not stored.has(ARTIST_REDIRECT):
+        return read(entity.table).select(entity.natural_key, entity.id)
+    redirects = read(ARTIST_REDIRECT).select("name_key", F.col("survivor_id").alias("artist_id"))
+    keys = read(entity.table, redirects.select("artist_id")).select(*redirects.columns)
+    return keys.unionByName(redirects.join(keys.select("artist_id"), "artist_id"))
 
 
 def _hashed(rows: DataFrame, entity: Entity) -> DataFrame:

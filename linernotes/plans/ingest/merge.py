@@ -56,8 +56,9 @@ def prepare_catalog(draft: Draft, records: DataFrame) -> None:
     This costs one rewrite of each large folder, so it is for jobs with more batches to come.
     """
     keys = records.select("track_hash")
-    draft.prepare_for_batches(keys, *CATALOG_TABLES, YEAR_COUNT, QUARANTINE)
-    unmapped = [entity for entity in ENTITIES if draft.is_ranged(entity.table) and not has_key_map(draft, entity)]
+    draft.prepare_for_batches(keys, *CATALOG_TABLES, ARTIST_REDIRECT, YEAR_COUNT, QUARANTINE)
+    large = [e for e in ENTITIES if draft.is_ranged(e.table) or (e is ARTISTS and draft.is_ranged(ARTIST_REDIRECT))]
+    unmapped = [entity for entity in large if not has_key_map(draft, entity)]
     concurrently(draft.spark, *(partial(build_key_map, draft, entity) for entity in unmapped))
     draft.prepare_for_batches(keys, *KEY_MAPS.values())
 

@@ -41,7 +41,7 @@ DELIVERIES = "_deliveries"
 MAX_FOLDERS = 12
 SHA256 = "sha256"
 _PATCH_COLUMNS = "_patch_no int, _removed boolean"
-# A range of a divided table has a file per year, so it takes this many times the usual rows.
+# A range of a divided table has a file per year or day, so it takes this many times the usual rows.
 _DIVIDED_RANGE_FACTOR = 25
 _MAX_LISTED_MINUTES = 100
 
@@ -355,6 +355,7 @@ class Draft(Snapshot):
         rows, division = rows.select(*table.columns, *extras), [table.partition] if divided else []
         options = {"maxRecordsPerFile": max_file_rows} if max_file_rows else {}
         if range_count:
+            rows = _with_date(table, rows) if divided else rows
             rows = ranges.with_range(rows, table.lookup_order[0], range_count).hint("rebalance", ranges.UP_TO_ID)
             division, options = [ranges.UP_TO_ID, *division], {"parquet.page.row.count.limit": ranges.PAGE_ROWS}
             rows = rows.sortWithinPartitions(*division, *table.lookup_order)

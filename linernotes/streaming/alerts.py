@@ -69,8 +69,9 @@ def detect_bursts(draft: Draft, events: DataFrame) -> None:
     if earliest is None:
         return
     reach = cells.groupBy("track_id").agg(F.timestamp_micros(F.min("low") - BURST_GAP).alias("reach"))
+    draft.prepare_for_batches(cells.select("track_id"), LIKE_CHAIN)
     # Chains that ended before the batch's earliest event of their track are out of its reach.
-    recent = draft.read(LIKE_CHAIN).where(F.col(LIKE_DATE) >= utc_date(instant(earliest - BURST_GAP)))
+    recent = draft.read_for(LIKE_CHAIN, cells).where(F.col(LIKE_DATE) >= utc_date(instant(earliest - BURST_GAP)))
     reopened = recent.join(reach, "track_id").where(F.col("burst_end") >= F.col("reach"))
     spans = reopened.select(
         "track_id", F.unix_micros("burst_start").alias("low"), F.unix_micros("burst_end").alias("high"), "likes"

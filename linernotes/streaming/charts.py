@@ -1,4 +1,7 @@
-"""Charts kept current from arriving like events. A late event corrects the window it belongs to."""
+"""Charts kept current from arriving like events. A late event corrects the window it belongs to.
+
+A small batch reads the counts of its own tracks or artists on its own days, however busy those days were.
+"""
 
 from __future__ import annotations
 
@@ -25,6 +28,7 @@ SLOT_LIKES = Table(
     {"slot_start": "timestamp", "track_id": "bigint", "version": "bigint", "likes": "bigint"},
     key=("slot_start", "track_id", "version"),
     dated_by="slot_start",
+    found_by="track_id",
 )
 ROLLING_CHART = Table(
     "rolling_chart",
@@ -43,6 +47,7 @@ ARTIST_HOUR = Table(
     },
     key=("hour_start", "artist_id"),
     dated_by="hour_start",
+    found_by="artist_id",
 )
 
 
@@ -55,14 +60,14 @@ def update_rolling_chart(draft: Draft, events: DataFrame) -> None:
     counts = events.groupBy(period_start("created_at", SLIDE).alias("slot_start"), "track_id").agg(
         F.lit(draft.version).cast("bigint").alias("version"), F.count("*").alias("likes")
     )
-    draft.prepare_for_batches(events.select("track_id"), TRACK)
+    draft.prepare_for_batches(events.select("track_id"), TRACK, SLOT_LIKES)
     tracks = draft.read_for(TRACK, events).select("track_id", "title")
     draft.append(SLOT_LIKES, counts.join(tracks, "track_id"))
     fresh = draft.written(SLOT_LIKES)
     tracks = mentioned_in(tracks, fresh, "track_id")
 
     on_days = on_days_of(fresh, "slot_start", margin_days=1)
-    recounted = _recount(fresh, draft.base.read(SLOT_LIKES).where(on_days))
+    recounted = _recount(fresh, draft.base.read_for(SLOT_LIKES, fresh.select("track_id")).where(on_days))
     touched = fresh.select("slot_start").distinct().select(_window_starts("slot_start").alias("window_start"))
     leaders = draft.read(ROLLING_CHART).where(on_days).join(touched, "window_start", "left_semi")
     risers = top_per_group(recounted, ["window_start"], chart_order(), TOP_LIMIT.default).join(tracks, "track_id")
@@ -77,7 +82,7 @@ def update_artist_hours(draft: Draft, events: DataFrame) -> None:
     per_track = events.groupBy(period_start("created_at", HOUR).alias("hour_start"), "track_id").agg(
         F.count("*").alias("likes"), F.max("created_at").alias("last_like_at")
     )
-    draft.prepare_for_batches(events.select("track_id"), TRACK, TRACK_ARTIST, ARTIST)
+    draft.prepare_for_batches(events.select("track_id"), TRACK, TRACK_ARTIST, ARTIST, ARTIST_HOUR)
     per_track = materialize(per_track.join(draft.read_for(TRACK, events).select("track_id"), "track_id"), "tracks")
     credited = lookup(draft.read_for(TRACK_ARTIST, per_track), per_track, "track_id")
     per_artist = (

@@ -18,17 +18,22 @@ from linernotes.session import materialize
 from linernotes.sources.store import Draft
 from linernotes.streaming.backfill import DEFAULT_BATCHES, backfill_feed
 
+# Without a catalogue there are no ids, so these tables are partitioned by hashes of their keys.
 COUNTED_CREDIT = Table(
     "counted_album_credit",
-    {"album_key": "string", "name_key": "string", "release_year": "int"},
+    {"album_key": "string", "name_key": "string", "release_year": "int", "credit_hash": "bigint"},
     key=("album_key", "name_key"),
+    found_by="credit_hash",
 )
 NAME_YEAR_COUNT = Table(
     "name_album_count_year",
-    {"release_year": "int", "name_key": "string", "album_count": "int"},
+    {"release_year": "int", "name_key": "string", "album_count": "int", "count_hash": "bigint"},
     key=("release_year", "name_key"),
     divided_by="release_year",
+    found_by="count_hash",
 )
+# Marks a store in which all rows of both tables have their hashes.
+_HASHED = "album_credits_hashed"
 
 
 def load_lines(draft: Draft, lines: DataFrame) -> None:
@@ -51,14 +56,22 @@ def log_lines(draft: Draft, lines: DataFrame) -> None:
 
 
 def count_album_credits(draft: Draft, lines: DataFrame) -> None:
-    """Add a batch of feed lines to the album counts per year and artist key, with no need for a catalogue."""
+    """Add a batch of feed lines to the album counts per year and artist key, with no need for a catalogue.
+
+    A small batch reads only the partitions of its own credits and counts.
+    """
     dated = keyed_records(lines).dropna(subset=["album_key", "release_year"])
-    credits = credits_of(dated, "album_key", "release_year").select(*COUNTED_CREDIT.columns).distinct()
-    credits = materialize(credits, "credits")
-    counted = mentioned_in(draft.read(COUNTED_CREDIT), credits, COUNTED_CREDIT.key)
+    credits = credits_of(dated, "album_key", "release_year").select(*COUNTED_CREDIT.key, "release_year").distinct()
+    credits = materialize(_hashed(credits, COUNTED_CREDIT), "credits")
+    if _HASHED not in draft.progress:
+        for table in filter(draft.has, (COUNTED_CREDIT, NAME_YEAR_COUNT)):
+            draft.replace(table, _hashed(draft.read(table), table))
+        draft.progress[_HASHED] = 1
+    draft.prepare_for_batches(credits, COUNTED_CREDIT, NAME_YEAR_COUNT)
+    counted = mentioned_in(draft.read_for(COUNTED_CREDIT, credits), credits, COUNTED_CREDIT.key)
     draft.append(COUNTED_CREDIT, credits.join(counted, list(COUNTED_CREDIT.key), "left_anti"))
     added = draft.written(COUNTED_CREDIT).groupBy(*NAME_YEAR_COUNT.key).agg(F.count("*").alias("album_count"))
-    draft.accumulate(NAME_YEAR_COUNT, added, album_count=F.sum)
+    draft.accumulate(NAME_YEAR_COUNT, _hashed(added, NAME_YEAR_COUNT), album_count=F.sum, count_hash=F.max)
 
 
 def stream_ingest_catalog(
@@ -82,4 +95,10 @@ def stream_artist_year_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Stream the archived feed into album counts per year and artist key. A credit seen again counts once."""
-    return backfill_feed(spark, data_dir, output_dir, count_album_credits, batches).read(NAME_YEAR_COUNT)
+    published = backfill_feed(spark, data_dir, output_dir, count_album_credits, batches)
+    return published.read(NAME_YEAR_COUNT).drop(NAME_YEAR_COUNT.found_by)
+
+
+def _hashed(rows: DataFrame, table: Table) -> DataFrame:
+    """The whole key is hashed, so the rows of a very frequent artist or year spread over all partitions."""
+    return rows.withColumn(table.found_by, F.xxhash64(*table.key))

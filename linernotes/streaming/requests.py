@@ -13,9 +13,9 @@ from linernotes.plans.likes.recording import COUNTED, LOGGED, apply_likes
 from linernotes.schemas import ARTIST, LIKE_COUNTER, LIKE_EVENT, TRACK, TRACK_ARTIST
 from linernotes.session import concurrently
 from linernotes.sources.store import Draft
-from linernotes.streaming.alerts import RUNNING_COUNT, announce_milestones, detect_bursts
+from linernotes.streaming.alerts import LIKE_CHAIN, RUNNING_COUNT, announce_milestones, detect_bursts
 from linernotes.streaming.backfill import DEFAULT_BATCHES, backfill_requests
-from linernotes.streaming.charts import update_artist_hours, update_rolling_chart
+from linernotes.streaming.charts import ARTIST_HOUR, SLOT_LIKES, update_artist_hours, update_rolling_chart
 
 
 def log_requests(draft: Draft, requests: DataFrame) -> None:
@@ -32,7 +32,8 @@ def count_requests(draft: Draft, requests: DataFrame) -> None:
 
 def count_and_chart_requests(draft: Draft, requests: DataFrame) -> None:
     """Like `count_requests`, and pass the new events on to the charts and alerts, all in one version."""
-    draft.prepare_for_batches(requests.select("track_id"), TRACK, LIKE_COUNTER, TRACK_ARTIST, ARTIST, RUNNING_COUNT)
+    state = (LIKE_COUNTER, RUNNING_COUNT, SLOT_LIKES, ARTIST_HOUR, LIKE_CHAIN)
+    draft.prepare_for_batches(requests.select("track_id"), TRACK, TRACK_ARTIST, ARTIST, *state)
     events = apply_likes(draft, COUNTED.unseen(draft, requests)).select(*LIKE_EVENT.columns)
     steps = (update_rolling_chart, update_artist_hours, announce_milestones, detect_bursts)
     concurrently(draft.spark, *(partial(step, draft, events) for step in steps))

@@ -1,6 +1,7 @@
 """What a small batch reads follows its own keys, and not the size of the stored tables. All names are made up."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,8 +30,10 @@ from linernotes.schemas import (
 )
 from linernotes.sources import ndjson, ranges
 from linernotes.sources.store import MAX_FOLDERS, Store
-from linernotes.streaming.feed import load_lines, log_lines
-from linernotes.streaming.requests import count_requests
+from linernotes.streaming.alerts import BURST, LIKE_CHAIN
+from linernotes.streaming.charts import ARTIST_HOUR, ROLLING_CHART, SLOT_LIKES
+from linernotes.streaming.feed import COUNTED_CREDIT, NAME_YEAR_COUNT, count_album_credits, load_lines, log_lines
+from linernotes.streaming.requests import count_and_chart_requests, count_requests
 from linernotes.streaming.runner import apply_once
 from tests.event_log import measured
 from tests.odd_tables import feed, line
@@ -56,12 +59,12 @@ VALUES = {
 CATALOG = (ARTIST, ALBUM, ALBUM_ARTIST, TRACK, TRACK_ARTIST, TRACK_LYRICS, AUDIO_FEATURE, YEAR_COUNT)
 
 
-def filled_store(spark, folder, rows, tables):
-    draft = Store(spark, str(folder)).begin()
+def filled_store(spark, folder, rows, tables, **other_values):
+    draft, given = Store(spark, str(folder)).begin(), VALUES | other_values
     # Every file holds ids from all over the table.
     ids = spark.range(0, rows, 1, 4).selectExpr(f"id * 7919 % {rows} + 1 AS id")
     for table in tables:
-        values = (f"CAST({VALUES.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in table.columns.items())
+        values = (f"CAST({given.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in table.columns.items())
         draft.replace(table, ids.selectExpr(*values))
     draft.commit()
     return draft.store
@@ -101,6 +104,24 @@ def test_ten_likes_read_as_many_rows_from_a_hundred_times_the_counters(spark, tm
     assert 0 < many <= 1.2 * few
 
 
+def test_charts_and_alerts_read_only_their_own_tracks_of_a_busy_day(spark, tmp_path):
+    moments = dict.fromkeys(("slot_start", "hour_start", "last_like_at", "burst_start", "burst_end"), at().timestamp())
+    tables = (TRACK, TRACK_ARTIST, ARTIST, SLOT_LIKES, ARTIST_HOUR, LIKE_CHAIN)
+    store, liked = filled_store(spark, tmp_path / "store", 300_000, tables, likes=3, version=0, **moments), (7, 200_007)
+    batches = [[(10 * nth + track, at(minutes=nth), "like", track) for track in liked] for nth in (1, 2)]
+    apply_once(store, "likes", count_and_chart_requests, frame(spark, API_REQUEST, batches[0]), 0)
+    with measured(spark, tmp_path) as reading:
+        apply_once(store, "likes", count_and_chart_requests, frame(spark, API_REQUEST, batches[1]), 1)
+    assert 0 < reading.rows < 60_000
+
+    published = store.snapshot()
+    assert tuples(published.read(BURST)) == [(track, at(), at(minutes=2), 5) for track in liked]
+    assert tuples(published.read(LIKE_CHAIN).groupBy("likes").count()) == [(3, 299_998), (5, 2)]
+    assert tuples(published.read(ARTIST_HOUR).where("likes != 3"), "artist_id", "likes") == [(7, 5), (200_007, 5)]
+    places = published.read(ROLLING_CHART).groupBy("rank_no", "track_id", "inc_count").count()
+    assert tuples(places) == [(1, 7, 5, 12), (2, 200_007, 5, 12)]
+
+
 def test_copies_are_looked_for_only_in_their_own_minutes(spark, tmp_path):
     store = filled_store(spark, tmp_path / "store", 10, (TRACK,))
     values = {"request_id": "id", "received_at": "id / 10", "endpoint": "'like'", "track_id": "1"}
@@ -137,6 +158,35 @@ def test_a_small_delivery_reads_only_the_partitions_of_its_keys_and_no_lyrics(sp
     assert tuples(published.read(YEAR_COUNT).where("album_count != 1")) == [(2020, 123_456, 2)]
 
 
+def test_streamed_album_counts_read_only_their_own_credits_even_if_stored_without_hashes(spark, tmp_path):
+    unhashed = [
+        replace(table, columns={n: kind for n, kind in table.columns.items() if n != table.found_by}, found_by=None)
+        for table in (COUNTED_CREDIT, NAME_YEAR_COUNT)
+    ]
+    store = filled_store(spark, tmp_path / "store", 300_000, unhashed)
+    deliver(store, count_album_credits, tmp_path, [song(9), line("New", "a5", "b6", "2020-01-01")])
+    with measured(spark, tmp_path) as reading:
+        sent = [song(123_456), *(line("New", "a5", album, "2020-01-01") for album in ("b6", "b7"))]
+        deliver(store, count_album_credits, tmp_path, sent)
+    assert 0 < reading.rows < 15_000
+    counts = store.snapshot().read(NAME_YEAR_COUNT).drop("count_hash")
+    assert (counts.count(), tuples(counts.where("album_count != 1"))) == (300_000, [(2020, "a5", 3)])
+
+
+def test_a_merged_artist_is_found_without_reading_the_other_redirects(spark, tmp_path):
+    store = filled_store(spark, tmp_path / "store", 50, CATALOG)
+    draft = store.begin()
+    merged = spark.range(51, 300_000).selectExpr("id", "'a' || id", "id % 50 + 1")
+    draft.replace(ARTIST_REDIRECT, merged.toDF(*ARTIST_REDIRECT.columns))
+    draft.progress["last_artist_id"] = 299_999
+    draft.commit()
+    deliver(store, load_lines, tmp_path, [song(9)])
+    with measured(spark, tmp_path) as reading:
+        deliver(store, load_lines, tmp_path, [line("One", "a123456"), line("Two", "a300000")])
+    assert 0 < reading.rows < 20_000
+    assert tuples(store.snapshot().read(TRACK_ARTIST).where("track_id > 50")) == [(51, 7), (52, 300_000)]
+
+
 def test_a_bulk_load_compares_lyrics_by_their_stored_digests_even_in_patches(spark, tmp_path):
     store = filled_store(spark, tmp_path / "store", 3000, (TRACK, TRACK_LYRICS))
     for text in ("second", "third"):
@@ -194,7 +244,17 @@ def test_ranges_hold_the_same_rows_through_patches_merges_and_compaction(spark,
     assert published.read_for(LIKE_COUNTER, spark.range(30_000).toDF("track_id")).count() == 200_001
 
 
-@pytest.mark.parametrize("name", ["stream_like_counters", "stream_artist_likes", "replicate_catalog_changes"])
-def test_odd_tables_give_the_same_results_when_partitioned(spark, odd, tiny_ranges, tmp_path, name):
+@pytest.mark.parametrize(
+    "name, tables",
+    [
+        ("stream_like_counters", [TRACK]),
+        ("stream_artist_likes", [TRACK, ARTIST_HOUR]),
+        ("stream_top_likes", [TRACK, SLOT_LIKES]),
+        ("stream_like_bursts", [LIKE_CHAIN]),
+        ("stream_artist_year_counts", [COUNTED_CREDIT, NAME_YEAR_COUNT]),
+        ("replicate_catalog_changes", [TRACK]),
+    ],
+)
+def test_odd_tables_give_the_same_results_when_partitioned(spark, odd, tiny_ranges, tmp_path, name, tables):
     assert_matches_definition(all_queries()[name](spark, odd, str(tmp_path)), name, odd)
-    assert Store(spark, str(tmp_path)).snapshot().is_ranged(TRACK)
+    assert all(map(Store(spark, str(tmp_path)).snapshot().is_ranged, tables))
