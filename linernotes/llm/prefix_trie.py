@@ -11,8 +11,8 @@ A long conversation enters as several paths, each hanging from a hash of all tur
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,6 +31,8 @@ CHUNK_TURNS = 128
 BLOCK_PATHS = 1024
 TOTALS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 
+_NODE_COLUMNS = ("conv_id", "depth", "parent_conv_id", *TOTALS)
+_ENDING_COLUMNS = ("conv_id", "depth", "ended")
 _BELOW = ("children", "leaves", "saved")
 _CHUNKS_PER_SLICE = 10_000
 _HASH_SEEDS = (0, 1)
@@ -41,16 +43,31 @@ _NODE = (
 )
 
 
-class Trie(NamedTuple):
+@dataclass(frozen=True)
+class Trie:
     """A node is named by `conv_id`, its smallest member, and `depth`: it is that conversation's first so many turns.
 
-    `nodes` adds `parent_conv_id` and the `TOTALS`: members, children, childless nodes in the subtree, and the tokens
-    saved in the subtree by keeping each turn once. `endings` lists in `ended` the conversations that end at a node,
-    in rising order, and in several rows if they are many.
+    Nearly all nodes are `inner` ones, which lie in one block and carry their own list `ended`. Any number of
+    conversations may end at one of the `borders`, so those are listed apart, in `border_endings`.
     """
 
-    nodes: DataFrame
-    endings: DataFrame
+    inner: DataFrame
+    borders: DataFrame
+    border_endings: DataFrame
+
+    @property
+    def nodes(self) -> DataFrame:
+        """Every node with its `parent_conv_id` and the `TOTALS`.
+
+        These are its members, its children, its subtree's childless nodes, and the tokens saved in that subtree by
+        keeping each turn once.
+        """
+        return self.inner.select(*_NODE_COLUMNS).union(self.borders)
+
+    @property
+    def endings(self) -> DataFrame:
+        """In `ended`, the conversations that end at a node, in rising order, and in several rows if they are many."""
+        return self.inner.where(F.size("ended") > 0).select(*_ENDING_COLUMNS).union(self.border_endings)
 
 
 def prefix_trie(
@@ -63,7 +80,7 @@ def prefix_trie(
     """The trie over the turns (conv_id, turn, role, text), from a root without text at depth 0.
 
     `tokens` is a turn's size and must follow from its role and text; by default it is the text's code points. Ids in
-    `roster` that have no turns are members of the root.
+    `roster` that have no turns are members of the root. `conversations` is computed only once.
 
     Turns count in the order of `turn`, nulls first, and where that ties in the order of their digests. A repeated row
     is a further turn. A null role or text is empty. Rows without a `conv_id` are one conversation, which names only
@@ -74,6 +91,7 @@ def prefix_trie(
     digest = F.unhex(F.left(F.sha2(F.concat_ws(":", F.length(role), role, text), 256), F.lit(2 * DIGEST_BYTES)))
     tokens = (F.length(text) if tokens is None else F.coalesce(tokens, F.lit(0))).cast("long")
     turns = conversations.select("conv_id", "turn", digest.alias("digest"), tokens.alias("tokens"))
+    turns = materialize(turns, "turns")
     chunks = in_chunks(turns, chunk_turns)
     if roster is not None:
         turnless = roster.select("conv_id").distinct().subtract(turns.select("conv_id").distinct())
@@ -135,13 +153,13 @@ def _merged(forests: DataFrame) -> Trie:
     borders, count = materialize_and_measure(borders, "borders", F.count("*"))
     names = broadcast_if_few(borders.select("key", "conv_id"), count)
 
-    waiting = closed.where(F.isnotnull("parent_key")).select(*borders.columns).union(borders)
-    told = lookup(waiting, names.toDF("parent_key", "parent_name"), "parent_key", "left")
-    told = told.withColumn("parent_conv_id", F.coalesce("parent_name", "parent_conv_id"))
-    columns = ["conv_id", "depth", "parent_conv_id", *TOTALS]
-    ending = ["conv_id", "depth", "ended"]
-    endings = closed.select(*ending).union(lookup(shares.drop("conv_id"), names, "key").select(*ending))
+    def told(children: DataFrame) -> DataFrame:
+        children = lookup(children, names.toDF("parent_key", "parent_name"), "parent_key", "left")
+        return children.withColumn("parent_conv_id", F.coalesce("parent_name", "parent_conv_id")).drop("parent_name")
+
+    inner = closed.where(F.isnull("parent_key")).unionByName(told(closed.where(F.isnotnull("parent_key"))))
     return Trie(
-        closed.where(F.isnull("parent_key")).select(*columns).union(told.select(*columns)),
-        endings.where(F.size("ended") > 0),
+        inner.select(*_NODE_COLUMNS, "ended"),
+        told(borders).select(*_NODE_COLUMNS),
+        lookup(shares.where(F.size("ended") > 0).drop("conv_id"), names, "key").select(*_ENDING_COLUMNS),
     )

@@ -150,12 +150,12 @@ def repair_report(conversations: DataFrame, roster: DataFrame, **settings: int)
 
 def trie_report(conversations: DataFrame, roster: DataFrame | None = None, **settings: int) -> DataFrame:
     """Every node of the conversations' prefix trie, with a digest of the ids of those that end there."""
-    nodes, endings = prefix_trie(conversations, roster, **settings)
-    named = endings.withColumn("ended", F.array_compact("ended")).where(F.size("ended") > 0)
+    trie = prefix_trie(conversations, roster, **settings)
     ids = F.array_join(F.col("ended").cast("array<string>"), ",")
-    digests = joined_sha256(named, ["conv_id", "depth"], F.col("ended")[0], ids, ",")
-    listed = lookup(nodes, digests.withColumnRenamed("sha256", "ends_sha256"), ["conv_id", "depth"], "left")
-    return listed.fillna({"ends_sha256": _EMPTY_SHA256})
+    inner = trie.inner.withColumn("ends_sha256", F.sha2(ids, 256)).drop("ended")
+    digests = joined_sha256(trie.border_endings.where(ids != ""), ["conv_id", "depth"], F.array_min("ended"), ids, ",")
+    borders = lookup(trie.borders, digests.withColumnRenamed("sha256", "ends_sha256"), ["conv_id", "depth"], "left")
+    return inner.unionByName(borders.fillna({"ends_sha256": _EMPTY_SHA256}))
 
 
 def _held_out() -> Column:

@@ -37,8 +37,8 @@ def assert_as_plain(spark, rows, roster, **settings):
 def test_a_hand_worked_trie_with_words_as_tokens(spark):
     chats = {7: ["good day", "one two three"], 3: ["good day", "one two three", "end"], 5: ["good day", "no"], 9: ["x"]}
     rows = [(conv_id, turn, "user", text) for conv_id, chat in chats.items() for turn, text in enumerate(chat)]
-    nodes, endings = prefix_trie(table(spark, TURNS, rows), tokens=F.size(F.split("text", " ")))
-    assert tuples(nodes) == [
+    trie = prefix_trie(table(spark, TURNS, rows), tokens=F.size(F.split("text", " ")))
+    assert tuples(trie.nodes) == [
         (3, 0, None, 4, 2, 3, 7),
         (3, 1, 3, 3, 2, 2, 7),
         (3, 2, 3, 2, 1, 1, 3),
@@ -46,7 +46,7 @@ def test_a_hand_worked_trie_with_words_as_tokens(spark):
         (5, 2, 3, 1, 0, 1, 0),
         (9, 1, 3, 1, 0, 1, 0),
     ]
-    assert tuples(endings) == [(3, 2, [7]), (3, 3, [3]), (5, 2, [5]), (9, 1, [9])]
+    assert tuples(trie.endings) == [(3, 2, [7]), (3, 3, [3]), (5, 2, [5]), (9, 1, [9])]
 
 
 @pytest.mark.parametrize("chunk_turns, block_paths", [(128, 1024), (128, 1), (3, 7), (1, 2), (6, 50)])
@@ -68,6 +68,21 @@ def test_tied_turns_give_the_same_trie_in_any_row_order(spark):
     assert tuples(prefix_trie(table(spark, TURNS, rows)).nodes, "depth", "n_convs") == [(0, 2), (1, 2), (2, 2)]
 
 
+def test_the_conversations_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    turns = table(spark, TURNS, [(key, turn, "user", "Hi.") for key in range(5) for turn in range(key)])
+    roster = table(spark, "conv_id long", [(key,) for key in range(5)])
+    report = trie_report(turns.mapInArrow(counting, turns.schema), roster)
+    assert tuples(report, "depth", "ends_sha256") == [(depth, sha256(str(depth))) for depth in range(5)]
+    assert seen.value == 10
+
+
 def test_the_sample_conversations(spark, sample):
     assert_as_plain(spark, stored_rows(sample, "conversations", "conv_id", "turn", "role", "text"), [])
 
