@@ -14,7 +14,17 @@ from linernotes.operators.relational import lookup, mentioned_in, union_all
 from linernotes.plans.albums.counts import rebuild_year_counts
 from linernotes.plans.ingest.ids import KEY_MAPS, last_id_bookmark, last_used_id
 from linernotes.plans.likes.events import note_last_event_id
-from linernotes.schemas import DELETE_REQUEST, ENTITIES, LIKE_ARCHIVE, STORED_TABLES, TRACKS, YEAR_COUNT, Entity, Table
+from linernotes.schemas import (
+    ARTIST_REDIRECT,
+    DELETE_REQUEST,
+    ENTITIES,
+    LIKE_ARCHIVE,
+    STORED_TABLES,
+    TRACKS,
+    YEAR_COUNT,
+    Entity,
+    Table,
+)
 from linernotes.session import concurrently, materialize
 from linernotes.sources.store import Snapshot, Store, days_of, open_tables, output_store
 
@@ -44,11 +54,14 @@ def check_table(tables: Snapshot, table: Table) -> None:
 
 
 def publish_snapshot(store: Store, source: Snapshot) -> Snapshot:
-    """Check the stored tables, then copy them into one new version that shares no file with `source`."""
+    """Check the stored tables, then copy them into one new version that shares no file with `source`.
+
+    The redirects of merged artists go along, so that a load into the copy does not split those artists again.
+    """
     draft = store.begin()
-    tables = primary_tables(source)
+    tables = [*primary_tables(source), *filter(source.has, [ARTIST_REDIRECT])]
     concurrently(store.spark, *(partial(check_table, source, table) for table in tables))
-    for outdated in (LIKE_ARCHIVE, *KEY_MAPS.values()):
+    for outdated in (LIKE_ARCHIVE, ARTIST_REDIRECT, *KEY_MAPS.values()):
         draft.folders.pop(outdated.name, None)
     concurrently(store.spark, *(partial(draft.replace, table, source.read(table)) for table in tables))
     draft.progress = dict(source.progress)

@@ -137,6 +137,14 @@ def test_duplicates_need_company_and_no_common_track_and_chain_up(spark, tmp_pat
     assert tuples(loaded.read(TRACK_ARTIST).where("track_id = 4")) == [(4, 1)]
 
 
+def test_a_snapshot_has_the_redirects_of_its_source_and_no_others(spark, tmp_path):
+    before = open_tables(spark, write_tables(tmp_path / "in", artist=[(1, "Marlow", "marlow")]))
+    merged, copy = Store(spark, str(tmp_path / "store"), before).begin(), Store(spark, str(tmp_path / "copy"))
+    merged.append(ARTIST_REDIRECT, frame(spark, ARTIST_REDIRECT, [(2, "marlaw", 1)]))
+    assert tuples(publish_snapshot(copy, merged.commit()).read(ARTIST_REDIRECT)) == [(2, "marlaw", 1)]
+    assert not publish_snapshot(copy, before).has(ARTIST_REDIRECT)
+
+
 def test_arranged_tables_keep_their_rows_in_ordered_blocks_of_which_a_lookup_reads_few(spark, sample, tmp_path):
     report = tuples(arrange_catalog_for_lookups(spark, sample, str(tmp_path)))
     after = open_tables(spark, str(tmp_path))
