@@ -18,13 +18,16 @@ def _strip_marks(lists: pa.Array) -> pa.Array:
     """Unicode normalisation, which Spark has no expression for."""
 
     def strip(name):
+        if name.isascii():
+            return name.lower()
         decomposed = unicodedata.normalize("NFD", unicodedata.normalize("NFKC", name).lower())
         letters = "".join(char for char in decomposed if unicodedata.category(char)[0] != "M")
         return unicodedata.normalize("NFC", letters)
 
-    stripped = {name: name and strip(name) for name in lists.flatten().unique().to_pylist()}
-    spellings = [names and [stripped[name] for name in names] for names in lists.to_pylist()]
-    return pa.array(spellings, pa.list_(pa.string()))
+    # Only the different names become Python objects; the rows stay in Arrow.
+    names = lists.values.dictionary_encode()
+    stripped = pa.array([strip(name) for name in names.dictionary.to_pylist()], pa.string())
+    return pa.ListArray.from_arrays(lists.offsets.to_numpy(), stripped.take(names.indices), mask=lists.is_null())
 
 
 def plain_spellings(names: Column) -> Column:

@@ -55,7 +55,9 @@ def enter_load(draft: Draft, load: str) -> None:
     """Turn the notes of a load's batches into its rows of `LOAD_LEDGER`, and drop them."""
     notes = _notes_of(load)
     ends = F.min_by("before", "batch_no").alias("before"), F.max_by("after", "batch_no").alias("after")
-    updated = _count_by_table(draft.read(notes).groupBy("table_name", "track_id").agg(*ends).where("before != after"))
+    key = ["table_name", "track_id"]
+    overwritten = mentioned_in(draft.read(notes), draft.read(notes).dropna(subset="before"), key)
+    updated = _count_by_table(overwritten.groupBy(*key).agg(*ends).where("before != after"))
     load_no = draft.progress[LAST_LOAD_NO] = draft.progress.get(LAST_LOAD_NO, 0) + 1
 
     def entry(table: Table) -> Column:
@@ -78,16 +80,20 @@ def _bookmark(load: str, counted: str) -> str:
 
 
 def _overwrites(draft: Draft, table: Table) -> DataFrame:
-    """The rows that the draft has just written, with their digests. `before` is null for a new row."""
+    """The rows that the draft has just written. `before` is null for a new row.
+
+    Only a patch can overwrite, so other rows are neither looked up nor digested.
+    """
     # Adding zero turns -0.0 into 0.0, which a load does not tell apart either.
     fields = ((F.col("content")[name], table.columns[name]) for name in FED_COLUMNS[table])
     values = (value + 0 if kind == "double" else value for value, kind in fields)
     digest = F.sha2(F.to_json(F.struct(*values)), 256)
-    written = draft.written(table)
-    before = mentioned_in(held_content(draft.base, table, written), written, "track_id")
-    after = held_content(draft.latest_writes(), table, written).select("track_id", digest.alias("after"))
+    patches = draft.latest_writes(patch=True)
+    patched, added = patches.read(table), draft.latest_writes(patch=False).read(table).select("track_id")
+    before = mentioned_in(held_content(draft.base, table, patched), patched, "track_id")
+    after = held_content(patches, table, patched).select("track_id", digest.alias("after"))
     both = after.join(before.select("track_id", digest.alias("before")), "track_id", "left")
-    return both.withColumn("table_name", F.lit(table.name))
+    return both.unionByName(added, allowMissingColumns=True).withColumn("table_name", F.lit(table.name))
 
 
 def _totals(stored: Snapshot) -> dict[str, int]:

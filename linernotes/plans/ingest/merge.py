@@ -18,7 +18,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linernotes.operators.relational import last_per_key, lookup
+from linernotes.operators.relational import last_per_key, lookup, mentioned_in
 from linernotes.plans.feed.records import credits_of
 from linernotes.plans.feed.staging import AUDIO_VALUES, QUARANTINE, TRACK_VALUES
 from linernotes.plans.ingest.ids import KEY_MAPS, assign_ids, build_key_map, has_key_map, last_used_id, note_new_ids
@@ -84,12 +84,14 @@ class FeedMerge:
         self._steps = [stepwise] if stepwise else []
         self._records = records.withColumn("position", F.col("line_no") if position is None else position)
         self._stored = stored
+        self._used_ids: dict[Entity, int] = {}
         self._now = F.lit(datetime.now(timezone.utc))
         self._asked_for, self.tables = tables, _with_parents(tables)
         entities = [entity for entity in ENTITIES if entity.table in self.tables]
 
         def assign(entity: Entity):
-            return assign_ids(self._records, stored, entity, last_used_id(stored, entity))
+            self._used_ids[entity] = last_used_id(stored, entity)
+            return assign_ids(self._records, stored, entity, self._used_ids[entity])
 
         self._ids = dict(zip(entities, concurrently(stored.spark, *(partial(assign, e) for e in entities))))
 
@@ -107,8 +109,8 @@ class FeedMerge:
         if table is TRACK_ARTIST:
             return self._links(table, TRACKS)
         if table is TRACK:
-            latest = self._latest(self._records, *TRACK_VALUES, "album_key")
-            tracks = self._compared(table, lookup(latest, self.key_ids(ALBUMS), "album_key", "left"), "created_at")
+            records = lookup(self._records, self.key_ids(ALBUMS), "album_key", "left")
+            tracks = self._compared(table, self._latest(records, *FED_COLUMNS[TRACK]), "created_at")
             return tracks.withColumn("created_at", F.coalesce("created_at", self._now))
         if table is AUDIO_FEATURE:
             return self._compared(table, self._latest(self._records, *AUDIO_VALUES))
@@ -125,9 +127,12 @@ class FeedMerge:
         """Write the inserted and updated rows; the others stay in the files they are in."""
 
         def write_changes(table: Table) -> None:
-            write = draft.upsert if table in OVERWRITTEN_TABLES else draft.append
             outcomes = [INSERTED, UPDATED] if table in self._asked_for else [INSERTED]
-            write(table, self.offered(table).where(F.col("outcome").isin(outcomes)))
+            changes = self.offered(table).where(F.col("outcome").isin(outcomes))
+            if table in OVERWRITTEN_TABLES:
+                draft.upsert(table, changes, fresh=F.col(TRACKS.id) > self._used_ids[TRACKS])
+            else:
+                draft.append(table, changes)
 
         writes = (partial(write_changes, table) for table in self.tables)
         concurrently(draft.spark, *writes, partial(self.note_ids, draft))
@@ -149,13 +154,14 @@ class FeedMerge:
     def _links(self, table: Table, owner: Entity) -> DataFrame:
         key = owner.natural_key
         credits = credits_of(self._records.dropna(subset=key), key, "position")
-        first = F.min("position").alias("position")
-        pairs = credits.groupBy(key, "name_key").agg(F.count("*").alias("mentions"), first)
-        links = lookup(lookup(pairs, self.key_ids(owner), key), self.key_ids(ARTISTS), "name_key")
-        if self._stored.has(ARTIST_REDIRECT):
-            # Several keys can then lead to one artist.
-            name_key = F.min_by("name_key", F.struct("position", "name_key")).alias("name_key")
-            links = links.groupBy(*table.key, key).agg(F.sum("mentions").alias("mentions"), first, name_key)
+        pairs = lookup(lookup(credits, self.key_ids(owner), key), self.key_ids(ARTISTS), "name_key")
+        # Grouped by ids alone, so a write leaves the long keys behind. Several keys can lead to one merged artist.
+        links = pairs.groupBy(*table.key).agg(
+            F.count("*").alias("mentions"),
+            F.min("position").alias("position"),
+            F.min(key).alias(key),
+            F.min_by("name_key", F.struct("position", "name_key")).alias("name_key"),
+        )
         owners = self.key_ids(owner, known_only=True)
         held = lookup(self._stored.read_for(table, links), owners, owner.id, "left_semi")
         compared = links.join(held.distinct().withColumn("outcome", F.lit(UNCHANGED)), list(table.key), "left")
@@ -166,10 +172,14 @@ class FeedMerge:
         return last_per_key(records.select(*key, "position", *values), key, "position", F.count("*").alias("mentions"))
 
     def _compared(self, table: Table, latest: DataFrame, *kept: str) -> DataFrame:
-        """The stored rows are brought to the feed's rows, so the feed's values are shuffled only once."""
+        """Short rows meet by id. Stored digests are brought to the feed's texts, so those are shuffled only once."""
         known = self.key_ids(TRACKS, known_only=True)
-        held = held_content(self._stored, table, known, *kept).join(known, "track_id").drop("track_id")
-        compared = latest.join(self.key_ids(TRACKS), "track_hash").join(held, "track_hash", "left")
+        held = held_content(self._stored, table, known, *kept)
+        compared = latest.join(self.key_ids(TRACKS), "track_hash")
+        if table.digested:
+            compared = compared.join(held.join(known, "track_id").drop("track_id"), "track_hash", "left")
+        else:
+            compared = compared.join(mentioned_in(held, known, "track_id"), "track_id", "left")
         compared = compared.withColumnRenamed("content", "before").withColumn("after", _content(table))
         if self._steps:
             earlier = F.lag("after").over(Window.partitionBy("track_hash").orderBy(*self._steps))

@@ -188,3 +188,13 @@ def test_stored_rows_keep_their_ids_and_dangling_rows_attach_to_nothing(spark, o
     assert published.rows_written[TRACK.name] == 5
     new = wide_tracks(published).where("title LIKE 'New %'")
     assert tuples(new, "artist_names", "lyrics", "tempo") == [(None, None, None)] * 4
+
+
+def test_batches_patch_only_the_rows_they_overwrite_and_rewrite_no_others(store, tmp_path):
+    lines = [line(f"Song {number}", text="a") for number in range(40)] + [line("Song 0", Genre="folk", text="b")]
+    (tmp_path / "feed").write_text("\n".join(lines), encoding="utf-8")
+    published = load_files_in_batches(store, str(tmp_path / "feed"), batches=2)
+    for name in ("track", "track_lyrics"):
+        assert [folder.rows for folder in published.folders[name] if folder.patch] == [1]
+        assert published.folders[name][0] == store.snapshot(1).folders[name][0]
+        assert (1, name, 40, 0, 40) in tuples(published.read(LOAD_LEDGER))

@@ -7,7 +7,10 @@ import pytest
 from linernotes.plans.albums.rankings import top_artists_per_year
 from linernotes.plans.catalog.tracks import wide_tracks
 from linernotes.plans.feed.records import decode_track_feed, split_artist_credits
+from linernotes.plans.feed.staging import stage_table
+from linernotes.plans.ingest.merge import FeedMerge
 from linernotes.plans.likes.charts import likes_in_recent_windows
+from linernotes.schemas import AUDIO_FEATURE, TRACK, TRACK_ARTIST, TRACK_FEED
 from linernotes.sources.store import open_tables
 from tests.support import executed_plan
 
@@ -40,3 +43,11 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, odd):
 def test_lyrics_are_not_shuffled_for_their_length(spark, odd):
     plan = executed_plan(wide_tracks(open_tables(spark, odd)).select("track_id", "lyrics_chars"))
     assert re.search(r"Exchange .*\n.* Project \[track_id#\d+L, length\(lyrics", plan)
+
+
+def test_a_merge_shuffles_by_track_hash_only_to_find_the_ids(spark, odd):
+    stored = open_tables(spark, odd)
+    merge = FeedMerge(stage_table(stored.read(TRACK_FEED)).records, stored)
+    for table in (TRACK, AUDIO_FEATURE, TRACK_ARTIST):
+        plan = executed_plan(merge.offered(table).select(*table.columns, "outcome"))
+        assert len(re.findall(r"Exchange hashpartitioning\(.*track_hash", plan)) == 2, table.name

@@ -176,3 +176,14 @@ def test_a_workspace_removes_its_own_tables_and_no_others(spark):
         inner_file = inner.inputFiles()[0]
     assert not Files(spark, inner_file).exists(inner_file)
     assert earlier.count() == materialize(spark.range(3), "later").count() == 3
+
+
+def test_fresh_keys_stay_out_of_the_patch_and_later_patches_still_reach_them(store):
+    publish(store, "append", [(f"a{number}", number) for number in range(2000)])
+    second = publish(store, "upsert", [("a0", -1), ("x", 1), ("y", 2)], fresh=F.col("name") >= "x")
+    assert [(folder.patch, folder.rows) for folder in second.folders["score"]] == [(False, 2000), (True, 1), (False, 2)]
+    assert (second.rows_written, second.read(SCORE).count()) == ({"score": 3}, 2002)
+    removed = frame(store.spark, SCORE, [("y", None)])
+    third = publish(store, "upsert", [("x", 3), ("z", 4)], removed=removed, fresh=F.col("name") >= "z")
+    assert tuples(third.read(SCORE).where("name = 'a0' OR name >= 'x'")) == [("a0", -1), ("x", 3), ("z", 4)]
+    assert store.unused_folders(keep_versions=1) == []
