@@ -15,7 +15,7 @@ from dataclasses import replace
 from functools import partial, reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linernotes.operators.ordering import number_rows
@@ -25,7 +25,7 @@ from linernotes.plans.audits.constraints import MAX_CHARS
 from linernotes.plans.catalog.upkeep import SchemaViolation
 from linernotes.plans.ingest.loads import load_table
 from linernotes.schemas import ALBUM, ALBUM_ARTIST, ENTITIES, STORED_TABLES, TRACK_FEED, YEAR_COUNT, Entity, Table
-from linernotes.session import concurrently, materialize, scratch_path, workspace
+from linernotes.session import concurrently, materialize, materialize_and_measure, scratch_path, workspace
 from linernotes.sources import delimited
 from linernotes.sources.files import Files
 from linernotes.sources.store import Snapshot, open_tables, output_store
@@ -42,6 +42,8 @@ LOAD_FILE = Table(
     key=("load_no",),
 )
 _FIGURES = ("unfit_rows", "orphaned_rows", "exported_rows", "null_values", "text_chars")
+# So many missing ids take about 40 MB on an executor. More are joined by a shuffle.
+MAX_BROADCAST_IDS = 500_000
 
 
 def export_load_files(tables: Snapshot, folder: str) -> DataFrame:
@@ -60,7 +62,7 @@ def export_load_files(tables: Snapshot, folder: str) -> DataFrame:
             _write_tables(tables, pending)
             outlines = concurrently(spark, *(partial(_outline, spark, pending, table) for table in LOAD_ORDER))
             outlines = dict(zip((table.name for table in LOAD_ORDER), outlines))
-            concurrently(spark, partial(_verify, outlines), partial(_write_lists, spark, pending, outlines))
+            concurrently(spark, *(partial(step, spark, pending, outlines) for step in (_verify, _write_lists)))
 
     files.create_folder(files.root, fill)
     return spark.read.parquet(f"{files.root}/summary")
@@ -85,32 +87,51 @@ def export_database_load_files(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def _write_tables(tables: Snapshot, folder: str) -> None:
+    """Only ids are shuffled to check the references, and only refused rows are sorted into their folders."""
+
     def fit_ids(entity: Entity) -> DataFrame:
         fit = tables.read(entity.table).where(_flaw(entity.table).isNull())
         return materialize(fit.select(entity.id, F.lit(True).alias("_exported")), "parents")
 
-    def write(table: Table, rows: DataFrame) -> None:
-        rows = rows.withColumns({"_flaw": _flaw(table), "_lack": F.lit(None).cast("string")})
+    def missing_ids(rows: DataFrame, entity: Entity) -> DataFrame:
+        used = lookup(rows.select(entity.id).distinct(), parents[entity], entity.id, "left")
+        missing = used.where(F.isnull("_exported")).select(entity.id, F.lit(True).alias("_missing"))
+        missing, count = materialize_and_measure(missing, "missing", F.count("*"))
+        return F.broadcast(missing) if count <= MAX_BROADCAST_IDS else missing
+
+    def write(table: Table, content: DataFrame) -> None:
+        rows = content.withColumns({"_flaw": _flaw(table), "_lack": F.lit(None).cast("string")})
         for entity in _parents(table):
-            rows = lookup(rows, parents[entity], entity.id, "left")
+            rows = lookup(rows, missing_ids(content, entity), entity.id, "left")
             if entity.id in (*table.key, *table.required):
-                rows = rows.withColumn("_lack", F.coalesce("_lack", F.when(F.isnull("_exported"), f"no {entity.name}")))
+                rows = rows.withColumn("_lack", F.coalesce("_lack", F.when(F.col("_missing"), f"no {entity.name}")))
             else:
-                rows = rows.withColumn(entity.id, F.when(F.col("_exported"), F.col(entity.id)))
-            rows = rows.drop("_exported")
-        kind = F.when(F.isnotnull("_flaw"), UNFIT).when(F.isnotnull("_lack"), ORPHANED).otherwise(EXPORTED)
-        line = F.concat_ws("\t", delimited.as_line(table), F.coalesce("_flaw", "_lack"))
-        rows.select(kind.alias("rows"), line).write.partitionBy("rows").text(f"{folder}/{table.name}", lineSep="\n")
-
-    def content(table: Table) -> DataFrame:
-        is_link = set(table.key) == set(table.columns)
-        return tables.read(table).distinct() if is_link else tables.read(table)
+                rows = rows.withColumn(entity.id, F.when(F.isnull("_missing"), F.col(entity.id)))
+            rows = rows.drop("_missing")
+        _write_rows(rows, table, f"{folder}/{table.name}")
 
     spark = tables.spark
     parents = dict(zip(ENTITIES, concurrently(spark, *(partial(fit_ids, entity) for entity in ENTITIES))))
-    concurrently(spark, *(partial(write, table, content(stored)) for table, stored in zip(LOAD_ORDER, STORED_TABLES)))
+    contents = zip(LOAD_ORDER, map(tables.read, STORED_TABLES))
+    concurrently(spark, *(partial(write, table, content) for table, content in contents))
     albums = read_load_files(spark, folder, _ALBUM).withColumn("release_year", F.year("release_date"))
-    write(YEAR_COUNT, count_by_year(read_load_files(spark, folder, ALBUM_ARTIST), albums))
+    write(YEAR_COUNT, materialize(count_by_year(read_load_files(spark, folder, ALBUM_ARTIST), albums), "counts"))
+
+
+def _write_rows(rows: DataFrame, table: Table, folder: str) -> None:
+    """A partitioned write sorts all its lines, so the exported ones go straight to their folder."""
+
+    def once(chosen: DataFrame) -> DataFrame:
+        is_link = set(table.key) == set(table.columns)
+        return chosen.distinct() if is_link else chosen
+
+    reason, line, seen = F.coalesce("_flaw", "_lack"), delimited.as_line(table), Observation()
+    exported = once(rows).observe(seen, F.count(reason).alias("refused")).where(reason.isNull())
+    exported.select(line).write.text(f"{folder}/rows={EXPORTED}", lineSep="\n")
+    if seen.get["refused"]:
+        kind = F.when(F.isnotnull("_flaw"), UNFIT).otherwise(ORPHANED)
+        refused = once(rows.where(reason.isNotNull())).select(kind.alias("rows"), F.concat_ws("\t", line, reason))
+        refused.write.mode("append").partitionBy("rows").text(folder, lineSep="\n")
 
 
 def _flaw(table: Table) -> Column:
@@ -132,34 +153,53 @@ def _unique_keys(table: Table) -> list[tuple[str, ...]]:
 
 
 def _outline(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """What the checks and lists need of each exported row, so that the files are read back only once."""
+    """What the checks and lists need of each exported row, so that sound files are read back only once.
+
+    A text key is kept as its hash.
+    """
     texts = [name for name, kind in table.columns.items() if kind == "string"]
     chars = reduce(add, (F.zeroifnull(F.length(name)) for name in texts), F.lit(0).cast("bigint"))
     nulls = reduce(add, (F.isnull(name).cast("bigint") for name in table.columns))
     keys = sorted({name for key in _unique_keys(table) for name in key} | {entity.id for entity in _parents(table)})
     measures = nulls.alias("null_values"), chars.alias("text_chars")
-    return materialize(read_load_files(spark, folder, table).select(*keys, "file_name", *measures), "outline")
+    hashed = (F.xxhash64(name).alias(name) if name in texts else name for name in keys)
+    return materialize(read_load_files(spark, folder, table).select(*hashed, "file_name", *measures), "outline")
+
+
+def _verify(spark: SparkSession, folder: str, outlines: dict[str, DataFrame]) -> None:
+    def repeats(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
+        return rows.groupBy(*key).count().where("count > 1")
 
+    def is_confirmed(fault: str) -> bool:
+        """Different texts can share a hash, so the files have the last word on a repeat."""
+        if fault not in keys:
+            return True
+        table, key = keys[fault]
+        return not repeats(read_load_files(spark, folder, table), key).isEmpty()
 
-def _verify(outlines: dict[str, DataFrame]) -> None:
-    faults = {}
+    faults, keys = {}, {}
     for table in LOAD_ORDER:
         rows = outlines[table.name]
         for key in _unique_keys(table):
-            faults[f"{table.name} repeats {'/'.join(key)}"] = rows.groupBy(*key).count().where("count > 1")
+            fault = f"{table.name} repeats {'/'.join(key)}"
+            faults[fault], keys[fault] = repeats(rows, key), (table, key)
         for entity in _parents(table):
             # An outer join is not moved ahead of the reduction to ids.
             used = rows.select(entity.id).dropna().distinct().join(outlines[entity.name], entity.id, "left")
             faults[f"{table.name} has a dangling {entity.id}"] = used.where(F.isnull("file_name"))
     found = union_all(rows.select(F.lit(fault).alias("fault")) for fault, rows in faults.items()).distinct().collect()
-    if found:
-        raise SchemaViolation("; ".join(sorted(row.fault for row in found)))
+    if confirmed := sorted(row.fault for row in found if is_confirmed(row.fault)):
+        raise SchemaViolation("; ".join(confirmed))
 
 
 def _write_lists(spark: SparkSession, folder: str, outlines: dict[str, DataFrame]) -> None:
     def figures(rank: int, table: Table) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("null_values", "text_chars"))
         rows = outlines[table.name].groupBy("file_name").agg(F.count("*").alias("exported_rows"), *sums)
+        # The first task of a write leaves a file even if it has no rows.
+        names = F.lit("/".join(Files(spark, folder).names(f"{folder}/{table.name}/rows={EXPORTED}")))
+        files = spark.range(0, 1, 1, 1).select(F.explode(F.split(names, "/")).alias("file_name"))
+        rows = files.where(F.col("file_name").startswith("part-")).join(rows, "file_name", "left").fillna(0)
         for kind in (UNFIT, ORPHANED):
             refused = read_load_files(spark, folder, table, kind).agg(F.count("*").alias(f"{kind}_rows"))
             rows = rows.unionByName(refused, allowMissingColumns=True)

@@ -14,10 +14,14 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Reading:
-    """The rows and bytes that all tasks took out of files, and each planned scan's location and columns."""
+    """The rows and bytes that all tasks took out of files, and each planned scan's location and columns.
+
+    `shuffled` counts the bytes that they wrote to shuffles.
+    """
 
     rows: int = 0
     bytes: int = 0
+    shuffled: int = 0
     scans: set[tuple[str, str]] = field(default_factory=set)
 
     def add_plan(self, node: dict) -> None:
@@ -52,3 +56,4 @@ def measured(spark: SparkSession, scratch: Path) -> Iterator[Reading]:
         elif "Task Metrics" in event:
             reading.rows += event["Task Metrics"]["Input Metrics"]["Records Read"]
             reading.bytes += event["Task Metrics"]["Input Metrics"]["Bytes Read"]
+            reading.shuffled += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]

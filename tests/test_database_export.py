@@ -1,9 +1,11 @@
 """Bulk-load files. Names and deliberately awkward texts are made up for the tests."""
 
 import math
+import random
 from datetime import date, datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from linernotes.plans.catalog.database_export import (
     LOAD_FILE,
@@ -14,9 +16,10 @@ from linernotes.plans.catalog.database_export import (
     read_load_files,
 )
 from linernotes.plans.catalog.upkeep import SchemaViolation
-from linernotes.schemas import ARTIST, AUDIO_FEATURE, TRACK, TRACK_ARTIST, YEAR_COUNT, Table
+from linernotes.schemas import ARTIST, AUDIO_FEATURE, TRACK, TRACK_ARTIST, TRACK_LYRICS, YEAR_COUNT, Table
 from linernotes.sources import delimited
 from linernotes.sources.store import open_tables
+from tests.event_log import measured
 from tests.support import frame, tuples, write_tables
 
 KINDS = {"id": "bigint", "text": "string", "float": "double", "flag": "boolean", "day": "date", "moment": "timestamp"}
@@ -85,3 +88,22 @@ def test_nothing_is_published_if_a_unique_key_repeats(spark, tmp_path):
     with pytest.raises(SchemaViolation, match="artist repeats name_key"):
         export_load_files(tables, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
+
+
+def test_texts_are_not_shuffled_to_find_their_parents(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lyrics = [(number, random.Random(number).randbytes(5000).hex()) for number in range(201)]
+    tracks = [(number, f"h{number}", "", *[None] * 4, False) for number in range(200)]
+    tables = open_tables(spark, write_tables(tmp_path / "in", track=tracks, track_lyrics=lyrics))
+    with measured(spark, tmp_path) as reading:
+        export_load_files(tables, f"{tmp_path}/out")
+    assert tuples(read_load_files(spark, f"{tmp_path}/out", TRACK_LYRICS), "track_id", "lyrics") == lyrics[:200]
+    orphans = read_load_files(spark, f"{tmp_path}/out", TRACK_LYRICS, ORPHANED)
+    assert tuples(orphans, "track_id", "lyrics", "reason") == [(*lyrics[200], "no track")]
+    assert reading.shuffled < sum(len(text) for _, text in lyrics) / 4
+
+
+def test_different_keys_with_one_hash_are_no_repeat(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    tables = open_tables(spark, write_tables(tmp_path / "in", artist=[(1, "Ada", "ada"), (2, "Eve", "eve")]))
+    assert ("artist", 0, 0, 2, 0, 12) in tuples(export_load_files(tables, str(tmp_path / "out")))
