@@ -18,6 +18,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linernotes.functions.text import ascii_lower
 from linernotes.operators.relational import last_per_key, lookup, mentioned_in
 from linernotes.plans.feed.records import credits_of
 from linernotes.plans.feed.staging import AUDIO_VALUES, QUARANTINE, TRACK_VALUES
@@ -154,7 +155,7 @@ class FeedMerge:
     def _links(self, table: Table, owner: Entity) -> DataFrame:
         key = owner.natural_key
         credits = credits_of(self._records.dropna(subset=key), key, "position")
-        pairs = lookup(lookup(credits, self.key_ids(owner), key), self.key_ids(ARTISTS), "name_key")
+        pairs = lookup(lookup(_packed(credits), _packed(self.key_ids(owner)), key), self.key_ids(ARTISTS), "name_key")
         # Grouped by ids alone, so a write leaves the long keys behind. Several keys can lead to one merged artist.
         links = pairs.groupBy(*table.key).agg(
             F.count("*").alias("mentions"),
@@ -165,17 +166,18 @@ class FeedMerge:
         owners = self.key_ids(owner, known_only=True)
         held = lookup(self._stored.read_for(table, links), owners, owner.id, "left_semi")
         compared = links.join(held.distinct().withColumn("outcome", F.lit(UNCHANGED)), list(table.key), "left")
-        return compared.fillna({"outcome": INSERTED})
+        return _unpacked(compared).fillna({"outcome": INSERTED})
 
     def _latest(self, records: DataFrame, *values: str) -> DataFrame:
         key = ["track_hash", *self._steps]
-        return last_per_key(records.select(*key, "position", *values), key, "position", F.count("*").alias("mentions"))
+        rows = _packed(records.select(*key, "position", *values))
+        return last_per_key(rows, key, "position", F.count("*").alias("mentions"))
 
     def _compared(self, table: Table, latest: DataFrame, *kept: str) -> DataFrame:
         """Short rows meet by id. Stored digests are brought to the feed's texts, so those are shuffled only once."""
-        known = self.key_ids(TRACKS, known_only=True)
+        known = _packed(self.key_ids(TRACKS, known_only=True))
         held = held_content(self._stored, table, known, *kept)
-        compared = latest.join(self.key_ids(TRACKS), "track_hash")
+        compared = latest.join(_packed(self.key_ids(TRACKS)), "track_hash")
         if table.digested:
             compared = compared.join(held.join(known, "track_id").drop("track_id"), "track_hash", "left")
         else:
@@ -186,7 +188,7 @@ class FeedMerge:
             compared = compared.withColumn("before", F.coalesce(earlier, "before"))
         same = F.col("before").eqNullSafe(F.col("after"))
         outcome = F.when(F.isnull("before"), INSERTED).when(same, UNCHANGED).otherwise(UPDATED)
-        return compared.withColumn("outcome", outcome)
+        return _unpacked(compared).withColumn("outcome", outcome)
 
 
 def held_content(stored: Snapshot, table: Table, tracks: DataFrame, *kept: str) -> DataFrame:
@@ -195,6 +197,15 @@ def held_content(stored: Snapshot, table: Table, tracks: DataFrame, *kept: str)
     return rows.select("track_id", _content(table).alias("content"), *kept)
 
 
+def _packed(rows: DataFrame) -> DataFrame:
+    """A feed's `track_hash`, if any, as bytes. As text it is twice as long, and a shuffle hardly compresses it."""
+    return rows.withColumn("track_hash", F.unhex("track_hash")) if "track_hash" in rows.columns else rows
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("track_hash", ascii_lower(F.hex("track_hash"))) if "track_hash" in rows.columns else rows
+
+
 def _content(table: Table) -> Column:
     return F.struct(*(F.col(SHA256 if name == table.digested else name).alias(name) for name in FED_COLUMNS[table]))
 

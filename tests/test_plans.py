@@ -12,7 +12,7 @@ from linernotes.plans.ingest.merge import FeedMerge
 from linernotes.plans.likes.charts import likes_in_recent_windows
 from linernotes.schemas import AUDIO_FEATURE, TRACK, TRACK_ARTIST, TRACK_FEED
 from linernotes.sources.store import open_tables
-from tests.support import executed_plan
+from tests.support import executed_plan, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -51,3 +51,11 @@ def test_a_merge_shuffles_by_track_hash_only_to_find_the_ids(spark, odd):
     for table in (TRACK, AUDIO_FEATURE, TRACK_ARTIST):
         plan = executed_plan(merge.offered(table).select(*table.columns, "outcome"))
         assert len(re.findall(r"Exchange hashpartitioning\(.*track_hash", plan)) == 2, table.name
+
+
+def test_a_merge_shuffles_track_hashes_as_bytes_and_offers_them_as_text(spark, odd):
+    stored = open_tables(spark, odd)
+    records = stage_table(stored.read(TRACK_FEED)).records
+    offered = FeedMerge(records, stored).offered(AUDIO_FEATURE)
+    assert executed_plan(offered).count("unhex(track_hash") >= 2
+    assert tuples(offered, "track_hash") == tuples(records.select("track_hash").distinct())
