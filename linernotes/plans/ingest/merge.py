@@ -42,7 +42,7 @@ from linernotes.schemas import (
     Table,
 )
 from linernotes.session import concurrently
-from linernotes.sources.store import SHA256, Draft, Snapshot, digest
+from linernotes.sources.store import FRESH, SHA256, Draft, Snapshot, digest
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
@@ -131,7 +131,7 @@ class FeedMerge:
             outcomes = [INSERTED, UPDATED] if table in self._asked_for else [INSERTED]
             changes = self.offered(table).where(F.col("outcome").isin(outcomes))
             if table in OVERWRITTEN_TABLES:
-                draft.upsert(table, changes, fresh=F.col(TRACKS.id) > self._used_ids[TRACKS])
+                draft.upsert(table, changes.withColumn(FRESH, F.col(TRACKS.id) > self._used_ids[TRACKS]))
             else:
                 draft.append(table, changes)
 

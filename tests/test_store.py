@@ -11,7 +11,7 @@ from linernotes.plans.catalog.upkeep import compact_tables
 from linernotes.schemas import ALBUM_ARTIST, LIKE_EVENT, TRACK, Table
 from linernotes.session import concurrently, materialize, scratch_path, workspace
 from linernotes.sources.files import Files
-from linernotes.sources.store import MAX_FOLDERS, PublishConflict, Store, open_tables
+from linernotes.sources.store import FRESH, MAX_FOLDERS, PublishConflict, Store, open_tables
 from tests.support import at, frame, scanned_files, scanned_rows, tuples, write_table
 
 SCORE = Table("score", {"name": "string", "points": "int"}, key=("name",))
@@ -179,11 +179,16 @@ def test_a_workspace_removes_its_own_tables_and_no_others(spark):
 
 
 def test_fresh_keys_stay_out_of_the_patch_and_later_patches_still_reach_them(store):
+    def upsert(rows, fresh, removed=None):
+        draft = store.begin()
+        draft.upsert(SCORE, frame(store.spark, SCORE, rows).withColumn(FRESH, fresh), removed)
+        return draft.commit()
+
     publish(store, "append", [(f"a{number}", number) for number in range(2000)])
-    second = publish(store, "upsert", [("a0", -1), ("x", 1), ("y", 2)], fresh=F.col("name") >= "x")
+    second = upsert([("a0", -1), ("x", 1), ("y", 2)], fresh=F.col("name") >= "x")
     assert [(folder.patch, folder.rows) for folder in second.folders["score"]] == [(False, 2000), (True, 1), (False, 2)]
     assert (second.rows_written, second.read(SCORE).count()) == ({"score": 3}, 2002)
     removed = frame(store.spark, SCORE, [("y", None)])
-    third = publish(store, "upsert", [("x", 3), ("z", 4)], removed=removed, fresh=F.col("name") >= "z")
+    third = upsert([("x", 3), ("z", 4)], removed=removed, fresh=F.col("name") >= "z")
     assert tuples(third.read(SCORE).where("name = 'a0' OR name >= 'x'")) == [("a0", -1), ("x", 3), ("z", 4)]
     assert store.unused_folders(keep_versions=1) == []
