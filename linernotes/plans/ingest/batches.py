@@ -17,11 +17,11 @@ from linernotes.operators.relational import content_digest
 from linernotes.plans.albums.counts import rebuild_year_counts
 from linernotes.plans.feed.records import read_feed
 from linernotes.plans.feed.staging import FEED_BOOKMARKS, StagedFeed, stage_files, stage_table
-from linernotes.plans.ingest.ledger import LAST_LOAD_NO, LOAD_LEDGER, enter_load, note_batch
+from linernotes.plans.ingest.ledger import LAST_LOAD_NO, LOAD_LEDGER, NotingDraft, enter_load, note_batch
 from linernotes.plans.ingest.loads import merge_feed
 from linernotes.plans.ingest.merge import prepare_catalog
 from linernotes.schemas import ARTIST, TRACK_FEED, YEAR_COUNT
-from linernotes.session import concurrently, workspace
+from linernotes.session import concurrently, materialize, workspace
 from linernotes.sources import ndjson
 from linernotes.sources.store import DELIVERIES, Draft, Snapshot, Store, files_digest, open_tables, output_store
 
@@ -44,7 +44,7 @@ def batch_drafts(
         lines = lines.where(F.col(place) > loaded_through)
 
     def write(part: DataFrame) -> Draft:
-        draft = store.begin()
+        draft = NotingDraft(store, store.snapshot()) if ledger else store.begin()
         with workspace(store.spark):
             feed = stage(part)
             prepare_catalog(draft, feed.records)
@@ -79,7 +79,8 @@ def load_files_in_batches(store: Store, feed_path: str, batches: int = 2) -> Sna
         feed = stage_files(read, numbering)
         lines = feed.lines.withColumn("place", F.col("line_no") - feed.after_line_no)
         digest = content_digest(lines.select("place", "line_hash"))
-        for draft in batch_drafts(store, lines, digest, batches, StagedFeed, "place", ledger=True):
+        stage = _set_apart if batches > 1 else StagedFeed
+        for draft in batch_drafts(store, lines, digest, batches, stage, "place", ledger=True):
             if LOAD_LEDGER.name in draft.rows_written:
                 draft.progress |= {name: numbering.progress[name] for name in FEED_BOOKMARKS}
             draft.commit()
@@ -115,3 +116,8 @@ def ingest_successive_feeds(spark: SparkSession, data_dir: str, output_dir: str
     for name in ("earlier", "later", "earlier")[loads - loads_before :]:
         load_files_in_batches(store, f"{folder}/{name}")
     return store.snapshot().read(LOAD_LEDGER).where(F.col("load_no") > loads_before)
+
+
+def _set_apart(batch: DataFrame) -> StagedFeed:
+    """Line numbers come from a join, so no scan can filter by them: each pass of a merge would read the whole feed."""
+    return StagedFeed(materialize(batch.drop("place", "line_hash"), "batch"))

@@ -8,15 +8,16 @@ ledger costs what the load changed, and neither batch borders nor a stop can alt
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linernotes.operators.relational import mentioned_in, union_all
 from linernotes.plans.feed.staging import QUARANTINE
-from linernotes.plans.ingest.merge import FED_COLUMNS, OVERWRITTEN_TABLES, held_content
+from linernotes.plans.ingest.merge import FED_COLUMNS, OVERWRITTEN_TABLES
 from linernotes.schemas import CATALOG_TABLES, Table
-from linernotes.sources.store import Draft, Snapshot
+from linernotes.sources.store import SHA256, Draft, Snapshot
 
 log = logging.getLogger(__name__)
 
@@ -36,14 +37,29 @@ LOAD_LEDGER = Table(
 _COUNTED = (*CATALOG_TABLES, QUARANTINE)
 
 
-def note_batch(draft: Draft, load: str) -> None:
+class NotingDraft(Draft):
+    """A draft whose patches keep the content `before`, so that the rows a merge overwrote need no second lookup.
+
+    Readers of the tables do not see that column, and compaction drops it.
+    """
+
+    def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        super().upsert(_with_before(table), rows, removed)
+
+    def compact(self, table: Table) -> None:
+        super().compact(replace(table, columns={n: kind for n, kind in table.columns.items() if n != "before"}))
+
+
+def note_batch(draft: NotingDraft, load: str) -> None:
     """Note what the draft has just merged, as a batch of the named load."""
     notes, batch_no = _notes_of(load), draft.progress.get(_bookmark(load, "batches"), 0) + 1
     changes = union_all(_overwrites(draft, table) for table in OVERWRITTEN_TABLES)
-    draft.append(notes, changes.withColumn("batch_no", F.lit(batch_no)))
+    seen, is_update = Observation(), F.col("before").isNotNull()
+    updates = (F.count_if(is_update & (F.col("table_name") == t.name)).alias(t.name) for t in OVERWRITTEN_TABLES)
+    draft.append(notes, changes.observe(seen, *updates).withColumn("batch_no", F.lit(batch_no)))
     draft.progress[_bookmark(load, "batches")] = batch_no
 
-    updated = _count_by_table(draft.written(notes).dropna(subset="before"))
+    updated = seen.get
     inserted = {table.name: draft.rows_written[table.name] - updated.get(table.name, 0) for table in _COUNTED}
     for name, total in _totals(draft.base).items():
         draft.totals[name] = total + inserted[name]
@@ -79,20 +95,27 @@ def _bookmark(load: str, counted: str) -> str:
     return f"loaded_{counted}:{load}"
 
 
-def _overwrites(draft: Draft, table: Table) -> DataFrame:
+def _with_before(table: Table, **further_columns: str) -> Table:
+    content = ", ".join(f"{name}: {table.columns[name]}" for name in FED_COLUMNS[table])
+    return replace(table, columns={**table.columns, "before": f"struct<{content}>", **further_columns})
+
+
+def _overwrites(draft: NotingDraft, table: Table) -> DataFrame:
     """The rows that the draft has just written. `before` is null for a new row.
 
-    Only a patch can overwrite, so other rows are neither looked up nor digested.
+    Only a patch can overwrite, so other rows are not digested.
     """
-    # Adding zero turns -0.0 into 0.0, which a load does not tell apart either.
-    fields = ((F.col("content")[name], table.columns[name]) for name in FED_COLUMNS[table])
-    values = (value + 0 if kind == "double" else value for value, kind in fields)
-    digest = F.sha2(F.to_json(F.struct(*values)), 256)
-    patches = draft.latest_writes(patch=True)
-    patched, added = patches.read(table), draft.latest_writes(patch=False).read(table).select("track_id")
-    before = mentioned_in(held_content(draft.base, table, patched), patched, "track_id")
-    after = held_content(patches, table, patched).select("track_id", digest.alias("after"))
-    both = after.join(before.select("track_id", digest.alias("before")), "track_id", "left")
+
+    def digest(content: str) -> Column:
+        # Adding zero turns -0.0 into 0.0, which a load does not tell apart either.
+        fields = ((F.col(content)[name], table.columns[name]) for name in FED_COLUMNS[table])
+        values = (value + 0 if kind == "double" else value for value, kind in fields)
+        return F.when(F.isnotnull(content), F.sha2(F.to_json(F.struct(*values)), 256)).alias(content)
+
+    after = F.struct(*(F.col(SHA256 if name == table.digested else name).alias(name) for name in FED_COLUMNS[table]))
+    patched = draft.latest_writes(patch=True).read(_with_before(table, **{SHA256: "string"}))
+    both = patched.withColumn("after", after).select("track_id", digest("before"), digest("after"))
+    added = draft.latest_writes(patch=False).read(table).select("track_id")
     return both.unionByName(added, allowMissingColumns=True).withColumn("table_name", F.lit(table.name))
 
 

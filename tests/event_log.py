@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import tempfile
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -16,17 +17,25 @@ from pyspark.sql import SparkSession
 class Reading:
     """The rows and bytes that all tasks took out of files, and each planned scan's location and columns.
 
-    `shuffled` counts the bytes that they wrote to shuffles.
+    `shuffled` counts the bytes that they wrote to shuffles, and `scanned` the rows by the id of each scan's counter.
     """
 
     rows: int = 0
     bytes: int = 0
     shuffled: int = 0
     scans: set[tuple[str, str]] = field(default_factory=set)
+    scanned: Counter[int] = field(default_factory=Counter)
+    locations: dict[int, str] = field(default_factory=dict)
+
+    def rows_from(self, path: str) -> int:
+        """The rows that were read by scans whose location contains `path`."""
+        return sum(rows for scan, rows in self.scanned.items() if path in self.locations[scan])
 
     def add_plan(self, node: dict) -> None:
         if "Location" in node["metadata"]:
             self.scans.add((node["metadata"]["Location"], node["metadata"]["ReadSchema"]))
+            counters = (metric for metric in node["metrics"] if metric["name"] == "number of output rows")
+            self.locations |= {counter["accumulatorId"]: node["metadata"]["Location"] for counter in counters}
         for child in node["children"]:
             self.add_plan(child)
 
@@ -57,3 +66,5 @@ def measured(spark: SparkSession, scratch: Path) -> Iterator[Reading]:
             reading.rows += event["Task Metrics"]["Input Metrics"]["Records Read"]
             reading.bytes += event["Task Metrics"]["Input Metrics"]["Bytes Read"]
             reading.shuffled += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            updates = (update for update in event["Task Info"]["Accumulables"] if update["ID"] in reading.locations)
+            reading.scanned.update({update["ID"]: int(update["Update"]) for update in updates})

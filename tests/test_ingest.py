@@ -198,3 +198,33 @@ def test_batches_patch_only_the_rows_they_overwrite_and_rewrite_no_others(store,
         assert [folder.rows for folder in published.folders[name] if folder.patch] == [1]
         assert published.folders[name][0] == store.snapshot(1).folders[name][0]
         assert (1, name, 40, 0, 40) in tuples(published.read(LOAD_LEDGER))
+
+
+def test_batches_read_only_their_own_lines_and_the_ledger_looks_no_stored_row_up_again(spark, tmp_path):
+    tracks = [(number, digest(f"song{number}|||"), f"Song {number}", *[None] * 4, False) for number in range(1, 101)]
+    audio = [(number, 90.0) for number in range(1, 101)]
+    stored = open_tables(spark, write_tables(tmp_path / "in", track=tracks, audio_feature=audio))
+    store = Store(spark, str(tmp_path / "store"), stored)
+    (tmp_path / "feed").write_text("\n".join(line(f"Song {n}", Tempo=120) for n in range(1, 41)), encoding="utf-8")
+    with measured(spark, tmp_path) as reading:
+        published = load_files_in_batches(store, str(tmp_path / "feed"), batches=2)
+    assert (1, "audio_feature", 0, 40, 100) in tuples(published.read(LOAD_LEDGER))
+    # Four passes number, name and cut the feed; then each batch takes its lines.
+    assert 0 < reading.rows_from("/lines-") <= (4 + 2) * 40
+    # Its size, its greatest id and its total are found once; then each batch compares its rows.
+    assert 0 < reading.rows_from("/in/audio_feature") <= (3 + 2) * 100
+
+
+def test_the_ledger_tells_stored_nulls_from_missing_rows_through_a_compaction(spark, tmp_path):
+    tracks = [(number, digest(f"{title}|||"), title, *[None] * 4, False) for number, title in enumerate("abc", 1)]
+    rows = {"track_lyrics": [(1, None)], "audio_feature": [(1,), (3, -0.0)], "track_artist": [(1, 7)] * 2}
+    stored = open_tables(spark, write_tables(tmp_path / "in", track=tracks, **rows))
+    store = Store(spark, str(tmp_path / "store"), stored)
+    lines = [line(title, text="x", Tempo=5) for title in "abc"] + [line("a"), line("b", text="y"), line("c", Tempo=0)]
+    (tmp_path / "feed").write_text("\n".join(lines), encoding="utf-8")
+    published = load_files_in_batches(store, str(tmp_path / "feed"), batches=2)
+    ledger = {name: counts for _, name, *counts in tuples(published.read(LOAD_LEDGER))}
+    assert [ledger[name] for name in rows] == [[2, 1, 3], [1, 0, 3], [0, 0, 1]]
+    assert tuples(published.read(TRACK_LYRICS)) == [(1, "x"), (2, "y"), (3, "x")]
+    compacted = published.folders[TRACK_LYRICS.name][0]
+    assert compacted.rows == 3 and "before" not in spark.read.parquet(compacted.path).columns
