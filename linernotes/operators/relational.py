Drop the preparatory passes of ingest_successive_feeds

Symptom: ingest_successive_feeds read each batch up to 14 times, and read every stored table and the whole like log before it merged anything.
Evidence: 26.8 million rows were read for 200,000 feed lines. The extra passes only counted keys and rows, looked for the greatest id, or built key filters for joins that shuffled both sides anyway.
Fix: A load makes such a pass only where it can spare work. Key filters are left out if neither side can be broadcast, a batch's keys are counted while it is written, and Parquet statistics skip ids and ledger notes that cannot matter. All loads share these steps.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 3506 -> 2814 s, shuffle 6.53 -> 4.73 GB, spill 0.00 -> 0.00 GB, read 13.99 -> 9.60 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 490 -> 246 MB; at 6 GB of input CPU 10008 -> 9601 s, shuffle 63.60 -> 54.07 GB, spill 0.00 -> 0.00 GB, read 79.49 -> 54.01 GB, longest task 32 -> 39 s, peak JVM execution memory of a task 631 -> 631 MB; with hot keys, at 1 GB of input CPU 3327 -> 3110 s, shuffle 6.73 -> 4.76 GB, spill 0.00 -> 0.00 GB, read 14.04 -> 9.64 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 487 -> 246 MB.

@@ -28,14 +28,26 @@ def lookup(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str
     return rows.join(other.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
-def mentioned_in(stored: DataFrame, rows: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def mentioned_in(stored: DataFrame, rows: DataFrame, on: str | Sequence[str], or_more: bool = False) -> DataFrame:
     """The rows of `stored` whose key occurs in `rows`.
 
     An outer join cannot broadcast the side it keeps, so a small batch would make it shuffle a whole stored
     table. Cutting that table down first only scans it, and adds no shuffle of it if the batch is large.
+
+    It does take a second pass over `rows`, which spares nothing if both sides are too large to broadcast. Pass
+    `or_more` ahead of a join that ignores the other rows anyway, and they are then left in.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    return stored.join(rows.select(*keys).distinct(), keys, "left_semi")
+    mentioned = rows.select(*keys).distinct()
+    if or_more and not (_fits_broadcast(mentioned) or _fits_broadcast(stored)):
+        return stored
+    return stored.join(mentioned, keys, "left_semi")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """The test by which Spark plans a join. It goes by the sizes of files, and reads no row."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str, *extras: Column) -> DataFrame:

@@ -44,12 +44,13 @@ class StagedFeed:
     """Every line of a feed with its verdict, its keys and its values, cheap to read many times.
 
     If the files were restored from a table, `archived` is what `write_lines` returned, and the lines' numbers go
-    on from `after_line_no`.
+    on from `after_line_no`. `track_count` is `estimated_tracks`, if that was taken while the lines were written.
     """
 
     lines: DataFrame
     archived: DataFrame | None = None
     after_line_no: int = 0
+    track_count: int | None = None
 
     @property
     def records(self) -> DataFrame:
@@ -73,6 +74,11 @@ def line_place() -> Column:
     return F.coalesce("origin", F.col("line_no").cast("string"))
 
 
+def estimated_tracks() -> Column:
+    """An aggregate for about how many different tracks staged lines name. It chooses a layout, never a result."""
+    return F.approx_count_distinct(F.when(is_record(), F.col("track_hash")))
+
+
 def stage_table(feed: DataFrame, values: tuple[str, ...] = ALL_VALUES) -> StagedFeed:
     """Stage a feed that already has `line_no` and `file_no`, keeping the keys and the given `values`."""
     lines = materialize(_parse(feed, values), "feed")

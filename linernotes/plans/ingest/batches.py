@@ -16,12 +16,12 @@ from linernotes.operators.ordering import number_rows, quantile_borders
 from linernotes.operators.relational import content_digest
 from linernotes.plans.albums.counts import rebuild_year_counts
 from linernotes.plans.feed.records import read_feed
-from linernotes.plans.feed.staging import FEED_BOOKMARKS, StagedFeed, stage_files, stage_table
+from linernotes.plans.feed.staging import FEED_BOOKMARKS, StagedFeed, estimated_tracks, stage_files, stage_table
 from linernotes.plans.ingest.ledger import LAST_LOAD_NO, LOAD_LEDGER, NotingDraft, enter_load, note_batch
 from linernotes.plans.ingest.loads import merge_feed
 from linernotes.plans.ingest.merge import prepare_catalog
 from linernotes.schemas import ARTIST, TRACK_FEED, YEAR_COUNT
-from linernotes.session import concurrently, materialize, workspace
+from linernotes.session import concurrently, materialize_and_measure, workspace
 from linernotes.sources import ndjson
 from linernotes.sources.store import DELIVERIES, Draft, Snapshot, Store, files_digest, open_tables, output_store
 
@@ -47,7 +47,7 @@ def batch_drafts(
         draft = NotingDraft(store, store.snapshot()) if ledger else store.begin()
         with workspace(store.spark):
             feed = stage(part)
-            prepare_catalog(draft, feed.records)
+            prepare_catalog(draft, feed.records, feed.track_count)
             merge_feed(draft, feed)
         if ledger:
             note_batch(draft, digest)
@@ -120,4 +120,5 @@ def ingest_successive_feeds(spark: SparkSession, data_dir: str, output_dir: str
 
 def _set_apart(batch: DataFrame) -> StagedFeed:
     """Line numbers come from a join, so no scan can filter by them: each pass of a merge would read the whole feed."""
-    return StagedFeed(materialize(batch.drop("place", "line_hash"), "batch"))
+    lines, track_count = materialize_and_measure(batch.drop("place", "line_hash"), "batch", estimated_tracks())
+    return StagedFeed(lines, track_count=track_count)

@@ -48,11 +48,13 @@ def last_used_id(stored: Snapshot, entity: Entity) -> int:
     """The greatest id that was ever given out or that any row refers to, and at least 0.
 
     New ids start above it, so a dangling link can never attach itself to a new row. The tables are
-    scanned only until a job has left a bookmark.
+    scanned only until a job has left a bookmark, and those that refer to the entity only where Parquet's
+    statistics show an id beyond its own.
     """
     if last_id_bookmark(entity) in stored.progress:
         return stored.progress[last_id_bookmark(entity)]
-    return max(_greatest_id(stored, entity, (entity.table, *entity.children)), 0)
+    given_out = max(_greatest_id(stored, entity, [entity.table]), 0)
+    return max(_greatest_id(stored, entity, entity.children, above=given_out), given_out)
 
 
 def has_key_map(stored: Snapshot, entity: Entity) -> bool:
@@ -95,8 +97,8 @@ def assign_ids(records: DataFrame, stored: Snapshot, entity: Entity, after: int)
     """
     key = entity.natural_key
     seen = first_mentions(records, entity)
-    known = _ids_by_key(mentioned_in(_known_keys(stored, entity, seen), seen, key), entity)
-    resolved = seen.join(known, key, "left").withColumn("is_new", F.col(entity.id).isNull())
+    known = mentioned_in(_known_keys(stored, entity, seen), seen, key, or_more=True)
+    resolved = _ids_by_key(seen.join(known, key, "left"), entity).withColumn("is_new", F.col(entity.id).isNull())
     order = ["position", "credit_no"] if entity is ARTISTS else ["position"]
     numbered = number_rows(resolved, order, "_new_id", after, only=F.col("is_new"))
     ids = numbered.rows.withColumn(entity.id, F.coalesce(entity.id, "_new_id")).drop("_new_id")
@@ -193,10 +195,14 @@ def _mapped_bookmark(entity: Entity) -> str:
 
 
 def _ids_by_key(rows: DataFrame, entity: Entity) -> DataFrame:
-    """Should a damaged table hold a key twice, its lowest id stands for it and no record is doubled."""
-    return rows.groupBy(entity.natural_key).agg(F.min(entity.id).alias(entity.id))
+    """Should a damaged table hold a key twice, its lowest id stands for it and no record is doubled.
+
+    Any further columns must follow from the key.
+    """
+    return rows.groupBy(*rows.drop(entity.id).columns).agg(F.min(entity.id).alias(entity.id))
 
 
-def _greatest_id(stored: Snapshot, entity: Entity, tables: Iterable[Table]) -> int:
-    ids = [stored.read(table).select(entity.id) for table in tables if stored.has(table)]
+def _greatest_id(stored: Snapshot, entity: Entity, tables: Iterable[Table], above: int | None = None) -> int:
+    wanted = F.lit(True) if above is None else F.col(entity.id) > above
+    ids = [stored.read(table).select(entity.id).where(wanted) for table in tables if stored.has(table)]
     return (union_all(ids).agg(F.max(entity.id)).first()[0] if ids else None) or 0

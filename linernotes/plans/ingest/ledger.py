@@ -72,7 +72,7 @@ def enter_load(draft: Draft, load: str) -> None:
     notes = _notes_of(load)
     ends = F.min_by("before", "batch_no").alias("before"), F.max_by("after", "batch_no").alias("after")
     key = ["table_name", "track_id"]
-    overwritten = mentioned_in(draft.read(notes), draft.read(notes).dropna(subset="before"), key)
+    overwritten = mentioned_in(draft.read(notes), draft.read(notes).where(F.isnotnull("before")), key)
     updated = _count_by_table(overwritten.groupBy(*key).agg(*ends).where("before != after"))
     load_no = draft.progress[LAST_LOAD_NO] = draft.progress.get(LAST_LOAD_NO, 0) + 1
 

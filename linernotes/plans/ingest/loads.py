@@ -42,7 +42,7 @@ def merge_feed(draft: Draft, feed: StagedFeed) -> None:
 def set_aside(draft: Draft, feed: StagedFeed) -> None:
     """Add a feed's malformed lines to the quarantine, unless it holds the same text from the same place."""
     found = feed.malformed
-    held = mentioned_in(draft.base.read_for(QUARANTINE, found), found, "line_key")
+    held = mentioned_in(draft.base.read_for(QUARANTINE, found), found, "line_key", or_more=True)
     held = held.select("line_key", line_place().alias("place"))
     draft.append(QUARANTINE, found.withColumn("place", line_place()).join(held, held.columns, "left_anti"))
 

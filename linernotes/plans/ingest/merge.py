@@ -51,17 +51,18 @@ FED_COLUMNS = {TRACK: (*TRACK_VALUES, "album_id"), TRACK_LYRICS: ("lyrics",), AU
 OVERWRITTEN_TABLES = tuple(FED_COLUMNS)
 
 
-def prepare_catalog(draft: Draft, records: DataFrame) -> None:
+def prepare_catalog(draft: Draft, records: DataFrame, track_count: int | None = None) -> None:
     """Lay the catalogue out so that batches like `records` read only the partitions of their own keys.
 
-    This costs one rewrite of each large folder, so it is for jobs with more batches to come.
+    This costs one rewrite of each large folder, so it is for jobs with more batches to come. An estimate of the
+    records' `track_count` spares a pass over them.
     """
     keys = records.select("track_hash")
-    draft.prepare_for_batches(keys, *CATALOG_TABLES, ARTIST_REDIRECT, YEAR_COUNT, QUARANTINE)
+    draft.prepare_for_batches(keys, *CATALOG_TABLES, ARTIST_REDIRECT, YEAR_COUNT, QUARANTINE, key_count=track_count)
     large = [e for e in ENTITIES if draft.is_ranged(e.table) or (e is ARTISTS and draft.is_ranged(ARTIST_REDIRECT))]
     unmapped = [entity for entity in large if not has_key_map(draft, entity)]
     concurrently(draft.spark, *(partial(build_key_map, draft, entity) for entity in unmapped))
-    draft.prepare_for_batches(keys, *KEY_MAPS.values())
+    draft.prepare_for_batches(keys, *KEY_MAPS.values(), key_count=track_count)
 
 
 class FeedMerge:
@@ -164,9 +165,10 @@ class FeedMerge:
             F.min_by("name_key", F.struct("position", "name_key")).alias("name_key"),
         )
         owners = self.key_ids(owner, known_only=True)
-        held = lookup(self._stored.read_for(table, links), owners, owner.id, "left_semi")
-        compared = links.join(held.distinct().withColumn("outcome", F.lit(UNCHANGED)), list(table.key), "left")
-        return _unpacked(compared).fillna({"outcome": INSERTED})
+        held = mentioned_in(self._stored.read_for(table, links), owners, owner.id, or_more=True)
+        compared = links.join(held.withColumn("outcome", F.lit(UNCHANGED)), list(table.key), "left")
+        # A damaged table may repeat a link. After the join, only the feed's links are left to tell apart.
+        return _unpacked(compared.dropDuplicates(list(table.key))).fillna({"outcome": INSERTED})
 
     def _latest(self, records: DataFrame, *values: str) -> DataFrame:
         key = ["track_hash", *self._steps]
@@ -175,13 +177,15 @@ class FeedMerge:
 
     def _compared(self, table: Table, latest: DataFrame, *kept: str) -> DataFrame:
         """Short rows meet by id. Stored digests are brought to the feed's texts, so those are shuffled only once."""
-        known = _packed(self.key_ids(TRACKS, known_only=True))
+        ids, known = _packed(self.key_ids(TRACKS)), self.key_ids(TRACKS, known_only=True)
         held = held_content(self._stored, table, known, *kept)
-        compared = latest.join(_packed(self.key_ids(TRACKS)), "track_hash")
         if table.digested:
-            compared = compared.join(held.join(known, "track_id").drop("track_id"), "track_hash", "left")
+            held = mentioned_in(held, known, "track_id", or_more=True)
+            compared = latest.join(ids.join(held, "track_id", "left"), "track_hash")
         else:
-            compared = compared.join(mentioned_in(held, known, "track_id"), "track_id", "left")
+            # Stored rows are shuffled to meet any patches, and all would be shuffled again if they were not cut down.
+            held = mentioned_in(held, known, "track_id", or_more=not self._stored.is_patched(table))
+            compared = latest.join(ids, "track_hash").join(held, "track_id", "left")
         compared = compared.withColumnRenamed("content", "before").withColumn("after", _content(table))
         if self._steps:
             earlier = F.lag("after").over(Window.partitionBy("track_hash").orderBy(*self._steps))

@@ -137,6 +137,9 @@ class Snapshot:
     def is_ranged(self, table: Table) -> bool:
         return any(folder.ranged for folder in self.folders.get(table.name, []))
 
+    def is_patched(self, table: Table) -> bool:
+        return any(folder.patch for folder in self.folders.get(table.name, []))
+
     def _current_rows(self, table: Table, ids: ranges.Ids | None = None) -> DataFrame:
         folders = self.folders.get(table.name, [])
         patches, plain = ([folder for folder in folders if folder.patch is patch] for patch in (True, False))
@@ -202,21 +205,23 @@ class Draft(Snapshot):
         self._last_written: dict[str, list[Folder]] = {}
         self._prepared: set[Table] = set()
 
-    def prepare_for_batches(self, keys: DataFrame, *tables: Table) -> None:
+    def prepare_for_batches(self, keys: DataFrame, *tables: Table, key_count: int | None = None) -> None:
         """Make the tables cheap to look up for batches with about these `keys`. Call it before writing to them.
 
         A folder that is far larger than the batch is partitioned by id ranges, and texts from outside get their
-        digests. Either happens once per folder, and changes no row.
+        digests. Either happens once per folder, and changes no row. The keys are not read if their `key_count` is
+        given, for which an estimate will do.
         """
+        may_range = key_count is None or key_count <= ranges.MAX_LISTED_IDS
 
         @cache
-        def key_count() -> int:
-            return keys.distinct().limit(ranges.MAX_LISTED_IDS + 1).count()
+        def count_keys() -> int:
+            return keys.distinct().limit(ranges.MAX_LISTED_IDS + 1).count() if key_count is None else key_count
 
         def prepared(table: Table, folder: Folder) -> list[Folder]:
-            if folder.rows is None:
+            if may_range and folder.rows is None:
                 folder = replace(folder, rows=self._scan(table, [folder], table.ddl).count())
-            worth_ranging = not folder.ranged and ranges.pay_off(folder.rows, key_count)
+            worth_ranging = may_range and not folder.ranged and ranges.pay_off(folder.rows, count_keys)
             if worth_ranging or (table.digested and not folder.digested):
                 return self._merge(table, [folder], folder.divided, worth_ranging)
             return [folder]
