@@ -11,9 +11,11 @@ are read back and checked before the folder appears.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import partial, reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ from linernotes.sources import delimited
 from linernotes.sources.files import Files
 from linernotes.sources.store import Snapshot, open_tables, output_store
 
-EXPORTED, UNFIT, ORPHANED = "exported", "unfit", "orphaned"
+_KINDS = EXPORTED, UNFIT, ORPHANED = "exported", "unfit", "orphaned"
 
 # The database derives an album's year from its date.
 _ALBUM = replace(ALBUM, columns={name: kind for name, kind in ALBUM.columns.items() if name != "release_year"})
@@ -41,7 +43,9 @@ LOAD_FILE = Table(
     {"load_no": "bigint", "table_name": "string", "path": "string", "columns": "string", "row_count": "bigint"},
     key=("load_no",),
 )
-_FIGURES = ("unfit_rows", "orphaned_rows", "exported_rows", "null_values", "text_chars")
+_FIGURES = ("exported_rows", "null_values", "text_chars")
+# The only file of a table that exports no row.
+_EMPTY_FILE = "part-00000.txt"
 # So many missing ids take about 40 MB on an executor. More are joined by a shuffle.
 MAX_BROADCAST_IDS = 500_000
 
@@ -59,10 +63,12 @@ def export_load_files(tables: Snapshot, folder: str) -> DataFrame:
 
     def fill(pending: str) -> None:
         with workspace(spark):
-            _write_tables(tables, pending)
-            outlines = concurrently(spark, *(partial(_outline, spark, pending, table) for table in LOAD_ORDER))
-            outlines = dict(zip((table.name for table in LOAD_ORDER), outlines))
-            concurrently(spark, *(partial(step, spark, pending, outlines) for step in (_verify, _write_lists)))
+            tallies = _write_tables(tables, pending)
+            outline = union_all(_outline(spark, pending, table) for table in LOAD_ORDER)
+            repeat = F.when(F.col("exported_rows") > 1, F.struct("table_name", "grouped_by"))
+            outline, repeated = materialize_and_measure(outline, "outline", F.collect_set(repeat))
+            verify = partial(_verify, spark, pending, outline, repeated)
+            concurrently(spark, verify, partial(_write_lists, spark, pending, outline, tallies))
 
     files.create_folder(files.root, fill)
     return spark.read.parquet(f"{files.root}/summary")
@@ -86,52 +92,73 @@ def export_database_load_files(spark: SparkSession, data_dir: str, output_dir: s
     return export_load_files(tables, output_dir or scratch_path(spark, "export"))
 
 
-def _write_tables(tables: Snapshot, folder: str) -> None:
-    """Only ids are shuffled to check the references, and only refused rows are sorted into their folders."""
+def _write_tables(tables: Snapshot, folder: str) -> dict[Table, dict[str, int]]:
+    """Only ids are shuffled to check the references. Returns each table's number of rows of each kind."""
 
-    def fit_ids(entity: Entity) -> DataFrame:
-        fit = tables.read(entity.table).where(_flaw(entity.table).isNull())
-        return materialize(fit.select(entity.id, F.lit(True).alias("_exported")), "parents")
-
-    def missing_ids(rows: DataFrame, entity: Entity) -> DataFrame:
-        used = lookup(rows.select(entity.id).distinct(), parents[entity], entity.id, "left")
-        missing = used.where(F.isnull("_exported")).select(entity.id, F.lit(True).alias("_missing"))
-        missing, count = materialize_and_measure(missing, "missing", F.count("*"))
-        return F.broadcast(missing) if count <= MAX_BROADCAST_IDS else missing
-
-    def write(table: Table, content: DataFrame) -> None:
+    def write(table: Table, content: DataFrame, parents: list[Entity]) -> dict[str, int]:
         rows = content.withColumns({"_flaw": _flaw(table), "_lack": F.lit(None).cast("string")})
-        for entity in _parents(table):
-            rows = lookup(rows, missing_ids(content, entity), entity.id, "left")
+        for entity in parents:
+            rows = lookup(rows, missing[entity][table], entity.id, "left")
             if entity.id in (*table.key, *table.required):
                 rows = rows.withColumn("_lack", F.coalesce("_lack", F.when(F.col("_missing"), f"no {entity.name}")))
             else:
                 rows = rows.withColumn(entity.id, F.when(F.isnull("_missing"), F.col(entity.id)))
             rows = rows.drop("_missing")
-        _write_rows(rows, table, f"{folder}/{table.name}")
+        return _write_rows(rows, table, f"{folder}/{table.name}")
 
     spark = tables.spark
-    parents = dict(zip(ENTITIES, concurrently(spark, *(partial(fit_ids, entity) for entity in ENTITIES))))
+    missing = dict(zip(ENTITIES, concurrently(spark, *(partial(_missing_ids, tables, entity) for entity in ENTITIES))))
     contents = zip(LOAD_ORDER, map(tables.read, STORED_TABLES))
-    concurrently(spark, *(partial(write, table, content) for table, content in contents))
-    albums = read_load_files(spark, folder, _ALBUM).withColumn("release_year", F.year("release_date"))
-    write(YEAR_COUNT, materialize(count_by_year(read_load_files(spark, folder, ALBUM_ARTIST), albums), "counts"))
-
-
-def _write_rows(rows: DataFrame, table: Table, folder: str) -> None:
-    """A partitioned write sorts all its lines, so the exported ones go straight to their folder."""
-
-    def once(chosen: DataFrame) -> DataFrame:
-        is_link = set(table.key) == set(table.columns)
-        return chosen.distinct() if is_link else chosen
-
-    reason, line, seen = F.coalesce("_flaw", "_lack"), delimited.as_line(table), Observation()
-    exported = once(rows).observe(seen, F.count(reason).alias("refused")).where(reason.isNull())
-    exported.select(line).write.text(f"{folder}/rows={EXPORTED}", lineSep="\n")
-    if seen.get["refused"]:
-        kind = F.when(F.isnotnull("_flaw"), UNFIT).otherwise(ORPHANED)
-        refused = once(rows.where(reason.isNotNull())).select(kind.alias("rows"), F.concat_ws("\t", line, reason))
-        refused.write.mode("append").partitionBy("rows").text(folder, lineSep="\n")
+    with _a_writer_per_kind(spark):
+        tallies = concurrently(spark, *(partial(write, table, rows, _parents(table)) for table, rows in contents))
+        albums = read_load_files(spark, folder, _ALBUM).withColumn("release_year", F.year("release_date"))
+        # Counts of exported links have no orphans.
+        tallies.append(write(YEAR_COUNT, count_by_year(read_load_files(spark, folder, ALBUM_ARTIST), albums), []))
+    return dict(zip(LOAD_ORDER, tallies))
+
+
+def _missing_ids(tables: Snapshot, entity: Entity) -> dict[Table, DataFrame]:
+    """Per table that refers to the entity, the ids in it whose row is missing or unfit. One join serves them all."""
+    fit = tables.read(entity.table).where(_flaw(entity.table).isNull()).select(entity.id, F.lit(True).alias("_fit"))
+    used = union_all(
+        tables.read(child).select(entity.id).distinct().withColumn("table_name", F.lit(child.name))
+        for child in entity.children
+    )
+    # An outer join is not moved ahead of the reduction to ids.
+    missing = lookup(used, fit, entity.id, "left").where(F.isnull("_fit")).drop("_fit")
+    counts = (F.count_if(F.col("table_name") == child.name).alias(child.name) for child in entity.children)
+    missing, counts = materialize_and_measure(missing, "missing", F.struct(*counts))
+
+    def missing_in(child: Table) -> DataFrame:
+        ids = missing.where(F.col("table_name") == child.name).select(entity.id, F.lit(True).alias("_missing"))
+        return F.broadcast(ids) if counts[child.name] <= MAX_BROADCAST_IDS else ids
+
+    return {child: missing_in(child) for child in entity.children}
+
+
+@contextmanager
+def _a_writer_per_kind(spark: SparkSession) -> Iterator[None]:
+    """A partitioned write sorts all its lines, unless a task may keep more files open than there are partitions."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, max(int(before), len(_KINDS) + 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def _write_rows(rows: DataFrame, table: Table, folder: str) -> dict[str, int]:
+    """Write each row to the folder of its kind in one pass, and count the kinds on the way."""
+    is_link, seen = set(table.key) == set(table.columns), Observation()
+    kind = F.when(F.isnotnull("_flaw"), UNFIT).when(F.isnotnull("_lack"), ORPHANED).otherwise(EXPORTED)
+    line = F.concat_ws("\t", delimited.as_line(table), F.coalesce("_flaw", "_lack"))
+    lines = (rows.distinct() if is_link else rows).select(kind.alias("rows"), line)
+    lines = lines.observe(seen, *(F.count_if(F.col("rows") == name).alias(name) for name in _KINDS))
+    lines.write.partitionBy("rows").text(folder, lineSep="\n")
+    if not seen.get[EXPORTED]:
+        Files(rows.sparkSession, folder).create_text(f"{folder}/rows={EXPORTED}/{_EMPTY_FILE}", "")
+    return seen.get
 
 
 def _flaw(table: Table) -> Column:
@@ -153,63 +180,62 @@ def _unique_keys(table: Table) -> list[tuple[str, ...]]:
 
 
 def _outline(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """What the checks and lists need of each exported row, so that sound files are read back only once.
+    """What the checks and lists need of the exported rows, so that sound files are read back only once.
 
-    A text key is kept as its hash.
+    It has their figures per file, per `id` of an artist, album or track, and per value of another key that repeats.
+    `grouped_by` names the columns. A text key is compared by its hash.
     """
     texts = [name for name, kind in table.columns.items() if kind == "string"]
     chars = reduce(add, (F.zeroifnull(F.length(name)) for name in texts), F.lit(0).cast("bigint"))
     nulls = reduce(add, (F.isnull(name).cast("bigint") for name in table.columns))
-    keys = sorted({name for key in _unique_keys(table) for name in key} | {entity.id for entity in _parents(table)})
-    measures = nulls.alias("null_values"), chars.alias("text_chars")
+    ids = [entity.id for entity in ENTITIES if entity.id in table.columns]
+    groupings = list(dict.fromkeys([*_unique_keys(table), *((name,) for name in (*ids, "file_name"))]))
+    keys = list(dict.fromkeys(name for grouping in groupings for name in grouping))
     hashed = (F.xxhash64(name).alias(name) if name in texts else name for name in keys)
-    return materialize(read_load_files(spark, folder, table).select(*hashed, "file_name", *measures), "outline")
+    rows = read_load_files(spark, folder, table).select(*hashed, nulls.alias("null_values"), chars.alias("text_chars"))
 
+    groups = rows.groupingSets(groupings, *keys).agg(
+        F.concat_ws("/", *(F.when(F.grouping(name) == 0, name) for name in keys)).alias("grouped_by"),
+        F.count("*").alias("exported_rows"),
+        *(F.sum(name).alias(name) for name in ("null_values", "text_chars")),
+    )
+    needed = groups.where(F.col("grouped_by").isin(*ids, "file_name") | (F.col("exported_rows") > 1))
+    labels = F.lit(table.name).alias("table_name"), "grouped_by", F.coalesce(*ids).alias("id"), "file_name"
+    return needed.select(*labels, *_FIGURES)
 
-def _verify(spark: SparkSession, folder: str, outlines: dict[str, DataFrame]) -> None:
-    def repeats(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
-        return rows.groupBy(*key).count().where("count > 1")
 
-    def is_confirmed(fault: str) -> bool:
+def _verify(spark: SparkSession, folder: str, outline: DataFrame, repeated: list[tuple[str, str]]) -> None:
+    """`repeated` has each `table_name` and `grouped_by` for which the outline counts several rows in a group."""
+
+    def repeats(table: Table, key: tuple[str, ...]) -> bool:
         """Different texts can share a hash, so the files have the last word on a repeat."""
-        if fault not in keys:
-            return True
-        table, key = keys[fault]
-        return not repeats(read_load_files(spark, folder, table), key).isEmpty()
-
-    faults, keys = {}, {}
-    for table in LOAD_ORDER:
-        rows = outlines[table.name]
-        for key in _unique_keys(table):
-            fault = f"{table.name} repeats {'/'.join(key)}"
-            faults[fault], keys[fault] = repeats(rows, key), (table, key)
-        for entity in _parents(table):
-            # An outer join is not moved ahead of the reduction to ids.
-            used = rows.select(entity.id).dropna().distinct().join(outlines[entity.name], entity.id, "left")
-            faults[f"{table.name} has a dangling {entity.id}"] = used.where(F.isnull("file_name"))
-    found = union_all(rows.select(F.lit(fault).alias("fault")) for fault, rows in faults.items()).distinct().collect()
-    if confirmed := sorted(row.fault for row in found if is_confirmed(row.fault)):
-        raise SchemaViolation("; ".join(confirmed))
-
-
-def _write_lists(spark: SparkSession, folder: str, outlines: dict[str, DataFrame]) -> None:
-    def figures(rank: int, table: Table) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("null_values", "text_chars"))
-        rows = outlines[table.name].groupBy("file_name").agg(F.count("*").alias("exported_rows"), *sums)
-        # The first task of a write leaves a file even if it has no rows.
-        names = F.lit("/".join(Files(spark, folder).names(f"{folder}/{table.name}/rows={EXPORTED}")))
-        files = spark.range(0, 1, 1, 1).select(F.explode(F.split(names, "/")).alias("file_name"))
-        rows = files.where(F.col("file_name").startswith("part-")).join(rows, "file_name", "left").fillna(0)
-        for kind in (UNFIT, ORPHANED):
-            refused = read_load_files(spark, folder, table, kind).agg(F.count("*").alias(f"{kind}_rows"))
-            rows = rows.unionByName(refused, allowMissingColumns=True)
+        if (table.name, "/".join(key)) not in repeated:
+            return False
+        return not read_load_files(spark, folder, table).groupBy(*key).count().where("count > 1").isEmpty()
+
+    keys = ((table, key) for table in LOAD_ORDER for key in _unique_keys(table))
+    faults = [f"{table.name} repeats {'/'.join(key)}" for table, key in keys if repeats(table, key)]
+    ids = outline.where(F.col("grouped_by").isin([entity.id for entity in ENTITIES]) & F.isnotnull("id"))
+    is_own = reduce(or_, ((F.col("table_name") == e.name) & (F.col("grouped_by") == e.id) for e in ENTITIES))
+    dangling = ids.where(~is_own).join(ids.where(is_own), ["grouped_by", "id"], "left_anti")
+    for table_name, column in dangling.select("table_name", "grouped_by").distinct().collect():
+        faults.append(f"{table_name} has a dangling {column}")
+    if faults:
+        raise SchemaViolation("; ".join(sorted(faults)))
+
+
+def _write_lists(spark: SparkSession, folder: str, outline: DataFrame, tallies: dict[Table, dict[str, int]]) -> None:
+    def described(rank: int, table: Table) -> Column:
         labels = {"rank": rank, "table_name": table.name, "columns": ",".join(table.columns)}
-        return rows.withColumns({name: F.lit(value) for name, value in labels.items()})
-
-    counted = materialize(union_all(figures(*ranked) for ranked in enumerate(LOAD_ORDER)), "figures")
-    totals = counted.groupBy("table_name").agg(*(F.sum(name).alias(name) for name in _FIGURES))
-    totals.fillna(0).write.parquet(f"{folder}/summary")
+        refused = (F.lit(tallies[table][kind]).cast("bigint").alias(f"{kind}_rows") for kind in (UNFIT, ORPHANED))
+        return F.struct(*(F.lit(value).alias(name) for name, value in labels.items()), *refused)
+
+    tables = spark.range(0, 1, 1, 1).select(F.inline(F.array(*(described(*each) for each in enumerate(LOAD_ORDER)))))
+    files = tables.join(outline.where(F.isnotnull("file_name")), "table_name", "left")
+    counted = materialize(files.fillna({"file_name": _EMPTY_FILE, **dict.fromkeys(_FIGURES, 0)}), "figures")
+    totals = counted.groupBy("table_name", "unfit_rows", "orphaned_rows")
+    totals.agg(*(F.sum(name).alias(name) for name in _FIGURES)).write.parquet(f"{folder}/summary")
     path = F.concat_ws("/", "table_name", F.lit(f"rows={EXPORTED}"), "file_name")
-    written = counted.dropna(subset="file_name").withColumns({"path": path, "row_count": F.col("exported_rows")})
+    written = counted.withColumns({"path": path, "row_count": F.col("exported_rows")})
     listed = number_rows(written, ["rank", "path"], "load_no").rows.orderBy("load_no")
     listed.select(delimited.as_line(LOAD_FILE)).write.text(f"{folder}/{LOAD_FILE.name}", lineSep="\n")

@@ -7,6 +7,7 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from linernotes.plans.catalog import database_export
 from linernotes.plans.catalog.database_export import (
     LOAD_FILE,
     LOAD_ORDER,
@@ -16,7 +17,7 @@ from linernotes.plans.catalog.database_export import (
     read_load_files,
 )
 from linernotes.plans.catalog.upkeep import SchemaViolation
-from linernotes.schemas import ARTIST, AUDIO_FEATURE, TRACK, TRACK_ARTIST, TRACK_LYRICS, YEAR_COUNT, Table
+from linernotes.schemas import ARTIST, AUDIO_FEATURE, LIKE_EVENT, TRACK, TRACK_ARTIST, TRACK_LYRICS, YEAR_COUNT, Table
 from linernotes.sources import delimited
 from linernotes.sources.store import open_tables
 from tests.event_log import measured
@@ -107,3 +108,45 @@ def test_different_keys_with_one_hash_are_no_repeat(spark, tmp_path, monkeypatch
     monkeypatch.setattr(F, "xxhash64", F.length)
     tables = open_tables(spark, write_tables(tmp_path / "in", artist=[(1, "Ada", "ada"), (2, "Eve", "eve")]))
     assert ("artist", 0, 0, 2, 0, 12) in tuples(export_load_files(tables, str(tmp_path / "out")))
+
+
+def test_a_table_is_read_for_its_ids_and_for_its_rows_and_is_read_back_once(spark, tmp_path):
+    tracks = [(number, f"h{number}", "", *[None] * 4, False) for number in range(10)]
+    likes = [*((number, number % 10) for number in range(997)), (997, 11), (997, 11), (998, None)]
+    tables = open_tables(spark, write_tables(tmp_path / "in", track=tracks, track_like_event=likes))
+    with measured(spark, tmp_path) as reading:
+        summary = export_load_files(tables, f"{tmp_path}/out")
+    assert ("track_like_event", 0, 3, 997, 0, 0) in tuples(summary)
+    orphans = read_load_files(spark, f"{tmp_path}/out", LIKE_EVENT, ORPHANED)
+    assert tuples(orphans, "event_id", "track_id") == likes[997:]
+    assert reading.rows_from("/in/track_like_event") == 2 * len(likes)
+    assert reading.rows < 3.5 * len(likes)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+    listed = tuples(delimited.read_rows(spark, LOAD_FILE, f"{tmp_path}/out/load_order"), "table_name", "row_count")
+    assert dict(listed) == {table.name: 0 for table in LOAD_ORDER} | {"track": 10, "track_like_event": 997}
+
+
+def test_every_repeated_key_and_dangling_id_in_the_files_is_named(spark, tmp_path, monkeypatch):
+    def write_regardless(rows, table, folder, write=database_export._write_rows):
+        return write(rows.withColumn("_lack", F.lit(None).cast("string")), table, folder)
+
+    monkeypatch.setattr(database_export, "_write_rows", write_regardless)
+    data_dir = write_tables(
+        tmp_path / "in",
+        artist=[(2, "Ada", None), (3, "Bo", None)],
+        track=[(1, "h1", "", *[None] * 4, False)],
+        track_artist=[(1, 1), (1, 2)],
+        track_lyrics=[(1, "a"), (1, "b")],
+        track_like_event=[(None, 1), (None, 1), (3, None)],
+        track_like_counter=[(2, 5)],
+    )
+    with pytest.raises(SchemaViolation) as raised:
+        export_load_files(open_tables(spark, data_dir), str(tmp_path / "out"))
+    assert str(raised.value).split("; ") == [
+        "artist repeats name_key",
+        "track_artist has a dangling artist_id",
+        "track_like_counter has a dangling track_id",
+        "track_like_event repeats event_id",
+        "track_lyrics repeats track_id",
+    ]
