@@ -74,9 +74,9 @@ def line_place() -> Column:
     return F.coalesce("origin", F.col("line_no").cast("string"))
 
 
-def estimated_tracks() -> Column:
+def estimated_tracks(only: Column | bool = True) -> Column:
     """An aggregate for about how many different tracks staged lines name. It chooses a layout, never a result."""
-    return F.approx_count_distinct(F.when(is_record(), F.col("track_hash")))
+    return F.approx_count_distinct(F.when(is_record() & only, F.col("track_hash")))
 
 
 def stage_table(feed: DataFrame, values: tuple[str, ...] = ALL_VALUES) -> StagedFeed:

@@ -9,55 +9,75 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linernotes.operators.ordering import number_rows, quantile_borders
+from linernotes.operators.ordering import borders_passed, number_rows, quantile_borders
 from linernotes.operators.relational import content_digest
 from linernotes.plans.albums.counts import rebuild_year_counts
 from linernotes.plans.feed.records import read_feed
-from linernotes.plans.feed.staging import FEED_BOOKMARKS, StagedFeed, estimated_tracks, stage_files, stage_table
+from linernotes.plans.feed.staging import (
+    FEED_BOOKMARKS,
+    LAST_LINE_NO,
+    StagedFeed,
+    estimated_tracks,
+    stage_files,
+    stage_table,
+)
 from linernotes.plans.ingest.ledger import LAST_LOAD_NO, LOAD_LEDGER, NotingDraft, enter_load, note_batch
 from linernotes.plans.ingest.loads import merge_feed
 from linernotes.plans.ingest.merge import prepare_catalog
 from linernotes.schemas import ARTIST, TRACK_FEED, YEAR_COUNT
-from linernotes.session import concurrently, materialize_and_measure, workspace
+from linernotes.session import concurrently, workspace, write_divided
 from linernotes.sources import ndjson
+from linernotes.sources.files import Files
 from linernotes.sources.store import DELIVERIES, Draft, Snapshot, Store, files_digest, open_tables, output_store
 
+Stage = Callable[[], StagedFeed]
+
+# Borders are chosen among so many evenly spaced lines per batch, so batches differ by about a hundredth.
+_PLACES_PER_BATCH = 100
+
 
 def batch_drafts(
     store: Store,
     lines: DataFrame,
     digest: str,
     batches: int,
-    stage: Callable[[DataFrame], StagedFeed] = stage_table,
-    place: str = "line_no",
+    staged_count: int | None = None,
     ledger: bool = False,
 ) -> Iterator[Draft]:
     """Write the lines after the bookmark in up to `batches` drafts, each of which the caller commits in turn.
 
+    The lines are those of a feed table, or are already staged and have a `place` from 1 to `staged_count`.
     The last draft rebuilds the yearly counts and, if asked to, enters the load in the `ledger`.
     """
+    if staged_count is None:
+        place, places, cut = "line_no", lines, _stage_in_turn
+    else:
+        step = max(staged_count // (_PLACES_PER_BATCH * max(batches, 1)), 1)
+        place, places, cut = "place", store.spark.range(1, staged_count + 1, step, 1).toDF("place"), _set_apart
     bookmark = f"loaded_through:{digest}"
     if (loaded_through := store.snapshot().progress.get(bookmark)) is not None:
-        lines = lines.where(F.col(place) > loaded_through)
+        lines, places = (rows.where(F.col(place) > loaded_through) for rows in (lines, places))
 
-    def write(part: DataFrame) -> Draft:
+    def write(stage: Stage) -> Draft:
         draft = NotingDraft(store, store.snapshot()) if ledger else store.begin()
         with workspace(store.spark):
-            feed = stage(part)
+            feed = stage()
             prepare_catalog(draft, feed.records, feed.track_count)
             merge_feed(draft, feed)
         if ledger:
             note_batch(draft, digest)
         return draft
 
-    for border in quantile_borders(lines, place, batches):
-        draft, lines = write(lines.where(F.col(place) <= border)), lines.where(F.col(place) > border)
+    borders = quantile_borders(places, place, batches)
+    *earlier, last = cut(lines, borders)
+    for border, stage in zip(borders, earlier):
+        draft = write(stage)
         draft.progress[bookmark] = border
         yield draft
-    draft = write(lines)
+    draft = write(last)
     draft.progress.pop(bookmark, None)
     closing = [partial(enter_load, draft, digest)] if ledger else []
     concurrently(store.spark, partial(rebuild_year_counts, draft), *closing)
@@ -79,8 +99,8 @@ def load_files_in_batches(store: Store, feed_path: str, batches: int = 2) -> Sna
         feed = stage_files(read, numbering)
         lines = feed.lines.withColumn("place", F.col("line_no") - feed.after_line_no)
         digest = content_digest(lines.select("place", "line_hash"))
-        stage = _set_apart if batches > 1 else StagedFeed
-        for draft in batch_drafts(store, lines, digest, batches, stage, "place", ledger=True):
+        line_count = numbering.progress[LAST_LINE_NO] - feed.after_line_no
+        for draft in batch_drafts(store, lines, digest, batches, line_count, ledger=True):
             if LOAD_LEDGER.name in draft.rows_written:
                 draft.progress |= {name: numbering.progress[name] for name in FEED_BOOKMARKS}
             draft.commit()
@@ -118,7 +138,30 @@ def ingest_successive_feeds(spark: SparkSession, data_dir: str, output_dir: str
     return store.snapshot().read(LOAD_LEDGER).where(F.col("load_no") > loads_before)
 
 
-def _set_apart(batch: DataFrame) -> StagedFeed:
-    """Line numbers come from a join, so no scan can filter by them: each pass of a merge would read the whole feed."""
-    lines, track_count = materialize_and_measure(batch.drop("place", "line_hash"), "batch", estimated_tracks())
-    return StagedFeed(lines, track_count=track_count)
+def _stage_in_turn(feed: DataFrame, borders: list[int]) -> list[Stage]:
+    """A scan of a feed table skips the lines of other batches, so each is parsed when its turn comes."""
+    parts = []
+    for border in borders:
+        parts.append(feed.where(F.col("line_no") <= border))
+        feed = feed.where(F.col("line_no") > border)
+    return [partial(stage_table, part) for part in (*parts, feed)]
+
+
+def _set_apart(lines: DataFrame, borders: list[int]) -> list[Stage]:
+    """Line numbers come from a join, so no scan can filter by them: each pass of a merge would read the whole feed.
+
+    One pass gives every batch its folder, divided by verdict so that the quarantine reads only malformed lines.
+    """
+    if not borders:
+        return [partial(StagedFeed, lines)]
+    spark, seen, numbers = lines.sparkSession, Observation(), range(len(borders) + 1)
+    lines = lines.withColumn("batch_no", borders_passed("place", borders)).drop("place", "line_hash")
+    track_counts = F.array(*(estimated_tracks(F.col("batch_no") == number) for number in numbers))
+    folder = write_divided(lines.observe(seen, track_counts.alias("tracks")), "batch", "batch_no", "verdict")
+
+    def stage(number: int) -> StagedFeed:
+        paths = filter(Files(spark, folder).exists, [f"{folder}/batch_no={number}"])
+        batch = spark.read.schema(lines.drop("batch_no").schema).parquet(*paths)
+        return StagedFeed(batch, track_count=seen.get["tracks"][number])
+
+    return [partial(stage, number) for number in numbers]

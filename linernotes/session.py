@@ -30,6 +30,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# A task that writes to more folders than this sorts the rest of its rows first.
+_MAX_OPEN_FILES = 16
+
 _workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
@@ -101,6 +104,21 @@ def materialize_and_measure(
     return materialize(rows.observe(observation, measure.alias("value")), label, parent), observation.get["value"]
 
 
+def write_divided(rows: DataFrame, label: str, *columns: str) -> str:
+    """Write a scratch table with a folder for each value of the `columns`, and return its path.
+
+    The values should be few. A task then keeps a file open for each, and need not sort its rows.
+    """
+    spark, setting = rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters"
+    path, before = scratch_path(spark, label), spark.conf.get(setting)
+    spark.conf.set(setting, max(int(before), _MAX_OPEN_FILES))
+    try:
+        rows.write.partitionBy(*columns).parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    return path
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:

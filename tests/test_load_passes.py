@@ -3,6 +3,7 @@
 import pytest
 
 from linernotes.operators.relational import mentioned_in
+from linernotes.plans.feed.staging import QUARANTINE
 from linernotes.plans.ingest.batches import load_files_in_batches
 from linernotes.plans.ingest.ids import last_used_id
 from linernotes.plans.ingest.ledger import LOAD_LEDGER
@@ -48,6 +49,28 @@ def test_large_batches_are_read_once_for_each_kind_of_id_and_each_table(spark, c
     assert reading.rows_from("/in/track_like_event") == 0
 
 
+def test_a_feed_is_cut_into_all_its_batches_in_one_pass(spark, tmp_path):
+    lines = [line("Dawn", "Ada", text="a"), "{cut", "", line(None), line("Dawn", "Ada"), "{cut"]
+    (tmp_path / "feed").write_text("\n".join(lines))
+    with measured(spark, tmp_path) as reading:
+        published = load_files_in_batches(Store(spark, str(tmp_path / "store")), str(tmp_path / "feed"))
+    assert published.version == 2
+    assert tuples(published.read(TRACK), "track_id", "title") == [(1, "Dawn"), (2, "")]
+    assert tuples(published.read(TRACK_LYRICS)) == [(1, "a")]
+    assert tuples(published.read(QUARANTINE), "file_line_no", "reason") == [(2, "bad_json"), (6, "bad_json")]
+    # To number the lines, to name the feed and to cut it.
+    assert 0 < reading.rows_from("/lines-") <= 3 * len(lines)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("text, malformed", [("", 0), ("{cut", 1)])
+def test_a_feed_with_fewer_lines_than_batches_is_entered_in_the_ledger(spark, tmp_path, text, malformed):
+    (tmp_path / "feed").write_text(text)
+    published = load_files_in_batches(Store(spark, str(tmp_path / "store")), str(tmp_path / "feed"))
+    totals = dict(tuples(published.read(LOAD_LEDGER), "table_name", "total_rows"))
+    assert totals == {table.name: 0 for table in CATALOG_TABLES} | {"quarantine": malformed}
+
+
 @pytest.mark.parametrize(
     "stored, liked, last", [([5], [None, 9, 9], 9), ([5, None], [3], 5), ([-4], [-2], 0), ([], [2], 2)]
 )
