@@ -17,7 +17,7 @@ from dataclasses import replace
 from functools import partial, reduce
 from operator import add, or_
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linernotes.operators.ordering import number_rows
@@ -64,10 +64,11 @@ def export_load_files(tables: Snapshot, folder: str) -> DataFrame:
     def fill(pending: str) -> None:
         with workspace(spark):
             tallies = _write_tables(tables, pending)
-            outline = union_all(_outline(spark, pending, table) for table in LOAD_ORDER)
-            repeat = F.when(F.col("exported_rows") > 1, F.struct("table_name", "grouped_by"))
-            outline, repeated = materialize_and_measure(outline, "outline", F.collect_set(repeat))
-            verify = partial(_verify, spark, pending, outline, repeated)
+            outline = _files_and_faults(union_all(_outline(spark, pending, table) for table in LOAD_ORDER))
+            place = F.struct("table_name", "grouped_by")
+            faults = (F.collect_set(F.when(F.col(fault), place)).alias(fault) for fault in ("repeats", "dangles"))
+            outline, (repeated, dangling) = materialize_and_measure(outline, "outline", F.struct(*faults))
+            verify = partial(_verify, spark, pending, repeated, dangling)
             concurrently(spark, verify, partial(_write_lists, spark, pending, outline, tallies))
 
     files.create_folder(files.root, fill)
@@ -107,7 +108,7 @@ def _write_tables(tables: Snapshot, folder: str) -> dict[Table, dict[str, int]]:
         return _write_rows(rows, table, f"{folder}/{table.name}")
 
     spark = tables.spark
-    missing = dict(zip(ENTITIES, concurrently(spark, *(partial(_missing_ids, tables, entity) for entity in ENTITIES))))
+    missing = _missing_ids(tables)
     contents = zip(LOAD_ORDER, map(tables.read, STORED_TABLES))
     with _a_writer_per_kind(spark):
         tallies = concurrently(spark, *(partial(write, table, rows, _parents(table)) for table, rows in contents))
@@ -117,23 +118,37 @@ def _write_tables(tables: Snapshot, folder: str) -> dict[Table, dict[str, int]]:
     return dict(zip(LOAD_ORDER, tallies))
 
 
-def _missing_ids(tables: Snapshot, entity: Entity) -> dict[Table, DataFrame]:
-    """Per table that refers to the entity, the ids in it whose row is missing or unfit. One join serves them all."""
-    fit = tables.read(entity.table).where(_flaw(entity.table).isNull()).select(entity.id, F.lit(True).alias("_fit"))
-    used = union_all(
-        tables.read(child).select(entity.id).distinct().withColumn("table_name", F.lit(child.name))
-        for child in entity.children
-    )
-    # An outer join is not moved ahead of the reduction to ids.
-    missing = lookup(used, fit, entity.id, "left").where(F.isnull("_fit")).drop("_fit")
-    counts = (F.count_if(F.col("table_name") == child.name).alias(child.name) for child in entity.children)
-    missing, counts = materialize_and_measure(missing, "missing", F.struct(*counts))
+def _missing_ids(tables: Snapshot) -> dict[Entity, dict[Table, DataFrame]]:
+    """Per entity and table that refers to it, the ids whose row is missing or unfit. Each table is read once."""
+
+    def ids_in(table_no: int, table: Table) -> DataFrame:
+        def marked(entity: Entity) -> Column:
+            # Null for an id that refers to another table's row.
+            fit = _flaw(table).isNull() if entity.table is table else F.lit(None).cast("boolean")
+            entity_no = F.lit(ENTITIES.index(entity))
+            return F.struct(entity_no.alias("entity_no"), F.col(entity.id).alias("id"), fit.alias("fit"))
+
+        entities = [entity for entity in ENTITIES if entity.id in table.columns]
+        ids = tables.read(table).select(F.inline(F.array(*map(marked, entities))))
+        only_its_key = table.key == tuple(entity.id for entity in entities)
+        return (ids if only_its_key else ids.distinct()).withColumn("table_no", F.lit(table_no))
+
+    def refers(child: Table, entity: Entity) -> Column:
+        return (F.col("table_no") == STORED_TABLES.index(child)) & (F.col("entity_no") == ENTITIES.index(entity))
+
+    ids = union_all(ids_in(*each) for each in enumerate(STORED_TABLES))
+    # However often an id is used, it has one row per table here.
+    ids = ids.withColumn("found", F.count_if("fit").over(Window.partitionBy("id", "entity_no")) > 0)
+    missing = ids.where(F.isnull("fit") & ~F.col("found")).select("entity_no", "id", "table_no").distinct()
+    references = [(child, entity) for entity in ENTITIES for child in entity.children]
+    tally = F.array(*(F.count_if(refers(*reference)) for reference in references))
+    missing, counts = materialize_and_measure(missing, "missing", tally)
 
-    def missing_in(child: Table) -> DataFrame:
-        ids = missing.where(F.col("table_name") == child.name).select(entity.id, F.lit(True).alias("_missing"))
-        return F.broadcast(ids) if counts[child.name] <= MAX_BROADCAST_IDS else ids
+    def missing_in(child: Table, entity: Entity) -> DataFrame:
+        ids = missing.where(refers(child, entity)).select(F.col("id").alias(entity.id), F.lit(True).alias("_missing"))
+        return F.broadcast(ids) if counts[references.index((child, entity))] <= MAX_BROADCAST_IDS else ids
 
-    return {child: missing_in(child) for child in entity.children}
+    return {entity: {child: missing_in(child, entity) for child in entity.children} for entity in ENTITIES}
 
 
 @contextmanager
@@ -182,8 +197,8 @@ def _unique_keys(table: Table) -> list[tuple[str, ...]]:
 def _outline(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """What the checks and lists need of the exported rows, so that sound files are read back only once.
 
-    It has their figures per file, per `id` of an artist, album or track, and per value of another key that repeats.
-    `grouped_by` names the columns. A text key is compared by its hash.
+    It has their figures per file, a row per `id` of an artist, album or track, and one per value of another key that
+    `repeats`. `grouped_by` names the columns. A text key is compared by its hash.
     """
     texts = [name for name, kind in table.columns.items() if kind == "string"]
     chars = reduce(add, (F.zeroifnull(F.length(name)) for name in texts), F.lit(0).cast("bigint"))
@@ -199,13 +214,29 @@ def _outline(spark: SparkSession, folder: str, table: Table) -> DataFrame:
         F.count("*").alias("exported_rows"),
         *(F.sum(name).alias(name) for name in ("null_values", "text_chars")),
     )
-    needed = groups.where(F.col("grouped_by").isin(*ids, "file_name") | (F.col("exported_rows") > 1))
-    labels = F.lit(table.name).alias("table_name"), "grouped_by", F.coalesce(*ids).alias("id"), "file_name"
-    return needed.select(*labels, *_FIGURES)
+    several, is_key = F.col("exported_rows") > 1, F.col("grouped_by").isin(*map("/".join, _unique_keys(table)))
+    return groups.where(F.col("grouped_by").isin(*ids, "file_name") | several).select(
+        F.lit(table.name).alias("table_name"),
+        "grouped_by",
+        F.coalesce(*(name for name in keys if name != "file_name")).alias("id"),
+        "file_name",
+        (is_key & several).alias("repeats"),
+        F.when(F.isnotnull("file_name"), F.struct(*_FIGURES)).alias("figures"),
+    )
+
 
+def _files_and_faults(outline: DataFrame) -> DataFrame:
+    """The outline's rows for files, and for a key that `repeats` or an id that `dangles`. Sound ids are left behind."""
+    is_id = F.col("grouped_by").isin([entity.id for entity in ENTITIES]) & F.isnotnull("id")
+    is_own = reduce(or_, ((F.col("table_name") == e.name) & (F.col("grouped_by") == e.id) for e in ENTITIES))
+    owners = F.count_if(is_own).over(Window.partitionBy("id", "grouped_by", "file_name"))
+    checked = outline.withColumn("dangles", is_id & (owners == 0))
+    kept = checked.where(F.isnotnull("file_name") | F.col("repeats") | F.col("dangles"))
+    return kept.select("*", "figures.*").drop("figures")
 
-def _verify(spark: SparkSession, folder: str, outline: DataFrame, repeated: list[tuple[str, str]]) -> None:
-    """`repeated` has each `table_name` and `grouped_by` for which the outline counts several rows in a group."""
+
+def _verify(spark: SparkSession, folder: str, repeated: list[tuple[str, str]], dangling: list[tuple[str, str]]) -> None:
+    """`repeated` and `dangling` have each `table_name` and `grouped_by` for which the outline shows that fault."""
 
     def repeats(table: Table, key: tuple[str, ...]) -> bool:
         """Different texts can share a hash, so the files have the last word on a repeat."""
@@ -215,11 +246,7 @@ def _verify(spark: SparkSession, folder: str, outline: DataFrame, repeated: list
 
     keys = ((table, key) for table in LOAD_ORDER for key in _unique_keys(table))
     faults = [f"{table.name} repeats {'/'.join(key)}" for table, key in keys if repeats(table, key)]
-    ids = outline.where(F.col("grouped_by").isin([entity.id for entity in ENTITIES]) & F.isnotnull("id"))
-    is_own = reduce(or_, ((F.col("table_name") == e.name) & (F.col("grouped_by") == e.id) for e in ENTITIES))
-    dangling = ids.where(~is_own).join(ids.where(is_own), ["grouped_by", "id"], "left_anti")
-    for table_name, column in dangling.select("table_name", "grouped_by").distinct().collect():
-        faults.append(f"{table_name} has a dangling {column}")
+    faults += [f"{table_name} has a dangling {column}" for table_name, column in dangling]
     if faults:
         raise SchemaViolation("; ".join(sorted(faults)))
 

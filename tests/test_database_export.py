@@ -127,6 +127,22 @@ def test_a_table_is_read_for_its_ids_and_for_its_rows_and_is_read_back_once(spar
     assert dict(listed) == {table.name: 0 for table in LOAD_ORDER} | {"track": 10, "track_like_event": 997}
 
 
+def test_all_ids_of_a_table_are_checked_in_one_pass_and_sound_ones_are_not_read_again(spark, tmp_path):
+    tracks = [(number, f"h{number}", "", *[None] * 4, False, None, (None, 1, 2)[number % 3]) for number in range(300)]
+    links = [*((number, 1) for number in range(300)), (1, 2), (1, 2), (None, 1), (2, None)]
+    rows = {"artist": [(1, "Ada", "ada")], "album": [(2, "Light", None, "l")], "track_like_counter": [(300, 1)] * 2}
+    tables = open_tables(spark, write_tables(tmp_path / "in", track=tracks, track_artist=links, **rows))
+    with measured(spark, tmp_path) as reading:
+        summary = tuples(export_load_files(tables, f"{tmp_path}/out"))
+    assert ("track_artist", 0, 3, 300, 0, 0) in summary and ("track_like_counter", 0, 2, 0, 0, 0) in summary
+    orphans = tuples(read_load_files(spark, f"{tmp_path}/out", TRACK_ARTIST, ORPHANED).drop("file_name"))
+    assert orphans == [(None, 1, "no track"), (1, 2, "no artist"), (2, None, "no artist")]
+    assert tuples(read_load_files(spark, f"{tmp_path}/out", TRACK), "album_id") == [(None,)] * 200 + [(2,)] * 100
+    assert reading.rows_from("/in/track.parquet") == 2 * len(tracks)
+    assert reading.rows_from("/in/track_artist") == 2 * len(links)
+    assert reading.rows_from("/outline-") <= len(LOAD_ORDER)
+
+
 def test_every_repeated_key_and_dangling_id_in_the_files_is_named(spark, tmp_path, monkeypatch):
     def write_regardless(rows, table, folder, write=database_export._write_rows):
         return write(rows.withColumn("_lack", F.lit(None).cast("string")), table, folder)
