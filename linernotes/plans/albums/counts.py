@@ -37,7 +37,10 @@ def rebuild_year_counts(draft: Draft) -> None:
 def refresh_year_counts(draft: Draft) -> None:
     """Raise the yearly counts by the links that the draft has just added, and touch no other count."""
     links = draft.written(ALBUM_ARTIST)
-    draft.accumulate(YEAR_COUNT, count_by_year(links, draft.read_for(ALBUM, links)), album_count=F.sum)
+    # No count has a null key. The join in `accumulate` filters for that anyway, but only in one of its two uses of
+    # the counts. With the same filter in both, they share their scans and shuffles.
+    has_key = F.isnotnull("release_year") & F.isnotnull("artist_id")
+    draft.accumulate(YEAR_COUNT, count_by_year(links, draft.read_for(ALBUM, links)).where(has_key), album_count=F.sum)
 
 
 def rebuild_artist_year_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

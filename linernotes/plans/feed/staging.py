@@ -85,12 +85,20 @@ def stage_table(feed: DataFrame, values: tuple[str, ...] = ALL_VALUES) -> Staged
     return StagedFeed(lines.withColumn("origin", F.lit(None).cast("string")))
 
 
-def stage_files(lines: DataFrame, draft: Draft, archived: DataFrame | None = None) -> StagedFeed:
-    """Stage lines read from files. Their numbers carry on from the files that the store has already seen."""
+def stage_files(
+    lines: DataFrame, draft: Draft, archived: DataFrame | None = None, count_tracks: bool = False
+) -> StagedFeed:
+    """Stage lines read from files. Their numbers carry on from the files that the store has already seen.
+
+    With `count_tracks`, the feed's `track_count` is taken on the way.
+    """
     lines_before, files_before = (draft.progress.get(name, 0) for name in FEED_BOOKMARKS)
-    numbered, *last = ndjson.number_lines(_parse(ndjson.mark_order(lines), ALL_VALUES), lines_before, files_before)
+    parsed, seen = _parse(ndjson.mark_order(lines), ALL_VALUES), Observation()
+    if count_tracks:
+        parsed = parsed.observe(seen, estimated_tracks().alias("tracks"))
+    numbered, *last = ndjson.number_lines(parsed, lines_before, files_before)
     draft.progress.update(zip(FEED_BOOKMARKS, last))
-    return StagedFeed(numbered, archived, lines_before)
+    return StagedFeed(numbered, archived, lines_before, seen.get["tracks"] if count_tracks else None)
 
 
 def quarantine(draft: Draft, feed: DataFrame) -> dict[str, int]:

@@ -41,8 +41,8 @@ def load_lines(draft: Draft, lines: DataFrame) -> None:
 
     A small batch reads only the partitions of its own keys, and no stored lyrics.
     """
-    feed = stage_files(lines, draft)
-    prepare_catalog(draft, feed.records)
+    feed = stage_files(lines, draft, count_tracks=True)
+    prepare_catalog(draft, feed.records, feed.track_count)
     merge_feed(draft, feed)
     if draft.base.has(ALBUM_ARTIST) and not draft.has(YEAR_COUNT):
         rebuild_year_counts(draft)

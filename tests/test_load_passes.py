@@ -8,9 +8,11 @@ from linernotes.plans.ingest.batches import load_files_in_batches
 from linernotes.plans.ingest.ids import last_used_id
 from linernotes.plans.ingest.ledger import LOAD_LEDGER
 from linernotes.plans.ingest.loads import load_table
-from linernotes.schemas import ARTIST, CATALOG_TABLES, TRACK, TRACK_ARTIST, TRACK_FEED, TRACK_LYRICS, TRACKS
-from linernotes.sources import ranges
+from linernotes.schemas import ARTIST, CATALOG_TABLES, TRACK, TRACK_ARTIST, TRACK_FEED, TRACK_LYRICS, TRACKS, YEAR_COUNT
+from linernotes.sources import ndjson, ranges
 from linernotes.sources.store import Store, open_tables
+from linernotes.streaming.feed import load_lines
+from linernotes.streaming.runner import apply_once
 from tests.event_log import measured
 from tests.odd_tables import digest, feed, line
 from tests.support import frame, tuples, write_tables
@@ -71,6 +73,25 @@ def test_a_feed_with_fewer_lines_than_batches_is_entered_in_the_ledger(spark, tm
     assert totals == {table.name: 0 for table in CATALOG_TABLES} | {"quarantine": malformed}
 
 
+def test_a_stream_batch_takes_no_further_pass_to_count_its_tracks_or_albums(spark, configure, tmp_path, monkeypatch):
+    configure({THRESHOLD: "-1"})
+    monkeypatch.setattr(ranges, "SCAN_ROWS", 5)
+    store = Store(spark, str(tmp_path / "store"))
+
+    def load(batch_id, lines):
+        (tmp_path / f"feed{batch_id}").write_text("\n".join(lines))
+        apply_once(store, "catalog", load_lines, ndjson.read_lines(spark, f"{tmp_path}/feed{batch_id}"), batch_id)
+
+    load(0, [line(f"Song {number}", "Ada", "Light", "2020-01-01") for number in range(10)])
+    lines = [*[line("Noon", "Ada, Bo", "Shade", "2020-02-02")] * 2, line("Dusk", "Bo", "Undated"), line(text="a")]
+    with measured(spark, tmp_path) as reading:
+        load(1, lines)
+    assert tuples(store.snapshot().read(YEAR_COUNT)) == [(2020, 1, 2), (2020, 2, 1)]
+    assert reading.rows_from("/album_artist/0000000002") == 3
+    # Line numbers, three kinds of ids, and five tables that take more than ids.
+    assert 0 < sum("/lines-" in reading.locations[scan] for scan in +reading.scanned) <= 1 + 3 + 5
+
+
 @pytest.mark.parametrize(
     "stored, liked, last", [([5], [None, 9, 9], 9), ([5, None], [3], 5), ([-4], [-2], 0), ([], [2], 2)]
 )
